@@ -9,6 +9,10 @@ class MissingInput(GroundstopError):
     """A path holds nothing, or not the data that the job needs."""
 
 
+class OutputExists(GroundstopError):
+    """A job would have to overwrite something."""
+
+
 class BadRecords(GroundstopError):
     """A strict run met records that it would otherwise only have set aside."""
 
@@ -17,5 +21,9 @@ class TooFewRows(GroundstopError):
     """The rows cannot fill every fold."""
 
 
+class TooManyValues(GroundstopError):
+    """A column that should hold a short list of values, such as weather types, holds far more."""
+
+
 class InvalidSetting(GroundstopError, ValueError):
     """A parameter is outside what the job supports."""

@@ -1,4 +1,4 @@
-"""The fixed 14-slot encoding of a weather event."""
+"""The weather types and severities that models know, and their places in the feature vector."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # The feature order: one slot per type, one per severity, then precipitation in inches.
 WEATHER_TYPES = ("Cold", "Fog", "Hail", "Precipitation", "Rain", "Snow", "Storm")
 SEVERITIES = ("Light", "Moderate", "Heavy", "Severe", "Other", "UNK")
-PRECIPITATION_SLOT = len(WEATHER_TYPES) + len(SEVERITIES)
-FEATURE_COUNT = PRECIPITATION_SLOT + 1
 
 # Type and severity of a departure that has no weather event.
 NO_EVENT = "None"
@@ -17,10 +15,8 @@ HARSH_SEVERITIES = ("Heavy", "Severe")
 
 
 def _slot(value: Column, names: Sequence[str], first_slot: int) -> Column:
-    slot = F.when(value == names[0], first_slot)
-    for number, name in enumerate(names[1:], first_slot + 1):
-        slot = slot.when(value == name, number)
-    return slot
+    place = F.array_position(F.lit(list(names)), value).cast("int")
+    return F.when(place > 0, place + (first_slot - 1))
 
 
 def type_slot(weather_type: Column) -> Column:
@@ -31,13 +27,3 @@ def type_slot(weather_type: Column) -> Column:
 def severity_slot(severity: Column) -> Column:
     """The slot, 7 to 12, of an exactly spelt severity; null for any other value."""
     return _slot(severity, SEVERITIES, len(WEATHER_TYPES))
-
-
-def one_hot(value: Column, names: Sequence[str | None]) -> list[Column]:
-    """One 0/1 column per name; all are 0 for a value that is not listed."""
-    return [value.eqNullSafe(name).cast("double") for name in names]
-
-
-def feature_array(weather_type: Column, severity: Column, precipitation: Column) -> Column:
-    """The 14 features as an array. ``pyspark.ml.functions.array_to_vector`` turns it into ML input."""
-    return F.array(*one_hot(weather_type, WEATHER_TYPES), *one_hot(severity, SEVERITIES), precipitation)

@@ -18,10 +18,6 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
-def weighted_mean(value: Column, weight: Column) -> Column:
-    return F.try_divide(F.sum(value * weight), F.sum(weight))
-
-
-def varies(value: Column | str) -> Column:
-    """Whether a group holds two different values. A computed variance is rarely exactly 0, so it can't tell."""
-    return F.min(value) < F.max(value)
+def most_frequent(value: str, count: str) -> Column:
+    """The non-null ``value`` of a group that has the greatest ``count``; ties go to the least value."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))[value]

@@ -1,17 +1,20 @@
 """Splitting CSV lines, checking numbers and cleaning airport codes."""
 
+from collections.abc import Sequence
+from enum import StrEnum
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
-_PLAIN_DECIMAL = r"\A-?[0-9]++(\.[0-9]++)?\z"
+_PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
 
 def csv_fields(line: Column) -> Column:
@@ -24,25 +27,28 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def field_at(fields: Column, index: Column | int) -> Column:
-    """The field at a 0-based index; null if it is empty or absent."""
-    return F.nullif(F.get(fields, index), F.lit(""))
+def are_plain_decimals(names: Sequence[str]) -> Column:
+    """Whether each named column is null or an optional minus, digits, and optionally a point and digits."""
+    return F.expr(" AND ".join(f"({name} IS NULL OR {name} RLIKE r'{_PLAIN_DECIMAL}')" for name in names))
 
 
-def is_plain_decimal(text: Column) -> Column:
-    """Whether ``text`` is an optional minus, digits, and optionally a point with more digits."""
-    return text.rlike(_PLAIN_DECIMAL)
+class CodeRule(StrEnum):
+    """What to strip from a station code such as KJFK to get the airport's code.
 
+    The weather archive is built with ``EVERY_K``, which gives JF and so loses every airport that has
+    a K of its own. ``LEADING_K`` gives JFK.
+    """
 
-def strip_every_k(code: Column) -> Column:
-    """Remove every capital K, as in the weather archive: KATL gives ATL, but KJFK gives JF."""
-    return F.nullif(F.replace(code, F.lit("K")), F.lit(""))
+    EVERY_K = "every-k"
+    LEADING_K = "leading-k"
+    NOTHING = "nothing"
 
 
-def strip_leading_k(code: Column) -> Column:
-    """Remove only the region prefix of a station code: KJFK gives JFK."""
-    return F.nullif(F.regexp_replace(code, r"\AK", ""), F.lit(""))
+_STRIPPED = {CodeRule.EVERY_K: "K", CodeRule.LEADING_K: r"\AK"}
 
 
-def minutes_text(minutes: Column) -> Column:
-    return F.format_string("%.2f minutes", minutes)
+def airport_code(station_code: Column, rule: CodeRule) -> Column:
+    """The airport code under ``rule``; null if nothing remains."""
+    if rule == CodeRule.NOTHING:
+        return station_code
+    return F.nullif(F.regexp_replace(station_code, _STRIPPED[rule], ""), F.lit(""))

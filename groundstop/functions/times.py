@@ -96,15 +96,16 @@ def month_start(stamp: Column) -> Column:
     return F.trunc(stamp.cast("date"), "month")
 
 
-def year_start(year: Column) -> Column:
-    return F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp_ntz")
+def first_minute_of(year: Column) -> Column:
+    """Minutes since 1970 at which a calendar year begins."""
+    return F.unix_date(F.make_date(year, F.lit(1), F.lit(1))).cast("long") * MINUTES_PER_DAY
 
 
-def is_zone_name(spark: SparkSession, text: Column) -> Column:
-    """Whether ``text`` is an exactly spelt IANA zone name. Offsets and abbreviations such as CST are not."""
+def is_zone_name(spark: SparkSession, name: str) -> Column:
+    """Whether column ``name`` is an exactly spelt IANA zone. Offsets and short forms such as CST are not."""
     listed = spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    names = sorted(name for name in (*listed, *_ZONE_ALIASES) if not name.startswith("SystemV/"))
-    return F.array_contains(F.split(F.lit(" ".join(names)), " "), text)
+    zones = sorted(zone for zone in (*listed, *_ZONE_ALIASES) if not zone.startswith("SystemV/"))
+    return F.expr(f"{name} IN ({', '.join(map(repr, zones))})")
 
 
 def local_to_utc(stamp: Column, zone: Column) -> Column:

@@ -10,6 +10,7 @@ BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 VECTOR = T.ArrayType(DOUBLE)
+TEXTS = T.ArrayType(TEXT)
 
 
 def schema(**columns: T.DataType) -> T.StructType:
@@ -60,16 +61,19 @@ SPLIT_WEATHER = combine(
 )
 MERGED_FLIGHTS = combine(SPLIT_WEATHER, without(DEPARTURES, "destination_airport"))
 
+REJECTION = schema(reason=TEXT, line=TEXT)
+
 REPORT_POSITION = schema(file_name=TEXT, line_no=INT)
 REPORT_LINES = combine(REPORT_POSITION, schema(line=TEXT))
 REPORT_RECORDS = combine(REPORT_POSITION, FLIGHT)
-REPORT_REJECTS = combine(REPORT_POSITION, schema(reason=TEXT, line=TEXT))
-
-FEED_LINES = schema(line_no=LONG, line=TEXT)
-FEED_RECORDS = combine(schema(line_no=LONG), WEATHER_EVENTS)
-FEED_REJECTS = schema(line_no=LONG, reason=TEXT, line=TEXT)
+REPORT_REJECTS = combine(REPORT_POSITION, REJECTION)
+PARSED_REPORTS = combine(REPORT_REJECTS, FLIGHT)
 
-UNUSABLE_ROWS = schema(source=TEXT, reason=TEXT, record=TEXT)
+FEED_POSITION = schema(line_no=LONG)
+FEED_LINES = combine(FEED_POSITION, schema(line=TEXT))
+FEED_RECORDS = combine(FEED_POSITION, WEATHER_EVENTS)
+FEED_REJECTS = combine(FEED_POSITION, REJECTION)
+PARSED_FEED = combine(FEED_REJECTS, WEATHER_EVENTS)
 
 MATCH = schema(
     delay_weather_min=DOUBLE,
@@ -83,10 +87,37 @@ MATCH = schema(
 MATCHED_DEPARTURES = combine(schema(departure_id=LONG), MATCH)
 MATCHED_RECORDS = combine(REPORT_POSITION, MATCH)
 SAVED_EXAMPLES = combine(schema(example_id=LONG), without(MATCH, "event_id"))
+KEY_VALUE = schema(key=DOUBLE, value=TEXT)
 
 MODEL_SETTING = schema(model_type=TEXT, reg_param=DOUBLE)
 COEFFICIENTS = schema(intercept=DOUBLE, weights=VECTOR)
 STORED_MODELS = combine(schema(model_name=TEXT), MODEL_SETTING, COEFFICIENTS)
 METRICS = schema(explained_variance=DOUBLE, mae=DOUBLE, mse=DOUBLE, rmse=DOUBLE, r2=DOUBLE)
+FITTED_MODELS = combine(STORED_MODELS, schema(examples=LONG, diverged=BOOLEAN, objective=DOUBLE, mse=DOUBLE))
+AIRPORT_MODELS = combine(schema(origin_airport=TEXT, examples=LONG), COEFFICIENTS, schema(rmse=DOUBLE))
+TABULAR_MODEL = combine(schema(types=TEXTS, severities=TEXTS, means=VECTOR, deviations=VECTOR), COEFFICIENTS)
+TRIALS = combine(
+    MODEL_SETTING,
+    schema(fold=INT, train_rows=LONG, test_rows=LONG),
+    COEFFICIENTS,
+    METRICS,
+    schema(diverged=BOOLEAN, seconds=DOUBLE),
+)
+FOLD_POSITIONS = schema(example_id=LONG, position=LONG, fold=INT)
+FOLD_PREDICTIONS = schema(example_id=LONG, fold=INT, label=DOUBLE, prediction=DOUBLE)
+TABULAR_ERRORS = schema(evaluation=TEXT, train_rows=LONG, test_rows=LONG, mae=DOUBLE)
+SWEEP_RESULTS = combine(schema(experiment=TEXT), TRIALS)
+STORED_MODEL_METRICS = combine(schema(model_name=TEXT, examples=LONG, diverged=BOOLEAN), METRICS)
+CORRELATIONS = schema(slot_a=INT, slot_b=INT, correlation=DOUBLE, collinear=BOOLEAN)
+IMPORTANCE = schema(left_out=TEXT, mse=DOUBLE, mse_ratio=DOUBLE)
+
+ALERTS = schema(departure_id=LONG, origin_airport=TEXT, event_id=TEXT, predicted_delay_min=DOUBLE)
+HOURLY_DELAYS = combine(
+    schema(origin_airport=TEXT, hour_start=TIMESTAMP),
+    schema(departures=LONG, delayed=LONG, total_delay_min=DOUBLE, max_delay_min=DOUBLE),
+)
+STORM_SESSIONS = schema(
+    airport_code=TEXT, first_start=TIMESTAMP, last_start=TIMESTAMP, events=LONG, max_precip_in=DOUBLE
+)
 
 CARRIERS = schema(carrier_code=TEXT, carrier_name=TEXT)

@@ -3,22 +3,29 @@
 import re
 import tempfile
 import uuid
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundstop.errors import InvalidSetting, MissingInput
+from groundstop.errors import InvalidSetting, MissingInput, OutputExists
+
+
+class FileFormat(Enum):
+    """The formats that inputs come in, by the bytes with which their files begin."""
+
+    PARQUET = b"PAR1"
+    SEQUENCE_FILE = b"SEQ\x06"
+    TEXT = b""
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def require(spark: SparkSession, path: str, what: str) -> None:
-    """Stop with a message that names ``what`` is missing if nothing lies at ``path``."""
+def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
-    if not files.exists(location):
-        raise MissingInput(f"No {what} found at {path}")
+    return files.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -26,29 +33,55 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def require_input(spark: SparkSession, path: str, what: str) -> None:
+    """Stop with a message that names ``what`` is missing if nothing lies at ``path``."""
+    if not exists(spark, path):
+        raise MissingInput(f"No {what} found at {path}")
+
+
+def require_new(spark: SparkSession, path: str) -> None:
+    """Stop before any work is done if a job's output path is taken. Jobs never overwrite."""
+    if exists(spark, path):
+        raise OutputExists(f"{path} already exists; choose a new output path")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    files, location = _locate(spark, path)
+    files.createNewFile(location)
+
+
 def literal_glob(path: str) -> str:
     """Escape ``path`` so that Spark and Hadoop do not read it as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match the glob ``pattern``, sorted."""
+    """The paths that match the glob ``pattern`` under ``folder``, relative to it and sorted."""
     files, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in files.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a Parquet file or table, judged by its name or that of its first data file."""
+def file_format(spark: SparkSession, path: str) -> FileFormat:
+    """The format of the file at ``path``, or of the first data file under it."""
     if path.rstrip("/").endswith(".parquet"):
-        return True
+        return FileFormat.PARQUET
     files, location = _locate(spark, path)
     root = files.makeQualified(location).toString()
     listing = files.listFiles(location, True)
     while listing.hasNext():
-        relative = listing.next().getPath().toString().removeprefix(root)
-        if not re.search(r"/[_.]", relative):
-            return relative.endswith(".parquet")
-    return False
+        candidate = listing.next().getPath()
+        if re.search(r"/[_.]", candidate.toString().removeprefix(root)):
+            continue
+        stream = files.open(candidate)
+        try:
+            opening = bytes(stream.readNBytes(4))
+        finally:
+            stream.close()
+        return next(kind for kind in FileFormat if opening.startswith(kind.value))
+    return FileFormat.TEXT
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -62,20 +95,21 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark)}/groundstop/{purpose}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in a new folder under ``spark.checkpoint.dir``, which goes when the application ends."""
+    folder = f"{_shared_root(spark)}/groundstop-{uuid.uuid4().hex}"
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return f"{folder}/{name}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a new scratch folder and read them back.
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a scratch path and read them back.
 
-    Later passes then see the same rows even after executors are lost, and read only the columns
-    they need. The folder is removed when the application ends.
+    Later passes then see the same rows even after executors are lost, and read only the columns they need.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    files, location = _locate(spark, folder)
-    files.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(literal_glob(folder))
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_glob(path))
