@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down for negative values too."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    """Exact integer division that rounds down for negative values too. ``value`` must lie within 2**62 of 0."""
+    # Lifting the value above 0 evaluates it once; subtracting its remainder would evaluate it twice.
+    lift = 2**62 // divisor
+    return F.call_function("div", value + lift * divisor, F.lit(divisor)) - lift
 
 
 def or_zero(value: Column | str) -> Column:

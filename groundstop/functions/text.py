@@ -6,25 +6,26 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear, and off the stack, on very long lines.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
-_PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+# A comma and the field after it, quoted or not. Possessive quantifiers keep very long lines off the stack.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
+_PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
 def csv_fields(line: Column) -> Column:
     """The untrimmed fields of one CSV line, however many there are.
 
-    ``from_csv`` needs the width beforehand and hides a wrong one. A field with a stray or
-    unclosed quote is taken as written, up to the next comma.
+    ``from_csv`` needs the width beforehand and hides a wrong one. In a line with quotes, the commas
+    between fields are first turned into line feeds, which a line cannot contain. A field with a stray
+    or unclosed quote ends at the next comma.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    unescaped = F.substr(F.replace(one_per_line, F.lit('""'), F.lit('"')), F.lit(2))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
+
+
+def any_starts_with(fields: Column, prefix: str) -> Column:
+    """Whether one of the ``csv_fields`` starts with ``prefix``. ``exists`` would switch off code generation."""
+    return F.concat_ws("\n", F.lit(""), fields).contains(f"\n{prefix}")
 
 
 def are_plain_decimals(names: Sequence[str]) -> Column:

@@ -9,10 +9,12 @@ MICROS_PER_MINUTE = 60_000_000
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # The accepted spellings: MM/dd/yyyy, HH:mm and yyyy-MM-dd HH:mm:ss.
-_FLIGHT_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
-_CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z"
-_EVENT_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_FLIGHT_DATE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"
+_CLOCK_TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d\z"
+_EVENT_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 # IANA zone names that the JVM does not list, with a listed zone that keeps the same time.
 _ZONE_ALIASES = {
@@ -25,13 +27,13 @@ _ZONE_ALIASES = {
 }
 
 
-def _iso_date(text: Column) -> Column:
-    return F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+def _year_month_day(date: Column) -> list[Column]:
+    return [date.substr(7, 4), date.substr(1, 2), date.substr(4, 2)]
 
 
 def flight_day(text: Column) -> Column:
     """The date that ``text`` spells exactly as MM/dd/yyyy, else null."""
-    return F.when(text.rlike(_FLIGHT_DATE), _iso_date(text).try_cast("date"))
+    return F.when(text.rlike(_FLIGHT_DATE), F.concat_ws("-", *_year_month_day(text)).try_cast("date"))
 
 
 def is_clock_time(text: Column) -> Column:
@@ -41,8 +43,8 @@ def is_clock_time(text: Column) -> Column:
 
 def scheduled_time(date: Column, clock: Column) -> Column:
     """The timestamp of an MM/dd/yyyy date and an HH:mm time; null unless both are valid."""
-    stamp = F.concat_ws(" ", _iso_date(date), clock).try_cast("timestamp_ntz")
-    return F.when(date.rlike(_FLIGHT_DATE) & clock.rlike(_CLOCK_TIME), stamp)
+    parts = [part.try_cast("int") for part in (*_year_month_day(date), clock.substr(1, 2), clock.substr(4, 2))]
+    return F.when(date.rlike(_FLIGHT_DATE) & clock.rlike(_CLOCK_TIME), F.try_make_timestamp_ntz(*parts, F.lit(0)))
 
 
 def event_time(text: Column) -> Column:
@@ -60,18 +62,18 @@ def clock_text(stamp: Column) -> Column:
     return F.substring_index(timestamp_text(stamp), " ", -1)
 
 
-def _since_epoch(stamp: Column) -> Column:
-    return stamp - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def _whole_units(interval: Column, unit: str) -> Column:
+    return F.call_function("div", interval, F.expr(f"INTERVAL 1 {unit}"))
 
 
 def epoch_micros(stamp: Column) -> Column:
     """Microseconds since 1970 on the timestamp's own clock."""
-    return (_since_epoch(stamp).cast("decimal(19,6)") * 1_000_000).cast("long")
+    return _whole_units(stamp - F.expr(_EPOCH), "MICROSECOND")
 
 
 def epoch_minute(stamp: Column) -> Column:
     """Minutes since 1970 of a timestamp that lies on a whole minute, as scheduled times do."""
-    return floor_div(_since_epoch(stamp).cast("long"), 60)
+    return _whole_units(stamp - F.expr(_EPOCH), "MINUTE")
 
 
 def minute_at_or_after(stamp: Column) -> Column:
@@ -81,7 +83,7 @@ def minute_at_or_after(stamp: Column) -> Column:
 
 def minutes_between(earlier: Column, later: Column) -> Column:
     """``later`` minus ``earlier`` in minutes, fractions kept."""
-    return (later - earlier).cast("decimal(19,6)").cast("double") / 60
+    return _whole_units(later - earlier, "MICROSECOND") / MICROS_PER_MINUTE
 
 
 def plus_minutes(stamp: Column, minutes: Column | int) -> Column:

@@ -39,6 +39,6 @@ def with_island_start(
         .withColumn("_reach", F.max("_end").over(earlier_days))
         .select("_day", *keys, "_reach", F.max(true_opening).over(earlier_days).alias("_open_island"))
     )
-    return daily.join(carried, ["_day", *keys]).select(
+    return daily.join(carried.hint("merge"), ["_day", *keys]).select(
         *intervals.columns, F.coalesce(true_opening, "_open_island").alias(name)
     )

@@ -14,6 +14,14 @@ LOOKUP_SALTS = 32
 TILE_SIDE = 2_000
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """``rows``, computed and marked for broadcast, if they prove to be few and light. Otherwise None."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -27,9 +35,9 @@ def join_lookup(
     The lookup is broadcast if it is measured to be small, and ``rows`` is then not shuffled at all.
     Otherwise the rows of each key are salted by a hash of their ``spread_by`` columns.
     """
-    head = lookup.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows <= broadcast_rows and head.nbytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(keys), how)
+    small = broadcast_if_small(lookup, broadcast_rows)
+    if small is not None:
+        return rows.join(small, list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(LOOKUP_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from groundstop.functions.numbers import floor_div
 from groundstop.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros
 from groundstop.operators.adjacent import gaps_between, with_adjacent
+from groundstop.operators.joins import broadcast_if_small
 
-BUCKET_TICKS = 60
+BUCKET_TICKS = 120
 
 
 def _buckets(width: int) -> Column:
@@ -35,6 +36,7 @@ def look_up(
     name: str,
     how: str = "left",
     bucket: int = BUCKET_TICKS,
+    usually_small: bool = False,
 ) -> DataFrame:
     """Add column ``name``: the value of the step that covers the row's ``tick``.
 
@@ -42,6 +44,9 @@ def look_up(
     key and time bucket, which spreads a busy key over time and compares a row with at most ``bucket``
     steps. Both sides reach the join straight from their shuffle, so adaptive execution splits a
     bucket that is still too large, such as countless copies of one row.
+
+    Spark's size estimates overlook that steps are exploded, so it is never left to broadcast them. If
+    they are ``usually_small``, they are measured, and broadcast if they really are.
     """
     filed = steps.select(
         *[F.col(key).alias(f"_step_{key}") for key in keys],
@@ -50,15 +55,14 @@ def look_up(
         F.col("until").alias("_until"),
         F.col("value").alias(name),
     )
-    at = F.col("_tick")
+    small = broadcast_if_small(filed) if usually_small else None
     covers = [
+        floor_div(F.col("_tick"), bucket) == F.col("_bucket"),
         *[column == F.col(f"_step_{key}") for key, column in keys.items()],
-        floor_div(at, bucket) == F.col("_bucket"),
-        at >= F.col("_since"),
-        at < F.col("_until"),
+        F.expr("_tick >= _since AND _tick < _until"),
     ]
-    helpers = ["_tick", "_bucket", "_since", "_until", *[f"_step_{key}" for key in keys]]
-    return rows.withColumn("_tick", tick).join(filed, covers, how).drop(*helpers)
+    joined = rows.withColumn("_tick", tick).join(filed.hint("merge") if small is None else small, covers, how)
+    return joined.drop("_tick", "_bucket", "_since", "_until", *[f"_step_{key}" for key in keys])
 
 
 def _minute_ends(events: DataFrame, keys: Sequence[str], time: str, value: Column) -> DataFrame:
@@ -131,23 +135,26 @@ def neighbour_steps(
 
 
 def overlay_steps(
-    spans: DataFrame, keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]
+    spans: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Callable[[str], Column]],
+    bucket: int = BUCKET_TICKS,
 ) -> DataFrame:
     """The timeline that merges, for every tick, the ``measures`` of all spans that cover it.
 
     ``spans`` has the keys, ``since``, ``until`` and the measure columns; spans may overlap freely. Each
     measure names an aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``.
-    Spans are cut at bucket edges and equal pieces are merged before the shuffle, which leaves a bucket
-    of 60 ticks with at most 1,830 pieces and 61 edges, however many spans cross it.
+    Spans are cut at bucket edges and equal pieces are merged before the shuffle. However many spans
+    cross a bucket, that leaves it at most one piece per pair of its ticks.
     """
     merged = [merge(name).alias(name) for name, merge in measures.items()]
-    opening = F.col("bucket") * BUCKET_TICKS
+    opening = F.col("bucket") * bucket
     pieces = (
         spans.where(F.col("since") < F.col("until"))
-        .withColumn("bucket", _buckets(BUCKET_TICKS))
+        .withColumn("bucket", _buckets(bucket))
         .groupBy(
             F.greatest("since", opening).alias("since"),
-            F.least("until", opening + BUCKET_TICKS).alias("until"),
+            F.least("until", opening + bucket).alias("until"),
             "bucket",
             *keys,
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.features import HARSH_SEVERITIES
 from groundstop.functions.numbers import or_zero
 from groundstop.functions.times import minute_at_or_after, minutes_between
-from groundstop.operators.timeline import BUCKET_TICKS, look_up, overlay_steps, split_whole_days
+from groundstop.operators.timeline import look_up, overlay_steps, split_whole_days
 from groundstop.plans.departures import timed
 from groundstop.plans.matching import EVENT_FIELDS, attach
 from groundstop.plans.weather import located, once_each
@@ -33,8 +33,8 @@ def with_active_weather(timed_departures: DataFrame, events: DataFrame) -> DataF
         for part in split_whole_days(spans)
     )
     day = F.unix_date(F.col("departure_ts").cast("date"))
-    rows = attach(timed_departures, by_minute, "part_day", bucket_min=BUCKET_TICKS)
-    rows = look_up(rows, by_day, {"airport_code": F.col("origin_airport")}, day, "all_day")
+    rows = attach(timed_departures, by_minute, "part_day")
+    rows = look_up(rows, by_day, {"airport_code": F.col("origin_airport")}, day, "all_day", usually_small=True)
     return rows.selectExpr(
         "* EXCEPT (part_day, all_day)",
         "coalesce(part_day.events, 0) + coalesce(all_day.events, 0) AS active_events",
@@ -66,8 +66,8 @@ def recent_weather(departures: DataFrame, events: DataFrame, look_back_min: int
         "start_utc",
     )
     measures = {"events": F.sum, "harsh": F.sum, "precip_in": F.max, "start_utc": F.max}
-    timeline = overlay_steps(spans, ["airport_code"], measures)
-    return attach(timed(departures), timeline, "recent", bucket_min=BUCKET_TICKS).select(
+    timeline = overlay_steps(spans, ["airport_code"], measures, look_back_min)
+    return attach(timed(departures), timeline, "recent", bucket_min=look_back_min).select(
         "departure_id",
         or_zero("recent.events").alias("events"),
         or_zero("recent.harsh").alias("harsh_events"),

@@ -19,7 +19,7 @@ from groundstop.functions.features import NO_EVENT
 from groundstop.functions.times import MINUTES_PER_DAY, epoch_minute, first_minute_of, local_to_utc, plus_minutes
 from groundstop.operators.joins import join_lookup
 from groundstop.operators.projection import with_computed_once
-from groundstop.operators.timeline import look_up, nearest_steps, neighbour_steps
+from groundstop.operators.timeline import BUCKET_TICKS, look_up, nearest_steps, neighbour_steps
 from groundstop.plans.departures import labelled, timed
 from groundstop.plans.weather import airport_zones, complete
 
@@ -64,7 +64,7 @@ def attach(
     how: str = "left",
     airport: str = "origin_airport",
     at: str = "departure_ts",
-    bucket_min: int = 2 * WINDOW_MIN,
+    bucket_min: int = BUCKET_TICKS,
 ) -> DataFrame:
     """Add column ``name``: the value of an airport ``timeline`` at each row's ``airport`` and time ``at``."""
     place = {"airport_code": F.col(airport)}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop import schemas, storage
-from groundstop.functions.text import are_plain_decimals, csv_fields
+from groundstop.functions.text import any_starts_with, are_plain_decimals, csv_fields
 from groundstop.operators.joins import join_lookup
 from groundstop.operators.projection import with_computed_once
 from groundstop.sources.files import read_parquet
@@ -92,9 +92,8 @@ def classify_reports(lines: DataFrame) -> DataFrame:
     texts = with_computed_once(
         split, **{name: F.expr(f"nullif(get(fields, places[{at}]), '')") for at, name in enumerate(TITLES)}
     )
-    is_footer = F.col("line").contains(FOOTER_MARK) & F.exists("fields", lambda f: f.startswith(FOOTER_MARK))
     reason = (
-        F.when(is_footer, "footer")
+        F.when(any_starts_with(F.col("fields"), FOOTER_MARK), "footer")
         .when(F.size("fields") != F.col("width"), "wrong_width")
         .when(~are_plain_decimals(_NUMBERS), "bad_number")
     )
