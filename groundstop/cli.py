@@ -11,7 +11,7 @@ from typing import get_args, get_origin
 from groundstop.errors import GroundstopError
 from groundstop.jobs import checks, datasets, forecasts, maintain, prepare, training
 from groundstop.queries import catalog
-from groundstop.session import build_session
+from groundstop.session import SHUFFLE_PARTITIONS, build_session
 from groundstop.sources.files import Written, write_parquet
 from groundstop.storage import require_new
 from groundstop.streaming import ingest, matches, models, summaries
@@ -100,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    settings = {"spark.sql.shuffle.partitions": str(arguments.partitions)} if arguments.partitions else {}
+    settings = {SHUFFLE_PARTITIONS: str(arguments.partitions)} if arguments.partitions else {}
     spark = build_session(arguments.master, settings)
     if arguments.save:
         require_new(spark, arguments.save)

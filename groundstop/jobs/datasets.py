@@ -1,7 +1,7 @@
 """Jobs that build and refresh the training data set of departures matched with weather."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,8 +12,8 @@ from groundstop import schemas
 from groundstop.functions.text import CodeRule
 from groundstop.jobs import prepare
 from groundstop.jobs.steps import guarded, quarantine, stage
-from groundstop.plans import matching, quality, weather
-from groundstop.plans.departures import dated
+from groundstop.plans import matching, quality, revisions
+from groundstop.plans.departures import dated, in_years
 from groundstop.session import concurrently
 from groundstop.sources import archives
 from groundstop.sources.files import Written, read_parquet, write_parquet
@@ -26,9 +26,9 @@ log = logging.getLogger(__name__)
 
 
 def _quarantines(departures: DataFrame, events: DataFrame, folder: str, strict: bool) -> list[partial]:
+    unusable = {"departures": quality.unusable_departures(departures), "events": quality.unusable_events(events)}
     return [
-        partial(quarantine, quality.unusable_departures(departures), f"{folder}/departures", "unusable departures", strict),
-        partial(quarantine, quality.unusable_events(events), f"{folder}/events", "unusable weather events", strict),
+        partial(quarantine, rows, f"{folder}/{name}", f"unusable {name}", strict) for name, rows in unusable.items()
     ]
 
 
@@ -48,7 +48,7 @@ def build_dataset(
     number go to a ``_quarantine`` folder beside it; with ``strict`` they also stop the run. With
     ``keep_unmatched``, departures that have no event nearby stay, with the type and severity None.
     """
-    flights, reported = archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
+    flights, reported = archives.read_archives(spark, departures, events)
     path = f"{output.rstrip('/')}_{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     examples = matching.matched_examples(flights, reported, keep_unmatched, window_min, same_year)
     save = partial(write_parquet, examples, path, matched=F.isnotnull("event_id"), unmatched=F.isnull("event_id"))
@@ -81,7 +81,9 @@ def build_from_downloads(
         concurrently(spark, *_quarantines(flights, reported, folder, strict=False))
 
     matched, _ = concurrently(
-        spark, partial(stage, spark, f"{output}/matched", match), partial(stage, spark, f"{output}/quarantine", set_aside)
+        spark,
+        partial(stage, spark, f"{output}/matched", match),
+        partial(stage, spark, f"{output}/quarantine", set_aside),
     )
     return read_parquet(spark, matched, schemas.MATCHED_RECORDS)
 
@@ -90,9 +92,12 @@ def _by_year(spark: SparkSession, table: str) -> PartitionedTable:
     return PartitionedTable(spark, table, schemas.MATCHED_DEPARTURES, "year")
 
 
-def _shared_years(departures: DataFrame, events: DataFrame) -> set[int]:
-    flown = dated(departures.select("flight_date").distinct()).select(F.year("flight_day"))
-    return {year for (year,) in flown.intersect(events.select(F.year("start_utc")).distinct()).collect()}
+def _years(rows: DataFrame, time: str) -> set[int]:
+    return {year for (year,) in rows.select(F.year(time)).dropna().distinct().collect()}
+
+
+def _starting_in(events: DataFrame, years: Iterable[int]) -> DataFrame:
+    return events.where(F.year("start_utc").isin(list(years)))
 
 
 def backfill_dataset(
@@ -100,19 +105,20 @@ def backfill_dataset(
 ) -> DataFrame:
     """Build the training data set year by year, so that a run that is cut off can resume.
 
-    Each year is a partition of ``table`` that is marked once it is complete. A run does the years that
-    are not, and those in ``rebuild``. Returns all rows of the table.
+    No match crosses a year, so each is a partition of ``table`` that is marked once it is complete. A run
+    does the years that are not, and those in ``rebuild``. Returns all rows of the table.
     """
-    flights, reported = archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
+    flights, reported = archives.read_archives(spark, departures, events)
     years = _by_year(spark, table)
 
     def build(year: int) -> None:
-        # No match crosses a year. The date filter reaches the scan and comes before any parsing.
-        of_year = flights.where(F.col("flight_date").endswith(f"/{year:04d}"))
-        saved = years.partition(year).write(matching.matched_examples(of_year, reported.where(F.year("start_utc") == year)))
+        examples = matching.matched_examples(in_years(flights, [year]), _starting_in(reported, [year]))
+        saved = years.partition(year).write(examples)
         log.info("Saved %d examples of %d to %s", saved.count, year, saved.path)
 
-    pending = _shared_years(flights, reported) - set(years.finished()) | set(rebuild)
+    dates = dated(flights.select("flight_date").distinct())
+    flown, observed = concurrently(spark, partial(_years, dates, "flight_day"), partial(_years, reported, "start_utc"))
+    pending = ((flown & observed) - set(years.finished())) | set(rebuild)
     concurrently(spark, *[partial(build, year) for year in sorted(pending)])
     return years.read()
 
@@ -120,21 +126,28 @@ def backfill_dataset(
 def refresh_dataset(
     spark: SparkSession, departures: str, events: str, feed: str, table: str, strip: CodeRule = CodeRule.EVERY_K
 ) -> DataFrame:
-    """Bring a backfilled data set up to date after the late and revised weather of a raw ``feed``.
+    """Bring the data set in ``table`` up to date after the late and revised weather of a raw ``feed``.
 
-    ``departures`` and ``events`` are the archives that ``table`` reflects. Only years with changes are
-    written again, and a repeated or resumed refresh finds only what is left to do. Returns the changes.
+    ``departures`` and ``events`` are the archives that the table reflects; years that it lacks are backfilled
+    from them first. Only the years that the feed touches are compared, and only those with changes are
+    written again. A repeated or resumed refresh finds just what is left to do. Returns the changes.
     """
+    flights, reported = archives.read_archives(spark, departures, events)
     years = _by_year(spark, table)
-    revisions = materialize(weather.latest_records(feed_records(read_feed_lines(spark, feed), strip)), "revisions")
-    flights, reported = archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
-    changes = materialize(matching.match_changes(years.read(), flights, reported, revisions), "changes")
+    latest = revisions.delivery_of(feed_records(read_feed_lines(spark, feed), strip))
+    delivered, _ = concurrently(
+        spark, partial(materialize, latest, "delivery"), partial(backfill_dataset, spark, departures, events, table)
+    )
+    moved = revisions.old_and_new(reported, delivered)
+    touched = _years(moved, "start_utc")
+    current = _starting_in(revisions.revised(reported, delivered), touched)
+    changes = revisions.match_changes(years.read(touched), in_years(flights, touched), current, moved)
+    changes = materialize(changes, "changes")
 
-    def rewrite(year: int, count: int) -> None:
+    def rewrite(year: int) -> None:
         of_year = changes.where(F.year("departure_ts") == year)
-        saved = years.partition(year).write(matching.apply_changes(years.read([year]), of_year))
-        log.info("Applied %d changes of %d in %s", count, year, saved.path)
+        saved = years.partition(year).write(revisions.apply_changes(years.read([year]), of_year))
+        log.info("Saved %d refreshed examples of %d to %s", saved.count, year, saved.path)
 
-    per_year = changes.groupBy(F.year("departure_ts")).count().collect()
-    concurrently(spark, *[partial(rewrite, year, count) for year, count in per_year])
-    return changes.select("departure_id", "change", "old_event_id", *matching.EVENT_FIELDS)
+    concurrently(spark, *[partial(rewrite, year) for year in sorted(_years(changes, "departure_ts"))])
+    return changes.drop(*matching.DEPARTURE_FIELDS)

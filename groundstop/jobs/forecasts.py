@@ -39,7 +39,7 @@ def score_departures(
     """Match every departure with its weather and write a stored model's forecast of its weather delay."""
     storage.require_new(spark, output)
     model = scoring.find_model(archives.read_stored_models(spark, models), model_name)
-    flights, reported = archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
+    flights, reported = archives.read_archives(spark, departures, events)
     return _write_predictions(scoring.forecasts(flights, reported, model), output)
 
 
@@ -50,7 +50,7 @@ def train_tabular(
 
     Returns the mean absolute error of each fold and of the final test on a held-out fifth.
     """
-    flights, reported = archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
+    flights, reported = archives.read_archives(spark, departures, events)
     trials = tabular.validate(flights, reported, folds, seed)
     saved = VersionedTable(spark, table, schemas.TABULAR_MODEL).write(tabular.model_frame(spark, trials[-1].model))
     log.info("Saved the tabular model to %s", saved.path)
@@ -71,7 +71,7 @@ def forecast_aircraft(
 
     ``model`` is a table written by ``train_tabular``. Without it, a model is fitted to all flights.
     """
-    flights, reported = archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
+    flights, reported = archives.read_archives(spark, departures, events)
     forecast = tabular.aircraft_forecast(flights, reported, _tabular_model(flights, reported, model), tail_number)
     found = write_parquet(forecast, storage.scratch_path(spark, "forecast"))
     if not found.count:
@@ -87,7 +87,7 @@ def forecast_flights(
     ``model`` is a table written by ``train_tabular``. Without it, a model is fitted to all flights.
     """
     storage.require_new(spark, output)
-    flights, reported = archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
+    flights, reported = archives.read_archives(spark, departures, events)
     predicted = tabular.pair_forecasts(flights, reported, _tabular_model(flights, reported, model))
     forecasts = storage.materialize(predicted, "forecasts")
     _write_predictions(forecasts.where("predicted_delay_min > 0"), output)

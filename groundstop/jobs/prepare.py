@@ -71,10 +71,7 @@ def merge_destinations(spark: SparkSession, departures: str, events: str, output
     Returns the rows as they load back from ``output``.
     """
     storage.require_new(spark, output)
-    merged = destination.merged_flights(
-        archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
-    )
-    write_csv(merged, output, header=True)
+    write_csv(destination.merged_flights(*archives.read_archives(spark, departures, events)), output, header=True)
     log.info("Wrote the merged flights to %s", output)
     return archives.read_merged_flights(spark, output)
 

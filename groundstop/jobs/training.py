@@ -71,8 +71,8 @@ def train(
         spark, partial(validation.hold_out, examples, settings, split, seed), partial(_report_unexpected, examples)
     )
     for trial in trials:
-        model = trial.model
-        log.info("%s: intercept %s, weights %s, %s", trial.setting.model_type, model.intercept, model.weights, trial.metrics)
+        name, model = trial.setting.model_type, trial.model
+        log.info("%s: intercept %s, weights %s, %s", name, model.intercept, model.weights, trial.metrics)
     return validation.trials_frame(spark, trials).drop("fold", "seconds")
 
 
@@ -118,7 +118,9 @@ def sweep(
     """
     if seed == DRAW_A_SEED:
         raise InvalidSetting("A sweep needs a fixed seed, so that a restart gets the same folds")
-    wanted = dict.fromkeys(Setting(kind, penalty, solver, iterations=iterations) for kind in ModelType for penalty in grid)
+    wanted = dict.fromkeys(
+        Setting(model_type, penalty, solver, iterations=iterations) for model_type in ModelType for penalty in grid
+    )
     experiment = f"{data_set} folds={folds} seed={seed} solver={solver} iterations={iterations}"
     results = PartitionedTable(spark, table, schemas.SWEEP_RESULTS, "run")
 
@@ -165,7 +167,9 @@ def fit_airports(spark: SparkSession, data_set: str, table: str, reg_param: floa
     return _save_models(models, table)
 
 
-def match_and_fit(spark: SparkSession, departures: str, events: str, output: str, reg_param: float = PENALTY) -> DataFrame:
+def match_and_fit(
+    spark: SparkSession, departures: str, events: str, output: str, reg_param: float = PENALTY
+) -> DataFrame:
     """Go from the archives to a ridge model, stored as the current one, in one restartable run.
 
     Under ``output``, ``matched`` gets the data set and ``models`` the model. Running it again with the
@@ -174,7 +178,7 @@ def match_and_fit(spark: SparkSession, departures: str, events: str, output: str
     setting = Setting(ModelType.RIDGE, reg_param)
 
     def match(folder: str) -> None:
-        flights, reported = archives.read_departures(spark, departures), archives.read_weather_events(spark, events)
+        flights, reported = archives.read_archives(spark, departures, events)
         saved = write_parquet(matching.matched_examples(flights, reported), folder)
         log.info("Saved %d examples to %s", saved.count, folder)
 

@@ -12,6 +12,7 @@ from groundstop.models.linear import LinearModel
 from groundstop.models.metrics import measure
 from groundstop.operators.joins import join_lookup
 from groundstop.operators.ranking import with_position
+from groundstop.plans.departures import timed
 from groundstop.plans.matching import with_weather
 from groundstop.session import collect_small, concurrently, small_frame
 
@@ -47,7 +48,7 @@ def scored_examples(examples: DataFrame, model: LinearModel | None) -> DataFrame
 
 def forecasts(departures: DataFrame, events: DataFrame, model: LinearModel | None) -> DataFrame:
     """The predicted weather delay of every timed departure. One without a match has all features 0."""
-    predicted = with_prediction(with_weather(departures, events), model, "predicted_delay_min")
+    predicted = with_prediction(with_weather(timed(departures), events), model, "predicted_delay_min")
     return predicted.select("departure_id", "event_id", "predicted_delay_min")
 
 

@@ -10,7 +10,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop import schemas
@@ -123,9 +123,7 @@ def compare(trials: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     diverged = F.bool_or("diverged")
     means = [F.when(~diverged, F.avg(name)).alias(name) for name in ("mae", "mse", "rmse", "r2")]
-    candidates = Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("mse"), *by)
-    return (
-        trials.groupBy(*by)
-        .agg(diverged.alias("diverged"), *means)
-        .withColumn("is_best", (F.row_number().over(candidates) == 1) & ~F.col("diverged"))
-    )
+    summary = trials.groupBy(*by).agg(diverged.alias("diverged"), *means, F.lit(False).alias("is_best"))
+    candidates = sorted(summary.collect())
+    best = min((row for row in candidates if not row.diverged), key=lambda row: row.mse, default=None)
+    return small_frame(trials.sparkSession, [(*row[:-1], row is best) for row in candidates], summary.schema)

@@ -59,7 +59,7 @@ def join_in_tiles(
         return one.repartition(partitions, *on).join(other.repartition(partitions, *on).hint("merge"), on)
 
     def stripes(on_left: bool) -> Column:
-        return F.ceil(F.count_if(F.col("_on_left") == on_left) / side)
+        return F.greatest(F.ceil(F.count_if(F.col("_on_left") == on_left) / side), F.lit(1))
 
     crowded = (
         left.select(*keys, F.lit(True).alias("_on_left"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.numbers import or_zero, total
 from groundstop.functions.times import minutes_between, month_start
 from groundstop.plans import matching, weather
-from groundstop.plans.departures import dated, labelled
+from groundstop.plans.departures import dated, labelled, timed
 
 LABEL = "delay_weather_min"
 TRIAL_WINDOWS_MIN = (15, 30, 60, 120, 240, 480)
@@ -36,12 +36,14 @@ def label_summary(departures: DataFrame) -> DataFrame:
     )
 
 
-def per_event(departures: DataFrame, events: DataFrame) -> DataFrame:
-    """For each event that is a match: how many departures it serves, and the delay they had."""
-    matches = matching.attach(labelled(departures), matching.nearest_events(events), how="inner")
+def _per_minute(departures: DataFrame) -> DataFrame:
+    """The labelled departures summed up per airport and minute.
+
+    Those share their match, so a report can match the sums, whose number the clock bounds.
+    """
     return (
-        matches.select("event.*", F.col("origin_airport").alias("airport_code"), LABEL)
-        .groupBy("event_id", "airport_code", "type", "severity", "start_utc")
+        labelled(departures)
+        .groupBy("origin_airport", "departure_ts")
         .agg(
             F.count("*").alias("departures"),
             F.count_if(_delayed()).alias("delayed"),
@@ -51,6 +53,21 @@ def per_event(departures: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _added_up() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("departures", "delayed", "total_delay_min")]
+    return [*sums, F.max("max_delay_min").alias("max_delay_min")]
+
+
+def _matched_minutes(departures: DataFrame, events: DataFrame) -> DataFrame:
+    return matching.attach(_per_minute(departures), matching.nearest_events(events), how="inner").select("*", "event.*")
+
+
+def per_event(departures: DataFrame, events: DataFrame) -> DataFrame:
+    """For each event that is a match: how many departures it serves, and the delay they had."""
+    event = ["event_id", F.col("origin_airport").alias("airport_code"), "type", "severity", "start_utc"]
+    return _matched_minutes(departures, events).groupBy(*event).agg(*_added_up())
+
+
 def by_year_and_airport(examples: DataFrame) -> DataFrame:
     """Size, distinct events, delay and precipitation of a matched data set per year and origin airport."""
     return examples.groupBy(F.year("departure_ts").alias("year"), "origin_airport").agg(
@@ -61,37 +78,36 @@ def by_year_and_airport(examples: DataFrame) -> DataFrame:
     )
 
 
-def by_weather_class(examples: DataFrame) -> DataFrame:
-    """Delay per type and severity, with a subtotal per type and a grand total, told apart by ``level``."""
-    classes = examples.groupBy("type", "severity").agg(
-        F.count("*").alias("rows"),
-        F.count_if(_delayed()).alias("delayed"),
-        F.sum(LABEL).alias("minutes"),
-        F.max(LABEL).alias("longest"),
-    )
+def by_weather_class(departures: DataFrame, events: DataFrame) -> DataFrame:
+    """Delay per type and severity of the match, with subtotals per type and a total, told apart by ``level``."""
     level = F.when(F.grouping("type") == 1, "all").when(F.grouping("severity") == 1, "type").otherwise("class")
-    totals = classes.rollup("type", "severity").agg(
-        level.alias("level"),
-        F.sum("rows").alias("departures"),
-        (F.sum("delayed") / F.sum("rows")).alias("delayed_share"),
-        (F.sum("minutes") / F.sum("rows")).alias("mean_delay_min"),
-        F.max("longest").alias("max_delay_min"),
+    return (
+        _matched_minutes(departures, events)
+        .rollup("type", "severity")
+        .agg(level.alias("level"), *_added_up())
+        .selectExpr(
+            "level",
+            "type",
+            "severity",
+            "departures",
+            "delayed / departures AS delayed_share",
+            "total_delay_min / departures AS mean_delay_min",
+            "max_delay_min",
+        )
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
 
 
 def _with_and_without(matched: Column) -> list[Column]:
-    return [
-        F.count_if(matched).alias("matched"),
-        F.count_if(~matched).alias("unmatched"),
-        F.avg(F.when(matched, F.col(LABEL))).alias("mean_delay_matched"),
-        F.avg(F.when(~matched, F.col(LABEL))).alias("mean_delay_unmatched"),
-    ]
+    sides = {"matched": matched, "unmatched": ~matched}
+    counts = {name: total(F.when(side, F.col("departures"))) for name, side in sides.items()}
+    minutes = {name: F.sum(F.when(side, F.col("total_delay_min"))) for name, side in sides.items()}
+    means = [F.try_divide(minutes[name], counts[name]).alias(f"mean_delay_{name}") for name in sides]
+    return [*(count.alias(name) for name, count in counts.items()), *means]
 
 
 def airport_sensitivity(departures: DataFrame, events: DataFrame) -> DataFrame:
     """Per airport, the mean delay of departures with and without an event nearby, and the difference."""
-    near = matching.attach(labelled(departures), matching.nearest_starts(events), "start")
+    near = matching.attach(_per_minute(departures), matching.nearest_starts(events), "start")
     return (
         near.groupBy("origin_airport")
         .agg(*_with_and_without(F.col("start").isNotNull()))
@@ -113,7 +129,7 @@ def window_sensitivity(
     """Matched and unmatched departures for each window. One match with the widest window answers all."""
     widest = max(windows_min)
     timeline = matching.nearest_starts(events, widest)
-    near = matching.attach(labelled(departures), timeline, "start", bucket_min=widest)
+    near = matching.attach(_per_minute(departures), timeline, "start", bucket_min=widest)
     distance = F.coalesce(F.abs(minutes_between(F.col("start"), F.col("departure_ts"))), F.lit(widest))
     per_window = [
         F.struct(F.lit(window).alias("window_min"), *_with_and_without(F.col("distance") < window))
@@ -125,10 +141,15 @@ def window_sensitivity(
 
 def cancellations(departures: DataFrame, events: DataFrame) -> DataFrame:
     """The share of flights that never left, per type and severity of their match."""
+    minutes = (
+        timed(departures)
+        .groupBy("origin_airport", "departure_ts")
+        .agg(F.count("*").alias("departures"), F.count_if(F.isnull("actual_departure_time")).alias("cancelled"))
+    )
     return (
-        matching.with_weather(departures, events)
+        matching.with_weather(minutes, events)
         .groupBy("type", "severity")
-        .agg(F.count("*").alias("departures"), F.count_if(F.isnull("actual_departure_time")).alias("cancelled"))
+        .agg(F.sum("departures").alias("departures"), F.sum("cancelled").alias("cancelled"))
         .withColumn("cancelled_share", F.col("cancelled") / F.col("departures"))
     )
 

@@ -1,5 +1,9 @@
 """Preparing, deduplicating, numbering and profiling departures."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +39,12 @@ def dated(departures: DataFrame) -> DataFrame:
     return days.where("flight_day IS NOT NULL")
 
 
+def in_years(departures: DataFrame, years: Iterable[int]) -> DataFrame:
+    """The departures whose date ends in one of ``years``. The test reaches the scan and needs no parsing."""
+    endings = (F.col("flight_date").endswith(f"/{year:04d}") for year in years)
+    return departures.where(reduce(or_, endings, F.lit(False)))
+
+
 def latest_flights(departures: DataFrame) -> DataFrame:
     """The last row to arrive of every flight, with the number of its ``versions``."""
     return latest_per_key(departures, FLIGHT_KEY, "departure_id", versions=F.count("*"))

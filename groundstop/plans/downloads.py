@@ -64,26 +64,36 @@ def _overlaps(periods: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_periods(report_lines: DataFrame) -> DataFrame:
-    """Downloads of the same airport and carrier whose periods overlap, and how many flights they share."""
-    records = dated(report_records(report_lines).where("carrier_code IS NOT NULL"))
-    # Inside a struct, null equals null when joining.
-    flight = F.struct("flight_day", "flight_number", "destination_airport").alias("flight")
-    flights = materialize(
-        records.select("origin_airport", "carrier_code", flight, "file_name").distinct(), "reported-flights"
+def _shared_flights(listings: DataFrame) -> DataFrame:
+    """How many flights two files have in common. Each pair formed here overlaps, so it is a row of the result."""
+    return (
+        listings.selectExpr("*", "posexplode(files) AS (place, file_a)")
+        .selectExpr("*", "explode(slice(files, place + 2, size(files))) AS file_b")
+        .groupBy("file_a", "file_b", "carrier_code")
+        .agg(F.sum("flights").alias("shared_flights"))
     )
-    periods = flights.groupBy("origin_airport", "carrier_code", "file_name").agg(
-        F.min("flight.flight_day").alias("first"), F.max("flight.flight_day").alias("last")
+
+
+def overlapping_periods(report_lines: DataFrame) -> DataFrame:
+    """Downloads of the same airport and carrier whose periods overlap, and how many flights they share.
+
+    Flights that the same files list are counted together first, so files are paired, never flights.
+    """
+    listings = (
+        dated(report_records(report_lines).where("carrier_code IS NOT NULL"))
+        .groupBy("flight_day", "flight_number", "origin_airport", "carrier_code", "destination_airport")
+        .agg(F.sort_array(F.collect_set("file_name")).alias("files"))
+        .groupBy("origin_airport", "carrier_code", "files")
+        .agg(F.count("*").alias("flights"), F.min("flight_day").alias("first"), F.max("flight_day").alias("last"))
     )
-    shared = (
-        flights.withColumnRenamed("file_name", "file_a")
-        .join(flights.withColumnRenamed("file_name", "file_b"), ["flight", "origin_airport", "carrier_code"])
-        .where("file_a < file_b")
-        .groupBy("file_a", "file_b", "carrier_code")
-        .agg(F.count("*").alias("shared_flights"))
+    listings = materialize(listings, "listings")
+    periods = (
+        listings.withColumn("file_name", F.explode("files"))
+        .groupBy("origin_airport", "carrier_code", "file_name")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    counted = _overlaps(periods).join(shared, ["file_a", "file_b", "carrier_code"], "left")
-    return counted.fillna(0, ["shared_flights"])
+    shared = _shared_flights(listings).hint("merge")
+    return _overlaps(periods).join(shared, ["file_a", "file_b", "carrier_code"], "left").fillna(0, ["shared_flights"])
 
 
 def code_losses(feed_lines: DataFrame, report_lines: DataFrame) -> DataFrame:
@@ -96,11 +106,11 @@ def code_losses(feed_lines: DataFrame, report_lines: DataFrame) -> DataFrame:
     # An airport's station is listed with a leading K, or without one if its own code does not start with K.
     spellings = F.array_compact(F.array(F.concat(F.lit("K"), origin), F.when(~origin.startswith("K"), origin)))
     at_risk = labelled(report_records(report_lines.where("contains(left(file_name, 3), 'K')")))
-    candidates = at_risk.select(F.explode(spellings).alias("airport_code"), "departure_ts")
+    candidates = at_risk.groupBy(origin, "departure_ts").count().withColumn("airport_code", F.explode(spellings))
     outcomes = (
         attach(candidates, nearest_starts(events), "start", airport="airport_code")
         .groupBy(raw)
-        .agg(F.count("*").alias("departures"), F.count("start").alias("recovered"))
+        .agg(F.sum("count").alias("departures"), F.expr("sum(count) FILTER (WHERE start IS NOT NULL) AS recovered"))
     )
     return (
         events.groupBy(raw)

@@ -24,9 +24,13 @@ from groundstop.plans.departures import labelled, timed
 from groundstop.plans.weather import airport_zones, complete
 
 WINDOW_MIN = 60
+
+# What an example takes from its event and from its departure.
 EVENT_FIELDS = ("event_id", "type", "severity", "precip_in")
+DEPARTURE_FIELDS = ("delay_weather_min", "origin_airport", "departure_ts")
 
-_EXAMPLE_FIELDS = ("delay_weather_min", "origin_airport", "departure_ts")
+# All that matching reads of an event.
+MATCH_INPUT = (*EVENT_FIELDS, "airport_code", "start_utc", "end_utc")
 
 
 def _nearest(events: DataFrame, fields: Sequence[str], window_min: int, same_year: bool) -> DataFrame:
@@ -82,7 +86,7 @@ def weather_columns(event: str = "event", prefix: str = "", fill: bool = False)
 
 def as_examples(matches: DataFrame, ids: Sequence[str] = ("departure_id",)) -> DataFrame:
     """Departures with an attached ``event``, in the columns of a data set."""
-    return matches.selectExpr(*ids, *_EXAMPLE_FIELDS, *weather_columns(fill=True))
+    return matches.selectExpr(*ids, *DEPARTURE_FIELDS, *weather_columns(fill=True))
 
 
 def matched_examples(
@@ -106,9 +110,9 @@ def matched_records(report_records: DataFrame, feed_records: DataFrame) -> DataF
     return as_examples(attach(labelled(report_records), timeline, how="inner"), ["file_name", "line_no"])
 
 
-def with_weather(departures: DataFrame, events: DataFrame) -> DataFrame:
-    """Every timed departure, labelled or not, with the columns of its match or those of no event."""
-    matches = attach(timed(departures), nearest_events(events))
+def with_weather(timed_departures: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the id, type, severity and precipitation of the match, or those that stand for no event."""
+    matches = attach(timed_departures, nearest_events(events))
     return matches.selectExpr("* EXCEPT (event)", *weather_columns(fill=True))
 
 
@@ -116,7 +120,7 @@ def matched_across_years(departures: DataFrame, events: DataFrame) -> DataFrame:
     """The data set without the calendar-year limit; ``crosses_year`` marks the pairs that this adds."""
     matches = attach(labelled(departures), nearest_events(events, same_year=False), how="inner")
     crosses = "year(event.start_utc) != year(departure_ts) AS crosses_year"
-    return matches.selectExpr("departure_id", *_EXAMPLE_FIELDS, *weather_columns(), crosses)
+    return matches.selectExpr("departure_id", *DEPARTURE_FIELDS, *weather_columns(), crosses)
 
 
 def with_utc_time(timed_departures: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
@@ -193,34 +197,3 @@ def unmatched(departures: DataFrame, events: DataFrame) -> DataFrame:
     return join_lookup(dropped, years, ["origin_airport"], ["departure_id"], "left").select(
         "departure_id", "origin_airport", "departure_ts", "delay_weather_min", reason.alias("reason")
     )
-
-
-def match_changes(saved: DataFrame, departures: DataFrame, events: DataFrame, revisions: DataFrame) -> DataFrame:
-    """How the ``saved`` data set must change once ``revisions``, one per id, replace or add ``events``.
-
-    Only departures near the old or the new start of a revised event are matched again. A row holds the
-    new example, the ``old_event_id``, and whether the ``change`` is added, removed or changed.
-    """
-    columns = ["airport_code", "start_utc", "end_utc", *EVENT_FIELDS]
-    events, revisions = events.select(*columns), revisions.select(*columns)
-    revised_ids = revisions.select("event_id")
-    moved = events.join(revised_ids, "event_id", "left_semi").unionByName(revisions)
-    current = events.join(revised_ids, "event_id", "left_anti").unionByName(revisions)
-
-    affected = attach(labelled(departures), nearest_starts(moved), "start", how="inner")
-    before = saved.select("departure_id", F.struct(*EVENT_FIELDS).alias("old"))
-    compared = attach(affected, nearest_events(current)).join(before, "departure_id", "left")
-    same = " AND ".join(f"old.{field} <=> event.{field}" for field in EVENT_FIELDS)
-    return compared.where(f"NOT ({same})").selectExpr(
-        "departure_id",
-        "CASE WHEN old IS NULL THEN 'added' WHEN event IS NULL THEN 'removed' ELSE 'changed' END AS change",
-        "old.event_id AS old_event_id",
-        *weather_columns(),
-        *_EXAMPLE_FIELDS,
-    )
-
-
-def apply_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``saved`` data set after the result of ``match_changes``."""
-    untouched = saved.join(changes.select("departure_id"), "departure_id", "left_anti")
-    return untouched.unionByName(changes.where("change != 'removed'").select(*saved.columns))

@@ -8,7 +8,7 @@ from groundstop.functions.features import HARSH_SEVERITIES
 from groundstop.functions.numbers import most_frequent, total
 from groundstop.functions.times import clock_text, is_zone_name, minutes_between
 from groundstop.operators.islands import with_island_start
-from groundstop.operators.latest import latest_per_key, upsert
+from groundstop.operators.latest import upsert
 
 # Lower edges, in minutes, of the bins of the duration histogram.
 DURATION_BINS = (0, 15, 30, 60, 120, 240, 480, 1440)
@@ -39,11 +39,6 @@ def split_times(events: DataFrame) -> DataFrame:
     return events.withColumns(parts).selectExpr(*schemas.SPLIT_WEATHER.names)
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """The last feed record of every event id."""
-    return latest_per_key(records, ["event_id"], "line_no")
-
-
 def merge_feed(events: DataFrame, records: DataFrame) -> DataFrame:
     """One row per event id of the archive or the feed ``records``, with the ``action`` taken."""
     return upsert(events, records, schemas.WEATHER_EVENTS.names, ["event_id"], ["line_no"])

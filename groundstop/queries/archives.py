@@ -57,4 +57,5 @@ def key_value_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the saved examples as a Hadoop SequenceFile, as RDD programs read them, and load it back."""
-    return prepare.export_pairs(spark, *paths(folder, "saved_examples"), scratch_path(spark, "pairs"), sequence_file=True)
+    output = scratch_path(spark, "pairs")
+    return prepare.export_pairs(spark, *paths(folder, "saved_examples"), output, sequence_file=True)

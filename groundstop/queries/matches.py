@@ -41,10 +41,8 @@ def backfill_matched_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_matched_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Build the data set, update it with the late and revised events of the feed, and list what changed."""
-    departures, events, feed = paths(folder, "departures", "weather_events", "weather_feed")
-    table = scratch_path(spark, "matched")
-    datasets.backfill_dataset(spark, departures, events, table)
-    return datasets.refresh_dataset(spark, departures, events, feed, table)
+    inputs = paths(folder, "departures", "weather_events", "weather_feed")
+    return datasets.refresh_dataset(spark, *inputs, scratch_path(spark, "matched"))
 
 
 def neighbouring_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,8 +57,10 @@ starts AS (
 SELECT departure_id, departure_ts, b.greatest_id AS before_event_id, b.start_utc AS before_start,
     a.least_id AS after_event_id, a.start_utc AS after_start
 FROM timed
-ASOF LEFT JOIN starts b ON b.airport_code = origin_airport AND b.year = year(departure_ts) AND departure_ts > b.start_utc
-ASOF LEFT JOIN starts a ON a.airport_code = origin_airport AND a.year = year(departure_ts) AND departure_ts <= a.start_utc"""
+ASOF LEFT JOIN starts b
+    ON b.airport_code = origin_airport AND b.year = year(departure_ts) AND departure_ts > b.start_utc
+ASOF LEFT JOIN starts a
+    ON a.airport_code = origin_airport AND a.year = year(departure_ts) AND departure_ts <= a.start_utc"""
 
 MATCH_ACROSS_NEW_YEAR = f"""
 WITH {scheduled()}
@@ -95,7 +97,8 @@ arriving AS (
     FROM labelled
 )
 SELECT departure_id, d.delay_weather_min, d.arrival_ts,
-    o.event_id AS origin_event_id, o.type AS origin_type, o.severity AS origin_severity, o.precip_in AS origin_precip_in,
+    o.event_id AS origin_event_id, o.type AS origin_type, o.severity AS origin_severity,
+    o.precip_in AS origin_precip_in,
     a.event_id AS arrival_event_id, a.type AS arrival_type, a.severity AS arrival_severity,
     a.precip_in AS arrival_precip_in
 FROM arriving d

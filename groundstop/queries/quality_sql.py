@@ -70,7 +70,8 @@ pairs AS (
     FROM periods a JOIN periods b USING (origin_airport, carrier_code)
     WHERE a.file_name < b.file_name AND overlap_from <= overlap_to
 )
-SELECT pairs.*, coalesce(flights, 0) AS shared_flights FROM pairs LEFT JOIN shared USING (file_a, file_b, carrier_code)"""
+SELECT pairs.*, coalesce(flights, 0) AS shared_flights
+FROM pairs LEFT JOIN shared USING (file_a, file_b, carrier_code)"""
 
 UNEXPECTED_WEATHER_VALUES = f"""
 WITH sources AS (

@@ -12,7 +12,8 @@ FROM timed GROUP BY ALL"""
 WEATHER_BY_AIRPORT_YEAR = f"""
 WITH {LOCATED},
 gaps AS (
-    SELECT *, lag(start_utc) OVER (PARTITION BY airport_code, year(start_utc) ORDER BY start_utc) AS previous FROM located
+    SELECT *, lag(start_utc) OVER (PARTITION BY airport_code, year(start_utc) ORDER BY start_utc) AS previous
+    FROM located
 )
 SELECT airport_code, year(start_utc)::INT AS year, count(*) AS events, min(start_utc) AS first_start,
     max(start_utc) AS last_start, max(end_utc) AS last_end,
@@ -29,14 +30,16 @@ bins AS (
         count(*) AS events, avg(duration) AS mean_duration_min
     FROM durations GROUP BY 1, 2
 )
-SELECT *, sum(events) OVER (PARTITION BY type ORDER BY from_min) / sum(events) OVER (PARTITION BY type) AS cumulative_share
+SELECT *,
+    sum(events) OVER (PARTITION BY type ORDER BY from_min) / sum(events) OVER (PARTITION BY type) AS cumulative_share
 FROM bins"""
 
 WEATHER_SPELLS = f"""
 WITH {LOCATED},
 reached AS (
     SELECT *, max(end_utc) OVER (
-        PARTITION BY airport_code ORDER BY start_utc, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+        PARTITION BY airport_code ORDER BY start_utc, event_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
     FROM located WHERE end_utc >= start_utc
 ),
 numbered AS (
@@ -64,7 +67,8 @@ FROM matched GROUP BY ALL"""
 MATCH_WINDOW_SENSITIVITY = f"""
 WITH {scheduled()},
 distances AS (
-    SELECT departure_id, delay_weather_min, coalesce(min(abs(epoch_us(start_utc) - epoch_us(departure_ts))) / 60e6, 480) AS gap
+    SELECT departure_id, delay_weather_min,
+        coalesce(min(abs(epoch_us(start_utc) - epoch_us(departure_ts))) / 60e6, 480) AS gap
     FROM labelled LEFT JOIN {complete()} ON airport_code = origin_airport AND year(start_utc) = year(departure_ts)
         AND start_utc BETWEEN departure_ts - INTERVAL 480 MINUTE AND departure_ts + INTERVAL 480 MINUTE
     GROUP BY ALL

@@ -43,7 +43,7 @@ WITH ranked AS (
     SELECT *, 10 * (row_number() OVER (ORDER BY round(prediction, 8), example_id) - 1) // count(*) OVER () AS decile
     FROM {scored("saved_examples")}
 )
-SELECT decile::INT AS decile, count(*) AS examples, min(prediction) AS min_prediction, max(prediction) AS max_prediction,
-    avg(prediction) AS mean_prediction, avg(delay_weather_min) AS mean_label,
+SELECT decile::INT AS decile, count(*) AS examples, min(prediction) AS min_prediction,
+    max(prediction) AS max_prediction, avg(prediction) AS mean_prediction, avg(delay_weather_min) AS mean_label,
     avg((delay_weather_min > 0)::INT) AS delayed_share
 FROM ranked GROUP BY ALL"""

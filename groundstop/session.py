@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and small helpers that work with any session."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from groundstop.errors import TooManyValues
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results do not depend on these settings; they only affect speed and memory.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -40,7 +43,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fixed_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Set the number of shuffle partitions for the duration of a ``with`` block."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

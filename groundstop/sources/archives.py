@@ -41,6 +41,10 @@ def read_weather_events(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.WEATHER_EVENTS, header=False)
 
 
+def read_archives(spark: SparkSession, departures: str, events: str) -> tuple[DataFrame, DataFrame]:
+    return read_departures(spark, departures), read_weather_events(spark, events)
+
+
 def read_merged_flights(spark: SparkSession, path: str) -> DataFrame:
     """The CSV of departures merged with the weather at their destination."""
     storage.require_input(spark, path, "merged flights")

@@ -36,10 +36,13 @@ def current_partitions(spark: SparkSession, path: str, pattern: str = "*=*") ->
 
 def data_folders(spark: SparkSession, path: str) -> list[str]:
     """Where the current rows at ``path`` lie, be it a versioned table, a partitioned one or plain files."""
-    if storage.is_file(spark, path):
+    if not storage.find(spark, path, "*=*"):
         return [path]
     whole = current_version(spark, path)
-    return [whole] if whole else list(current_partitions(spark, path).values()) or [path]
+    folders = [whole] if whole else list(current_partitions(spark, path).values())
+    if not folders and any(storage.find(spark, path, begun) for begun in ("version=*", "*=*/version=*")):
+        raise MissingInput(f"No complete version of a table found at {path}")
+    return folders or [path]
 
 
 def publish[T](spark: SparkSession, path: str, write: Callable[[str], T]) -> T:

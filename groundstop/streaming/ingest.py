@@ -14,7 +14,7 @@ from groundstop.sources.records import accepted, rejected
 from groundstop.sources.reports import as_report_lines, parse_reports
 from groundstop.sources.tables import PartitionedTable
 from groundstop.sources.weather_feed import parse_feed
-from groundstop.streaming.runner import FILES_PER_BATCH, run, watch
+from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
 from groundstop.streaming.tables import UpsertTable
 
 _VERSIONED_EVENTS = schemas.combine(schemas.FEED_RECORDS, schemas.schema(versions=schemas.LONG))
@@ -56,7 +56,7 @@ def ingest_reports(
         stream = watch(spark, reports, schemas.REPORT_LINES, files_per_batch=None)
     else:
         stream = with_block(watch(spark, reports, schemas.schema(value=schemas.TEXT), files_per_batch, "text"))
-    run(stream.writeStream.foreachBatch(append), output, poll_seconds)
+    run_batches(stream, append, output, poll_seconds)
     return departures.read()
 
 
@@ -85,5 +85,5 @@ def upsert_weather(
             events.upsert(batch, _latest_versions(accepted(parsed).withColumn("versions", F.lit(1))))
             quarantine.add(batch, rejected(parsed))
 
-    run(watch(spark, feed, schemas.FEED_LINES, files_per_batch).writeStream.foreachBatch(absorb), output, poll_seconds)
+    run_batches(watch(spark, feed, schemas.FEED_LINES, files_per_batch), absorb, output, poll_seconds)
     return events.read()

@@ -12,13 +12,12 @@ from groundstop.plans.weather import complete
 from groundstop.sources import archives
 from groundstop.sources.tables import PartitionedTable
 from groundstop.storage import materialize
-from groundstop.streaming.runner import FILES_PER_BATCH, run, watch
+from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
 from groundstop.streaming.tables import History, UpsertTable
 
 ALERT_MIN = 15.0
 
-_DEPARTURE_FIELDS = ("departure_id", "delay_weather_min", "origin_airport", "departure_ts")
-_EVENT_FIELDS = (*matching.EVENT_FIELDS, "airport_code", "start_utc", "end_utc")
+_DEPARTURE_FIELDS = ("departure_id", *matching.DEPARTURE_FIELDS)
 _MATCHES = schemas.combine(schemas.MATCHED_DEPARTURES, schemas.schema(batch=schemas.LONG))
 
 
@@ -27,7 +26,11 @@ def _departures(arrivals: DataFrame) -> DataFrame:
 
 
 def _events(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("departure_id IS NULL").selectExpr(*_EVENT_FIELDS)
+    return arrivals.where("departure_id IS NULL").selectExpr(*matching.MATCH_INPUT)
+
+
+def _latest_matches(matches: DataFrame) -> DataFrame:
+    return latest_per_key(matches, ["departure_id"], "batch")
 
 
 def _rematch(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -52,16 +55,16 @@ def match_nearest(
     ``matches`` under ``output`` gets the table, which is returned.
     """
     flights = labelled(watch(spark, departures, schemas.DEPARTURES, files_per_batch)).selectExpr(*_DEPARTURE_FIELDS)
-    reported = complete(watch(spark, events, schemas.WEATHER_EVENTS, files_per_batch)).selectExpr(*_EVENT_FIELDS)
+    reported = complete(watch(spark, events, schemas.WEATHER_EVENTS, files_per_batch)).selectExpr(*matching.MATCH_INPUT)
     arrivals = flights.unionByName(reported, allowMissingColumns=True)
     history = History(spark, f"{output}/history", arrivals.schema, "coalesce(departure_ts, start_utc)")
-    matches = UpsertTable(spark, f"{output}/matches", _MATCHES, lambda rows: latest_per_key(rows, ["departure_id"], "batch"))
+    matches = UpsertTable(spark, f"{output}/matches", _MATCHES, _latest_matches)
 
     def absorb(arrived: DataFrame, batch: int) -> None:
         current = _rematch(history.add(batch, arrived), history.before(batch, margin_days=1))
         matches.upsert(batch, current.selectExpr("*", f"{batch}L AS batch"))
 
-    run(arrivals.writeStream.foreachBatch(absorb), output, poll_seconds)
+    run_batches(arrivals, absorb, output, poll_seconds)
     return matches.read().drop("batch")
 
 
@@ -81,7 +84,11 @@ def raise_alerts(
     A prediction depends only on the event. So the weather is scored once when the job starts, and
     batches are joined with only the minutes that raise an alert. Returns ``alerts`` under ``output``.
     """
+    alerts = PartitionedTable(spark, f"{output}/alerts", schemas.ALERTS, "batch")
     model = scoring.find_model(archives.read_stored_models(spark, models), model_name)
+    if model is None:
+        # Running would mark files as seen without scoring them.
+        return alerts.read()
     timeline = matching.nearest_events(archives.read_weather_events(spark, events))
     alarming = (
         scoring.with_prediction(timeline.selectExpr("* EXCEPT (value)", "value.*"), model, "predicted_delay_min")
@@ -89,13 +96,11 @@ def raise_alerts(
         .selectExpr("airport_code", "since", "until", "struct(event_id, predicted_delay_min) AS value")
     )
     alarming = materialize(alarming, "alarming-weather")
-    alerts = PartitionedTable(spark, f"{output}/alerts", schemas.ALERTS, "batch")
 
     def append(arrived: DataFrame, batch: int) -> None:
         raised = matching.attach(arrived, alarming, how="inner")
         alerts.add(batch, raised.selectExpr("departure_id", "origin_airport", "event.*"))
 
     flights = timed(watch(spark, departures, schemas.DEPARTURES, files_per_batch))
-    slim = flights.selectExpr("departure_id", "origin_airport", "departure_ts")
-    run(slim.writeStream.foreachBatch(append), output, poll_seconds)
+    run_batches(flights.select("departure_id", "origin_airport", "departure_ts"), append, output, poll_seconds)
     return alerts.read()

@@ -6,33 +6,31 @@ Both are streaming aggregations whose state is bounded: one row per month, or at
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from groundstop import schemas
 from groundstop.models import fitting, scoring
 from groundstop.models.encoding import WEATHER
 from groundstop.models.linear import PENALTY, ModelType, Setting
 from groundstop.models.moments import Moments, collect_cells, encoded_cells
-from groundstop.session import small_frame
+from groundstop.session import fixed_partitions, small_frame
 from groundstop.sources import archives
 from groundstop.sources.tables import VersionedTable
-from groundstop.streaming.runner import FILES_PER_BATCH, run, watch
+from groundstop.streaming.runner import FILES_PER_BATCH, start, wait_for, watch
+
+_STATE_PARTITIONS = 1
 
 
 def _publish_after_each_batch(
-    totals: DataFrame,
-    result: Callable[[DataFrame], DataFrame],
-    output: str,
-    name: str,
-    schema: StructType,
-    poll_seconds: int | None,
+    totals: DataFrame, result: Callable[[DataFrame], DataFrame], table: VersionedTable, output: str, poll: int | None
 ) -> DataFrame:
-    """Replace a table with the ``result`` of the running ``totals``. A replayed batch publishes the same again."""
-    spark = totals.sparkSession
-    table = VersionedTable(spark, f"{output}/{name}", schema)
+    """Replace ``table`` with the ``result`` of the running ``totals``. A replayed batch publishes the same again."""
+    spark = table.spark
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.write(result(current)))
-    run(writer, output, poll_seconds)
-    return table.read() if table.exists() else small_frame(spark, [], schema)
+    # Tasks sum their own rows, so only a few dozen reach the state. A stream fixes its partitions as it starts.
+    with fixed_partitions(spark, _STATE_PARTITIONS):
+        query = start(writer, output, poll)
+    wait_for(query)
+    return table.read() if table.exists() else small_frame(spark, [], table.schema)
 
 
 def monitor_error(
@@ -54,7 +52,8 @@ def monitor_error(
     if model is None:
         # Running would mark files as seen without scoring them.
         return small_frame(spark, [], months.schema)
-    return _publish_after_each_batch(months, lambda rows: rows, output, "months", months.schema, poll_seconds)
+    table = VersionedTable(spark, f"{output}/months", months.schema)
+    return _publish_after_each_batch(months, lambda rows: rows, table, output, poll_seconds)
 
 
 def refit(
@@ -76,4 +75,5 @@ def refit(
         return fitting.fitted_models(spark, Moments.of(WEATHER, cells) if cells else None, settings)
 
     sums = encoded_cells(watch(spark, examples, schemas.SAVED_EXAMPLES, files_per_batch), WEATHER)
-    return _publish_after_each_batch(sums, solve, output, "models", schemas.FITTED_MODELS, poll_seconds)
+    table = VersionedTable(spark, f"{output}/models", schemas.FITTED_MODELS)
+    return _publish_after_each_batch(sums, solve, table, output, poll_seconds)

@@ -1,7 +1,9 @@
 """Watching folders, and running a stream from its checkpoint."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from groundstop import storage
@@ -26,14 +28,24 @@ def watch(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(pattern)
 
 
-def run(writer: DataStreamWriter, output: str, poll_seconds: int | None) -> None:
-    """Process all files not yet seen and return, or with ``poll_seconds`` keep watching for more.
+def start(writer: DataStreamWriter, output: str, poll_seconds: int | None) -> StreamingQuery:
+    """Start on all files not yet seen, and with ``poll_seconds`` keep watching for more.
 
     Progress is kept in ``output`` beside the tables, so the next run carries on where this one stopped.
     """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
+    return writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
+
+
+def wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, poll_seconds: int | None
+) -> None:
+    """Hand each batch of ``stream`` with its number to ``handle``, and return when the stream ends."""
+    wait_for(start(stream.writeStream.foreachBatch(handle), output, poll_seconds))

@@ -8,7 +8,7 @@ from groundstop.functions.numbers import total
 from groundstop.functions.times import hour_start
 from groundstop.plans import weather
 from groundstop.plans.departures import timed
-from groundstop.streaming.runner import FILES_PER_BATCH, run, watch
+from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
 from groundstop.streaming.tables import History, UpsertTable
 
 
@@ -41,8 +41,7 @@ def hourly_delays(
         )
     )
     hours = UpsertTable(spark, f"{output}/hours", schemas.HOURLY_DELAYS, _add_up_hours)
-    writer = figures.writeStream.foreachBatch(lambda arrived, batch: hours.upsert(batch, _add_up_hours(arrived)))
-    run(writer, output, poll_seconds)
+    run_batches(figures, lambda arrived, batch: hours.upsert(batch, _add_up_hours(arrived)), output, poll_seconds)
     return hours.read()
 
 
@@ -68,5 +67,5 @@ def storm_sessions(
         fresh = delivered.join(seen.select("event_id"), "event_id", "left_anti")
         sessions.upsert(batch, weather.merge_sessions(weather.as_sessions(fresh)))
 
-    run(harsh.writeStream.foreachBatch(absorb), output, poll_seconds)
+    run_batches(harsh, absorb, output, poll_seconds)
     return sessions.read()

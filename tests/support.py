@@ -1,8 +1,10 @@
 """The test session, and comparing results with DuckDB's or with plain rows."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action on ``frame``, the one that was finally run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*frame.toArrow().to_pydict().values(), strict=True))
 

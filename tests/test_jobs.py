@@ -89,7 +89,11 @@ def test_strict_runs_fail_after_writing_the_quarantine(spark, downloads, feed, t
 
 
 def test_audit_of_a_folder(spark, downloads, output):
-    expected = [(ATL, "read", 14, 1, 1, 1, 2), (JFK, "read", 9, 0, 0, 0, 1), ("ATL_Arrivals.csv", "ignored", 9, 0, 0, 0, 0)]
+    expected = [
+        (ATL, "read", 14, 1, 1, 1, 2),
+        (JFK, "read", 9, 0, 0, 0, 1),
+        ("ATL_Arrivals.csv", "ignored", 9, 0, 0, 0, 0),
+    ]
     assert_rows(checks.audit_reports(spark, downloads, output), expected)
     assert_rows(spark.read.parquet(output).drop("line"), [(ATL, 10, "wrong_width"), (ATL, 11, "bad_number")])
 
@@ -97,10 +101,12 @@ def test_audit_of_a_folder(spark, downloads, output):
 def test_validation_reports_counts_per_rule(spark, tmp_path, caplog):
     sound = [rows.departure(1, "2016-01-01 10:00")]
     broken = [rows.departure(n, "2016-01-01 10:00", flight_date="TBD", delay_weather_min=2.0 - n) for n in (2, 3)]
-    checks.validate_departures(spark, rows.write_table(tmp_path / "sound", "departures", sound), f"{tmp_path}/a", True)
+    archive = rows.write_table(tmp_path / "sound", "departures", sound)
+    checks.validate_departures(spark, archive, f"{tmp_path}/none", strict=True)
     assert "Broken rules: none" in caplog.text
+    archive = rows.write_table(tmp_path / "broken", "departures", broken)
     with pytest.raises(BadRecords, match="bad_date 2, negative_label 1"):
-        checks.validate_departures(spark, rows.write_table(tmp_path / "bad", "departures", broken), f"{tmp_path}/b", True)
+        checks.validate_departures(spark, archive, f"{tmp_path}/three", strict=True)
 
 
 def test_split_and_merged_files_have_headers(spark, sample_folder, tmp_path):
@@ -118,7 +124,8 @@ def test_prepared_csv_files_can_be_matched_and_trained_on(spark, downloads, feed
     prepare.ingest_reports(spark, downloads, f"{tmp_path}/departures")
     prepare.clean_weather(spark, feed, f"{tmp_path}/weather", strip=CodeRule.LEADING_K)
     saved = datasets.build_dataset(spark, f"{tmp_path}/departures/csv", f"{tmp_path}/weather/csv", f"{tmp_path}/set")
-    assert_rows(saved.rows.select("origin_airport", "delay_weather_min", "event_id"), [("ATL", 7.0, "W-1"), ("JFK", 0.0, "W-2")])
+    matches = saved.rows.select("origin_airport", "delay_weather_min", "event_id")
+    assert_rows(matches, [("ATL", 7.0, "W-1"), ("JFK", 0.0, "W-2")])
     assert_rows(training.explore(spark, saved.path), [("type", "Snow", 5, 2), ("severity", "Light", 7, 2)])
 
 
@@ -139,8 +146,9 @@ def test_each_build_goes_to_a_new_folder_and_accounts_for_every_departure(spark,
 
 
 def test_a_strict_build_saves_nothing(spark, awkward_folder, tmp_path):
+    inputs = paths(awkward_folder, "departures", "weather_events")
     with pytest.raises(BadRecords, match="unusable"):
-        datasets.build_dataset(spark, *paths(awkward_folder, "departures", "weather_events"), f"{tmp_path}/set", strict=True)
+        datasets.build_dataset(spark, *inputs, f"{tmp_path}/set", strict=True)
     assert all(path.name.endswith("_quarantine") for path in tmp_path.iterdir())
 
 
@@ -162,7 +170,10 @@ def test_a_restarted_chain_skips_its_finished_stages(spark, downloads, feed, out
 
 @pytest.mark.parametrize(
     ("upsert", "delivery", "archive"),
-    [(maintain.upsert_departures, "report_lines", "departures"), (maintain.upsert_weather, "weather_feed", "weather_events")],
+    [
+        (maintain.upsert_departures, "report_lines", "departures"),
+        (maintain.upsert_weather, "weather_feed", "weather_events"),
+    ],
 )
 def test_repeating_a_merge_changes_only_the_action(spark, awkward_folder, output, upsert, delivery, archive):
     delivered, stored = paths(awkward_folder, delivery, archive)
@@ -178,7 +189,8 @@ def test_repeating_a_merge_changes_only_the_action(spark, awkward_folder, output
 
 
 def test_a_merged_table_is_an_archive_again(spark, downloads, tmp_path, output):
-    archive = rows.write_table(tmp_path / "archive", "departures", [rows.departure(n, "2016-01-01 10:00") for n in (8, 139)])
+    flights = [rows.departure(number, "2016-01-01 10:00") for number in (8, 139)]
+    archive = rows.write_table(tmp_path / "archive", "departures", flights)
     maintain.upsert_departures(spark, downloads, output, archive)
     maintain.upsert_departures(spark, downloads, output)
     ids = dict(archives.read_departures(spark, output).select("flight_number", "departure_id").collect())
@@ -265,7 +277,7 @@ def test_match_and_fit_does_not_match_twice_and_its_model_scores(spark, awkward_
     monkeypatch.setattr(matching, "matched_examples", stop)
     model = training.match_and_fit(spark, *inputs, output, reg_param=1.0).first()
     scored = forecasts.score_examples(spark, f"{output}/matched", f"{output}/models", f"{tmp_path}/scored")
-    assert scored.selectExpr("count(*)", "avg(residual * residual)").first() == (model.examples, pytest.approx(model.mse))
+    assert_rows(scored.selectExpr("count(*)", "avg(residual * residual)"), [(model.examples, model.mse)])
 
 
 def test_fitted_models_can_be_loaded_by_name(spark, awkward_folder, tmp_path, output):

@@ -21,7 +21,7 @@ CASES = {
     "same start as the departure": ([("10:00", "10:50", "1"), ("10:00", "10:40", "2")], "2"),
     "same start and end before": ([("09:30", "09:40", "10"), ("09:30", "09:40", "9")], "9"),
     "same start and end after": ([("10:30", "10:40", "10"), ("10:30", "10:40", "9")], "10"),
-    "several in one minute": ([("09:59:10", "10:00", "1"), ("09:59:40", "10:00", "2"), ("10:00:30", "11:00", "3")], "2"),
+    "within a minute": ([("09:59:10", "10:00", "1"), ("09:59:40", "10:00", "2"), ("10:00:30", "11:00", "3")], "2"),
     "inside a long event": ([("08:00", "12:00", "1")], None),
     "end before start": ([("10:10", "07:00", "1")], "1"),
     "no events": ([], None),
@@ -62,7 +62,8 @@ def test_matched_and_unmatched_rows(spark):
 def test_new_year(spark, same_year, winners):
     flights = [departure(0, "2016-12-31 23:55"), departure(1, "2017-01-01 00:00")]
     events = [event("old", "2016-12-31 23:10"), event("new", "2017-01-01 00:05")]
-    assert_rows(match(spark, flights, events, same_year=same_year).select("departure_id", "event_id"), enumerate(winners))
+    found = match(spark, flights, events, same_year=same_year)
+    assert_rows(found.select("departure_id", "event_id"), enumerate(winners))
 
 
 @pytest.mark.parametrize(("window_min", "matches"), [(1, 0), (200, 0), (201, 1), (5000, 1)])

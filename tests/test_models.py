@@ -38,7 +38,11 @@ def test_every_type_and_severity_sets_its_own_slot(spark):
 @pytest.mark.parametrize("intercept", [Intercept.PENALISED, Intercept.NONE])
 @pytest.mark.parametrize(
     ("model_type", "trainer"),
-    [(ModelType.LINEAR, LinearRegressionWithSGD), (ModelType.LASSO, LassoWithSGD), (ModelType.RIDGE, RidgeRegressionWithSGD)],
+    [
+        (ModelType.LINEAR, LinearRegressionWithSGD),
+        (ModelType.LASSO, LassoWithSGD),
+        (ModelType.RIDGE, RidgeRegressionWithSGD),
+    ],
 )
 def test_descent_gives_the_weights_of_the_rdd_trainers(spark, awkward_folder, model_type, trainer, intercept):
     data, setting = brute.load(awkward_folder), Setting(model_type, 0.1, Solver.DESCENT, intercept)
@@ -94,7 +98,8 @@ def test_nothing_is_predicted_without_a_finite_current_model(spark, tmp_path, st
         weather_events=[rows.event("W-1", "2016-01-01 10:00")],
     )
     batch = [scoring_queries.score_examples, scoring_queries.score_departures, scoring_queries.prediction_calibration]
-    assert all(query(spark, folder).isEmpty() for query in [*batch, streams.stream_delay_alerts, streams.stream_model_error])
+    for query in [*batch, streams.stream_delay_alerts, streams.stream_model_error]:
+        assert query(spark, folder).isEmpty()
     assert scoring.find_model(Tables(spark, folder).stored_models, "previous").intercept == 20
 
 

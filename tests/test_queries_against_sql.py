@@ -1,11 +1,12 @@
 """Every query that has a DuckDB statement returns exactly its columns, types and rows."""
 
 import importlib
+import re
 
 import pytest
 
 from groundstop.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -17,7 +18,9 @@ WITH_SQL = [name for name, sql in STATEMENTS.items() if sql]
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_filled_tables(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, STATEMENTS[name], folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", QUERIES)

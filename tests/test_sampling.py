@@ -56,7 +56,8 @@ def test_sampled_estimate_describes_the_sample(spark, folder, saved):
     for kind in set(saved["type"]):
         drawn = np.array([row.delay_weather_min for row in sample if row.type == kind])
         error = drawn.std(ddof=1) / len(drawn) ** 0.5 if len(drawn) > 1 else None
-        expected.append((kind, list(saved["type"]).count(kind), len(drawn), drawn.mean() if len(drawn) else None, error))
+        mean = drawn.mean() if len(drawn) else None
+        expected.append((kind, list(saved["type"]).count(kind), len(drawn), mean, error))
     assert_rows(examples.sampled_delay_estimate(spark, folder), expected)
 
 
@@ -115,7 +116,8 @@ def test_quantile_estimates_are_delays_of_nearly_that_rank(spark, folder):
     sql = "SELECT origin_airport, list_sort(list(delay_weather_min)) FROM departures WHERE delay_weather_min > 0"
     delays = dict(duck(folder).sql(f"{sql} GROUP BY 1").fetchall())
     estimates = reports.approx_delay_quantiles(spark, folder).collect()
-    assert_rows([(r.origin_airport, r.delayed, r.max_min) for r in estimates], [(a, len(d), d[-1]) for a, d in delays.items()])
+    exact = [(airport, len(minutes), minutes[-1]) for airport, minutes in delays.items()]
+    assert_rows([(row.origin_airport, row.delayed, row.max_min) for row in estimates], exact)
     for row in estimates:
         for share, estimate in {0.5: row.p50_min, 0.9: row.p90_min, 0.99: row.p99_min}.items():
             ranks = [rank for rank, delay in enumerate(delays[row.origin_airport], 1) if delay == estimate]
@@ -124,7 +126,8 @@ def test_quantile_estimates_are_delays_of_nearly_that_rank(spark, folder):
 
 def assert_distinct_estimates(spark, folder: str) -> None:
     exact = duck(folder).sql("""
-        SELECT origin_airport, count(*), count(DISTINCT tail_number), count(DISTINCT carrier_code || ' ' || flight_number)
+        SELECT origin_airport, count(*), count(DISTINCT tail_number),
+            count(DISTINCT carrier_code || ' ' || flight_number)
         FROM departures WHERE delay_weather_min > 0 GROUP BY ROLLUP (origin_airport)""")
     expected = {airport: (delayed, approx(counts, rel=0.03, abs=1)) for airport, delayed, *counts in exact.fetchall()}
     estimates = reports.approx_distinct_flights(spark, folder).collect()

@@ -71,12 +71,13 @@ def test_reports_are_appended_once(spark, sample_folder, tmp_path, output, rough
     names = sorted({line["file_name"] for line in lines})
 
     def deliver(delivery: int) -> None:
-        rows.write_text_files(tmp_path / "in", [line for line in lines if line["file_name"] in names[delivery::DELIVERIES]])
+        due = names[delivery::DELIVERIES]
+        rows.write_text_files(tmp_path / "in", [line for line in lines if line["file_name"] in due])
 
     departures = roughly(deliver, lambda: ingest.ingest_reports(spark, f"{tmp_path}/in", output, files_per_batch=15))
     assert_matches_sql(departures, archives_sql.INGEST_DEPARTURE_REPORTS, sample_folder)
-    malformed = duck(sample_folder).sql(f"SELECT sum(wrong_width + bad_numbers) FROM ({quality_sql.AUDIT_REPORT_FILES})")
-    assert [(spark.read.parquet(f"{output}/quarantine").count(),)] == malformed.fetchall()
+    malformed = f"SELECT sum(wrong_width + bad_numbers) FROM ({quality_sql.AUDIT_REPORT_FILES})"
+    assert [(spark.read.parquet(f"{output}/quarantine").count(),)] == duck(sample_folder).sql(malformed).fetchall()
 
 
 def test_weather_upsert(spark, awkward_folder, tmp_path, output, roughly):
@@ -101,8 +102,8 @@ def test_nearest_match(spark, awkward_folder, tmp_path, output, roughly):
 
 def test_a_late_event_replaces_a_match_only_if_it_is_nearer(spark, tmp_path, output):
     rows.write_table(tmp_path / "departures" / "0.parquet", "departures", [rows.departure(1, "2016-05-01 00:05")])
-    arrivals = [("far", "2016-05-01 00:50", "far"), ("near", "2016-04-30 23:55", "near"), ("mid", "2016-05-01 00:30", "near")]
-    for name, start, winner in arrivals:
+    starts = {"far": "2016-05-01 00:50", "near": "2016-04-30 23:55", "between": "2016-05-01 00:30"}
+    for (name, start), winner in zip(starts.items(), ["far", "near", "near"], strict=True):
         rows.write_table(tmp_path / "events" / f"{name}.parquet", "weather_events", [rows.event(name, start)])
         matched = matches.match_nearest(spark, f"{tmp_path}/departures", f"{tmp_path}/events", output)
         assert_rows(matched.select("departure_id", "event_id"), [(1, winner)])
@@ -155,8 +156,12 @@ def test_refit_publishes_after_each_batch_and_counts_examples_once(spark, awkwar
 
 def test_an_upsert_table_is_read_from_few_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "FAN_IN", 3)
-    counts = schemas.schema(key=schemas.LONG, seen=schemas.LONG)
-    table = tables.UpsertTable(spark, str(tmp_path), counts, lambda r: r.groupBy("key").agg(F.sum("seen").alias("seen")))
+    table = tables.UpsertTable(
+        spark,
+        str(tmp_path),
+        schemas.schema(key=schemas.LONG, seen=schemas.LONG),
+        merge=lambda counts: counts.groupBy("key").agg(F.sum("seen").alias("seen")),
+    )
     for batch in range(13):
         table.upsert(batch, spark.range(0, 1, 1, 1).selectExpr(f"{batch % 2}L AS key", "1L AS seen"))
     assert_rows(table.read(), [(0, 7), (1, 6)])

@@ -146,7 +146,13 @@ def test_ridge_of_matched_departures_and_of_a_stream(spark, folder):
 
 def test_feature_group_importance(spark, folder):
     data = brute.load(folder)
-    dropped = {"nothing": [], "type": range(7), "severity": range(7, 13), "precipitation": [13], "everything": range(14)}
+    dropped = {
+        "nothing": [],
+        "type": range(7),
+        "severity": range(7, 13),
+        "precipitation": [13],
+        "everything": range(14),
+    }
     errors = {}
     for group, slots in dropped.items():
         x = np.delete(data.x, list(slots), axis=1)
@@ -221,5 +227,6 @@ def test_the_rule_that_explains_the_delay_wins(spark, tmp_path, rule, start, end
         for k in range(4)
     ]
     storms = [rows.event(day, f"{day} {start}", f"{day} {end}", airport_code=airport) for day in days[1::2]]
-    results = training.compare_match_rules(spark, rows.write_folder(tmp_path, departures=flights, weather_events=storms))
+    folder = rows.write_folder(tmp_path, departures=flights, weather_events=storms)
+    results = training.compare_match_rules(spark, folder)
     assert [row.match_rule for row in results.collect() if row.is_best] == [rule]
