@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from groundstop.session import shuffle_partitions
@@ -43,6 +43,25 @@ def join_lookup(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> tuple[DataFrame | None, int]:
+    """The stripes of each key with over ``side`` rows on a side, if any, and all rows that a join reads and makes."""
+    counts = (
+        left.selectExpr(*keys, "1 AS _left", "0 AS _right")
+        .union(right.selectExpr(*keys, "0", "1"))
+        .groupBy(*keys)
+        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    )
+    is_crowded, totals = F.greatest("_left", "_right") > side, Observation()
+    work = F.expr("coalesce(sum(_left + _right + _left * _right), 0) AS work")
+    stripes = (
+        counts.observe(totals, work, F.count_if(is_crowded).alias("crowded"))
+        .where(is_crowded)
+        .selectExpr(*keys, *[f"greatest(ceil({name} / {side}), 1) AS {name}" for name in ("_left", "_right")])
+    )
+    stored = materialize(stripes, "crowded-keys")
+    return stored if totals.get["crowded"] else None, totals.get["work"]
+
+
 def join_in_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str, side: int = TILE_SIDE
 ) -> DataFrame:
@@ -52,25 +71,8 @@ def join_in_tiles(
     counted first. Each side of a key is cut into stripes of about ``side`` rows, and every combination
     of a left and a right stripe, a tile, becomes a join key of its own.
     """
-    partitions = shuffle_partitions(left.sparkSession)
-
-    def joined(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
-        # A stated partition count keeps small inputs with a large output from being coalesced.
-        return one.repartition(partitions, *on).join(other.repartition(partitions, *on).hint("merge"), on)
-
-    def stripes(on_left: bool) -> Column:
-        return F.greatest(F.ceil(F.count_if(F.col("_on_left") == on_left) / side), F.lit(1))
-
-    crowded = (
-        left.select(*keys, F.lit(True).alias("_on_left"))
-        .unionByName(right.select(*keys, F.lit(False).alias("_on_left")))
-        .groupBy(*keys)
-        .agg(stripes(True).alias("_left"), stripes(False).alias("_right"))
-        .where(F.col("_left") * F.col("_right") > 1)
-    )
-    if crowded.isEmpty():
-        return joined(left, right, list(keys))
-    crowded = materialize(crowded, "crowded-keys")
+    spark = left.sparkSession
+    crowded, work = _crowded_keys(left, right, keys, side)
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
@@ -80,6 +82,11 @@ def join_in_tiles(
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
-    tiles = [*keys, "_left", "_right"]
-    left, right = tiled(left, left_id, "_left", "_right"), tiled(right, right_id, "_right", "_left")
-    return joined(left, right, tiles).drop("_left", "_right")
+    tile = list(keys)
+    if crowded is not None:
+        left, right = tiled(left, left_id, "_left", "_right"), tiled(right, right_id, "_right", "_left")
+        tile += ["_left", "_right"]
+    # A stated number of tasks keeps small inputs with a large output from being coalesced.
+    tasks = min(max(work // side**2, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
+    return joined.drop("_left", "_right")

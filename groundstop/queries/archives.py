@@ -4,45 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.jobs import maintain, prepare
 from groundstop.plans import departures
-from groundstop.queries.folder import Tables, paths
-from groundstop.storage import scratch_path
+from groundstop.queries.folder import Tables
 
 
 def ingest_departure_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the downloaded airport reports into one set of departures, the origin taken from each file's name."""
-    return prepare.ingest_reports(spark, *paths(folder, "report_lines"), scratch_path(spark, "departures"))
+    return Tables(spark, folder).run(prepare.ingest_reports, "report_lines")
 
 
 def clean_weather_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the raw weather file, strip the K from its airport codes and write the cleaned events."""
-    return prepare.clean_weather(spark, *paths(folder, "weather_feed"), scratch_path(spark, "weather"))
+    return Tables(spark, folder).run(prepare.clean_weather, "weather_feed")
 
 
 def split_weather_times(spark: SparkSession, folder: str) -> DataFrame:
     """Write the weather archive with start and end each split into a date and a clock time."""
-    return prepare.split_weather(spark, *paths(folder, "weather_events"), scratch_path(spark, "weather"))
+    return Tables(spark, folder).run(prepare.split_weather, "weather_events")
 
 
 def dedupe_departures(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the archive, in which overlapping downloads repeat and revise flights, to each flight's last row."""
-    return maintain.dedupe_departures(spark, *paths(folder, "departures"), scratch_path(spark, "departures"))
+    return Tables(spark, folder).run(maintain.dedupe_departures, "departures")
 
 
 def upsert_departures(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the downloaded reports into the departures archive, replacing restated flights and adding new ones."""
-    reports, archive = paths(folder, "report_lines", "departures")
-    return maintain.upsert_departures(spark, reports, scratch_path(spark, "departures"), archive).drop("departure_id")
+    tables = Tables(spark, folder)
+    merged = tables.run(maintain.upsert_departures, "report_lines", archive=tables.path("departures"))
+    return merged.drop("departure_id")
 
 
 def upsert_weather_events(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw weather file into the weather archive by event id, so that revisions replace old rows."""
-    feed, archive = paths(folder, "weather_feed", "weather_events")
-    return maintain.upsert_weather(spark, feed, scratch_path(spark, "weather"), archive)
+    tables = Tables(spark, folder)
+    return tables.run(maintain.upsert_weather, "weather_feed", archive=tables.path("weather_events"))
 
 
 def station_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the table of stations, with time zone and location, that the weather archive repeats on each row."""
-    return maintain.list_stations(spark, *paths(folder, "weather_events"), scratch_path(spark, "stations"))
+    return Tables(spark, folder).run(maintain.list_stations, "weather_events")
 
 
 def index_departures(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +52,9 @@ def index_departures(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_value_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the saved examples as a CSV of keys and values, and load it back into typed columns."""
-    return prepare.export_pairs(spark, *paths(folder, "saved_examples"), scratch_path(spark, "pairs"))
+    return Tables(spark, folder).run(prepare.export_pairs, "saved_examples")
 
 
 def sequence_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the saved examples as a Hadoop SequenceFile, as RDD programs read them, and load it back."""
-    output = scratch_path(spark, "pairs")
-    return prepare.export_pairs(spark, *paths(folder, "saved_examples"), output, sequence_file=True)
+    return Tables(spark, folder).run(prepare.export_pairs, "saved_examples", sequence_file=True)

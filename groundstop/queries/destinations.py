@@ -7,17 +7,15 @@ from groundstop.errors import TooFewRows
 from groundstop.jobs import forecasts, prepare
 from groundstop.models import tabular
 from groundstop.plans import destination
-from groundstop.queries.folder import Tables, paths
+from groundstop.queries.folder import Tables
 from groundstop.session import small_frame
-from groundstop.storage import scratch_path
 
 TAIL_NUMBER = "X00007"
 
 
 def merge_destination_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Write each departure with each event of the same day at its destination; gives the main columns."""
-    archives = paths(folder, "departures", "weather_events")
-    return prepare.merge_destinations(spark, *archives, scratch_path(spark, "merged")).selectExpr(
+    return Tables(spark, folder).run(prepare.merge_destinations, "departures", "weather_events").selectExpr(
         "departure_id",
         "event_id",
         "airport_code",
@@ -51,18 +49,17 @@ def encode_tabular_features(spark: SparkSession, folder: str) -> DataFrame:
 def train_tabular_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """The tabular model's mean absolute error in five folds and a final test. Too few flights give no rows."""
     try:
-        archives = paths(folder, "departures", "weather_events")
-        return forecasts.train_tabular(spark, *archives, scratch_path(spark, "model"))
+        return Tables(spark, folder).run(forecasts.train_tabular, "departures", "weather_events")
     except TooFewRows:
         return small_frame(spark, [], schemas.TABULAR_ERRORS)
 
 
 def tail_number_forecast(spark: SparkSession, folder: str, tail_number: str = TAIL_NUMBER) -> DataFrame:
     """The tabular model's predicted departure delay for every merged flight of one aircraft."""
-    return forecasts.forecast_aircraft(spark, *paths(folder, "departures", "weather_events"), tail_number)
+    departures, events = Tables(spark, folder).paths("departures", "weather_events")
+    return forecasts.forecast_aircraft(spark, departures, events, tail_number)
 
 
 def delayed_flights_by_number(spark: SparkSession, folder: str) -> DataFrame:
     """For every flight number, whether the tabular model predicts delays for it, and how many."""
-    archives = paths(folder, "departures", "weather_events")
-    return forecasts.forecast_flights(spark, *archives, scratch_path(spark, "delayed"))
+    return Tables(spark, folder).run(forecasts.forecast_flights, "departures", "weather_events")

@@ -11,7 +11,7 @@ from groundstop.models.encoding import WEATHER
 from groundstop.operators import sampling
 from groundstop.plans import examples
 from groundstop.plans.examples import IDS
-from groundstop.queries.folder import Tables, paths
+from groundstop.queries.folder import Tables
 from groundstop.session import small_frame
 
 SAMPLE_SEED = 42
@@ -20,7 +20,7 @@ SAMPLE_SHARE = 0.1
 
 def explore_saved_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Every weather type and severity that occurs in the saved examples, with its feature slot."""
-    return training.explore(spark, *paths(folder, "saved_examples"))
+    return training.explore(spark, Tables(spark, folder).path("saved_examples"))
 
 
 def weather_type_histogram(spark: SparkSession, folder: str) -> DataFrame:

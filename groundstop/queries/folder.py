@@ -1,9 +1,11 @@
-"""The input tables of the queries."""
+"""The inputs of the queries."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groundstop import storage
 from groundstop.models.linear import LinearModel
 from groundstop.models.scoring import find_model
 from groundstop.sources import archives
@@ -11,44 +13,55 @@ from groundstop.sources.reports import read_report_lines
 from groundstop.sources.weather_feed import read_feed_lines
 
 
-def paths(folder: str, *tables: str) -> list[str]:
-    return [f"{folder}/{table}.parquet" for table in tables]
-
-
 @dataclass(frozen=True)
 class Tables:
-    """The tables of a folder, each a Parquet file or folder named like its property here, plus ``.parquet``."""
+    """The inputs in a folder, named like the properties here.
+
+    ``NAME.parquet`` is a Parquet file or folder. Where there is none, plain ``NAME`` is read, which may be
+    anything that the jobs read, such as a folder of downloaded reports or a table that a job maintains.
+    """
 
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        parquet = f"{self.folder}/{name}.parquet"
+        return parquet if storage.exists(self.spark, parquet) else f"{self.folder}/{name}"
+
+    def paths(self, *names: str) -> list[str]:
+        return [self.path(name) for name in names]
+
     @property
     def departures(self) -> DataFrame:
-        return archives.read_departures(self.spark, *paths(self.folder, "departures"))
+        return archives.read_departures(self.spark, self.path("departures"))
 
     @property
     def weather_events(self) -> DataFrame:
-        return archives.read_weather_events(self.spark, *paths(self.folder, "weather_events"))
+        return archives.read_weather_events(self.spark, self.path("weather_events"))
 
     @property
     def report_lines(self) -> DataFrame:
-        return read_report_lines(self.spark, *paths(self.folder, "report_lines"))
+        return read_report_lines(self.spark, self.path("report_lines"))
 
     @property
     def weather_feed(self) -> DataFrame:
-        return read_feed_lines(self.spark, *paths(self.folder, "weather_feed"))
+        return read_feed_lines(self.spark, self.path("weather_feed"))
 
     @property
     def saved_examples(self) -> DataFrame:
-        return archives.read_examples(self.spark, *paths(self.folder, "saved_examples"))
+        return archives.read_examples(self.spark, self.path("saved_examples"))
 
     @property
     def stored_models(self) -> DataFrame:
-        return archives.read_stored_models(self.spark, *paths(self.folder, "stored_models"))
+        return archives.read_stored_models(self.spark, self.path("stored_models"))
 
     @property
     def carriers(self) -> DataFrame:
-        return archives.read_carriers(self.spark, *paths(self.folder, "carriers"))
+        return archives.read_carriers(self.spark, self.path("carriers"))
 
     def current_model(self) -> LinearModel | None:
         return find_model(self.stored_models)
+
+    def run[T](self, job: Callable[..., T], *inputs: str, **options) -> T:
+        """Run a ``job`` that takes the paths of these ``inputs`` and then one to write to, here a scratch path."""
+        return job(self.spark, *self.paths(*inputs), storage.scratch_path(self.spark, job.__name__), **options)

@@ -1,48 +1,59 @@
 """Building the training data set, and the other ways of attaching weather to departures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.functions.text import CodeRule
-from groundstop.jobs import datasets
+from groundstop.jobs import datasets, prepare
 from groundstop.plans import delays, exposure, matching
-from groundstop.queries.folder import Tables, paths
+from groundstop.queries.folder import Tables
+from groundstop.session import concurrently
 from groundstop.storage import scratch_path
 
 
 def build_matched_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Attach to each departure the weather event that starts nearest to it at its airport, and save the result."""
-    archives = paths(folder, "departures", "weather_events")
-    return datasets.build_dataset(spark, *archives, scratch_path(spark, "matched")).rows
+    return Tables(spark, folder).run(datasets.build_dataset, "departures", "weather_events").rows
 
 
 def build_full_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Save a data set of all departures, in which those without nearby weather have the type None."""
-    archives = paths(folder, "departures", "weather_events")
-    return datasets.build_dataset(spark, *archives, scratch_path(spark, "full"), keep_unmatched=True).rows
+    return Tables(spark, folder).run(datasets.build_dataset, "departures", "weather_events", keep_unmatched=True).rows
 
 
 def raw_files_to_matched_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Go from the downloaded reports and the raw weather file to a saved data set in one restartable run."""
-    downloads = paths(folder, "report_lines", "weather_feed")
-    return datasets.build_from_downloads(spark, *downloads, scratch_path(spark, "run"))
+    return Tables(spark, folder).run(datasets.build_from_downloads, "report_lines", "weather_feed")
+
+
+def match_prepared_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both downloads as headerless CSV, and build the data set from those files as from any others."""
+    tables, output = Tables(spark, folder), scratch_path(spark, "prepared")
+    concurrently(
+        spark,
+        partial(prepare.ingest_reports, spark, tables.path("report_lines"), f"{output}/departures"),
+        partial(prepare.clean_weather, spark, tables.path("weather_feed"), f"{output}/weather"),
+    )
+    saved = datasets.build_dataset(spark, f"{output}/departures/csv", f"{output}/weather/csv", f"{output}/matched")
+    return saved.rows.drop("departure_id")
 
 
 def match_with_repaired_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Build the data set of the downloads with only the leading K stripped, so that no airport loses its weather."""
-    downloads = paths(folder, "report_lines", "weather_feed")
-    return datasets.build_from_downloads(spark, *downloads, scratch_path(spark, "run"), CodeRule.LEADING_K)
+    tables = Tables(spark, folder)
+    return tables.run(datasets.build_from_downloads, "report_lines", "weather_feed", strip=CodeRule.LEADING_K)
 
 
 def backfill_matched_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Build the data set year by year into a table, and sum it up per year and airport."""
-    archives = paths(folder, "departures", "weather_events")
-    return delays.by_year_and_airport(datasets.backfill_dataset(spark, *archives, scratch_path(spark, "matched")))
+    matched = Tables(spark, folder).run(datasets.backfill_dataset, "departures", "weather_events")
+    return delays.by_year_and_airport(matched)
 
 
 def refresh_matched_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Build the data set, update it with the late and revised events of the feed, and list what changed."""
-    inputs = paths(folder, "departures", "weather_events", "weather_feed")
-    return datasets.refresh_dataset(spark, *inputs, scratch_path(spark, "matched"))
+    return Tables(spark, folder).run(datasets.refresh_dataset, "departures", "weather_events", "weather_feed")
 
 
 def neighbouring_events(spark: SparkSession, folder: str) -> DataFrame:

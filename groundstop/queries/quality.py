@@ -4,28 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.jobs import checks
 from groundstop.plans import downloads, matching, quality
-from groundstop.queries.folder import Tables, paths
-from groundstop.storage import scratch_path
+from groundstop.queries.folder import Tables
 
 
 def audit_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every downloaded file and line, so that ignored, broken and empty reports are noticed."""
-    return checks.audit_reports(spark, *paths(folder, "report_lines"), scratch_path(spark, "rejected"))
+    return Tables(spark, folder).run(checks.audit_reports, "report_lines")
 
 
 def quarantine_weather_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside every malformed line of the raw weather file, with the reason."""
-    return checks.quarantine_feed(spark, *paths(folder, "weather_feed"), scratch_path(spark, "quarantine"))
+    return Tables(spark, folder).run(checks.quarantine_feed, "weather_feed")
 
 
 def validate_departures(spark: SparkSession, folder: str) -> DataFrame:
     """List the archived departures whose date, time or label is unfit for matching or training."""
-    return checks.validate_departures(spark, *paths(folder, "departures"), scratch_path(spark, "violations"))
+    return Tables(spark, folder).run(checks.validate_departures, "departures")
 
 
 def validate_weather_events(spark: SparkSession, folder: str) -> DataFrame:
     """List the archived weather events that are incomplete, impossible or stored more than once."""
-    return checks.validate_weather(spark, *paths(folder, "weather_events"), scratch_path(spark, "violations"))
+    return Tables(spark, folder).run(checks.validate_weather, "weather_events")
 
 
 def overlapping_report_periods(spark: SparkSession, folder: str) -> DataFrame:

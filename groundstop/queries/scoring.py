@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.jobs import forecasts
 from groundstop.models import scoring
-from groundstop.queries.folder import Tables, paths
-from groundstop.storage import scratch_path
+from groundstop.queries.folder import Tables
 
 
 def score_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current model's prediction for every saved example, beside its label."""
-    inputs = paths(folder, "saved_examples", "stored_models")
-    return forecasts.score_examples(spark, *inputs, scratch_path(spark, "predictions"))
+    return Tables(spark, folder).run(forecasts.score_examples, "saved_examples", "stored_models")
 
 
 def score_departures(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current model's forecast of weather delay for every archived departure."""
-    inputs = paths(folder, "departures", "weather_events", "stored_models")
-    return forecasts.score_departures(spark, *inputs, scratch_path(spark, "forecasts"))
+    return Tables(spark, folder).run(forecasts.score_departures, "departures", "weather_events", "stored_models")
 
 
 def stored_model_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from groundstop.functions.numbers import total
 from groundstop.models import fitting
-from groundstop.queries.folder import paths
-from groundstop.storage import scratch_path
+from groundstop.queries.folder import Tables
 from groundstop.streaming import ingest, matches, models, summaries
 
 
 def stream_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append each arriving report's records exactly once, then sum the table up per airport and carrier."""
-    output = scratch_path(spark, "stream")
-    departures = ingest.ingest_reports(spark, *paths(folder, "report_lines"), output, parquet_lines=True)
+    tables = Tables(spark, folder)
+    as_table = tables.path("report_lines").endswith(".parquet")
+    departures = tables.run(ingest.ingest_reports, "report_lines", parquet_lines=as_table)
     return departures.groupBy("origin_airport", "carrier_code").agg(
         F.count_distinct("file_name").alias("files"),
         F.count("*").alias("departures"),
@@ -23,7 +23,7 @@ def stream_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of the latest version of every weather event while the feed arrives."""
-    events = ingest.upsert_weather(spark, *paths(folder, "weather_feed"), scratch_path(spark, "stream"))
+    events = Tables(spark, folder).run(ingest.upsert_weather, "weather_feed")
     return events.selectExpr(
         "event_id", "line_no", "type", "severity", "start_utc", "end_utc", "precip_in", "airport_code", "versions"
     )
@@ -31,32 +31,30 @@ def stream_weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_nearest_match(spark: SparkSession, folder: str) -> DataFrame:
     """Match departures with their nearest weather event while both arrive, however late."""
-    return matches.match_nearest(spark, *paths(folder, "departures", "weather_events"), scratch_path(spark, "stream"))
+    return Tables(spark, folder).run(matches.match_nearest, "departures", "weather_events")
 
 
 def stream_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert for each arriving departure for which the current model predicts 15 minutes or more."""
-    inputs = paths(folder, "departures", "weather_events", "stored_models")
-    return matches.raise_alerts(spark, *inputs, scratch_path(spark, "stream"))
+    return Tables(spark, folder).run(matches.raise_alerts, "departures", "weather_events", "stored_models")
 
 
 def stream_hourly_airport_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly counts of departures and weather delay per airport while flights are reported."""
-    return summaries.hourly_delays(spark, *paths(folder, "departures"), scratch_path(spark, "stream"))
+    return Tables(spark, folder).run(summaries.hourly_delays, "departures")
 
 
 def stream_storm_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group each airport's arriving heavy and severe events into storm sessions, dropping resent ones."""
-    return summaries.storm_sessions(spark, *paths(folder, "weather_events"), scratch_path(spark, "stream"))
+    return Tables(spark, folder).run(summaries.storm_sessions, "weather_events")
 
 
 def stream_model_error(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the current model's error month by month while labelled examples arrive."""
-    inputs = paths(folder, "saved_examples", "stored_models")
-    return models.monitor_error(spark, *inputs, scratch_path(spark, "stream"))
+    return Tables(spark, folder).run(models.monitor_error, "saved_examples", "stored_models")
 
 
 def stream_model_refit(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a ridge model current while examples arrive; gives its last weights, the intercept last."""
-    model = models.refit(spark, *paths(folder, "saved_examples"), scratch_path(spark, "stream"))
+    model = Tables(spark, folder).run(models.refit, "saved_examples")
     return fitting.by_slot(model).select("slot", "weight", "examples")

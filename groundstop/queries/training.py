@@ -13,9 +13,8 @@ from groundstop.models.linear import PENALTY, RIDGE, ModelType, Setting, Solver
 from groundstop.operators.sampling import with_folds
 from groundstop.plans.examples import IDS
 from groundstop.queries.examples import SAMPLE_SEED
-from groundstop.queries.folder import Tables, paths
+from groundstop.queries.folder import Tables
 from groundstop.session import small_frame
-from groundstop.storage import scratch_path
 
 RIDGE_DESCENT_PENALTIES = (0.1, 10.0, 100.0)
 
@@ -23,7 +22,7 @@ RIDGE_DESCENT_PENALTIES = (0.1, 10.0, 100.0)
 def train_holdout_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train linear, lasso and ridge models on 80% of the saved examples and evaluate them on the rest."""
     try:
-        trials = training.train(spark, *paths(folder, "saved_examples"), seed=SAMPLE_SEED)
+        trials = training.train(spark, Tables(spark, folder).path("saved_examples"), seed=SAMPLE_SEED)
     except TooFewRows:
         trials = validation.trials_frame(spark, [])
     return trials.drop("fold", "diverged", "seconds")
@@ -32,7 +31,7 @@ def train_holdout_models(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Four-fold cross-validation of the linear model, with weights and metrics per fold."""
     try:
-        trials = training.cross_validate(spark, *paths(folder, "saved_examples"), seed=FOLD_SEED)
+        trials = training.cross_validate(spark, Tables(spark, folder).path("saved_examples"), seed=FOLD_SEED)
     except TooFewRows:
         trials = validation.trials_frame(spark, [])
     return trials.drop("model_type", "reg_param", "diverged", "seconds")
@@ -40,7 +39,7 @@ def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sweep(spark: SparkSession, folder: str, solver: Solver) -> DataFrame:
     try:
-        return training.sweep(spark, *paths(folder, "saved_examples"), scratch_path(spark, "sweep"), solver=solver)
+        return Tables(spark, folder).run(training.sweep, "saved_examples", solver=solver)
     except TooFewRows:
         return validation.compare(validation.trials_frame(spark, []), schemas.MODEL_SETTING.names)
 
@@ -57,7 +56,7 @@ def sweep_by_descent(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_and_fit_model(spark: SparkSession, folder: str) -> DataFrame:
     """Go from the archives through matching and encoding to the weights of a ridge model, the intercept last."""
-    model = training.match_and_fit(spark, *paths(folder, "departures", "weather_events"), scratch_path(spark, "run"))
+    model = Tables(spark, folder).run(training.match_and_fit, "departures", "weather_events")
     return fitting.by_slot(model).select("slot", "weight", "examples")
 
 
@@ -84,13 +83,13 @@ def fit_ridge_descent(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_converged_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit linear, lasso and ridge models with a free intercept to their true optimum, and store them."""
-    models = training.fit(spark, *paths(folder, "saved_examples"), scratch_path(spark, "models"))
+    models = Tables(spark, folder).run(training.fit, "saved_examples")
     return models.select("model_type", "reg_param", "objective", "intercept", "weights", "mse")
 
 
 def fit_airport_models(spark: SparkSession, folder: str) -> DataFrame:
     """A ridge model for every airport, as airports react differently to the same weather."""
-    return training.fit_airports(spark, *paths(folder, "saved_examples"), scratch_path(spark, "models"))
+    return Tables(spark, folder).run(training.fit_airports, "saved_examples")
 
 
 def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:

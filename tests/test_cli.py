@@ -4,7 +4,7 @@ import pytest
 
 from groundstop import cli
 from groundstop.models.linear import ModelType, Solver
-from groundstop.queries.folder import paths
+from tests.support import paths
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)

@@ -14,10 +14,10 @@ from groundstop.jobs import checks, datasets, forecasts, maintain, prepare, trai
 from groundstop.models import validation
 from groundstop.models.linear import Intercept
 from groundstop.plans import matching, weather
-from groundstop.queries.folder import Tables, paths
+from groundstop.queries.folder import Tables
 from groundstop.sources import archives
 from tests import rows
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, paths, rows_of
 
 ATL, JFK = (f"{airport}_Detailed_Statistics_Departures.csv" for airport in ("ATL", "JFK"))
 

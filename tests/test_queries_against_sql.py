@@ -6,7 +6,8 @@ import re
 import pytest
 
 from groundstop.queries.catalog import all_queries
-from tests.support import assert_matches_sql, plan_of
+from tests import rows
+from tests.support import assert_matches_sql, duck, plan_of
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -14,6 +15,13 @@ STATEMENTS = {
     for name, query in QUERIES.items()
 }
 WITH_SQL = [name for name, sql in STATEMENTS.items() if sql]
+FROM_DOWNLOADS = [
+    "ingest_departure_reports",
+    "clean_weather_feed",
+    "audit_report_files",
+    "raw_files_to_matched_dataset",
+    "stream_report_ingest",
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -23,6 +31,21 @@ def test_filled_tables(spark, folder, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
+@pytest.fixture(scope="module")
+def text_folder(tmp_path_factory, sample_folder):
+    """The sample's downloads as the text files that they stand for."""
+    folder, tables = tmp_path_factory.mktemp("text"), duck(sample_folder)
+    rows.write_text_files(folder / "report_lines", tables.sql("FROM report_lines").df().to_dict("records"))
+    feed = tables.sql("SELECT line FROM weather_feed ORDER BY line_no").fetchall()
+    (folder / "weather_feed").write_bytes("".join(f"{line}\n" for (line,) in feed).encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", FROM_DOWNLOADS)
+def test_downloads_as_text_files(spark, text_folder, sample_folder, name):
+    assert_matches_sql(QUERIES[name](spark, text_folder), STATEMENTS[name], sample_folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_folder, name):
     result = QUERIES[name](spark, empty_folder)

@@ -13,13 +13,13 @@ from groundstop.errors import MissingInput
 from groundstop.functions.text import CodeRule, airport_code, csv_fields
 from groundstop.jobs import prepare
 from groundstop.queries import archives as archive_queries
-from groundstop.queries.folder import Tables, paths
+from groundstop.queries.folder import Tables
 from groundstop.sources import archives, key_value
 from groundstop.sources.reports import read_report_lines
 from groundstop.sources.tables import PartitionedTable, VersionedTable
 from groundstop.sources.weather_feed import read_feed_lines
 from tests import rows
-from tests.support import assert_rows, duck, rows_of
+from tests.support import assert_rows, duck, paths, rows_of
 
 NUMBERS = schemas.schema(id=schemas.LONG)
 EXPORTED = """

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from groundstop import schemas
 from groundstop.queries import archives_sql, quality_sql, streams_sql
-from groundstop.queries.folder import paths
 from groundstop.sources.tables import VersionedTable
 from groundstop.streaming import ingest, matches, models, summaries, tables
 from tests import awkward, brute, rows
-from tests.support import assert_matches_sql, assert_rows, duck
+from tests.support import assert_matches_sql, assert_rows, duck, paths
 
 DELIVERIES = 5
 

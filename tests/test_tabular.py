@@ -9,9 +9,9 @@ from groundstop.jobs import forecasts
 from groundstop.models import tabular
 from groundstop.queries import destinations
 from groundstop.queries.destinations_sql import MODEL_PAIRS
-from groundstop.queries.folder import Tables, paths
+from groundstop.queries.folder import Tables
 from tests import brute, rows
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, duck, paths
 
 
 def predicted_pairs(folder: str) -> pd.DataFrame:
