@@ -28,9 +28,10 @@ RULES = {
 
 def _under_every_rule(departures: DataFrame, events: DataFrame) -> DataFrame:
     """Each labelled departure once, with the weather columns of every attached event side by side."""
-    rows = matching.with_utc_time(labelled(departures), events, how="left")
-    rows = matching.attach(rows, matching.nearest_events(events, same_year=False), "utc", at="departure_utc")
-    rows = with_active_weather(matching.with_both_ends(rows, events), events)
+    flights = matching.with_utc_time(labelled(departures), events, how="left")
+    rows = with_active_weather(matching.with_both_ends(flights, events), events, like=flights)
+    any_year = matching.nearest_events(events, same_year=False)
+    rows = matching.attach(rows, any_year, "utc", at="departure_utc", like=flights)
     attached = dict.fromkeys(event for events_of_rule in RULES.values() for event in events_of_rule)
     weather = [column for event in attached for column in matching.weather_columns(event, f"{event}_", fill=True)]
     return rows.selectExpr("departure_id", "delay_weather_min", *weather)

@@ -2,17 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from groundstop.operators.sampling import in_sample
 from groundstop.session import shuffle_partitions
 from groundstop.storage import materialize
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
-LOOKUP_SALTS = 32
 TILE_SIDE = 2_000
 
+# A key beyond the hottest thousand holds under a thousandth of the rows; adaptive execution sees to those.
+HOT_KEYS = 1_000
+ROWS_PER_SALT = 5_000
+_SAMPLE_SHARE = 0.002
+_SALTS_PER_PARTITION = 8
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
     """``rows``, computed and marked for broadcast, if they prove to be few and light. Otherwise None."""
@@ -22,25 +28,60 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def salt_hot_keys(
+    rows: DataFrame,
+    partners: DataFrame,
+    row_key: Sequence[Column | str],
+    partner_key: Sequence[Column | str],
+    ids: Sequence[str],
+    like: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the ``rows`` of each hot key over several values of ``_salt``, and give its ``partners`` one ``_copy`` each.
+
+    Joining on the key and ``_salt = _copy`` gives exactly the plain join. Which keys are hot affects only
+    speed, so it is estimated from a sample by ``ids``. If ``rows`` is itself the result of a join, pass
+    as ``like`` what it was before, so that the estimate does not repeat that join.
+    """
+    salts = F.ceil(F.count("*") / (_SAMPLE_SHARE * ROWS_PER_SALT))
+    hottest = F.broadcast(
+        (rows if like is None else like)
+        .where(in_sample(ids, _SAMPLE_SHARE, seed=0))
+        .groupBy(F.xxhash64(*row_key).alias("_hot"))
+        .agg(salts.alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_hot")
+        .limit(HOT_KEYS)
+    )
+    count = F.expr(f"least(coalesce(_salts, 1), {_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)})")
+
+    def marked(side: DataFrame, key: Sequence[Column | str], name: str, value: Column) -> DataFrame:
+        counted = side.join(hottest, F.xxhash64(*key) == F.col("_hot"), "left")
+        return counted.withColumn(name, value).drop("_hot", "_salts")
+
+    return (
+        marked(rows, row_key, "_salt", F.pmod(F.hash(*ids), count)),
+        marked(partners, partner_key, "_copy", F.explode(F.sequence(F.lit(0), count - 1))),
+    )
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    ids: Sequence[str],
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has one row per key, without gathering a busy key in one task.
 
     The lookup is broadcast if it is measured to be small, and ``rows`` is then not shuffled at all.
-    Otherwise the rows of each key are salted by a hash of their ``spread_by`` columns.
+    Otherwise hot keys are salted by ``ids``, the columns that tell the rows of a key apart.
     """
     small = broadcast_if_small(lookup, broadcast_rows)
     if small is not None:
         return rows.join(small, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(LOOKUP_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted, copies = salt_hot_keys(rows, lookup, keys, keys, ids)
+    return salted.join(copies.withColumnRenamed("_copy", "_salt").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> tuple[DataFrame | None, int]:

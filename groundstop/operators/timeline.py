@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.numbers import floor_div
 from groundstop.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros
 from groundstop.operators.adjacent import gaps_between, with_adjacent
-from groundstop.operators.joins import broadcast_if_small
+from groundstop.operators.joins import broadcast_if_small, salt_hot_keys
 
 BUCKET_TICKS = 120
 
@@ -37,32 +37,35 @@ def look_up(
     how: str = "left",
     bucket: int = BUCKET_TICKS,
     usually_small: bool = False,
+    ids: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add column ``name``: the value of the step that covers the row's ``tick``.
 
     ``keys`` maps each key column of ``steps`` to its counterpart in ``rows``. This is an equi-join on
     key and time bucket, which spreads a busy key over time and compares a row with at most ``bucket``
-    steps. Both sides reach the join straight from their shuffle, so adaptive execution splits a
-    bucket that is still too large, such as countless copies of one row.
+    steps. A bucket that is still hot, as with countless copies of one row, is salted by ``ids``; see
+    ``salt_hot_keys``, also for ``like``. Rows that are unique per key and tick need no ids.
 
     Spark's size estimates overlook that steps are exploded, so it is never left to broadcast them. If
     they are ``usually_small``, they are measured, and broadcast if they really are.
     """
-    filed = steps.select(
-        *[F.col(key).alias(f"_step_{key}") for key in keys],
-        _buckets(bucket).alias("_bucket"),
-        F.col("since").alias("_since"),
-        F.col("until").alias("_until"),
-        F.col("value").alias(name),
-    )
-    small = broadcast_if_small(filed) if usually_small else None
+    step_key = ["_bucket", *[f"_step_{key}" for key in keys]]
+    filed = steps.select(_buckets(bucket), *keys, "since", "until", "value").toDF(*step_key, "_since", "_until", name)
     covers = [
         floor_div(F.col("_tick"), bucket) == F.col("_bucket"),
         *[column == F.col(f"_step_{key}") for key, column in keys.items()],
         F.expr("_tick >= _since AND _tick < _until"),
     ]
-    joined = rows.withColumn("_tick", tick).join(filed.hint("merge") if small is None else small, covers, how)
-    return joined.drop("_tick", "_bucket", "_since", "_until", *[f"_step_{key}" for key in keys])
+
+    partners = broadcast_if_small(filed) if usually_small else None
+    if partners is None:
+        if ids:
+            rows, filed = salt_hot_keys(rows, filed, [floor_div(tick, bucket), *keys.values()], step_key, ids, like)
+            covers.append(F.expr("_salt = _copy"))
+        partners = filed.hint("merge")
+    joined = rows.withColumn("_tick", tick).join(partners, covers, how)
+    return joined.drop(*step_key, "_tick", "_since", "_until", "_salt", "_copy")
 
 
 def _minute_ends(events: DataFrame, keys: Sequence[str], time: str, value: Column) -> DataFrame:

@@ -17,6 +17,11 @@ from groundstop.operators.ranking import with_position
 FLIGHT_KEY = ("carrier_code", "flight_date", "flight_number", "origin_airport", "destination_airport")
 
 
+def id_columns(departures: DataFrame) -> list[str]:
+    """What tells these rows apart: an archive's id, a report's file and line, or nothing for sums of rows."""
+    return [name for name in ("departure_id", "file_name", "line_no") if name in departures.columns]
+
+
 def with_scheduled_time(departures: DataFrame) -> DataFrame:
     """Add ``departure_ts``, which is null unless both the date and the clock time are valid."""
     stamp = scheduled_time(F.col("flight_date"), F.col("scheduled_departure_time"))

@@ -11,15 +11,18 @@ from groundstop.functions.features import HARSH_SEVERITIES
 from groundstop.functions.numbers import or_zero
 from groundstop.functions.times import minute_at_or_after, minutes_between
 from groundstop.operators.timeline import look_up, overlay_steps, split_whole_days
-from groundstop.plans.departures import timed
+from groundstop.plans.departures import id_columns, timed
 from groundstop.plans.matching import EVENT_FIELDS, attach
 from groundstop.plans.weather import located, once_each
 
 LOOK_BACK_MIN = 360
 
 
-def with_active_weather(timed_departures: DataFrame, events: DataFrame) -> DataFrame:
-    """Add how many ``active_events`` have begun and not ended, and the one that began last, ``active``."""
+def with_active_weather(timed_departures: DataFrame, events: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add how many ``active_events`` have begun and not ended, and the one that began last, ``active``.
+
+    The whole days of long events form a timeline of their own. For ``like``, see ``matching.attach``.
+    """
     lasting = located(events).where("end_utc > start_utc")
     spans = once_each(lasting, "airport_code", "start_utc", "end_utc", *EVENT_FIELDS[1:]).select(
         "airport_code",
@@ -32,9 +35,10 @@ def with_active_weather(timed_departures: DataFrame, events: DataFrame) -> DataF
         overlay_steps(part, ["airport_code"], {"events": F.sum, "latest": F.max})
         for part in split_whole_days(spans)
     )
-    day = F.unix_date(F.col("departure_ts").cast("date"))
-    rows = attach(timed_departures, by_minute, "part_day")
-    rows = look_up(rows, by_day, {"airport_code": F.col("origin_airport")}, day, "all_day", usually_small=True)
+    place, day = {"airport_code": F.col("origin_airport")}, F.unix_date(F.col("departure_ts").cast("date"))
+    like = timed_departures if like is None else like
+    rows = attach(timed_departures, by_minute, "part_day", like=like)
+    rows = look_up(rows, by_day, place, day, "all_day", usually_small=True, ids=id_columns(rows), like=like)
     return rows.selectExpr(
         "* EXCEPT (part_day, all_day)",
         "coalesce(part_day.events, 0) + coalesce(all_day.events, 0) AS active_events",

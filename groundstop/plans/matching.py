@@ -20,7 +20,7 @@ from groundstop.functions.times import MINUTES_PER_DAY, epoch_minute, first_minu
 from groundstop.operators.joins import join_lookup
 from groundstop.operators.projection import with_computed_once
 from groundstop.operators.timeline import BUCKET_TICKS, look_up, nearest_steps, neighbour_steps
-from groundstop.plans.departures import labelled, timed
+from groundstop.plans.departures import id_columns, labelled, timed
 from groundstop.plans.weather import airport_zones, complete
 
 WINDOW_MIN = 60
@@ -69,10 +69,14 @@ def attach(
     airport: str = "origin_airport",
     at: str = "departure_ts",
     bucket_min: int = BUCKET_TICKS,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add column ``name``: the value of an airport ``timeline`` at each row's ``airport`` and time ``at``."""
-    place = {"airport_code": F.col(airport)}
-    return look_up(rows, timeline, place, epoch_minute(F.col(at)), name, how, bucket_min)
+    """Add column ``name``: the value of an airport ``timeline`` at each row's ``airport`` and time ``at``.
+
+    When attaching a second time, pass the rows from before the first as ``like``; hot spots are found in them.
+    """
+    place, minute = {"airport_code": F.col(airport)}, epoch_minute(F.col(at))
+    return look_up(rows, timeline, place, minute, name, how, bucket_min, ids=id_columns(rows), like=like)
 
 
 def weather_columns(event: str = "event", prefix: str = "", fill: bool = False) -> list[str]:
@@ -144,9 +148,9 @@ def with_both_ends(timed_departures: DataFrame, events: DataFrame) -> DataFrame:
     elapsed = F.col("scheduled_elapsed_min")
     plausible = (elapsed >= 1) & (elapsed < MINUTES_PER_DAY + 1)
     arrival = F.when(plausible, plus_minutes(F.col("departure_ts"), F.floor(elapsed)))
-    timeline = nearest_events(events)
-    at_origin = attach(timed_departures.withColumn("arrival_ts", arrival), timeline, "origin")
-    return attach(at_origin, timeline, "arrival", airport="destination_airport", at="arrival_ts")
+    flights, timeline = timed_departures.withColumn("arrival_ts", arrival), nearest_events(events)
+    at_origin = attach(flights, timeline, "origin")
+    return attach(at_origin, timeline, "arrival", airport="destination_airport", at="arrival_ts", like=flights)
 
 
 def matched_at_both_ends(departures: DataFrame, events: DataFrame) -> DataFrame:

@@ -30,9 +30,11 @@ def match_changes(saved: DataFrame, departures: DataFrame, events: DataFrame, mo
     Only departures near one of the ``moved`` events can differ, so only they are matched again. A row
     holds the new example, the ``old_event_id``, and whether the ``change`` is added, removed or changed.
     """
-    affected = matching.attach(labelled(departures), matching.nearest_starts(moved), "start", how="inner")
+    flights = labelled(departures)
+    affected = matching.attach(flights, matching.nearest_starts(moved), "start", how="inner")
+    rematched = matching.attach(affected, matching.nearest_events(events), like=flights)
     before = saved.select("departure_id", F.struct(*EVENT_FIELDS).alias("old")).hint("merge")
-    compared = matching.attach(affected, matching.nearest_events(events)).join(before, "departure_id", "left")
+    compared = rematched.join(before, "departure_id", "left")
     same = " AND ".join(f"old.{field} <=> event.{field}" for field in EVENT_FIELDS)
     return compared.where(f"NOT ({same})").selectExpr(
         "departure_id",

@@ -87,7 +87,7 @@ def classify_reports(lines: DataFrame) -> DataFrame:
     """
     reports = lines.where(is_report())
     body = reports.where(f"line_no > {HEADER_LINE} AND line != ''")
-    laid_out = join_lookup(body, _layouts(reports), ["file_name"], ["line_no"])
+    laid_out = join_lookup(body, _layouts(reports), ["file_name"], ["file_name", "line_no"])
     split = with_computed_once(laid_out, fields=csv_fields(F.col("line")))
     texts = with_computed_once(
         split, **{name: F.expr(f"nullif(get(fields, places[{at}]), '')") for at, name in enumerate(TITLES)}

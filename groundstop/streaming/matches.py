@@ -37,8 +37,9 @@ def _rematch(new: DataFrame, old: DataFrame) -> DataFrame:
     """The matches of the new departures, and of the old ones that have a new event within reach."""
     disturbed = matching.attach(_departures(old), matching.nearest_starts(_events(new)), "start", how="inner")
     departures = _departures(new).unionByName(disturbed.drop("start"))
-    timeline = matching.nearest_events(_events(new.unionByName(old)))
-    return matching.as_examples(matching.attach(departures, timeline, how="inner"))
+    known = new.unionByName(old)
+    timeline = matching.nearest_events(_events(known))
+    return matching.as_examples(matching.attach(departures, timeline, how="inner", like=_departures(known)))
 
 
 def match_nearest(

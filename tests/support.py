@@ -25,12 +25,20 @@ TABLES = {
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "DOUBLE[]": "array<double>"}
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and touching fresh memory.
+_SHORT_JOB_JVM = (
+    "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def start_session() -> SparkSession:
     """A session in a zone with daylight saving time, which no result may depend on."""
     settings = {
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": _SHORT_JOB_JVM,
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.ui.showConsoleProgress": "false",

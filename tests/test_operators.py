@@ -79,7 +79,7 @@ def test_overlaid_spans_are_merged_at_every_tick(spark, usually_small):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_rows", [2, 100])
 def test_lookup_gives_the_plain_join_whether_broadcast_or_salted(spark, how, broadcast_rows):
-    facts = spark.range(300).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 20, 19)) AS key")
+    facts = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 20, 19)) AS key")
     lookup = spark.range(10).selectExpr("id AS key", "id * 2 AS twice")
     assert_rows(join_lookup(facts, lookup, ["key"], ["id"], how, broadcast_rows), facts.join(lookup, "key", how))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.operators import sampling
+from groundstop.operators import joins, sampling
 from groundstop.plans import destination, exposure, matching
 from groundstop.plans.departures import in_years
 from groundstop.queries.folder import Tables
@@ -24,17 +24,10 @@ def tables(spark, sample_folder) -> Tables:
 
 
 @pytest.fixture
-def scaled_down(configure):
-    """Let adaptive execution treat kilobytes as it otherwise treats hundreds of megabytes."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": PARTITIONS,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        }
-    )
+def scaled_down(configure, monkeypatch):
+    """Treat thousands of rows as many, and take away adaptive execution, so that the plans get no help."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 250)
+    configure({"spark.sql.shuffle.partitions": PARTITIONS, "spark.sql.adaptive.enabled": False})
 
 
 def lopsided(spark, hub_minute: str) -> tuple[DataFrame, DataFrame]:
@@ -97,8 +90,10 @@ def test_matching_reads_five_departure_columns_and_shuffles_them_once(tables):
 
 
 @pytest.mark.parametrize("attach", [matching.matched_examples, matching.neighbours, exposure.recent_weather])
-def test_timelines_are_not_broadcast_on_an_estimate(tables, attach):
-    assert "Broadcast" not in plan_of(attach(tables.departures, tables.weather_events))
+def test_only_the_bounded_list_of_hot_keys_is_broadcast(tables, attach):
+    plan = plan_of(attach(tables.departures, tables.weather_events))
+    broadcast = re.findall(r"BroadcastExchange.*\n[ :+-]*(\w+\W\w+=?\w*)", plan)
+    assert set(broadcast) == {f"TakeOrderedAndProject(limit={joins.HOT_KEYS}"}
 
 
 def test_the_year_of_a_backfill_reaches_the_scan(tables):
