@@ -27,14 +27,16 @@ RULES = {
 
 
 def _under_every_rule(departures: DataFrame, events: DataFrame) -> DataFrame:
-    """Each labelled departure once, with the weather columns of every attached event side by side."""
+    """Each labelled departure once, with the weather of every attached event, and whether each rule matched."""
     flights = matching.with_utc_time(labelled(departures), events, how="left")
     rows = with_active_weather(matching.with_both_ends(flights, events), events, like=flights)
     any_year = matching.nearest_events(events, same_year=False)
     rows = matching.attach(rows, any_year, "utc", at="departure_utc", like=flights)
     attached = dict.fromkeys(event for events_of_rule in RULES.values() for event in events_of_rule)
     weather = [column for event in attached for column in matching.weather_columns(event, f"{event}_", fill=True)]
-    return rows.selectExpr("departure_id", "delay_weather_min", *weather)
+    matched = [f"coalesce({', '.join(of_rule)}) IS NOT NULL AS {rule}" for rule, of_rule in RULES.items()]
+    flat = rows.selectExpr("departure_id", "delay_weather_min", *weather, *matched)
+    return flat.drop(*[f"{event}_event_id" for event in attached])
 
 
 def compare_rules(departures: DataFrame, events: DataFrame, setting: Setting, folds: int, seed: int) -> DataFrame:
@@ -45,9 +47,7 @@ def compare_rules(departures: DataFrame, events: DataFrame, setting: Setting, fo
     departures to fill the folds give no rows.
     """
     spark = departures.sparkSession
-    has_match = {
-        rule: F.coalesce(*[f"{event}_event_id" for event in attached]).isNotNull() for rule, attached in RULES.items()
-    }
+    has_match = {rule: F.col(rule) for rule in RULES}
     stored = write_parquet(_under_every_rule(departures, events), scratch_path(spark, "rules"), **has_match)
     try:
         folded = with_folds(stored.rows, ["departure_id"], folds, seed)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.functions.times import plus_minutes
+from groundstop.storage import materialize
 
 
 def with_island_start(
@@ -25,10 +26,11 @@ def with_island_start(
 
     in_day = Window.partitionBy("_day", *keys).orderBy(start)
     reach_in_day = F.max(end).over(in_day.rowsBetween(Window.unboundedPreceding, -1))
-    daily = (
+    daily = materialize(
         intervals.withColumn("_day", F.col(start).cast("date"))
         .withColumn("_opening", if_beyond(start, reach_in_day))
-        .withColumn("_opening", F.max("_opening").over(in_day))
+        .withColumn("_opening", F.max("_opening").over(in_day)),
+        "daily-islands",
     )
 
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from groundstop.functions.numbers import total
 from groundstop.operators.sampling import in_sample
 from groundstop.session import shuffle_partitions
 from groundstop.storage import materialize
@@ -20,12 +21,12 @@ _SAMPLE_SHARE = 0.002
 _SALTS_PER_PARTITION = 8
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """``rows``, computed and marked for broadcast, if they prove to be few and light. Otherwise None."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+def measure_for_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Store ``rows``, and tell from a count on the way whether they are few and light enough to broadcast."""
+    size = Observation()
+    weight = total(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("bytes")
+    stored = materialize(rows.observe(size, F.expr("count(*) AS rows"), weight), "lookup")
+    return stored, size.get["rows"] <= max_rows and size.get["bytes"] <= BROADCAST_BYTES
 
 
 def salt_hot_keys(
@@ -77,10 +78,10 @@ def join_lookup(
     The lookup is broadcast if it is measured to be small, and ``rows`` is then not shuffled at all.
     Otherwise hot keys are salted by ``ids``, the columns that tell the rows of a key apart.
     """
-    small = broadcast_if_small(lookup, broadcast_rows)
-    if small is not None:
-        return rows.join(small, list(keys), how)
-    salted, copies = salt_hot_keys(rows, lookup, keys, keys, ids)
+    stored, is_small = measure_for_broadcast(lookup, broadcast_rows)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    salted, copies = salt_hot_keys(rows, stored, keys, keys, ids)
     return salted.join(copies.withColumnRenamed("_copy", "_salt").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -93,7 +94,7 @@ def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], side:
         .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
     )
     is_crowded, totals = F.greatest("_left", "_right") > side, Observation()
-    work = F.expr("coalesce(sum(_left + _right + _left * _right), 0) AS work")
+    work = total(F.expr("_left + _right + _left * _right")).alias("work")
     stripes = (
         counts.observe(totals, work, F.count_if(is_crowded).alias("crowded"))
         .where(is_crowded)

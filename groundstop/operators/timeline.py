@@ -5,7 +5,7 @@ key columns, an integer range ``since <= tick < until`` and a ``value``. The ste
 overlap. They are worked out from the event side alone, which gives the joins three properties:
 
 * the large side is never aggregated or windowed, and is shuffled at most once;
-* every row meets at most one step, so no candidate pairs are produced and thrown away;
+* every row joins at most one step, so there are no candidates to rank afterwards;
 * every group on the event side is bounded by the clock, not by how many events a key has.
 
 Rows are looked up by whole minutes. Event times keep their microseconds.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.numbers import floor_div
 from groundstop.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros
 from groundstop.operators.adjacent import gaps_between, with_adjacent
-from groundstop.operators.joins import broadcast_if_small, salt_hot_keys
+from groundstop.operators.joins import measure_for_broadcast, salt_hot_keys
 
 BUCKET_TICKS = 120
 
@@ -58,13 +58,11 @@ def look_up(
         F.expr("_tick >= _since AND _tick < _until"),
     ]
 
-    partners = broadcast_if_small(filed) if usually_small else None
-    if partners is None:
-        if ids:
-            rows, filed = salt_hot_keys(rows, filed, [floor_div(tick, bucket), *keys.values()], step_key, ids, like)
-            covers.append(F.expr("_salt = _copy"))
-        partners = filed.hint("merge")
-    joined = rows.withColumn("_tick", tick).join(partners, covers, how)
+    filed, is_small = measure_for_broadcast(filed) if usually_small else (filed, False)
+    if ids and not is_small:
+        rows, filed = salt_hot_keys(rows, filed, [floor_div(tick, bucket), *keys.values()], step_key, ids, like)
+        covers.append(F.expr("_salt = _copy"))
+    joined = rows.withColumn("_tick", tick).join(filed.hint("broadcast" if is_small else "merge"), covers, how)
     return joined.drop(*step_key, "_tick", "_since", "_until", "_salt", "_copy")
 
 

@@ -8,7 +8,6 @@ from groundstop.operators.adjacent import with_adjacent
 from groundstop.operators.islands import with_island_start
 from groundstop.operators.latest import latest_per_key
 from groundstop.plans.departures import timed
-from groundstop.storage import materialize
 
 UNKNOWN_TAIL = "UNKNOWN"
 
@@ -52,9 +51,8 @@ def knock_on_chains(departures: DataFrame) -> DataFrame:
     A link spans the time between two flights, so the links of a chain touch and form an island. That
     finds chains of any length without iterating, and without sorting an aircraft's whole history.
     """
-    links = materialize(_links(departures), "links")
     return (
-        with_island_start(links, ["tail_number"], "previous_ts", "departure_ts", "chain_start")
+        with_island_start(_links(departures), ["tail_number"], "previous_ts", "departure_ts", "chain_start")
         .groupBy("chain_start", "tail_number")
         .agg(
             F.min("previous").alias("root"),

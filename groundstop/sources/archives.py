@@ -12,7 +12,7 @@ from groundstop import schemas, storage
 from groundstop.errors import MissingInput
 from groundstop.sources import key_value
 from groundstop.sources.files import read_csv, read_parquet
-from groundstop.sources.lines import with_line_numbers
+from groundstop.sources.lines import with_block, with_line_numbers
 from groundstop.sources.tables import data_folders
 from groundstop.storage import FileFormat
 
@@ -30,7 +30,7 @@ def read_departures(spark: SparkSession, path: str) -> DataFrame:
     """Departures from Parquet, or from headerless CSV of 18 columns, where the position is the id."""
     if _format(spark, path, "departures") is FileFormat.PARQUET:
         return _read_table(spark, path, schemas.DEPARTURES)
-    flights = read_csv(spark, path, schemas.FLIGHT, header=False)
+    flights = with_block(read_csv(spark, path, schemas.FLIGHT, header=False))
     return with_line_numbers(flights, "departure_id", per_file=False).selectExpr(*schemas.DEPARTURES.names)
 
 

@@ -17,16 +17,14 @@ def with_block(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(f"{name} AS file_name", "_metadata.file_block_start AS _block", "*")
 
 
-def with_serial(blocks: DataFrame) -> DataFrame:
-    """Add numbers that are consecutive within a block. They hold as long as the partitions stay the same."""
-    return blocks.withColumn("_serial", F.monotonically_increasing_id())
+def with_line_numbers(blocks: DataFrame, name: str, per_file: bool) -> DataFrame:
+    """Add to rows ``with_block`` the column ``name``: positions from 1, in each file or through all by name.
 
-
-def numbered(serials: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Turn serials into column ``name``: positions from 1, in each file or through all files by name.
-
-    Only one count per block is shuffled, so a huge file stays spread over the tasks that read it.
+    Rows are numbered within their block, and one count per block gives the offsets, so a huge file
+    stays spread over the tasks that read it. Spark sizes blocks by the cores alive at the time and may
+    cut a second scan differently. The files are therefore scanned once, into a stored copy.
     """
+    serials = materialize(blocks.withColumn("_serial", F.monotonically_increasing_id()), "lines")
     in_order = Window.partitionBy("file_name" if per_file else F.lit(0)).orderBy(*_BLOCK)
     rows_before = or_zero(F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     shifts = (
@@ -39,12 +37,3 @@ def numbered(serials: DataFrame, name: str, per_file: bool) -> DataFrame:
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop("_block", "_serial", "_shift")
     )
-
-
-def with_line_numbers(scan: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Add ``file_name`` and the position ``name`` to the rows of a batch file scan.
-
-    Spark sizes blocks by the cores alive at the time, so two scans may be cut differently. The files
-    are therefore scanned once, and numbered from a stored copy.
-    """
-    return numbered(materialize(with_serial(with_block(scan)), "lines"), name, per_file)

@@ -12,7 +12,7 @@ from groundstop.functions.text import any_starts_with, are_plain_decimals, csv_f
 from groundstop.operators.joins import join_lookup
 from groundstop.operators.projection import with_computed_once
 from groundstop.sources.files import read_parquet
-from groundstop.sources.lines import with_line_numbers
+from groundstop.sources.lines import with_block, with_line_numbers
 from groundstop.sources.records import accepted
 from groundstop.storage import FileFormat
 
@@ -53,11 +53,12 @@ def read_report_lines(spark: SparkSession, path: str, other_files: bool = False)
         return read_parquet(spark, path, schemas.REPORT_LINES)
     names = "*" if other_files else f"*{REPORT_MARK}*"
     scan = spark.read.text(storage.literal_glob(path), pathGlobFilter=names)
-    return as_report_lines(with_line_numbers(scan, "line_no", per_file=True))
+    return as_report_lines(with_block(scan))
 
 
-def as_report_lines(numbered_text: DataFrame) -> DataFrame:
-    return numbered_text.selectExpr("file_name", "CAST(line_no AS INT) AS line_no", "value AS line")
+def as_report_lines(text_blocks: DataFrame) -> DataFrame:
+    numbered = with_line_numbers(text_blocks, "line_no", per_file=True)
+    return numbered.selectExpr("file_name", "CAST(line_no AS INT) AS line_no", "value AS line")
 
 
 def is_report() -> Column:

@@ -8,7 +8,7 @@ from groundstop.functions.text import CodeRule, airport_code, are_plain_decimals
 from groundstop.functions.times import event_time
 from groundstop.operators.projection import with_computed_once
 from groundstop.sources.files import read_parquet
-from groundstop.sources.lines import with_line_numbers
+from groundstop.sources.lines import with_block, with_line_numbers
 from groundstop.sources.records import accepted
 from groundstop.storage import FileFormat
 
@@ -24,8 +24,8 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     storage.require_input(spark, path, "weather feed")
     if storage.file_format(spark, path) is FileFormat.PARQUET:
         return read_parquet(spark, path, schemas.FEED_LINES)
-    scan = spark.read.text(storage.literal_glob(path))
-    return with_line_numbers(scan, "line_no", per_file=False).selectExpr("line_no", "value AS line")
+    blocks = with_block(spark.read.text(storage.literal_glob(path)))
+    return with_line_numbers(blocks, "line_no", per_file=False).selectExpr("line_no", "value AS line")
 
 
 def parse_feed(lines: DataFrame, codes: CodeRule = CodeRule.EVERY_K) -> DataFrame:

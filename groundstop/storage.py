@@ -3,12 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.errors import InvalidSetting, MissingInput, OutputExists
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 class FileFormat(Enum):
     """The formats that inputs come in, by the bytes with which their files begin."""
@@ -101,9 +106,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     files, location = _locate(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
     return f"{folder}/{name}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a ``with`` block made as soon as it ends, for applications that run on."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            files, location = _locate(spark, folder)
+            files.delete(location, True)
+            files.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a scratch path and read them back.
 

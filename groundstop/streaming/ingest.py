@@ -1,33 +1,23 @@
 """Taking in departure reports and weather records while they are downloaded."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop import schemas
 from groundstop.functions.text import CodeRule
 from groundstop.operators.latest import latest_per_key
-from groundstop.sources.lines import numbered, with_block, with_serial
+from groundstop.sources.lines import with_block
 from groundstop.sources.records import accepted, rejected
 from groundstop.sources.reports import as_report_lines, parse_reports
 from groundstop.sources.tables import PartitionedTable
 from groundstop.sources.weather_feed import parse_feed
+from groundstop.storage import materialize
 from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
 from groundstop.streaming.tables import UpsertTable
 
 _VERSIONED_EVENTS = schemas.combine(schemas.FEED_RECORDS, schemas.schema(versions=schemas.LONG))
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def ingest_reports(
     spark: SparkSession,
     reports: str,
@@ -46,11 +36,9 @@ def ingest_reports(
     quarantine = PartitionedTable(spark, f"{output}/quarantine", schemas.REPORT_REJECTS, "batch")
 
     def append(arrived: DataFrame, batch: int) -> None:
-        # A batch keeps its partitions however often it is read, so its lines can be numbered in place.
-        lines = arrived if parquet_lines else as_report_lines(numbered(with_serial(arrived), "line_no", per_file=True))
-        with _cached(parse_reports(lines)) as parsed:
-            departures.add(batch, accepted(parsed))
-            quarantine.add(batch, rejected(parsed))
+        parsed = materialize(parse_reports(arrived if parquet_lines else as_report_lines(arrived)), "parsed")
+        departures.add(batch, accepted(parsed))
+        quarantine.add(batch, rejected(parsed))
 
     if parquet_lines:
         stream = watch(spark, reports, schemas.REPORT_LINES, files_per_batch=None)
@@ -81,9 +69,9 @@ def upsert_weather(
     quarantine = PartitionedTable(spark, f"{output}/quarantine", schemas.FEED_REJECTS, "batch")
 
     def absorb(lines: DataFrame, batch: int) -> None:
-        with _cached(parse_feed(lines, strip)) as parsed:
-            events.upsert(batch, _latest_versions(accepted(parsed).withColumn("versions", F.lit(1))))
-            quarantine.add(batch, rejected(parsed))
+        parsed = materialize(parse_feed(lines, strip), "parsed")
+        events.upsert(batch, _latest_versions(accepted(parsed).withColumn("versions", F.lit(1))))
+        quarantine.add(batch, rejected(parsed))
 
     run_batches(watch(spark, feed, schemas.FEED_LINES, files_per_batch), absorb, output, poll_seconds)
     return events.read()

@@ -48,4 +48,9 @@ def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, poll_seconds: int | None
 ) -> None:
     """Hand each batch of ``stream`` with its number to ``handle``, and return when the stream ends."""
-    wait_for(start(stream.writeStream.foreachBatch(handle), output, poll_seconds))
+
+    def handle_and_tidy(arrived: DataFrame, batch: int) -> None:
+        with storage.scratch_scope(stream.sparkSession):
+            handle(arrived, batch)
+
+    wait_for(start(stream.writeStream.foreachBatch(handle_and_tidy), output, poll_seconds))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.numbers import floor_div
 from groundstop.operators.adjacent import gaps_between, with_adjacent
 from groundstop.operators.islands import with_island_start
-from groundstop.operators.joins import broadcast_if_small, join_in_tiles, join_lookup
+from groundstop.operators.joins import join_in_tiles, join_lookup, measure_for_broadcast
 from groundstop.operators.ranking import with_position
 from groundstop.operators.timeline import look_up, overlay_steps
 from tests.support import assert_rows, rows_of
@@ -85,9 +85,9 @@ def test_lookup_gives_the_plain_join_whether_broadcast_or_salted(spark, how, bro
 
 
 def test_only_small_and_light_rows_are_broadcast(spark):
-    assert broadcast_if_small(spark.range(10), max_rows=10) is not None
-    assert broadcast_if_small(spark.range(11), max_rows=10) is None
-    assert broadcast_if_small(spark.range(70).selectExpr("repeat(string(id % 10), 1000000)")) is None
+    heavy = spark.range(0, 10, 1, 1).selectExpr("repeat(string(id), 7000000) AS text")
+    verdicts = [measure_for_broadcast(rows, max_rows=10)[1] for rows in (spark.range(10), spark.range(11), heavy)]
+    assert verdicts == [True, False, False]
 
 
 def test_tiles_give_every_pair_once_and_spread_a_busy_key(spark):

@@ -3,7 +3,6 @@
 import ast
 import csv
 import gzip
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,8 +129,10 @@ def test_only_complete_partitions_count_and_none_is_added_twice(spark, tmp_path)
     assert [table.read(years).count() for years in (None, [9, 11], [])] == [3, 2, 0]
 
 
-def test_scratch_data_goes_to_the_configured_shared_folder(spark, tmp_path, configure):
+def test_scratch_data_goes_to_the_shared_folder_and_a_scope_removes_only_its_own(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     configure({"spark.checkpoint.dir": str(tmp_path)})
     assert storage.materialize(spark.range(5), "numbers").count() == 5
-    assert [path.parent.name for path in Path(tmp_path).glob("*/*/_SUCCESS")] == ["numbers"]
+    with storage.scratch_scope(spark):
+        assert storage.materialize(spark.range(2), "passing").count() == 2
+    assert [path.parent.name for path in tmp_path.glob("*/*/_SUCCESS")] == ["numbers"]
