@@ -59,10 +59,10 @@ def merge_reports(departures: DataFrame, records: DataFrame) -> DataFrame:
     """One row per flight of the archive or the report ``records``, with the ``action`` taken.
 
     Of several records of a flight, the last line of the latest download wins. Records get ids
-    above all of the archive's, so the result is an archive again.
+    above all of the archive's, null if there are none left, so the result is an archive again.
     """
     last_id = departures.agg(F.max("departure_id")).first()[0] or 0
-    delivery = records.withColumn("departure_id", F.monotonically_increasing_id() + (last_id + 1))
+    delivery = records.withColumn("departure_id", F.try_add(F.lit(last_id), F.monotonically_increasing_id() + 1))
     recency = ["file_name", "line_no", "departure_id"]
     return upsert(departures, delivery, schemas.DEPARTURES.names, FLIGHT_KEY, recency)
 

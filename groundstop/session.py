@@ -1,5 +1,6 @@
 """The Spark session that the command line uses, and small helpers that work with any session."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ TUNING = {
 }
 
 _CONCURRENT_ACTIONS = 4
+_changing_partitions = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -48,12 +50,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def fixed_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Set the number of shuffle partitions for the duration of a ``with`` block."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    with _changing_partitions:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

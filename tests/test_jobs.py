@@ -198,6 +198,11 @@ def test_a_merged_table_is_an_archive_again(spark, downloads, tmp_path, output):
     assert set(ids) == {139, 4, 5} and len(set(ids.values())) == 3 and min(ids.values()) > 139
 
 
+def test_a_merge_keeps_its_rows_when_ids_run_out(spark, downloads, tmp_path, output):
+    archive = rows.write_table(tmp_path / "archive", "departures", [rows.departure(2**63 - 1, "2016-01-01 10:00")])
+    assert maintain.upsert_departures(spark, downloads, output, archive).count() == 4
+
+
 def test_backfill_resumes_and_rebuilds_single_years(spark, awkward_folder, output):
     inputs, tables = paths(awkward_folder, "departures", "weather_events"), Tables(spark, awkward_folder)
     whole = rows_of(matching.matched_examples(tables.departures, tables.weather_events))

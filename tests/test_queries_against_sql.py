@@ -2,6 +2,7 @@
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,7 +15,6 @@ STATEMENTS = {
     name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
     for name, query in QUERIES.items()
 }
-WITH_SQL = [name for name, sql in STATEMENTS.items() if sql]
 FROM_DOWNLOADS = [
     "ingest_departure_reports",
     "clean_weather_feed",
@@ -22,13 +22,11 @@ FROM_DOWNLOADS = [
     "raw_files_to_matched_dataset",
     "stream_report_ingest",
 ]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_filled_tables(spark, folder, name):
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, STATEMENTS[name], folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+CASES = [
+    *[(tables, name) for tables in ("sample", "awkward") for name, sql in STATEMENTS.items() if sql],
+    *[("text", name) for name in FROM_DOWNLOADS],
+    *[("empty", name) for name in QUERIES],
+]
 
 
 @pytest.fixture(scope="module")
@@ -41,15 +39,25 @@ def text_folder(tmp_path_factory, sample_folder):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", FROM_DOWNLOADS)
-def test_downloads_as_text_files(spark, text_folder, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, text_folder), STATEMENTS[name], sample_folder)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if STATEMENTS[name]:
-        assert_matches_sql(result, STATEMENTS[name], empty_folder)
-    else:
-        assert result.collect() == []
+@pytest.fixture(scope="module")
+def results(request, spark, sample_folder, awkward_folder, text_folder, empty_folder):
+    """The selected cases, run side by side, as one small query leaves most cores idle."""
+    folders = {"sample": sample_folder, "awkward": awkward_folder, "text": text_folder, "empty": empty_folder}
+
+    def checked(tables: str, name: str):
+        result = QUERIES[name](spark, folders[tables])
+        if STATEMENTS[name]:
+            assert_matches_sql(result, STATEMENTS[name], sample_folder if tables == "text" else folders[tables])
+        else:
+            assert result.isEmpty()
+        return result
+
+    selected = [item for item in request.session.items if item.function is test_query]
+    with ThreadPoolExecutor(4) as pool:
+        return {item: pool.submit(checked, **item.callspec.params) for item in selected}
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(request, results, tables, name):
+    plan = plan_of(results[request.node].result())
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), f"{name} on the {tables} tables"
