@@ -35,6 +35,7 @@ COMMANDS = {
     "backfill-dataset": datasets.backfill_dataset,
     "refresh-dataset": datasets.refresh_dataset,
     "explore": training.explore,
+    "preview": training.preview,
     "train": training.train,
     "cross-validate": training.cross_validate,
     "sweep": training.sweep,

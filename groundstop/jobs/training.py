@@ -17,7 +17,7 @@ from groundstop.models.scoring import CURRENT_MODEL
 from groundstop.operators import sampling
 from groundstop.operators.sampling import DRAW_A_SEED
 from groundstop.plans import matching, quality
-from groundstop.plans.examples import IDS, value_counts
+from groundstop.plans.examples import IDS, drawn_with_total, value_counts
 from groundstop.session import concurrently
 from groundstop.sources import archives
 from groundstop.sources.files import write_parquet
@@ -25,6 +25,7 @@ from groundstop.sources.tables import PartitionedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 5
 TRAIN_SHARE = 0.8
 FOLDS = 4
 FOLD_SEED = 5
@@ -45,6 +46,12 @@ def _load(spark: SparkSession, data_set: str, subset: float, seed: int) -> tuple
     return sampling.decimate(archives.read_examples(spark, data_set), IDS, subset, seed), seed
 
 
+def preview(spark: SparkSession, data_set: str, count: int = PREVIEW_ROWS, seed: int = DRAW_A_SEED) -> DataFrame:
+    """Show the size of a data set and ``count`` of its examples, drawn at random."""
+    examples, seed = _load(spark, data_set, subset=1.0, seed=seed)
+    return drawn_with_total(examples, count, seed)
+
+
 def _report_unexpected(examples: DataFrame) -> None:
     unexpected = quality.unexpected_values(examples, "origin_airport")
     for row in unexpected.orderBy(F.desc("occurrences")).take(_UNEXPECTED_VALUES_SHOWN):

@@ -33,7 +33,7 @@ def class_histogram(examples: DataFrame) -> DataFrame:
     )
 
 
-def preview(examples: DataFrame, seed: int, count: int = 5) -> DataFrame:
+def drawn_with_total(examples: DataFrame, count: int, seed: int) -> DataFrame:
     """``count`` examples drawn at random, each with the size of the whole data set."""
     drawn = sampling.draw(examples, IDS, count, seed)
     return drawn.withColumn("total_examples", F.lit(examples.count()).cast("long"))

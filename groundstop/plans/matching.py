@@ -135,7 +135,10 @@ def with_utc_time(timed_departures: DataFrame, events: DataFrame, how: str = "in
 
 
 def matched_in_true_time(departures: DataFrame, events: DataFrame) -> DataFrame:
-    """The data set with local departure times converted to UTC, the clock of the events, before matching."""
+    """The data set with local departure times converted to UTC, the clock of the events, before matching.
+
+    Seconds in a zone's offset, which no zone has had since 1972, are left out of the distances.
+    """
     converted = with_utc_time(labelled(departures), events)
     matches = attach(converted, nearest_events(events, same_year=False), how="inner", at="departure_utc")
     return matches.selectExpr(

@@ -30,7 +30,7 @@ def weather_type_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Five saved examples drawn at random, and how many there are in all."""
-    return examples.preview(Tables(spark, folder).saved_examples, SAMPLE_SEED)
+    return training.preview(spark, Tables(spark, folder).path("saved_examples"), seed=SAMPLE_SEED)
 
 
 def encode_weather_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from groundstop.sources.records import accepted
 from groundstop.storage import FileFormat
 
 REPORT_MARK = "Detailed_Statistics_Departures"
+REPORT_FILES = f"*{REPORT_MARK}*"
 HEADER_LINE = 8
 FOOTER_MARK = " SOURCE"
 
@@ -51,8 +52,7 @@ def read_report_lines(spark: SparkSession, path: str, other_files: bool = False)
     storage.require_input(spark, path, "departure reports")
     if storage.file_format(spark, path) is FileFormat.PARQUET:
         return read_parquet(spark, path, schemas.REPORT_LINES)
-    names = "*" if other_files else f"*{REPORT_MARK}*"
-    scan = spark.read.text(storage.literal_glob(path), pathGlobFilter=names)
+    scan = spark.read.text(storage.literal_glob(path), pathGlobFilter="*" if other_files else REPORT_FILES)
     return as_report_lines(with_block(scan))
 
 

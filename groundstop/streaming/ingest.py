@@ -8,13 +8,14 @@ from groundstop.functions.text import CodeRule
 from groundstop.operators.latest import latest_per_key
 from groundstop.sources.lines import with_block
 from groundstop.sources.records import accepted, rejected
-from groundstop.sources.reports import as_report_lines, parse_reports
+from groundstop.sources.reports import REPORT_FILES, as_report_lines, parse_reports
 from groundstop.sources.tables import PartitionedTable
 from groundstop.sources.weather_feed import parse_feed
 from groundstop.storage import materialize
 from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
 from groundstop.streaming.tables import UpsertTable
 
+_TEXT_LINES = schemas.schema(value=schemas.TEXT)
 _VERSIONED_EVENTS = schemas.combine(schemas.FEED_RECORDS, schemas.schema(versions=schemas.LONG))
 
 
@@ -43,7 +44,7 @@ def ingest_reports(
     if parquet_lines:
         stream = watch(spark, reports, schemas.REPORT_LINES, files_per_batch=None)
     else:
-        stream = with_block(watch(spark, reports, schemas.schema(value=schemas.TEXT), files_per_batch, "text"))
+        stream = with_block(watch(spark, reports, _TEXT_LINES, files_per_batch, "text", pathGlobFilter=REPORT_FILES))
     run_batches(stream, append, output, poll_seconds)
     return departures.read()
 

@@ -15,7 +15,12 @@ _ANY_AGE = "36500d"
 
 
 def watch(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None,
+    file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """The stream of the files that arrive in the folder ``path``. A single file is a stream of one batch."""
     storage.require_input(spark, path, "folder to watch")
@@ -24,7 +29,7 @@ def watch(
         # A file source takes a folder or a pattern, but not the plain path of a file.
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", _ANY_AGE)
+    reader = spark.readStream.format(file_format).schema(schema).options(maxFileAge=_ANY_AGE, **options)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(pattern)
 
 

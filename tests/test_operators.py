@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundstop.functions.numbers import floor_div
+from groundstop.operators import joins
 from groundstop.operators.adjacent import gaps_between, with_adjacent
 from groundstop.operators.islands import with_island_start
 from groundstop.operators.joins import join_in_tiles, join_lookup, measure_for_broadcast
@@ -90,7 +91,9 @@ def test_only_small_and_light_rows_are_broadcast(spark):
     assert verdicts == [True, False, False]
 
 
-def test_tiles_give_every_pair_once_and_spread_a_busy_key(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_tiles_give_every_pair_once_and_spread_a_busy_key(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     left = spark.range(400).selectExpr("IF(id < 300, 0, id % 7) AS key", "id AS left_id")
     right = spark.range(150).selectExpr("IF(id < 100, 0, id % 9) AS key", "id AS right_id")
     tiled = join_in_tiles(left, right, ["key"], "left_id", "right_id", side=20)

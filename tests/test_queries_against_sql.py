@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from groundstop.operators import joins
 from groundstop.queries.catalog import all_queries
 from tests import rows
 from tests.support import assert_matches_sql, duck, plan_of
@@ -22,6 +23,13 @@ FROM_DOWNLOADS = [
     "raw_files_to_matched_dataset",
     "stream_report_ingest",
 ]
+WITH_LOOKUPS = [
+    "ingest_departure_reports",
+    "unmatched_departures",
+    "match_in_local_time",
+    "match_active_weather",
+    "baseline_metrics",
+]
 CASES = [
     *[(tables, name) for tables in ("sample", "awkward") for name, sql in STATEMENTS.items() if sql],
     *[("text", name) for name in FROM_DOWNLOADS],
@@ -61,3 +69,9 @@ def results(request, spark, sample_folder, awkward_folder, text_folder, empty_fo
 def test_query(request, results, tables, name):
     plan = plan_of(results[request.node].result())
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), f"{name} on the {tables} tables"
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_lookups_that_are_too_large_to_broadcast(spark, awkward_folder, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_folder), STATEMENTS[name], awkward_folder)
