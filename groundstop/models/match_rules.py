@@ -1,19 +1,21 @@
 """Comparing the ways of attaching weather by the error of the delay model that each one gives."""
 
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
+from statistics import fmean, stdev
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.errors import TooFewRows
+from groundstop import schemas
 from groundstop.models import validation
 from groundstop.models.encoding import weather_encoding
-from groundstop.models.linear import Setting
+from groundstop.models.linear import RIDGE
 from groundstop.operators.sampling import with_folds
 from groundstop.plans import matching
 from groundstop.plans.departures import labelled
 from groundstop.plans.exposure import with_active_weather
-from groundstop.session import concurrently
+from groundstop.session import concurrently, small_frame
 from groundstop.sources.files import write_parquet
 from groundstop.storage import scratch_path
 
@@ -39,26 +41,33 @@ def _under_every_rule(departures: DataFrame, events: DataFrame) -> DataFrame:
     return flat.drop(*[f"{event}_event_id" for event in attached])
 
 
-def compare_rules(departures: DataFrame, events: DataFrame, setting: Setting, folds: int, seed: int) -> DataFrame:
-    """Cross-validate ``setting`` under each rule, and mark the rule with the least squared error.
+def _mean_over_folds(trials: Sequence[validation.Trial], metric: str) -> float | None:
+    values = [value for trial in trials if (value := getattr(trial.metrics, metric)) is not None]
+    return fmean(values) if values else None
+
+
+def compare_rules(departures: DataFrame, events: DataFrame, folds: int, seed: int) -> DataFrame:
+    """Cross-validate the ridge model under each rule, and mark the rule with the least squared error.
 
     A rule could look good by matching only easy departures. So all rules are judged on the same
-    departures and folds, and one that a rule leaves unmatched counts as having no weather. Too few
-    departures to fill the folds give no rows.
+    departures and folds, and one that a rule leaves unmatched counts as having no weather.
+    ``excess_mse`` is a rule's error above the best one's. Its standard error comes from the differences
+    within each fold; an excess of less than about three times that may well be chance.
     """
     spark = departures.sparkSession
     has_match = {rule: F.col(rule) for rule in RULES}
     stored = write_parquet(_under_every_rule(departures, events), scratch_path(spark, "rules"), **has_match)
-    try:
-        folded = with_folds(stored.rows, ["departure_id"], folds, seed)
-    except TooFewRows:
-        folded = stored.rows.where("false").withColumn("fold", F.lit(0))
+    folded = with_folds(stored.rows, ["departure_id"], folds, seed)
 
-    def trials_of(rule: str) -> DataFrame:
-        encoding = weather_encoding(*[f"{event}_" for event in RULES[rule]])
-        trials = validation.trials_frame(spark, validation.cross_validate(folded, [setting], encoding))
-        sizes = [f"{stored.count}L AS departures", f"{stored.tallies[rule]}L AS matched"]
-        return trials.selectExpr(f"'{rule}' AS match_rule", *sizes, "*")
+    encodings = [weather_encoding(*[f"{event}_" for event in attached]) for attached in RULES.values()]
+    validations = [partial(validation.cross_validate, folded, [RIDGE], encoding) for encoding in encodings]
+    trials = dict(zip(RULES, concurrently(spark, *validations), strict=True))
+    best = min(RULES, key=lambda rule: _mean_over_folds(trials[rule], "mse"))
 
-    trials = concurrently(spark, *[partial(trials_of, rule) for rule in RULES])
-    return validation.compare(reduce(DataFrame.union, trials), ["match_rule", "departures", "matched"])
+    rows = []
+    for rule in RULES:
+        metrics = [_mean_over_folds(trials[rule], name) for name in ("mae", "mse", "rmse", "r2")]
+        excess = [own.metrics.mse - least.metrics.mse for own, least in zip(trials[rule], trials[best], strict=True)]
+        margin = (fmean(excess), stdev(excess) / folds**0.5)
+        rows.append((rule, stored.count, stored.tallies[rule], *metrics, *margin, rule == best))
+    return small_frame(spark, rows, schemas.RULE_COMPARISON)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.numbers import floor_div
 from groundstop.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros
 from groundstop.operators.adjacent import gaps_between, with_adjacent
-from groundstop.operators.joins import measure_for_broadcast, salt_hot_keys
+from groundstop.operators.joins import salt_hot_keys
 
 BUCKET_TICKS = 120
 
@@ -36,9 +36,9 @@ def look_up(
     name: str,
     how: str = "left",
     bucket: int = BUCKET_TICKS,
-    usually_small: bool = False,
     ids: Sequence[str] = (),
     like: DataFrame | None = None,
+    is_small: bool = False,
 ) -> DataFrame:
     """Add column ``name``: the value of the step that covers the row's ``tick``.
 
@@ -47,8 +47,8 @@ def look_up(
     steps. A bucket that is still hot, as with countless copies of one row, is salted by ``ids``; see
     ``salt_hot_keys``, also for ``like``. Rows that are unique per key and tick need no ids.
 
-    Spark's size estimates overlook that steps are exploded, so it is never left to broadcast them. If
-    they are ``usually_small``, they are measured, and broadcast if they really are.
+    Spark's size estimates overlook exploded rows, so it is never left to decide on a broadcast. Pass
+    ``is_small`` from ``measure_for_broadcast`` for steps that are at most a bucket long.
     """
     step_key = ["_bucket", *[f"_step_{key}" for key in keys]]
     filed = steps.select(_buckets(bucket), *keys, "since", "until", "value").toDF(*step_key, "_since", "_until", name)
@@ -57,8 +57,6 @@ def look_up(
         *[column == F.col(f"_step_{key}") for key, column in keys.items()],
         F.expr("_tick >= _since AND _tick < _until"),
     ]
-
-    filed, is_small = measure_for_broadcast(filed) if usually_small else (filed, False)
     if ids and not is_small:
         rows, filed = salt_hot_keys(rows, filed, [floor_div(tick, bucket), *keys.values()], step_key, ids, like)
         covers.append(F.expr("_salt = _copy"))

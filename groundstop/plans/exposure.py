@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.features import HARSH_SEVERITIES
 from groundstop.functions.numbers import or_zero
 from groundstop.functions.times import minute_at_or_after, minutes_between
+from groundstop.operators.joins import measure_for_broadcast
 from groundstop.operators.timeline import look_up, overlay_steps, split_whole_days
 from groundstop.plans.departures import id_columns, timed
 from groundstop.plans.matching import EVENT_FIELDS, attach
@@ -38,7 +39,8 @@ def with_active_weather(timed_departures: DataFrame, events: DataFrame, like: Da
     place, day = {"airport_code": F.col("origin_airport")}, F.unix_date(F.col("departure_ts").cast("date"))
     like = timed_departures if like is None else like
     rows = attach(timed_departures, by_minute, "part_day", like=like)
-    rows = look_up(rows, by_day, place, day, "all_day", usually_small=True, ids=id_columns(rows), like=like)
+    by_day, is_small = measure_for_broadcast(by_day)
+    rows = look_up(rows, by_day, place, day, "all_day", ids=id_columns(rows), like=like, is_small=is_small)
     return rows.selectExpr(
         "* EXCEPT (part_day, all_day)",
         "coalesce(part_day.events, 0) + coalesce(all_day.events, 0) AS active_events",

@@ -70,13 +70,15 @@ def attach(
     at: str = "departure_ts",
     bucket_min: int = BUCKET_TICKS,
     like: DataFrame | None = None,
+    is_small: bool = False,
 ) -> DataFrame:
     """Add column ``name``: the value of an airport ``timeline`` at each row's ``airport`` and time ``at``.
 
     When attaching a second time, pass the rows from before the first as ``like``; hot spots are found in them.
+    A timeline that ``is_small``, as measured, is broadcast.
     """
     place, minute = {"airport_code": F.col(airport)}, epoch_minute(F.col(at))
-    return look_up(rows, timeline, place, minute, name, how, bucket_min, ids=id_columns(rows), like=like)
+    return look_up(rows, timeline, place, minute, name, how, bucket_min, id_columns(rows), like, is_small)
 
 
 def weather_columns(event: str = "event", prefix: str = "", fill: bool = False) -> list[str]:

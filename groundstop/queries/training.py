@@ -128,4 +128,7 @@ def classify_weather_delay(spark: SparkSession, folder: str) -> DataFrame:
 def compare_match_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which way of attaching weather gives the ridge model with the least cross-validated error."""
     tables = Tables(spark, folder)
-    return match_rules.compare_rules(tables.departures, tables.weather_events, RIDGE, FOLDS, FOLD_SEED)
+    try:
+        return match_rules.compare_rules(tables.departures, tables.weather_events, FOLDS, FOLD_SEED)
+    except TooFewRows:
+        return small_frame(spark, [], schemas.RULE_COMPARISON)

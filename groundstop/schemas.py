@@ -109,6 +109,11 @@ TABULAR_ERRORS = schema(evaluation=TEXT, train_rows=LONG, test_rows=LONG, mae=DO
 SWEEP_RESULTS = combine(schema(experiment=TEXT), TRIALS)
 STORED_MODEL_METRICS = combine(schema(model_name=TEXT, examples=LONG, diverged=BOOLEAN), METRICS)
 CORRELATIONS = schema(slot_a=INT, slot_b=INT, correlation=DOUBLE, collinear=BOOLEAN)
+RULE_COMPARISON = combine(
+    schema(match_rule=TEXT, departures=LONG, matched=LONG),
+    without(METRICS, "explained_variance"),
+    schema(excess_mse=DOUBLE, excess_mse_error=DOUBLE, is_best=BOOLEAN),
+)
 IMPORTANCE = schema(left_out=TEXT, mse=DOUBLE, mse_ratio=DOUBLE)
 
 ALERTS = schema(departure_id=LONG, origin_airport=TEXT, event_id=TEXT, predicted_delay_min=DOUBLE)

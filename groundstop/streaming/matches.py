@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from groundstop import schemas
 from groundstop.models import scoring
+from groundstop.operators.joins import measure_for_broadcast
 from groundstop.operators.latest import latest_per_key
 from groundstop.plans import matching
 from groundstop.plans.departures import labelled, timed
 from groundstop.plans.weather import complete
 from groundstop.sources import archives
 from groundstop.sources.tables import PartitionedTable
-from groundstop.storage import materialize
 from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
 from groundstop.streaming.tables import History, UpsertTable
 
@@ -91,15 +91,14 @@ def raise_alerts(
         # Running would mark files as seen without scoring them.
         return alerts.read()
     timeline = matching.nearest_events(archives.read_weather_events(spark, events))
-    alarming = (
+    alarming, is_small = measure_for_broadcast(
         scoring.with_prediction(timeline.selectExpr("* EXCEPT (value)", "value.*"), model, "predicted_delay_min")
         .where(F.col("predicted_delay_min") >= alert_min)
         .selectExpr("airport_code", "since", "until", "struct(event_id, predicted_delay_min) AS value")
     )
-    alarming = materialize(alarming, "alarming-weather")
 
     def append(arrived: DataFrame, batch: int) -> None:
-        raised = matching.attach(arrived, alarming, how="inner")
+        raised = matching.attach(arrived, alarming, how="inner", is_small=is_small)
         alerts.add(batch, raised.selectExpr("departure_id", "origin_airport", "event.*"))
 
     flights = timed(watch(spark, departures, schemas.DEPARTURES, files_per_batch))

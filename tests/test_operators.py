@@ -64,15 +64,15 @@ def test_islands_span_days(spark, gap_min):
     assert_rows(with_island_start(frame, ["key"], "start", "end", "island", gap_min), expected)
 
 
-@pytest.mark.parametrize("usually_small", [False, True])
-def test_overlaid_spans_are_merged_at_every_tick(spark, usually_small):
+@pytest.mark.parametrize("is_small", [False, True])
+def test_overlaid_spans_are_merged_at_every_tick(spark, is_small):
     random = Random(3)
     starts = [random.randrange(-100, 100) for _ in range(60)]
     spans = [("a", since, since + random.choice([-1, 0, 1, 4, 7, 40]), n, n) for n, since in enumerate(starts)]
     frame = spark.createDataFrame(spans, "key string, since long, until long, added long, top long")
     steps = overlay_steps(frame, ["key"], {"added": F.sum, "top": F.max}, bucket=7)
     probes = spark.range(-110, 150).withColumn("key", F.lit("a"))
-    found = look_up(probes, steps, {"key": F.col("key")}, F.col("id"), "merged", "inner", 5, usually_small)
+    found = look_up(probes, steps, {"key": F.col("key")}, F.col("id"), "merged", "inner", 7, ["id"], is_small=is_small)
     covering = {tick: [n for _, since, until, n, _ in spans if since <= tick < until] for tick in range(-110, 150)}
     assert_rows(found.select("id", "merged.*"), [(tick, sum(ns), max(ns)) for tick, ns in covering.items() if ns])
 

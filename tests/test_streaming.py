@@ -1,6 +1,8 @@
 """Streams give the batch result however their rows are batched, also after crashes and replays."""
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -125,6 +127,28 @@ def test_hourly_delays(spark, awkward_folder, tmp_path, output, roughly):
     assert_matches_sql(hours, streams_sql.STREAM_HOURLY_AIRPORT_DELAY, awkward_folder)
 
 
+def test_polling_takes_in_files_until_the_stream_is_stopped(spark, tmp_path, output):
+    def deliver(number: int) -> None:
+        # Written beside the folder and then moved, so that the file appears whole.
+        whole = rows.write_table(tmp_path / "next", "departures", [rows.departure(number, "2016-05-01 10:15")])
+        Path(whole).rename(tmp_path / "in" / f"{number}.parquet")
+
+    (tmp_path / "in").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(summaries.hourly_delays, spark, f"{tmp_path}/in", output, poll_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for number in range(2):
+                    deliver(number)
+                    while query.isActive and sum(p.numInputRows for p in query.recentProgress) <= number:
+                        time.sleep(0.1)
+            finally:
+                query.stop()
+        assert_rows(job.result().select("hour_start", "departures"), [(rows.at("2016-05-01 10:00"), 2)])
+
+
 def test_storm_sessions(spark, awkward_folder, tmp_path, output, roughly):
     sessions = roughly(
         shuffled_deliveries(tmp_path, "weather_events"),

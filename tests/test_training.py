@@ -228,5 +228,9 @@ def test_the_rule_that_explains_the_delay_wins(spark, tmp_path, rule, start, end
     ]
     storms = [rows.event(day, f"{day} {start}", f"{day} {end}", airport_code=airport) for day in days[1::2]]
     folder = rows.write_folder(tmp_path, departures=flights, weather_events=storms)
-    results = training.compare_match_rules(spark, folder)
-    assert [row.match_rule for row in results.collect() if row.is_best] == [rule]
+    best, *others = sorted(training.compare_match_rules(spark, folder).collect(), key=lambda row: row.mse)
+    assert (best.match_rule, best.is_best, best.excess_mse) == (rule, True, 0)
+    for row in others:
+        assert not row.is_best
+        assert row.excess_mse == approx(row.mse - best.mse)
+        assert row.excess_mse > 3 * row.excess_mse_error
