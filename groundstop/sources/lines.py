@@ -25,6 +25,7 @@ def with_line_numbers(blocks: DataFrame, name: str, per_file: bool) -> DataFrame
     cut a second scan differently. The files are therefore scanned once, into a stored copy.
     """
     serials = materialize(blocks.withColumn("_serial", F.monotonically_increasing_id()), "lines")
+    # This window sees one row per block, no more than the listing that Spark holds to plan the scan.
     in_order = Window.partitionBy("file_name" if per_file else F.lit(0)).orderBy(*_BLOCK)
     rows_before = or_zero(F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     shifts = (
