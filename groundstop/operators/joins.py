@@ -1,6 +1,8 @@
 """Equi-joins that measure their input first and then choose a strategy that suits it."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,14 +23,6 @@ _SAMPLE_SHARE = 0.002
 _SALTS_PER_PARTITION = 8
 
 
-def measure_for_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Store ``rows``, and tell from a count on the way whether they are few and light enough to broadcast."""
-    size = Observation()
-    weight = total(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("bytes")
-    stored = materialize(rows.observe(size, F.expr("count(*) AS rows"), weight), "lookup")
-    return stored, size.get["rows"] <= max_rows and size.get["bytes"] <= BROADCAST_BYTES
-
-
 def salt_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
@@ -65,6 +59,46 @@ def salt_hot_keys(
     )
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with one row per key, whose size was measured while it was written."""
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+
+    @classmethod
+    def store(cls, rows: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> Self:
+        """Write ``rows`` to shared storage. They count as small enough to broadcast within both bounds."""
+        size = Observation()
+        weight = total(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("bytes")
+        stored = materialize(rows.observe(size, F.expr("count(*) AS rows"), weight), "lookup")
+        return cls(stored, size.get["rows"], size.get["rows"] <= max_rows and size.get["bytes"] <= max_bytes)
+
+    def renamed(self, *names: str) -> Self:
+        return replace(self, rows=self.rows.toDF(*names))
+
+    def join(self, rows: DataFrame, keys: Sequence[str], ids: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` with this table, without gathering a busy key in one task.
+
+        A small table is broadcast, and ``rows`` is then not shuffled at all. Otherwise hot keys are salted
+        by ``ids``, the columns that tell the rows of a key apart; pass none if no key can be hot.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        if not ids:
+            return rows.join(self.rows.hint("merge"), list(keys), how)
+        salted, copies = salt_hot_keys(rows, self.rows, keys, keys, ids)
+        partners = copies.withColumnRenamed("_copy", "_salt").hint("merge")
+        return salted.join(partners, [*keys, "_salt"], how).drop("_salt")
+
+
+def measure_for_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Store ``rows``, and tell from a count on the way whether they are few and light enough to broadcast."""
+    stored = Lookup.store(rows, max_rows)
+    return stored.rows, stored.is_small
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -73,16 +107,8 @@ def join_lookup(
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``rows`` with a ``lookup`` that has one row per key, without gathering a busy key in one task.
-
-    The lookup is broadcast if it is measured to be small, and ``rows`` is then not shuffled at all.
-    Otherwise hot keys are salted by ``ids``, the columns that tell the rows of a key apart.
-    """
-    stored, is_small = measure_for_broadcast(lookup, broadcast_rows)
-    if is_small:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    salted, copies = salt_hot_keys(rows, stored, keys, keys, ids)
-    return salted.join(copies.withColumnRenamed("_copy", "_salt").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    """``Lookup.join`` for a ``lookup`` that is used only once."""
+    return Lookup.store(lookup, broadcast_rows).join(rows, keys, ids, how)
 
 
 def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> tuple[DataFrame | None, int]:

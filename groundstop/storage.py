@@ -38,6 +38,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def require_input(spark: SparkSession, path: str, what: str) -> None:
     """Stop with a message that names ``what`` is missing if nothing lies at ``path``."""
     if not exists(spark, path):
@@ -56,6 +62,16 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small new file."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def literal_glob(path: str) -> str:
     """Escape ``path`` so that Spark and Hadoop do not read it as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -90,23 +106,27 @@ def file_format(spark: SparkSession, path: str) -> FileFormat:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a session that runs on one machine may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise InvalidSetting("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="groundstop-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in a new folder under ``spark.checkpoint.dir``, which goes when the application ends."""
+def scratch_path(spark: SparkSession, name: str, scoped: bool = True) -> str:
+    """An unused path in a new folder under ``spark.checkpoint.dir``.
+
+    The folder goes when the application ends or, if ``scoped``, with the ``scratch_scope`` around this call.
+    """
     folder = f"{_shared_root(spark)}/groundstop-{uuid.uuid4().hex}"
     files, location = _locate(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
-    _made_in_scope.get([]).append(folder)
+    if scoped:
+        _made_in_scope.get([]).append(folder)
     return f"{folder}/{name}"
 
 
