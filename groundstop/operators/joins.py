@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from groundstop.functions.numbers import total
 from groundstop.operators.sampling import in_sample
-from groundstop.session import shuffle_partitions
+from groundstop.session import shuffle_partitions, small_frame
 from groundstop.storage import materialize
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 TILE_SIDE = 2_000
+_MAX_TILE_TASKS = 1 << 17
 
 # A key beyond the hottest thousand holds under a thousandth of the rows; adaptive execution sees to those.
 HOT_KEYS = 1_000
@@ -68,13 +70,20 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def store(cls, rows: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> Self:
+    def store(cls, rows: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int | None = None) -> Self:
         """Write ``rows`` to shared storage. They count as small enough to broadcast within both bounds."""
-        size = Observation()
+        size, max_bytes = Observation(), max_bytes or BROADCAST_BYTES
         weight = total(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("bytes")
         stored = materialize(rows.observe(size, F.expr("count(*) AS rows"), weight), "lookup")
         return cls(stored, size.get["rows"], size.get["rows"] <= max_rows and size.get["bytes"] <= max_bytes)
 
+    @classmethod
+    def of_values(cls, spark: SparkSession, rows: Sequence[Sequence], columns: str) -> Self:
+        """A lookup of ``rows`` that are at hand, such as a model's weights. Only a long list is stored first."""
+        frame = small_frame(spark, rows, StructType.fromDDL(columns))
+        is_small = len(rows) <= BROADCAST_ROWS and len(repr(rows)) <= BROADCAST_BYTES
+        return cls(frame, len(rows), True) if is_small else cls.store(frame)
+
     def renamed(self, *names: str) -> Self:
         return replace(self, rows=self.rows.toDF(*names))
 
@@ -111,50 +120,57 @@ def join_lookup(
     return Lookup.store(lookup, broadcast_rows).join(rows, keys, ids, how)
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> tuple[DataFrame | None, int]:
-    """The stripes of each key with over ``side`` rows on a side, if any, and all rows that a join reads and makes."""
-    counts = (
-        left.selectExpr(*keys, "1 AS _left", "0 AS _right")
-        .union(right.selectExpr(*keys, "0", "1"))
-        .groupBy(*keys)
-        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-    )
+def _key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = left.selectExpr(*keys, "1 AS _left", "0 AS _right").union(right.selectExpr(*keys, "0", "1"))
+    return sides.groupBy(*keys).sum("_left", "_right")
+
+
+def _crowded_keys(counts: DataFrame, keys: Sequence[str], side: int) -> tuple[Lookup, int]:
+    """The stripes of each key with over ``side`` rows on a side, and all rows that a join reads and makes."""
     is_crowded, totals = F.greatest("_left", "_right") > side, Observation()
     work = total(F.expr("_left + _right + _left * _right")).alias("work")
     stripes = (
-        counts.observe(totals, work, F.count_if(is_crowded).alias("crowded"))
+        counts.toDF(*keys, "_left", "_right")
+        .observe(totals, work)
         .where(is_crowded)
         .selectExpr(*keys, *[f"greatest(ceil({name} / {side}), 1) AS {name}" for name in ("_left", "_right")])
     )
-    stored = materialize(stripes, "crowded-keys")
-    return stored if totals.get["crowded"] else None, totals.get["work"]
+    return Lookup.store(stripes), totals.get["work"]
 
 
 def join_in_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str, side: int = TILE_SIDE
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_ids: Sequence[str],
+    right_ids: Sequence[str],
+    side: int = TILE_SIDE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A many-to-many inner join in which no task has to produce all the output of a busy key.
 
     Adaptive execution judges skew by input size and misses a key whose output is huge. So the keys are
     counted first. Each side of a key is cut into stripes of about ``side`` rows, and every combination
-    of a left and a right stripe, a tile, becomes a join key of its own.
+    of a left and a right stripe, a tile, becomes a join key of its own. A caller that has counted the keys
+    already passes ``counts``: the keys, and their numbers of rows on the left and on the right.
     """
     spark = left.sparkSession
-    crowded, work = _crowded_keys(left, right, keys, side)
+    crowded, work = _crowded_keys(_key_counts(left, right, keys) if counts is None else counts, keys, side)
 
-    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
         return (
-            join_lookup(rows, crowded, keys, [row_id], "left")
+            crowded.join(rows, keys, ids, "left")
             .fillna(1, [own, other])
-            .withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
+            .withColumn(own, F.pmod(F.xxhash64(*ids), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
     tile = list(keys)
-    if crowded is not None:
-        left, right = tiled(left, left_id, "_left", "_right"), tiled(right, right_id, "_right", "_left")
+    if crowded.count:
+        left, right = tiled(left, left_ids, "_left", "_right"), tiled(right, right_ids, "_right", "_left")
         tile += ["_left", "_right"]
-    # A stated number of tasks keeps small inputs with a large output from being coalesced.
-    tasks = min(max(work // side**2, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    # Tasks follow the output, which may be far larger than the input that the shuffle setting was chosen for.
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    tasks = max(min(work // TILE_SIDE**2, _MAX_TILE_TASKS), fewest)
     joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
     return joined.drop("_left", "_right")

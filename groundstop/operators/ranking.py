@@ -1,33 +1,49 @@
 """Numbering all rows of a table without a single-partition window."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundstop.operators.joins import join_lookup
+from groundstop.session import shuffle_partitions
 from groundstop.storage import materialize
 
+# No more counts than this are collected at once, or written into a plan, however large the table.
+FAN_OUT = 1024
+
 # ``monotonically_increasing_id`` keeps the row number in this many low bits, below the partition number.
 _ROW_BITS = 33
 
 
-def rows_before(sizes: Mapping[int, int], part: Column) -> Column:
-    """How many rows lie in the parts before ``part``, given the sizes of parts numbered from 0."""
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[part]
+def with_rows_before(rows: DataFrame, part: str, parts: int, name: str) -> tuple[DataFrame, int]:
+    """Add column ``name``: how many rows have a lesser ``part``, one of ``parts`` numbers from 0. Also counts all rows.
+
+    Beyond ``FAN_OUT`` parts, only the totals of groups of them are collected, and the offsets are joined as a table.
+    """
+    group = F.expr(f"{part} DIV {-(-parts // FAN_OUT)}")
+    sizes = rows.groupBy(part).count()
+    if parts > FAN_OUT:
+        sizes = materialize(sizes, "part-sizes")
+    totals = dict((sizes.groupBy(group).sum("count") if parts > FAN_OUT else sizes).collect())
+    offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    before_group = F.from_json(F.lit(str(list(offsets))), "array<long>")[group]
+    if parts <= FAN_OUT:
+        return rows.withColumn(name, before_group), sum(totals.values())
+    within_group = F.sum("count").over(Window.partitionBy(group).orderBy(part)) - F.col("count")
+    before_part = sizes.select(part, (before_group + within_group).alias(name))
+    return join_lookup(rows, before_part, [part], []), sum(totals.values())
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Add column ``name``: each row's 0-based position in ``order``. Also returns the number of rows.
 
     Spark's range sort balances the partitions as long as ``order`` ends in a unique column. Its
-    boundaries come from a sample, so the sorted rows are written once before their partitions are
-    counted. Only one count per partition is collected.
+    boundaries come from a sample, so the sorted rows are written once before their partitions are counted.
     """
-    serial = F.col(name)
-    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "sorted")
-    partition = F.shiftright(serial, _ROW_BITS)
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    position = rows_before(sizes, partition) + serial.bitwiseAND((1 << _ROW_BITS) - 1)
-    return ordered.withColumn(name, position), sum(sizes.values())
+    ordered = materialize(rows.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()), "sorted")
+    parted = ordered.withColumn("_partition", F.shiftright("_serial", _ROW_BITS))
+    offset, count = with_rows_before(parted, "_partition", shuffle_partitions(rows.sparkSession), "_before")
+    position = F.col("_before") + F.col("_serial").bitwiseAND((1 << _ROW_BITS) - 1)
+    return offset.withColumn(name, position).drop("_serial", "_partition", "_before"), count

@@ -1,23 +1,18 @@
-"""Seeded samples, splits, shuffles and folds.
+"""Seeded samples and splits.
 
 Every random choice is a hash of the seed and the row's id. Unlike ``rand``, ``sample`` and
 ``randomSplit`` it does not depend on how rows are stored or partitioned, and a retried task repeats it.
 """
 
 import secrets
-from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.errors import InvalidSetting, TooFewRows
-from groundstop.operators.ranking import rows_before
-from groundstop.session import shuffle_partitions
+from groundstop.errors import InvalidSetting
 
 DRAW_A_SEED = -1
-_BUCKETS_PER_PARTITION = 8
 
 
 def resolve_seed(seed: int) -> int:
@@ -25,13 +20,13 @@ def resolve_seed(seed: int) -> int:
     return secrets.randbits(31) if seed == DRAW_A_SEED else seed
 
 
-def _lot(ids: Sequence[str], seed: int, purpose: str) -> Column:
+def lot(ids: Sequence[str], seed: int, purpose: str) -> Column:
     """A random 63-bit number per row. ``purpose`` keeps draws with the same seed independent."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), *ids), 1)
 
 
 def _drawn(ids: Sequence[str], share: float, seed: int, purpose: str) -> Column:
-    return _lot(ids, seed, purpose) < share * 2.0**63
+    return lot(ids, seed, purpose) < share * 2.0**63
 
 
 def in_sample(ids: Sequence[str], share: float, seed: int) -> Column:
@@ -53,78 +48,4 @@ def decimate(rows: DataFrame, ids: Sequence[str], share: float, seed: int) -> Da
 
 def draw(rows: DataFrame, ids: Sequence[str], count: int, seed: int) -> DataFrame:
     """``count`` rows drawn without replacement. Each task passes on only its own best ``count``."""
-    return rows.orderBy(_lot(ids, seed, "draw"), *ids).limit(count)
-
-
-def block_sizes(rows: int, folds: int) -> list[int]:
-    """Sizes of ``folds`` folds that hold ceil(rows / folds) rows each, the last one the rest."""
-    if folds < 2:
-        raise InvalidSetting(f"Cross-validation needs at least 2 folds, not {folds}")
-    size = -(-rows // folds)
-    rest = rows - size * (folds - 1)
-    if rest <= 0:
-        raise TooFewRows(f"{rows} rows leave the last of {folds} folds empty")
-    return [size] * (folds - 1) + [rest]
-
-
-def even_sizes(rows: int, folds: int) -> list[int]:
-    """Sizes of ``folds`` folds that differ by at most one row, the larger ones first."""
-    if folds < 2:
-        raise InvalidSetting(f"Cross-validation needs at least 2 folds, not {folds}")
-    if rows < folds:
-        raise TooFewRows(f"{rows} rows cannot fill {folds} folds")
-    return [rows // folds + (fold < rows % folds) for fold in range(folds)]
-
-
-class SeededOrder:
-    """A seeded random order of rows with unique ``ids``.
-
-    Lots are uniform, so their leading bits cut the order into buckets of equal size whatever the data
-    looks like. Creating the order counts the buckets: a few per shuffle partition.
-    """
-
-    def __init__(self, rows: DataFrame, ids: Sequence[str], seed: int):
-        bits = (shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_PARTITION - 1).bit_length()
-        lot = _lot(ids, seed, "shuffle")
-        self._rows = rows
-        self._order = [lot, *[F.col(name) for name in ids]]
-        self._bucket = F.shiftright(lot, 63 - bits)
-        self._sizes = dict(sorted(rows.groupBy(self._bucket).count().collect()))
-        self.count = sum(self._sizes.values())
-
-    def position(self) -> Column:
-        """Each row's 0-based position. Selecting it shuffles the rows once."""
-        rank = F.row_number().over(Window.partitionBy(self._bucket).orderBy(*self._order))
-        return rows_before(self._sizes, self._bucket) + rank - 1
-
-    def part(self, sizes: Sequence[int]) -> Column:
-        """Each row's 0-based part when the order is cut into non-empty parts of exactly these ``sizes``.
-
-        Only the buckets that contain a cut are sorted, to find the first row of each part. The result
-        compares a row with those few, so assigning parts needs no shuffle.
-        """
-        cuts = list(accumulate(sizes[:-1]))
-        buckets, bucket_ends = list(self._sizes), list(accumulate(self._sizes.values()))
-        with_a_cut = self._bucket.isin([buckets[bisect_right(bucket_ends, cut)] for cut in cuts])
-        ranked = self._rows.where(with_a_cut).select(self.position().alias("_position"), *self._order)
-        openers = ranked.where(F.col("_position").isin(cuts)).drop("_position").collect()
-        return sum((self._not_before(opener).cast("int") for opener in sorted(openers)), F.lit(0))
-
-    def _not_before(self, values: Sequence) -> Column:
-        result = F.lit(True)
-        for column, value in reversed(list(zip(self._order, values, strict=True))):
-            result = (column > value) | ((column == value) & result)
-        return result
-
-
-def with_folds(rows: DataFrame, ids: Sequence[str], folds: int, seed: int) -> DataFrame:
-    """Add ``fold``: the block, of ``block_sizes``, in which each row falls after a seeded shuffle."""
-    order = SeededOrder(rows, ids, seed)
-    return rows.withColumn("fold", order.part(block_sizes(order.count, folds)))
-
-
-def with_shuffled_folds(rows: DataFrame, ids: Sequence[str], folds: int, seed: int) -> DataFrame:
-    """Add each row's ``position`` in the seeded shuffle, and the same ``fold`` as ``with_folds`` gives."""
-    order = SeededOrder(rows, ids, seed)
-    fold = F.call_function("div", F.col("position"), F.lit(block_sizes(order.count, folds)[0]))
-    return rows.withColumn("position", order.position()).withColumn("fold", fold.cast("int"))
+    return rows.orderBy(lot(ids, seed, "draw"), *ids).limit(count)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from groundstop import schemas
 from groundstop.operators.joins import join_in_tiles
-from groundstop.plans.departures import dated
+from groundstop.plans.departures import dated, id_columns
 from groundstop.plans.weather import located, once_each, split_times
 
 # A departure and an event pair if they agree in these columns.
@@ -26,16 +26,22 @@ def by_start_day(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return once_each(split_times(located(events)), day, "airport_code", *columns)
 
 
-def same_day_pairs(departures: DataFrame, events: DataFrame, event_columns: Sequence[str]) -> DataFrame:
-    """Every departure with every event that starts at its destination on the day of the flight."""
+def same_day_pairs(
+    departures: DataFrame, events: DataFrame, event_columns: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Every departure with every event that starts at its destination on the day of the flight.
+
+    ``counts`` may give the departures and events per ``PAIR_KEY``, which saves a pass over both.
+    """
     left, right = by_destination_day(departures), by_start_day(events, event_columns)
-    return join_in_tiles(left, right, PAIR_KEY, "departure_id", "event_id")
+    return join_in_tiles(left, right, PAIR_KEY, id_columns(departures), ["event_id"], counts=counts)
 
 
 def merged_flights(departures: DataFrame, events: DataFrame) -> DataFrame:
     """The same-day pairs with all columns of both sides; ``airport_code`` stands for the destination."""
     columns = schemas.without(schemas.SPLIT_WEATHER, "event_id", "airport_code").names
-    return same_day_pairs(departures, events, columns).selectExpr(*schemas.MERGED_FLIGHTS.names)
+    flight = departures.drop("destination_airport").columns
+    return same_day_pairs(departures, events, columns).select(*schemas.SPLIT_WEATHER.names, *flight)
 
 
 def untimed_summary(departures: DataFrame, events: DataFrame) -> DataFrame:

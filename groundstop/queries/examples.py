@@ -9,6 +9,7 @@ from groundstop.jobs import training
 from groundstop.jobs.training import FOLD_SEED, FOLDS, TRAIN_SHARE
 from groundstop.models.encoding import WEATHER
 from groundstop.operators import sampling
+from groundstop.operators.folds import with_shuffled_folds
 from groundstop.plans import examples
 from groundstop.plans.examples import IDS
 from groundstop.queries.folder import Tables
@@ -42,7 +43,7 @@ def encode_weather_features(spark: SparkSession, folder: str) -> DataFrame:
 def shuffle_into_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each example's position in a seeded shuffle, and its fold of four. Too few examples give no rows."""
     try:
-        shuffled = sampling.with_shuffled_folds(Tables(spark, folder).saved_examples, IDS, FOLDS, FOLD_SEED)
+        shuffled = with_shuffled_folds(Tables(spark, folder).saved_examples, IDS, FOLDS, FOLD_SEED)
     except TooFewRows:
         shuffled = small_frame(spark, [], schemas.FOLD_POSITIONS)
     return shuffled.selectExpr(*schemas.FOLD_POSITIONS.names)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundstop.functions.numbers import floor_div
-from groundstop.operators import joins
+from groundstop.operators import joins, ranking
 from groundstop.operators.adjacent import gaps_between, with_adjacent
 from groundstop.operators.islands import with_island_start
 from groundstop.operators.joins import join_in_tiles, join_lookup, measure_for_broadcast
@@ -96,13 +96,15 @@ def test_tiles_give_every_pair_once_and_spread_a_busy_key(spark, monkeypatch, br
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     left = spark.range(400).selectExpr("IF(id < 300, 0, id % 7) AS key", "id AS left_id")
     right = spark.range(150).selectExpr("IF(id < 100, 0, id % 9) AS key", "id AS right_id")
-    tiled = join_in_tiles(left, right, ["key"], "left_id", "right_id", side=20)
+    tiled = join_in_tiles(left, right, ["key"], ["left_id"], ["right_id"], side=20)
     assert_rows(tiled, left.join(right, "key"))
     per_task = Counter(rows_of(tiled.select(F.spark_partition_id())))
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
-def test_positions_run_through_all_partitions(spark, configure):
+@pytest.mark.parametrize("fan_out", [3, ranking.FAN_OUT])
+def test_positions_run_through_all_partitions(spark, configure, monkeypatch, fan_out):
+    monkeypatch.setattr(ranking, "FAN_OUT", fan_out)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     values = spark.range(1000).selectExpr("id", "IF(id % 2 = 0, 7, id * 37 % 101) AS score")
     ranked, count = with_position(values, [F.desc("score"), "id"], "position")

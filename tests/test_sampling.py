@@ -6,10 +6,10 @@ import pytest
 from pytest import approx
 
 from groundstop.errors import InvalidSetting, TooFewRows
-from groundstop.operators import sampling
+from groundstop.operators import folds, sampling
 from groundstop.queries import examples, reports
 from tests import rows
-from tests.support import assert_rows, duck, rows_of
+from tests.support import assert_rows, duck, plan_of, rows_of
 
 
 @pytest.fixture
@@ -76,8 +76,8 @@ def test_preview_of_fewer_than_five(spark, tmp_path):
 @pytest.mark.parametrize(
     "draw",
     [
-        lambda ids, seed: sampling.with_shuffled_folds(ids, ["id"], 4, seed),
-        lambda ids, seed: sampling.with_folds(ids, ["id"], 7, seed),
+        lambda ids, seed: folds.with_shuffled_folds(ids, ["id"], 4, seed),
+        lambda ids, seed: folds.with_folds(ids, ["id"], 7, seed),
         lambda ids, seed: sampling.decimate(ids, ["id"], 0.3, seed),
         lambda ids, seed: sampling.draw(ids, ["id"], 5, seed),
         lambda ids, seed: ids.where(sampling.in_training_set(["id"], 0.8, seed)),
@@ -101,15 +101,32 @@ def test_splitting_a_sample_with_the_same_seed_is_independent_of_it(spark):
     assert sample.where(sampling.in_training_set(["id"], 0.8, seed=3)).count() / sample.count() == approx(0.8, abs=0.04)
 
 
+@pytest.mark.parametrize("assign", [folds.with_folds, folds.with_shuffled_folds])
+def test_what_is_collected_for_folds_grows_with_neither_partitions_nor_rows(spark, configure, monkeypatch, assign):
+    ids, collected = spark.range(60_000), []
+    collect = type(ids).collect
+    monkeypatch.setattr(type(ids), "collect", lambda frame: collected.append(collect(frame)) or collected[-1])
+    usual = assign(ids, ["id"], 4, 5)
+    expected = rows_of(usual)
+
+    # With buckets this small, these rows take the steps that sixty thousand million would.
+    monkeypatch.setattr(folds, "SORTED_ROWS", 1)
+    assert sorted(rows_of(assign(ids, ["id"], 4, 5))) == sorted(expected)
+    monkeypatch.setattr(folds, "SORTED_ROWS", 100)
+    configure({"spark.sql.shuffle.partitions": 20_000})
+    assert len(plan_of(assign(ids, ["id"], 4, 5))) < 2 * len(plan_of(usual))
+    assert max(map(len, collected)) <= 1024
+
+
 def test_fold_sizes():
-    assert sampling.block_sizes(10, 4) == [3, 3, 3, 1]
-    assert sampling.block_sizes(8, 4) == [2, 2, 2, 2]
-    assert sampling.even_sizes(12, 5) == [3, 3, 2, 2, 2]
+    assert folds.block_sizes(10, 4) == [3, 3, 3, 1]
+    assert folds.block_sizes(8, 4) == [2, 2, 2, 2]
+    assert folds.even_sizes(12, 5) == [3, 3, 2, 2, 2]
     for too_few in (0, 3, 5, 9):
         with pytest.raises(TooFewRows):
-            sampling.block_sizes(too_few, 4)
+            folds.block_sizes(too_few, 4)
     with pytest.raises(InvalidSetting):
-        sampling.block_sizes(10, 1)
+        folds.block_sizes(10, 1)
 
 
 def test_quantile_estimates_are_delays_of_nearly_that_rank(spark, folder):
