@@ -21,8 +21,8 @@ class TooFewRows(GroundstopError):
     """The rows cannot fill every fold."""
 
 
-class TooManyValues(GroundstopError):
-    """A column that should hold a short list of values, such as weather types, holds far more."""
+class NotConverged(GroundstopError):
+    """A solver that promises the optimum used up its steps before reaching it."""
 
 
 class InvalidSetting(GroundstopError, ValueError):

@@ -56,6 +56,10 @@ class Encoding:
         column = F.col(name)
         return [column.eqNullSafe(value).cast("double") for value in self.categories[name]]
 
+    def flag_values(self, row: Mapping[str, object]) -> list[float]:
+        """All flags of one collected row."""
+        return [float(row[name] == value) for name, value in self.slots]
+
     def scaled(self, name: str) -> Column:
         scale = self.numbers[name]
         return F.col(name) if scale == Scale() else (F.col(name) - scale.mean) / scale.deviation

@@ -1,20 +1,20 @@
 """Models of weather delay fitted to a whole data set, and what they say about its features."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-import groundstop
 from groundstop import schemas
 from groundstop.models.encoding import WEATHER
 from groundstop.models.linear import LEAST_SQUARES, Setting, fit
 from groundstop.models.moments import Moments, collect_cells, encoded_cells
 from groundstop.session import small_frame
+from groundstop.shipping import ship_package
 
 COLLINEAR = 0.999999
 
@@ -68,8 +68,7 @@ def airport_models(examples: DataFrame, setting: Setting) -> DataFrame:
         row = (cells[0]["origin_airport"], moments.count, model.intercept, model.weights, model.mse(moments) ** 0.5)
         return pa.table([[value] for value in row], schema=layout)
 
-    # The solver travels with the tasks, so executors don't need this package installed.
-    cloudpickle.register_pickle_by_value(groundstop)
+    ship_package(examples.sparkSession)
     cells = encoded_cells(examples, WEATHER, ["origin_airport"])
     return cells.groupBy("origin_airport").applyInArrow(fit_airport, schemas.AIRPORT_MODELS)
 
@@ -92,11 +91,8 @@ def feature_group_importance(examples: DataFrame) -> DataFrame:
     errors = {}
     for group, columns in FEATURE_GROUPS.items() if cells else ():
         moments = Moments.of(WEATHER.without(*columns), cells)
-        errors[group] = fit(moments, LEAST_SQUARES).mse(moments)
-    rows = []
-    for group, error in errors.items():
-        # Nested fits are ordered; rounding must not suggest otherwise.
-        least = min(errors["nothing"], errors["everything"])
-        error = min(max(error, least), errors["everything"])
-        rows.append((group, error, error / least if least else None))
+        error = fit(moments, LEAST_SQUARES).mse(moments)
+        # Fits that are equally good must not differ in their last digits, which would suggest an order.
+        errors[group] = next((other for other in errors.values() if math.isclose(other, error, rel_tol=1e-12)), error)
+    rows = [(group, error, error / errors["nothing"] if errors["nothing"] else None) for group, error in errors.items()]
     return small_frame(examples.sparkSession, rows, schemas.IMPORTANCE)

@@ -145,7 +145,7 @@ def fit(moments: Moments, setting: Setting) -> LinearModel:
             return solvers.minimise(*problem)
         return solvers.descend(*problem, start=first_weight * np.eye(1, len(products) - 1)[0])
 
-    products = moments.sums / moments.count
+    products = moments.products
     match setting.intercept:
         case Intercept.PENALISED:
             intercept, *weights = solve(products, first_weight=1.0)

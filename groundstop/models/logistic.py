@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.errors import NotConverged
 from groundstop.models.encoding import WEATHER
 from groundstop.models.linear import LinearModel
-from groundstop.models.moments import Moments, cell_sums, collect_cells_by, listed_categories
+from groundstop.models.moments import listed_categories
 from groundstop.storage import materialize
 
 PENALTY = 0.01
@@ -23,23 +24,25 @@ def _log_odds(coefficients: np.ndarray) -> Column:
 
 
 def _log_loss(outcomes: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed negative log-likelihood with its gradient and Hessian: three weightings in one pass."""
-    weighted = (
+    """The summed negative log-likelihood with its gradient and Hessian, from one pass that sums per cell."""
+    cells = (
         outcomes.withColumn("score", _log_odds(coefficients))
         .selectExpr("*", "1 / (1 + exp(-score)) AS chance")
-        .selectExpr(
-            "*",
-            """explode(map(
-                'loss', examples * (greatest(score, 0) + log1p(exp(-abs(score)))) - delayed * score,
-                'slope', examples * chance - delayed,
-                'curvature', examples * chance * (1 - chance)
-            )) AS (kind, weight)""",
-            f"0D AS {WEATHER.label}",
+        .selectExpr("*", "examples * chance - delayed AS slope", "examples * chance * (1 - chance) AS bend")
+        .groupBy(*WEATHER.categories)
+        .agg(
+            F.expr("sum(examples * (greatest(score, 0) + log1p(exp(-abs(score)))) - delayed * score) AS loss"),
+            F.expr("array(sum(slope), sum(slope * precip_in)) AS slopes"),
+            F.expr("array(sum(bend), sum(bend * precip_in), sum(bend * precip_in * precip_in)) AS bends"),
         )
     )
-    cells = cell_sums(weighted, ["kind", *WEATHER.categories], WEATHER.measures, "weight")
-    sums = {kind: Moments.of(WEATHER, found).sums for kind, found in collect_cells_by(cells, "kind").items()}
-    return sums["loss"][0, 0], sums["slope"][0, :-1], sums["curvature"][:-1, :-1]
+    loss, gradient, hessian = 0.0, 0.0, 0.0
+    for cell in cells.collect():
+        # Within a cell, the features are the first of these rows plus the precipitation times the second.
+        basis = np.array([[1.0, *WEATHER.flag_values(cell), 0.0], np.eye(WEATHER.width + 1)[-1]])
+        loss, gradient = loss + cell.loss, gradient + cell.slopes @ basis
+        hessian += basis.T @ np.array([cell.bends[:2], cell.bends[1:]]) @ basis
+    return loss, gradient, hessian
 
 
 def delay_probability(examples: DataFrame, penalty: float = PENALTY) -> Column:
@@ -69,5 +72,5 @@ def delay_probability(examples: DataFrame, penalty: float = PENALTY) -> Column:
         best, least_loss, gradient = tried, loss, gradient + stiffness * tried
         step = np.linalg.solve(hessian + np.diag(stiffness), gradient)
         if step @ gradient < _SETTLED * total:
-            break
-    return 1 / (1 + F.exp(-_log_odds(best - step)))
+            return 1 / (1 + F.exp(-_log_odds(best - step)))
+    raise NotConverged(f"The logistic fit has not converged after {_MAX_PASSES} passes")

@@ -5,10 +5,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.models.linear import LinearModel, predict, terms_type
+from groundstop.models.moments import Moments
 
 
 class Metrics(NamedTuple):
@@ -20,34 +22,37 @@ class Metrics(NamedTuple):
     rmse: float | None = None
     r2: float | None = None
 
+    @classmethod
+    def of(cls, model: LinearModel, tested: Moments | None, errors: tuple[float, float] | None) -> "Metrics":
+        """Complete the ``mean_errors`` of a model with the moments of the rows on which they were measured."""
+        if errors is None:
+            return cls()
+        (mae, mse), weights, variance = errors, np.array(model.weights), float(tested.covariance[-1, -1])
+        bias = model.intercept - tested.mean[-1] + weights @ tested.mean[:-1]
+        explained = max(weights @ tested.covariance[:-1, :-1] @ weights, 0) + bias**2
+        return cls(float(explained), mae, mse, mse**0.5, 1 - mse / variance if variance else None)
 
-def regression_metrics(scored: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+
+def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The metrics of columns ``prediction`` and ``label``, per value of ``by``.
 
     Explained variance is Spark's: the mean of (prediction - mean label)^2.
     """
-    terms = {
-        "mae": "abs(prediction - label)",
-        "mse": "(prediction - label) * (prediction - label)",
-        "p": "prediction",
-        "pp": "prediction * prediction",
-        "y": "label",
-        "yy": "label * label",
-    }
-    means = [F.expr(f"sum({weight} * {term}) / sum({weight}) AS {name}") for name, term in terms.items()]
-    summary = scored.groupBy(*by).agg(*means, F.expr("min(label) < max(label) AS label_varies"))
-    return summary.selectExpr(
-        *by,
-        "abs(pp - 2 * p * y + y * y) AS explained_variance",
-        "mae",
-        "mse",
-        "sqrt(mse) AS rmse",
-        "IF(label_varies, 1 - try_divide(mse, yy - y * y), NULL) AS r2",
+    mse = "avg(error * error)"
+    metrics = (
+        "var_pop(prediction) + avg(error) * avg(error) AS explained_variance",
+        "avg(abs(error)) AS mae",
+        f"{mse} AS mse",
+        f"sqrt({mse}) AS rmse",
+        f"IF(min(label) < max(label), 1 - try_divide({mse}, var_pop(label)), NULL) AS r2",
     )
+    return scored.withColumn("error", F.expr("prediction - label")).groupBy(*by).agg(*map(F.expr, metrics))
 
 
-def measure(rows: DataFrame, part: Column, models: Sequence[tuple[int, LinearModel]]) -> list[Metrics]:
-    """The metrics of each model on the rows whose ``part`` is the number given with it.
+def mean_errors(
+    rows: DataFrame, part: Column, models: Sequence[tuple[int, LinearModel]]
+) -> list[tuple[float, float] | None]:
+    """The mean absolute and squared error of each model on the rows whose ``part`` is the number given with it.
 
     The models must read the same columns. Where several share a part, equal rows are counted first and
     scored once: labels and precipitation take few values, so that shrinks a large table by far.
@@ -57,15 +62,15 @@ def measure(rows: DataFrame, part: Column, models: Sequence[tuple[int, LinearMod
         if not model.diverged:
             by_part[own_part][number] = model.terms()
     if not by_part:
-        return [Metrics()] * len(models)
+        return [None] * len(models)
 
     encoding = models[0][1].encoding
     slim = rows.select(part.cast("string").alias("part"), *encoding.categories, *encoding.measures)
     shared = any(len(of_part) > 1 for of_part in by_part.values())
     counted = slim.groupBy(*slim.columns).count() if shared else slim.withColumn("count", F.lit(1))
     catalogue = F.from_json(F.lit(json.dumps(by_part)), f"map<string, map<string, {terms_type(encoding)}>>")
-    scored = counted.select("*", F.explode(F.try_element_at(catalogue, "part")).alias("number", "terms")).select(
-        "number", "count", predict(F.col("terms"), encoding).alias("prediction"), F.col(encoding.label).alias("label")
-    )
-    found = {int(number): values for number, *values in regression_metrics(scored, ["number"], "count").collect()}
-    return [Metrics(*found.get(number, ())) for number in range(len(models))]
+    paired = counted.select("*", F.explode(F.try_element_at(catalogue, "part")).alias("number", "terms"))
+    scored = paired.withColumn("error", predict(F.col("terms"), encoding) - F.col(encoding.label))
+    means = [F.expr(f"sum(count * {term}) / sum(count)") for term in ("abs(error)", "error * error")]
+    found = {int(number): (mae, mse) for number, mae, mse in scored.groupBy("number").agg(*means).collect()}
+    return [found.get(number) for number in range(len(models))]

@@ -1,9 +1,9 @@
 """Reducing any number of rows, in one aggregation, to all that a least-squares fit needs to know.
 
-Squared error depends on the data only through sums of products of features and label. Rows with the
-same category values share their flags, so Spark sums just the products of the numeric columns per
-*cell*, a combination of category values. The weather features have at most 56 cells. Sums add up, so
-the same pass serves every fold, penalty and iteration, and later batches can be added to it.
+Squared error depends on the data only through the means and covariances of features and label. Rows with
+the same category values share their flags, so Spark sums up just the numeric columns per *cell*, a combination
+of category values. The weather features have at most 56 cells. Cells can be pooled, so the same pass serves
+every fold, penalty and iteration. All moments are centred, so large values with a small spread lose no precision.
 """
 
 from collections import defaultdict
@@ -16,31 +16,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.models.encoding import Encoding
-from groundstop.session import collect_small
-
-MAX_CELLS = 1_000_000
 
 Cell = Mapping[str, object]
 
 
-def _products(measures: Sequence[str]) -> list[tuple[str, str]]:
-    return list(combinations_with_replacement(["1D", *measures], 2))
+def cell_moments(rows: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
+    """Per key: its ``rows``, and the means and population covariances of ``measures``, exact for constant ones."""
+    varies = {name: f"min({name}) < max({name})" for name in measures}
+    means = [f"IF({varies[name]}, avg({name}), min({name})) AS mean_{name}" for name in measures]
+    spreads = [
+        f"IF({varies[a]} AND {varies[b]}, covar_pop({a}, {b}), 0) AS cov_{a}_{b}"
+        for a, b in combinations_with_replacement(measures, 2)
+    ]
+    return rows.groupBy(*keys).agg(*map(F.expr, ["count(*) AS rows", *means, *spreads]))
+
+
+def pool_cells(stored: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
+    """Merge ``stored`` results of ``cell_moments`` under other ``keys``. Sums are taken around one cell's means."""
+    first = stored.first()
+    origin = {name: F.lit(first[f"mean_{name}"] if first else 0.0) for name in measures}
+    shift = {name: F.col(f"mean_{name}") - origin[name] for name in measures}
 
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("rows") * value) / F.sum("rows")
 
-def cell_sums(
-    rows: DataFrame, keys: Sequence[Column | str], measures: Sequence[str], weight: str = "1D"
-) -> DataFrame:
-    """Per key, the range of each measure and the weighted sums of all products of 1 and the ``measures``."""
-    sums = [f"sum({weight} * {a} * {b}) AS sum_{a}_{b}" for a, b in _products(measures)]
-    ranges = [f"{end}({name}) AS {end}_{name}" for name in measures for end in ("min", "max")]
-    return rows.groupBy(*keys).agg(*map(F.expr, sums + ranges))
+    means = [(origin[name] + mean(shift[name])).alias(f"mean_{name}") for name in measures]
+    spreads = [
+        (mean(F.col(f"cov_{a}_{b}") + shift[a] * shift[b]) - mean(shift[a]) * mean(shift[b])).alias(f"cov_{a}_{b}")
+        for a, b in combinations_with_replacement(measures, 2)
+    ]
+    return stored.groupBy(*keys).agg(F.sum("rows").alias("rows"), *means, *spreads)
 
 
-def regroup_cells(cells: DataFrame, keys: Sequence[Column | str], measures: Sequence[str], weight: str) -> DataFrame:
-    """Add up results of ``cell_sums`` under other ``keys``, each counting ``weight`` times."""
-    sums = [f"sum({weight} * sum_{a}_{b}) AS sum_{a}_{b}" for a, b in _products(measures)]
-    ranges = [f"{end}({end}_{name}) AS {end}_{name}" for name in measures for end in ("min", "max")]
-    return cells.groupBy(*keys).agg(*map(F.expr, sums + ranges))
+def covariance_columns(measures: Sequence[str]) -> list[list[str]]:
+    """The names of a cell's covariances, laid out as their matrix."""
+    return [["_".join(["cov", *sorted((a, b), key=measures.index)]) for b in measures] for a in measures]
 
 
 def listed_categories(encoding: Encoding) -> list[Column]:
@@ -48,13 +58,14 @@ def listed_categories(encoding: Encoding) -> list[Column]:
     return [F.when(F.col(name).isin(*values), F.col(name)).alias(name) for name, values in encoding.categories.items()]
 
 
-def encoded_cells(rows: DataFrame, encoding: Encoding, by: Sequence[str] = (), weight: str = "1D") -> DataFrame:
-    """The cell sums of an encoding that is fixed beforehand, separately for each value of ``by``."""
-    return cell_sums(rows, [*by, *listed_categories(encoding)], encoding.measures, weight)
+def encoded_cells(rows: DataFrame, encoding: Encoding, by: Sequence[str] = ()) -> DataFrame:
+    """The cells of an encoding that is fixed beforehand, separately for each value of ``by``."""
+    return cell_moments(rows, [*by, *listed_categories(encoding)], encoding.measures)
 
 
 def collect_cells(cells: DataFrame) -> list[Cell]:
-    return [row.asDict() for row in collect_small(cells, MAX_CELLS, "combinations of category values")]
+    """Collect ``encoded_cells``, whose number the encoding bounds."""
+    return [row.asDict() for row in cells.collect()]
 
 
 def collect_cells_by(cells: DataFrame, key: str) -> dict[object, list[Cell]]:
@@ -65,53 +76,34 @@ def collect_cells_by(cells: DataFrame, key: str) -> dict[object, list[Cell]]:
     return dict(sorted(grouped.items()))
 
 
-def row_count(cells: Sequence[Cell]) -> int:
-    return round(sum(cell["sum_1D_1D"] for cell in cells))
-
-
 @dataclass(frozen=True)
 class Moments:
-    """``sums[i, j]`` is the sum of z[i] * z[j] over all rows, where z is 1, the features, and the label."""
+    """The mean and population covariance of the features, and last the label. A constant one has exactly none."""
 
     encoding: Encoding
-    sums: np.ndarray
-    varies: np.ndarray
+    count: int
+    mean: np.ndarray
+    covariance: np.ndarray
 
     @classmethod
     def of(cls, encoding: Encoding, cells: Sequence[Cell]) -> "Moments":
-        """Spread the sums of at least one cell over the features of ``encoding``."""
-        size, measures = encoding.width + 2, encoding.measures
-        numeric = list(range(size - len(measures), size))
-        upper = np.triu_indices(len(measures) + 1)
-        sums, raw = np.zeros((size, size)), np.zeros((len(measures) + 1, len(measures) + 1))
-        for cell in cells:
-            raw[upper] = raw.T[upper] = [cell[f"sum_{a}_{b}"] for a, b in _products(measures)]
-            slots = [encoding.slots.get((name, cell[name])) for name in encoding.categories]
-            ones = [0, *(slot + 1 for slot in slots if slot is not None)]
-            places, sources = ones + numeric, [0] * len(ones) + list(range(1, len(raw)))
-            sums[np.ix_(places, places)] += raw[np.ix_(sources, sources)]
-
-        varies = (sums[0] > 0) & (sums[0] < sums[0, 0])
-        for place, name in zip(numeric, measures, strict=True):
-            varies[place] = min(c[f"min_{name}"] for c in cells) < max(c[f"max_{name}"] for c in cells)
-
-        scaling = np.eye(size)
-        for place, scale in zip(numeric[:-1], encoding.numbers.values(), strict=True):
-            scaling[place, [0, place]] = -scale.mean / scale.deviation, 1 / scale.deviation
-        return cls(encoding, scaling @ sums @ scaling.T, varies[1:])
-
-    @property
-    def count(self) -> int:
-        return round(self.sums[0, 0])
-
-    @property
-    def mean(self) -> np.ndarray:
-        """The mean of each feature, and last of the label."""
-        return self.sums[0, 1:] / self.count
+        """Pool at least one cell: the spread within the cells plus that between them."""
+        measures, scales = encoding.measures, encoding.numbers.values()
+        origins = np.array([*(scale.mean for scale in scales), 0.0])
+        units = np.array([*(scale.deviation for scale in scales), 1.0])
+        counts = np.array([cell["rows"] for cell in cells])
+        numbers = (np.array([[cell[f"mean_{name}"] for name in measures] for cell in cells]) - origins) / units
+        means = np.column_stack([[encoding.flag_values(cell) for cell in cells], numbers])
+
+        mean = means[0] + counts @ (means - means[0]) / counts.sum()
+        covariance = ((means - mean).T * counts) @ (means - mean) / counts.sum()
+        layout = covariance_columns(measures)
+        within = np.array([[[cell[name] for cell in cells] for name in names] for names in layout]) @ counts
+        covariance[-len(units) :, -len(units) :] += within / counts.sum() / np.outer(units, units)
+        return cls(encoding, int(counts.sum()), mean, covariance)
 
     @property
-    def covariance(self) -> np.ndarray:
-        """The population covariances of features and label; exactly 0 for one that is constant."""
-        spread = self.sums[1:, 1:] / self.count - np.outer(self.mean, self.mean)
-        moving = self.varies & (spread.diagonal() > 0)
-        return spread * np.outer(moving, moving)
+    def products(self) -> np.ndarray:
+        """The mean of z[i] * z[j] over all rows, where z is 1, the features, and the label."""
+        mean = np.append(1.0, self.mean)
+        return np.outer(mean, mean) + np.pad(self.covariance, (1, 0))

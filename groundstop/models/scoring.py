@@ -1,6 +1,7 @@
 """Applying stored models, and measuring where they and the trivial predictors err."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +9,18 @@ from pyspark.sql import functions as F
 from groundstop import schemas
 from groundstop.functions.times import month_start
 from groundstop.models.encoding import WEATHER
+from groundstop.models.fitting import weather_moments
 from groundstop.models.linear import LinearModel
-from groundstop.models.metrics import measure
+from groundstop.models.metrics import Metrics, mean_errors
 from groundstop.operators.joins import join_lookup
 from groundstop.operators.ranking import with_position
 from groundstop.plans.departures import timed
 from groundstop.plans.matching import with_weather
-from groundstop.session import collect_small, concurrently, small_frame
+from groundstop.session import concurrently, small_frame
 
 log = logging.getLogger(__name__)
 
 CURRENT_MODEL = "current"
-MAX_STORED_MODELS = 10_000
 
 
 def find_model(stored: DataFrame, name: str = CURRENT_MODEL) -> LinearModel | None:
@@ -53,14 +54,14 @@ def forecasts(departures: DataFrame, events: DataFrame, model: LinearModel | Non
 
 
 def stored_model_metrics(examples: DataFrame, stored: DataFrame) -> DataFrame:
-    """The metrics of every stored model over all examples, in one pass."""
-    spark = examples.sparkSession
-    rows = collect_small(stored, MAX_STORED_MODELS, "stored models")
+    """The metrics of every stored model over all examples, in two passes that run side by side."""
+    spark, rows = examples.sparkSession, stored.collect()
     models = [LinearModel(WEATHER, row.intercept, row.weights) for row in rows]
-    count, found = concurrently(spark, examples.count, lambda: measure(examples, F.lit(0), [(0, m) for m in models]))
+    measure = partial(mean_errors, examples, F.lit(0), [(0, model) for model in models])
+    moments, found = concurrently(spark, partial(weather_moments, examples), measure)
     results = [
-        (row.model_name, count, model.diverged, *metrics)
-        for row, model, metrics in zip(rows, models, found, strict=True)
+        (row.model_name, moments.count if moments else 0, model.diverged, *Metrics.of(model, moments, errors))
+        for row, model, errors in zip(rows, models, found, strict=True)
     ]
     return small_frame(spark, results, schemas.STORED_MODEL_METRICS)
 

@@ -4,8 +4,12 @@
 gradient of half the mean squared error over all rows, and no iteration reads the data again.
 """
 
+import logging
+
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 DESCENT_TOLERANCE = 0.001
 DIVERGENCE_LIMIT = 1e100
 
@@ -64,7 +68,8 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalties: np.ndarray, iteratio
         previous, weights = weights, _shrink(ahead - step * (gram @ ahead - target), step * penalties)
         correction, advance = weights - ahead, weights - previous
         if correction @ correction <= settled:
-            break
+            return weights
         streak = streak + 1 if correction @ advance > 0 else 0
         ahead = weights + streak / (streak + 3) * advance
+    log.warning("The lasso has not converged after %d iterations, so its weights are not the optimum", iterations)
     return weights

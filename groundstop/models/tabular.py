@@ -4,105 +4,164 @@ Its rows are the pairs of ``plans.destination``. Unlike the weather model, it le
 and the scale of its numbers from the rows that it is fitted to.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop import schemas
-from groundstop.errors import TooManyValues
-from groundstop.models import validation
 from groundstop.models.encoding import Encoding, Scale
-from groundstop.models.linear import LEAST_SQUARES, LinearModel, fit
-from groundstop.models.moments import Cell, Moments, cell_sums, collect_cells, collect_cells_by, regroup_cells
-from groundstop.models.scoring import with_prediction
-from groundstop.operators.sampling import SeededOrder, even_sizes
+from groundstop.models.linear import LEAST_SQUARES, LinearModel
+from groundstop.models.metrics import Metrics, regression_metrics
+from groundstop.models.moments import cell_moments, pool_cells
+from groundstop.models.sparse import Cells, learn_encoding, least_squares
+from groundstop.models.validation import Trial
+from groundstop.operators.folds import SeededOrder, even_sizes
+from groundstop.operators.joins import Lookup, join_lookup
+from groundstop.plans.departures import id_columns
 from groundstop.plans.destination import PAIR_KEY, by_destination_day, by_start_day, same_day_pairs
 from groundstop.session import small_frame
 from groundstop.storage import materialize
 
 CATEGORIES = ("type", "severity")
+ELAPSED = ("scheduled_elapsed_min", "actual_elapsed_min")
 TEST_PARTS = 5
-# The same limit as that of Spark ML's exact solver.
-MAX_FEATURES = 4096
 
-_UNSCALED = Encoding({}, {"scheduled_elapsed_min": Scale(), "actual_elapsed_min": Scale()}, "departure_delay_min")
-_MEASURES = _UNSCALED.measures
-_IDS = ("departure_id", "event_id")
+_COLUMNS = Encoding(dict.fromkeys(CATEGORIES, ()), dict.fromkeys(ELAPSED, Scale()), "departure_delay_min")
+_MEASURES = _COLUMNS.measures
 
 
-def _measured(departures: DataFrame) -> DataFrame:
-    return departures.where(" AND ".join(f"{name} IS NOT NULL" for name in _MEASURES))
+def _having(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
-def model_pairs(departures: DataFrame, events: DataFrame, event_columns: Sequence[str] = ()) -> DataFrame:
-    """The same-day pairs that have the label and both elapsed times."""
-    return same_day_pairs(_measured(departures), events, [*CATEGORIES, *event_columns])
+def _pair_ids(pairs: DataFrame) -> list[str]:
+    return [*id_columns(pairs), "event_id"]
 
 
-def pair_cells(departures: DataFrame, events: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
-    """The cell sums of ``model_pairs`` without forming a pair: a day's flights count once per event."""
-    flights = cell_sums(by_destination_day(_measured(departures)), PAIR_KEY, _MEASURES)
-    classes = by_start_day(events, CATEGORIES).groupBy(*PAIR_KEY, *CATEGORIES).count()
-    return regroup_cells(flights.join(classes, list(PAIR_KEY)), [*by, *CATEGORIES], _MEASURES, "count")
+@dataclass(frozen=True)
+class Pairs:
+    """The same-day pairs of two archives that have the label and both elapsed times."""
 
+    departures: DataFrame
+    events: DataFrame
 
-def learn_encoding(cells: Sequence[Cell]) -> Encoding:
-    """The values seen, by code point with null last, and each number's mean and population deviation."""
-    categories = {
-        name: tuple(sorted({cell[name] for cell in cells}, key=lambda value: (value is None, value)))
-        for name in CATEGORIES
-    }
-    scales = dict(_UNSCALED.numbers)
-    if cells:
-        raw = Moments.of(_UNSCALED, cells)
-        for at, name in enumerate(scales):
-            scales[name] = Scale(float(raw.mean[at]), math.sqrt(raw.covariance[at, at]) or 1.0)
-    encoding = Encoding(categories, scales, _UNSCALED.label)
-    if encoding.width > MAX_FEATURES:
-        raise TooManyValues(f"There are more than {MAX_FEATURES:,} weather types and severities")
-    return encoding
+    @cached_property
+    def _days(self) -> DataFrame:
+        """Per destination, day and weather class: its ``events``, and the moments of the day's flights."""
+        flights = cell_moments(by_destination_day(_having(self.departures, _MEASURES)), PAIR_KEY, _MEASURES)
+        classes = by_start_day(self.events, CATEGORIES).groupBy(*PAIR_KEY, *CATEGORIES)
+        return materialize(flights.join(classes.agg(F.count("*").alias("events")), list(PAIR_KEY)), "days")
 
+    def rows(self) -> DataFrame:
+        """All pairs. Crowded days are known from the pass that a fit makes anyway."""
+        counts = self._days.groupBy(*PAIR_KEY).agg(F.max("rows"), F.sum("events"))
+        return same_day_pairs(_having(self.departures, _MEASURES), self.events, CATEGORIES, counts)
 
-def fit_to_all_pairs(departures: DataFrame, events: DataFrame) -> LinearModel | None:
-    """The least-squares model of all pairs; None if there are none."""
-    cells = collect_cells(pair_cells(departures, events))
-    return fit(Moments.of(learn_encoding(cells), cells), LEAST_SQUARES) if cells else None
+    def of_aircraft(self, tail: str, event_columns: Sequence[str]) -> DataFrame:
+        """The pairs of one aircraft. Only the events on its days at its destinations are shuffled."""
+        flown = _having(self.departures, _MEASURES).where(F.col("tail_number") == tail)
+        flights = materialize(flown, "flights")
+        days = by_destination_day(flights).select(*PAIR_KEY).distinct()
+        dated = self.events.withColumn("flight_day", F.col("start_utc").cast("date"))
+        events = materialize(join_lookup(dated, days, PAIR_KEY, ["event_id"]).drop("flight_day"), "events")
+        return same_day_pairs(flights, events, [*CATEGORIES, *event_columns])
 
+    def cells(self, first_year_only: bool = False) -> Cells | None:
+        """The cells of the pairs without forming one: a day's flights count once per event."""
+        days = self._days.withColumn("rows", F.col("rows") * F.col("events"))
+        if first_year_only:
+            days = days.where(F.year("flight_day") == days.agg(F.year(F.min("flight_day"))).first()[0])
+        return Cells.store(pool_cells(days, CATEGORIES, _MEASURES))
+
+    def fit(self) -> LinearModel | None:
+        """The least-squares model of all pairs; None if there are none."""
+        return (cells := self.cells()) and least_squares(cells, _COLUMNS)
+
+
+def model_pairs(departures: DataFrame, events: DataFrame) -> DataFrame:
+    """The same-day pairs that have the label and both elapsed times."""
+    return same_day_pairs(_having(departures, _MEASURES), events, CATEGORIES)
 
-def encoded_by_first_year(departures: DataFrame, events: DataFrame) -> DataFrame:
-    """All pairs, encoded with the categories and scales of those in the earliest year."""
-    yearly = collect_cells_by(pair_cells(departures, events, [F.year("flight_day").alias("year")]), "year")
-    encoding = learn_encoding(next(iter(yearly.values()), []))
-    return model_pairs(departures, events).select(
-        *_IDS,
-        encoding.scaled("scheduled_elapsed_min").alias("scheduled_z"),
-        encoding.scaled("actual_elapsed_min").alias("actual_z"),
-        *[F.array(*encoding.flags(name)).cast("array<double>").alias(f"{name}_flags") for name in CATEGORIES],
-        F.col(encoding.label).alias("label"),
-    )
 
+def fit(pairs: DataFrame) -> LinearModel | None:
+    """The least-squares model of those ``pairs`` that have the label and both elapsed times; None without any."""
+    cells = Cells.store(cell_moments(_having(pairs, _MEASURES), CATEGORIES, _MEASURES))
+    return cells and least_squares(cells, _COLUMNS)
 
-def validate(departures: DataFrame, events: DataFrame, folds: int, seed: int) -> list[validation.Trial]:
-    """Hold out a fifth of the pairs and cross-validate on the rest.
+
+def _looked_up(pairs: DataFrame, category: str, known: Mapping[str | None, object], column: str) -> DataFrame:
+    """Add ``column``, a name and a type: what is ``known`` of each row's value in ``category``, else null."""
+    # Inside an array, null equals null when joining.
+    entries = [([value], found) for value, found in known.items()]
+    lookup = Lookup.of_values(pairs.sparkSession, entries, f"_value array<string>, {column}")
+    keyed = pairs.withColumn("_value", F.array(category))
+    return lookup.join(keyed, ["_value"], _pair_ids(pairs), "left").drop("_value")
+
+
+def encoded_by_first_year(departures: DataFrame, events: DataFrame) -> DataFrame:
+    """All pairs, encoded with the categories and scales of those in the earliest year."""
+    pairs = Pairs(departures, events)
+    encoding, rows, flags = learn_encoding(pairs.cells(first_year_only=True), _COLUMNS), pairs.rows(), []
+    for name, values in encoding.categories.items():
+        slot = f"{name}_slot"
+        rows = _looked_up(rows, name, {value: at for at, value in enumerate(values)}, f"{slot} int")
+        one_hot = f"concat(array_repeat(0D, {slot}), array(1D), array_repeat(0D, {len(values) - 1} - {slot}))"
+        flags.append(F.expr(f"coalesce({one_hot}, array_repeat(0D, {len(values)})) AS {name}_flags"))
+    scaled = [encoding.scaled(f"{name}_elapsed_min").alias(f"{name}_z") for name in ("scheduled", "actual")]
+    return rows.select(*_pair_ids(rows), *scaled, *flags, F.col(encoding.label).alias("label"))
+
+
+def _predicted(pairs: DataFrame, models: Sequence[LinearModel], number: Column) -> DataFrame:
+    """Add the ``predicted_delay_min`` of the model with each row's ``number``, and mark an ``unseen_category``."""
+    terms = [model.terms() for model in models]
+    slopes = {name: F.lit([of_model[name] for of_model in terms])[number] for name in ("intercept", *ELAPSED)}
+    prediction, unseen = sum((slopes[name] * F.col(name) for name in ELAPSED), slopes["intercept"]), F.lit(False)
+    for name in CATEGORIES:
+        effects = {}
+        for at, model in enumerate(models):
+            for value in model.encoding.categories[name]:
+                effects.setdefault(value, [None] * len(models))[at] = model.weights[model.encoding.slots[name, value]]
+        pairs, effect = _looked_up(pairs, name, effects, f"_{name} array<double>"), F.col(f"_{name}")[number]
+        prediction, unseen = prediction + F.coalesce(effect, F.lit(0.0)), unseen | effect.isNull()
+    return pairs.withColumns({"unseen_category": unseen, "predicted_delay_min": prediction})
+
+
+def with_forecast(pairs: DataFrame, model: LinearModel | None) -> DataFrame:
+    """The ``pairs`` that have both elapsed times, with their prediction. Without a model there are no rows."""
+    usable = _having(pairs, ELAPSED).where(F.lit(model is not None))
+    return _predicted(usable, [model or LinearModel(_COLUMNS, 0.0, [0.0] * len(ELAPSED))], F.lit(0))
+
+
+def validate(pairs: DataFrame, folds: int, seed: int) -> list[Trial]:
+    """Hold out a fifth of those ``pairs`` that have the label and both elapsed times, and cross-validate on the rest.
 
     The last trial, whose ``fold`` is ``folds``, is fitted to all those folds and tested on the held-out pairs.
     """
-    pairs = materialize(model_pairs(departures, events).select(*_IDS, *CATEGORIES, *_MEASURES), "pairs")
-    order = SeededOrder(pairs, _IDS, seed)
+    ids = _pair_ids(pairs)
+    stored = materialize(_having(pairs, _MEASURES).select(*ids, *CATEGORIES, *_MEASURES), "pairs")
+    order = SeededOrder(stored, ids, seed)
     held_out = -(-order.count // TEST_PARTS)
-    parted = pairs.withColumn("fold", order.part([*even_sizes(order.count - held_out, folds), held_out]))
-    cells = collect_cells_by(cell_sums(parted, ["fold", *CATEGORIES], _MEASURES), "fold")
-    trials = validation.fit_trials(cells, [LEAST_SQUARES], learn_encoding, lambda part, fold: part not in (fold, folds))
-    return validation.measured(trials, parted)
-
-
-def aircraft_forecast(departures: DataFrame, events: DataFrame, model: LinearModel | None, tail: str) -> DataFrame:
+    sizes = [*even_sizes(order.count - held_out, folds), held_out]
+    parted = stored.withColumn("fold", order.part(sizes))
+    cells, trials = Cells.store(cell_moments(parted, ["fold", *CATEGORIES], _MEASURES)), []
+    for fold, size in enumerate(sizes):
+        parts = [part for part in range(folds) if part != fold]
+        model = least_squares(cells.among("fold", parts), _COLUMNS)
+        trials.append(Trial(LEAST_SQUARES, fold, sum(sizes[part] for part in parts), size, model, seconds=0.0))
+    predicted = _predicted(parted, [trial.model for trial in trials], F.col("fold"))
+    scored = predicted.selectExpr("fold", "predicted_delay_min AS prediction", f"{_COLUMNS.label} AS label")
+    found = {fold: Metrics(*values) for fold, *values in regression_metrics(scored, ["fold"]).collect()}
+    return [replace(trial, metrics=found[trial.fold]) for trial in trials]
+
+
+def aircraft_forecast(pairs: Pairs, model: LinearModel | None, tail: str) -> DataFrame:
     """The predicted delay of every pair of one aircraft, with the place at which it arrives."""
-    pairs = model_pairs(departures.where(F.col("tail_number") == tail), events, ["city", "county", "state"])
-    return with_prediction(pairs, model, "predicted_delay_min").select(
-        *_IDS,
+    flown = pairs.of_aircraft(tail, ["city", "county", "state"])
+    return with_forecast(flown, model).select(
+        *_pair_ids(flown),
         "flight_number",
         "origin_airport",
         F.concat_ws(", ", "city", "county", "state").alias("arrival_location"),
@@ -111,9 +170,9 @@ def aircraft_forecast(departures: DataFrame, events: DataFrame, model: LinearMod
     )
 
 
-def pair_forecasts(departures: DataFrame, events: DataFrame, model: LinearModel | None) -> DataFrame:
-    predicted = with_prediction(model_pairs(departures, events), model, "predicted_delay_min")
-    return predicted.select(*_IDS, "flight_number", "predicted_delay_min")
+def pair_forecasts(pairs: DataFrame, model: LinearModel | None, columns: Sequence[str] = ()) -> DataFrame:
+    """The ids, flight number, ``columns`` and predicted delay of each pair that has both elapsed times."""
+    return with_forecast(pairs, model).select(*_pair_ids(pairs), "flight_number", *columns, "predicted_delay_min")
 
 
 def delays_by_flight_number(forecasts: DataFrame) -> DataFrame:
@@ -132,8 +191,10 @@ def delays_by_flight_number(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def model_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
-    """The model with its encoding as one row, which ``model_of`` reads."""
+def model_frame(spark: SparkSession, model: LinearModel | None) -> DataFrame:
+    """The model with its encoding as one row, which ``model_of`` reads. No model, no row."""
+    if model is None:
+        return small_frame(spark, [], schemas.TABULAR_MODEL)
     encoding = model.encoding
     values = [list(encoding.categories[name]) for name in CATEGORIES]
     means, deviations = zip(*[(scale.mean, scale.deviation) for scale in encoding.numbers.values()], strict=True)
@@ -142,5 +203,5 @@ def model_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 def model_of(row: Row) -> LinearModel:
     categories = dict(zip(CATEGORIES, (tuple(row.types), tuple(row.severities)), strict=True))
-    scales = dict(zip(_UNSCALED.numbers, map(Scale, row.means, row.deviations), strict=True))
-    return LinearModel(Encoding(categories, scales, _UNSCALED.label), row.intercept, row.weights)
+    scales = dict(zip(_COLUMNS.numbers, map(Scale, row.means, row.deviations), strict=True))
+    return LinearModel(Encoding(categories, scales, _COLUMNS.label), row.intercept, row.weights)

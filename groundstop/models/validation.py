@@ -17,8 +17,8 @@ from groundstop import schemas
 from groundstop.errors import TooFewRows
 from groundstop.models.encoding import WEATHER, Encoding
 from groundstop.models.linear import LinearModel, Setting, fit
-from groundstop.models.metrics import Metrics, measure
-from groundstop.models.moments import Cell, Moments, collect_cells_by, encoded_cells, row_count
+from groundstop.models.metrics import Metrics, mean_errors
+from groundstop.models.moments import Cell, Moments, collect_cells_by, encoded_cells
 from groundstop.operators import sampling
 from groundstop.plans.examples import IDS
 from groundstop.session import small_frame
@@ -37,35 +37,34 @@ class Trial:
     model: LinearModel
     seconds: float
     metrics: Metrics = Metrics()
+    tested: Moments | None = None
 
 
 def fit_trials(
     cells: Mapping[int, Sequence[Cell]],
     settings: Sequence[Setting],
-    learn: Callable[[Sequence[Cell]], Encoding],
+    encoding: Encoding,
     trains: Callable[[int, int], bool],
 ) -> list[Trial]:
-    """Fit every setting for every fold that has training rows: those of each part with ``trains(part, fold)``.
-
-    ``learn`` gives the encoding and sees training cells only.
-    """
+    """Fit every setting for every fold that has training rows: those of each part with ``trains(part, fold)``."""
     trials = []
     for fold, held_out in cells.items():
         training = [cell for part, of_part in cells.items() if trains(part, fold) for cell in of_part]
         if not training:
             continue
-        moments = Moments.of(learn(training), training)
+        moments, tested = Moments.of(encoding, training), Moments.of(encoding, held_out) if held_out else None
+        sizes = moments.count, tested.count if tested else 0
         for setting in settings:
             began = time.perf_counter()
             model = fit(moments, setting)
-            trials.append(Trial(setting, fold, moments.count, row_count(held_out), model, time.perf_counter() - began))
+            trials.append(Trial(setting, fold, *sizes, model, time.perf_counter() - began, tested=tested))
     return trials
 
 
 def measured(trials: Sequence[Trial], rows: DataFrame) -> list[Trial]:
     """The trials with their metrics on the rows of their ``fold``."""
-    found = measure(rows, F.col("fold"), [(trial.fold, trial.model) for trial in trials])
-    return [replace(trial, metrics=metrics) for trial, metrics in zip(trials, found, strict=True)]
+    found = mean_errors(rows, F.col("fold"), [(trial.fold, trial.model) for trial in trials])
+    return [replace(t, metrics=Metrics.of(t.model, t.tested, errors)) for t, errors in zip(trials, found, strict=True)]
 
 
 def _cells_by_fold(rows: DataFrame, encoding: Encoding) -> dict[int, list[Cell]]:
@@ -79,16 +78,22 @@ def hold_out(examples: DataFrame, settings: Sequence[Setting], train_share: floa
     cells = {_TEST: []} | _cells_by_fold(split, WEATHER)
     if _TRAIN not in cells:
         raise TooFewRows("The split leaves no rows to train on")
-    return measured(fit_trials(cells, settings, lambda _: WEATHER, operator.lt), split)
+    return measured(fit_trials(cells, settings, WEATHER, operator.lt), split)
 
 
-def cross_validate(folded: DataFrame, settings: Sequence[Setting], encoding: Encoding = WEATHER) -> list[Trial]:
+def cross_validate(
+    folded: DataFrame,
+    settings: Sequence[Setting],
+    encoding: Encoding = WEATHER,
+    trains: Callable[[int, int], bool] = operator.ne,
+) -> list[Trial]:
     """For each setting and value of column ``fold``, fit on the other folds and test on that one.
 
+    ``trains(part, fold)`` may narrow down which of the others train a fold.
     A trial's ``seconds`` are its own fit plus an equal share of the two passes that all trials share.
     """
     began = time.perf_counter()
-    trials = measured(fit_trials(_cells_by_fold(folded, encoding), settings, lambda _: encoding, operator.ne), folded)
+    trials = measured(fit_trials(_cells_by_fold(folded, encoding), settings, encoding, trains), folded)
     shared = time.perf_counter() - began - sum(trial.seconds for trial in trials)
     return [replace(trial, seconds=trial.seconds + shared / len(trials)) for trial in trials]
 
@@ -96,12 +101,12 @@ def cross_validate(folded: DataFrame, settings: Sequence[Setting], encoding: Enc
 def backtest(examples: DataFrame, setting: Setting) -> list[Trial]:
     """For each calendar year but the first, as ``fold``, fit on all earlier years and test on that year."""
     yearly = examples.withColumn("fold", F.year("departure_ts"))
-    return measured(fit_trials(_cells_by_fold(yearly, WEATHER), [setting], lambda _: WEATHER, operator.lt), yearly)
+    return measured(fit_trials(_cells_by_fold(yearly, WEATHER), [setting], WEATHER, operator.lt), yearly)
 
 
 def out_of_fold_prediction(folded: DataFrame, setting: Setting) -> Column:
     """Each row's prediction by the model fitted to all other folds than its own."""
-    trials = fit_trials(_cells_by_fold(folded, WEATHER), [setting], lambda _: WEATHER, operator.ne)
+    trials = fit_trials(_cells_by_fold(folded, WEATHER), [setting], WEATHER, operator.ne)
     by_fold = [F.when(F.col("fold") == t.fold, t.model.prediction()) for t in trials if not t.model.diverged]
     return F.coalesce(*by_fold, F.lit(None).cast("double"))
 

@@ -1,6 +1,7 @@
 """Making this package importable in the Python workers of a session."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from groundstop import storage
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "groundstop-modules.zip"
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -17,13 +19,16 @@ def ship_package(spark: SparkSession) -> None:
 
     A package that was itself submitted as an archive, with ``--py-files``, is there already.
     """
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _shipping:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = storage.scratch_path(spark, _ARCHIVE, scoped=False)
+            storage.write_bytes(spark, path, _zipped())
+            spark.sparkContext.addPyFile(storage.qualified(spark, path))
+
+
+def _zipped() -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = storage.scratch_path(spark, _ARCHIVE, scoped=False)
-    storage.write_bytes(spark, path, packed.getvalue())
-    context.addPyFile(storage.qualified(spark, path))
+    return packed.getvalue()

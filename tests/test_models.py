@@ -5,22 +5,22 @@ import sys
 
 import numpy as np
 import pytest
-from pyspark import cloudpickle
+from pyspark import SparkFiles
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.mllib.regression import LabeledPoint, LassoWithSGD, LinearRegressionWithSGD, RidgeRegressionWithSGD
 from pytest import approx
 
-from groundstop.errors import InvalidSetting
-from groundstop.models import fitting, scoring
+from groundstop.errors import InvalidSetting, NotConverged
+from groundstop.models import fitting, logistic, scoring
 from groundstop.models.encoding import WEATHER
-from groundstop.models.linear import RIDGE, Intercept, ModelType, Setting, Solver, fit
+from groundstop.models.linear import Intercept, ModelType, Setting, Solver, fit
 from groundstop.models.metrics import regression_metrics
-from groundstop.models.moments import Moments
 from groundstop.queries import scoring as scoring_queries
 from groundstop.queries import streams
 from groundstop.queries.folder import Tables
+from groundstop.shipping import ship_package
 from tests import brute, rows
 
 
@@ -103,8 +103,29 @@ def test_nothing_is_predicted_without_a_finite_current_model(spark, tmp_path, st
     assert scoring.find_model(Tables(spark, folder).stored_models, "previous").intercept == 20
 
 
-def test_the_solver_runs_where_the_package_is_not_installed(spark, tmp_path):
-    fitting.airport_models(rows.frame(spark, "saved_examples", []), RIDGE)
-    load = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); assert 'groundstop' not in sys.modules"
-    shipped = cloudpickle.dumps((fit, Moments, WEATHER, RIDGE))
-    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+def test_the_shipped_archive_holds_the_package(spark, tmp_path):
+    ship_package(spark)
+    ship_package(spark)
+    [archive] = [SparkFiles.get(name.rpartition("/")[2]) for name in spark.sparkContext.listFiles]
+    load = f"import sys; sys.path.insert(0, {archive!r}); import groundstop.models.fitting"
+    subprocess.run([sys.executable, "-c", load], cwd=tmp_path, check=True)
+
+
+def test_large_labels_with_a_small_spread_keep_their_precision(spark):
+    made = [rows.example(n, 1e8 + n % 2, type=["Snow", "Fog"][n % 2]) for n in range(8)]
+    examples = rows.frame(spark, "saved_examples", made)
+    stored = rows.frame(spark, "stored_models", [rows.stored_model("mean", 1e8 + 0.5, [0.0] * 14)])
+    assert scoring.stored_model_metrics(examples, stored).first()[3:] == approx((0, 0.5, 0.25, 0.5, 0), abs=1e-9)
+    scored = examples.selectExpr("100000000.5D AS prediction", "delay_weather_min AS label")
+    assert regression_metrics(scored).first() == approx((0, 0.5, 0.25, 0.5, 0), abs=1e-7)
+    assert fitting.feature_correlations(examples).where("slot_a = 1 AND slot_b = 14").first().correlation == approx(1)
+    assert dict(fitting.feature_group_importance(examples).drop("mse_ratio").collect())["type"] == approx(0.25)
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(spark, awkward_folder, monkeypatch, caplog):
+    saved = Tables(spark, awkward_folder).saved_examples
+    fit(fitting.weather_moments(saved), Setting(ModelType.LASSO, iterations=2))
+    assert "has not converged after 2 iterations" in caplog.text
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        logistic.delay_probability(saved)
