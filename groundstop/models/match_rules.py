@@ -1,21 +1,23 @@
 """Comparing the ways of attaching weather by the error of the delay model that each one gives."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import reduce
+from itertools import batched
 from statistics import fmean, stdev
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop import schemas
+from groundstop.functions.times import epoch_minute
 from groundstop.models import validation
 from groundstop.models.encoding import weather_encoding
 from groundstop.models.linear import RIDGE
-from groundstop.operators.sampling import with_folds
-from groundstop.plans import matching
+from groundstop.operators.folds import with_folds
+from groundstop.operators.timeline import look_up
+from groundstop.plans import exposure, matching
 from groundstop.plans.departures import labelled
-from groundstop.plans.exposure import with_active_weather
-from groundstop.session import concurrently, small_frame
+from groundstop.session import small_frame
 from groundstop.sources.files import write_parquet
 from groundstop.storage import scratch_path
 
@@ -26,19 +28,48 @@ RULES = {
     "in_progress": ("active",),
     "with_arrival": ("origin", "arrival"),
 }
+# For each attached event: the timeline in which a departure looks it up, at which airport and at which time.
+_PROBES = {
+    "origin": ("same_year", "origin_airport", "departure_ts"),
+    "arrival": ("same_year", "destination_airport", "arrival_ts"),
+    "utc": ("any_year", "origin_airport", "departure_utc"),
+    "active": ("in_progress", "origin_airport", "departure_ts"),
+}
+_FEATURES = ("type", "severity", "precip_in")
 
 
 def _under_every_rule(departures: DataFrame, events: DataFrame) -> DataFrame:
-    """Each labelled departure once, with the weather of every attached event, and whether each rule matched."""
-    flights = matching.with_utc_time(labelled(departures), events, how="left")
-    rows = with_active_weather(matching.with_both_ends(flights, events), events, like=flights)
-    any_year = matching.nearest_events(events, same_year=False)
-    rows = matching.attach(rows, any_year, "utc", at="departure_utc", like=flights)
-    attached = dict.fromkeys(event for events_of_rule in RULES.values() for event in events_of_rule)
-    weather = [column for event in attached for column in matching.weather_columns(event, f"{event}_", fill=True)]
-    matched = [f"coalesce({', '.join(of_rule)}) IS NOT NULL AS {rule}" for rule, of_rule in RULES.items()]
-    flat = rows.selectExpr("departure_id", "delay_weather_min", *weather, *matched)
-    return flat.drop(*[f"{event}_event_id" for event in attached])
+    """Each labelled departure once, with every attached event. Slim probes for all of them meet in a single join."""
+    by_minute, by_day = exposure.active_timelines(events)
+    timelines = {
+        "same_year": matching.nearest_events(events),
+        "any_year": matching.nearest_events(events, same_year=False),
+        "in_progress": by_minute.withColumn("value", F.col("value.latest")),
+    }
+    tagged = [steps.withColumn("timeline", F.lit(name)) for name, steps in timelines.items()]
+    flights = matching.with_arrival_time(matching.with_utc_time(labelled(departures), events, how="left"))
+    listed = ", ".join(f"'{role}', '{name}', {airport}, {at}" for role, (name, airport, at) in _PROBES.items())
+    probes = exposure.with_all_day_weather(flights, by_day).selectExpr(
+        "departure_id", "delay_weather_min", "all_day", f"stack({len(_PROBES)}, {listed}) AS (role, name, airport, at)"
+    )
+    probes = probes.withColumn("all_day", F.expr("IF(role = 'active', all_day.latest, NULL)")).dropna(subset="at")
+    place, minute = {"timeline": F.col("name"), "airport_code": F.col("airport")}, epoch_minute(F.col("at"))
+    found = look_up(probes, reduce(DataFrame.unionByName, tagged), place, minute, "event", ids=["departure_id"])
+    found = found.withColumn("event", F.greatest("event", "all_day")).where("role = 'origin' OR event IS NOT NULL")
+    features = f"IF(event IS NULL, NULL, struct({', '.join(f'event.{name}' for name in _FEATURES)}))"
+    attached = [F.expr(f"max({features}) FILTER (WHERE role = '{role}') AS {role}") for role in _PROBES]
+    return found.groupBy("departure_id", "delay_weather_min").agg(*attached)
+
+
+def _one_row_per_rule(folded: DataFrame, folds: int) -> DataFrame:
+    """Stack the rules' examples, with folds numbered through all rules. A rule with one event has no second."""
+    rules = [
+        f"{number * folds} + fold, {first}, {second[0] if second else f'IF(false, {first}, NULL)'}"
+        for number, (first, *second) in enumerate(RULES.values())
+    ]
+    stacked = folded.selectExpr("delay_weather_min", f"stack({len(RULES)}, {', '.join(rules)}) AS (fold, a, b)")
+    features = [f"{event}.{name} AS {event}_{name}" for event in "ab" for name in _FEATURES]
+    return stacked.selectExpr("delay_weather_min", "fold", *features).fillna(0.0, ["a_precip_in", "b_precip_in"])
 
 
 def _mean_over_folds(trials: Sequence[validation.Trial], metric: str) -> float | None:
@@ -55,13 +86,15 @@ def compare_rules(departures: DataFrame, events: DataFrame, folds: int, seed: in
     within each fold; an excess of less than about three times that may well be chance.
     """
     spark = departures.sparkSession
-    has_match = {rule: F.col(rule) for rule in RULES}
+    has_match = {rule: F.coalesce(*attached).isNotNull() for rule, attached in RULES.items()}
     stored = write_parquet(_under_every_rule(departures, events), scratch_path(spark, "rules"), **has_match)
-    folded = with_folds(stored.rows, ["departure_id"], folds, seed)
+    stacked = _one_row_per_rule(with_folds(stored.rows, ["departure_id"], folds, seed), folds)
+
+    def trains(part: int, fold: int) -> bool:
+        return part != fold and part // folds == fold // folds
 
-    encodings = [weather_encoding(*[f"{event}_" for event in attached]) for attached in RULES.values()]
-    validations = [partial(validation.cross_validate, folded, [RIDGE], encoding) for encoding in encodings]
-    trials = dict(zip(RULES, concurrently(spark, *validations), strict=True))
+    validated = validation.cross_validate(stacked, [RIDGE], weather_encoding("a_", "b_"), trains)
+    trials = dict(zip(RULES, batched(validated, folds), strict=True))
     best = min(RULES, key=lambda rule: _mean_over_folds(trials[rule], "mse"))
 
     rows = []

@@ -19,10 +19,10 @@ from groundstop.plans.weather import located, once_each
 LOOK_BACK_MIN = 360
 
 
-def with_active_weather(timed_departures: DataFrame, events: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add how many ``active_events`` have begun and not ended, and the one that began last, ``active``.
+def active_timelines(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How many ``events`` have begun and not ended, and the ``latest`` to begin: by minute, and by whole day.
 
-    The whole days of long events form a timeline of their own. For ``like``, see ``matching.attach``.
+    An event counts in the second timeline on the days that it fills, and in the first for the rest.
     """
     lasting = located(events).where("end_utc > start_utc")
     spans = once_each(lasting, "airport_code", "start_utc", "end_utc", *EVENT_FIELDS[1:]).select(
@@ -36,21 +36,26 @@ def with_active_weather(timed_departures: DataFrame, events: DataFrame, like: Da
         overlay_steps(part, ["airport_code"], {"events": F.sum, "latest": F.max})
         for part in split_whole_days(spans)
     )
+    return by_minute, by_day
+
+
+def with_all_day_weather(timed_departures: DataFrame, by_day: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add ``all_day``: the value of the timeline ``by_day``. For ``like``, see ``matching.attach``."""
     place, day = {"airport_code": F.col("origin_airport")}, F.unix_date(F.col("departure_ts").cast("date"))
-    like = timed_departures if like is None else like
-    rows = attach(timed_departures, by_minute, "part_day", like=like)
-    by_day, is_small = measure_for_broadcast(by_day)
-    rows = look_up(rows, by_day, place, day, "all_day", ids=id_columns(rows), like=like, is_small=is_small)
-    return rows.selectExpr(
-        "* EXCEPT (part_day, all_day)",
-        "coalesce(part_day.events, 0) + coalesce(all_day.events, 0) AS active_events",
-        "greatest(part_day.latest, all_day.latest) AS active",
-    )
+    steps, is_small = measure_for_broadcast(by_day)
+    ids = id_columns(timed_departures)
+    return look_up(timed_departures, steps, place, day, "all_day", ids=ids, like=like, is_small=is_small)
 
 
 def active_weather(departures: DataFrame, events: DataFrame) -> DataFrame:
     """The timed departures that leave during an event, however long ago it began."""
-    exposed = with_active_weather(timed(departures), events).where("active_events > 0")
+    flights, (by_minute, by_day) = timed(departures), active_timelines(events)
+    exposed = (
+        with_all_day_weather(attach(flights, by_minute, "part_day"), by_day, like=flights)
+        .withColumn("active_events", or_zero("part_day.events") + or_zero("all_day.events"))
+        .withColumn("active", F.greatest("part_day.latest", "all_day.latest"))
+        .where("active_events > 0")
+    )
     return exposed.select(
         "departure_id",
         "active_events",

@@ -49,11 +49,15 @@ def _nearest(events: DataFrame, fields: Sequence[str], window_min: int, same_yea
     ).where("since < until")
 
 
-def nearest_events(
-    events: DataFrame, window_min: int = WINDOW_MIN, same_year: bool = True, tie_break: str = "event_id"
-) -> DataFrame:
-    """The timeline of each airport's nearest event. ``tie_break`` orders events with equal start and end."""
-    return _nearest(events, list(dict.fromkeys(["end_utc", tie_break, *EVENT_FIELDS])), window_min, same_year)
+def match_input(events: DataFrame) -> DataFrame:
+    """The columns of ``events`` that decide a match."""
+    return events.select(*MATCH_INPUT, *{"line_no"}.intersection(events.columns))
+
+
+def nearest_events(events: DataFrame, window_min: int = WINDOW_MIN, same_year: bool = True) -> DataFrame:
+    """The timeline of each airport's nearest event. Events that have a ``line_no`` tie by it instead of their id."""
+    fields = ["end_utc", *{"line_no"}.intersection(events.columns), *EVENT_FIELDS]
+    return _nearest(events, fields, window_min, same_year)
 
 
 def nearest_starts(events: DataFrame, window_min: int = WINDOW_MIN) -> DataFrame:
@@ -112,7 +116,7 @@ def matched_examples(
 
 def matched_records(report_records: DataFrame, feed_records: DataFrame) -> DataFrame:
     """The training data set of fresh downloads, in which the position in the feed breaks ties."""
-    timeline = nearest_events(feed_records, tie_break="line_no")
+    timeline = nearest_events(feed_records)
     return as_examples(attach(labelled(report_records), timeline, how="inner"), ["file_name", "line_no"])
 
 
@@ -148,12 +152,17 @@ def matched_in_true_time(departures: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def with_both_ends(timed_departures: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``arrival_ts`` and the matches ``origin`` and ``arrival``. Flights last a minute to a day."""
+def with_arrival_time(timed_departures: DataFrame) -> DataFrame:
+    """Add ``arrival_ts``, which is null unless the flight is scheduled to last a minute to a day."""
     elapsed = F.col("scheduled_elapsed_min")
     plausible = (elapsed >= 1) & (elapsed < MINUTES_PER_DAY + 1)
     arrival = F.when(plausible, plus_minutes(F.col("departure_ts"), F.floor(elapsed)))
-    flights, timeline = timed_departures.withColumn("arrival_ts", arrival), nearest_events(events)
+    return timed_departures.withColumn("arrival_ts", arrival)
+
+
+def with_both_ends(timed_departures: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``arrival_ts`` and the matches ``origin`` and ``arrival``."""
+    flights, timeline = with_arrival_time(timed_departures), nearest_events(events)
     at_origin = attach(flights, timeline, "origin")
     return attach(at_origin, timeline, "arrival", airport="destination_airport", at="arrival_ts", like=flights)
 

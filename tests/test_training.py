@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from groundstop.operators.folds import with_folds
 from groundstop.queries import examples, streams, training
 from groundstop.queries.matches_sql import (
     BUILD_FULL_DATASET,
@@ -210,6 +211,25 @@ def test_match_rules_are_compared_on_the_same_departures(spark, awkward_folder):
         rule: (len(counted), len(ids)) for rule, ids in matched.items()
     }
 
+    def features(sql: str, prefix: str = "") -> brute.Data:
+        return brute.load(
+            awkward_folder,
+            f"""SELECT d.delay_weather_min, m.{prefix}type AS type, m.{prefix}severity AS severity,
+                coalesce(m.{prefix}precip_in, 0) AS precip_in
+            FROM ({BUILD_FULL_DATASET}) d LEFT JOIN ({sql}) m USING (departure_id) ORDER BY departure_id""",
+        )
+
+    ids = rows.frame(spark, "saved_examples", [rows.example(n) for n in counted])
+    fold = column_by_id(with_folds(ids, ["example_id"], 4, seed=5), "fold")
+    for row in results:
+        prefixes = ["origin_", "arrival_"] if row.match_rule == "with_arrival" else [""]
+        parts = [features(statements[row.match_rule], prefix) for prefix in prefixes]
+        x, y, errors = np.hstack([parts[0].x, *(part.x[:, :14] for part in parts[1:])]), parts[0].y, []
+        for train in (fold != k for k in range(4)):
+            w = np.linalg.solve(x[train].T @ x[train] + 0.1 * train.sum() * np.eye(x.shape[1]), x[train].T @ y[train])
+            errors.append(np.mean((x[~train] @ w - y[~train]) ** 2))
+        assert row.mse == approx(np.mean(errors))
+
 
 @pytest.mark.parametrize(
     ("rule", "start", "end", "airport"),
