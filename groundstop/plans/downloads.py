@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundstop.functions.numbers import floor_div, or_zero, total
 from groundstop.functions.text import CodeRule, airport_code
-from groundstop.operators.joins import join_in_tiles
+from groundstop.operators.joins import join_in_tiles, join_lookup
 from groundstop.plans.departures import dated, labelled
 from groundstop.plans.matching import attach, nearest_starts
 from groundstop.sources.reports import HEADER_LINE, classify_reports, is_report, report_records
@@ -13,6 +13,7 @@ from groundstop.sources.weather_feed import feed_records
 from groundstop.storage import materialize
 
 _PERIOD_BUCKET_DAYS = 7
+_FILES_PER_TILE = 250
 
 
 def line_outcomes(report_lines: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _overlaps(periods: DataFrame) -> DataFrame:
     running = periods.select(*keys, F.explode(F.sequence(first_week, last_week)).alias("week"), period.alias("a"))
     beginning = periods.select(*keys, first_week.alias("week"), period.alias("b"))
     return (
-        join_in_tiles(running, beginning, [*keys, "week"], "a", "b")
+        join_in_tiles(running, beginning, [*keys, "week"], ["a"], ["b"], _FILES_PER_TILE)
         .where("a < b AND b.first <= a.last")
         .selectExpr(
             "least(a.file_name, b.file_name) AS file_a",
@@ -65,35 +66,41 @@ def _overlaps(periods: DataFrame) -> DataFrame:
 
 
 def _shared_flights(listings: DataFrame) -> DataFrame:
-    """How many flights two files have in common. Each pair formed here overlaps, so it is a row of the result."""
+    """How many flights two files have in common. Each pair formed here overlaps, so it is a row of the result.
+
+    Flights that the same files list form a group, known by a 128-bit sum over their names. One flight stands for
+    its group, so files are paired once per group and no row ever holds all files of a flight.
+    """
+    files = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "file_name")) for seed in range(2)])
+    groups = (
+        listings.groupBy("flight")
+        .agg(files.alias("files"), F.count("*").alias("listed"))
+        .where("listed > 1")
+        .groupBy("files", "flight.carrier_code")
+        .agg(F.min("flight").alias("flight"), F.count("*").alias("flights"))
+    )
+    members = join_lookup(listings, groups.select("flight", "flights"), ["flight"], ["file_name"])
+    members = materialize(members, "members")
+    earlier = members.withColumnRenamed("file_name", "file_a")
+    later = members.selectExpr("flight", "file_name AS file_b")
     return (
-        listings.selectExpr("*", "posexplode(files) AS (place, file_a)")
-        .selectExpr("*", "explode(slice(files, place + 2, size(files))) AS file_b")
-        .groupBy("file_a", "file_b", "carrier_code")
+        join_in_tiles(earlier, later, ["flight"], ["file_a"], ["file_b"], _FILES_PER_TILE)
+        .where("file_a < file_b")
+        .groupBy("file_a", "file_b", "flight.carrier_code")
         .agg(F.sum("flights").alias("shared_flights"))
     )
 
 
 def overlapping_periods(report_lines: DataFrame) -> DataFrame:
-    """Downloads of the same airport and carrier whose periods overlap, and how many flights they share.
-
-    Flights that the same files list are counted together first, so files are paired, never flights.
-    """
-    listings = (
-        dated(report_records(report_lines).where("carrier_code IS NOT NULL"))
-        .groupBy("flight_day", "flight_number", "origin_airport", "carrier_code", "destination_airport")
-        .agg(F.sort_array(F.collect_set("file_name")).alias("files"))
-        .groupBy("origin_airport", "carrier_code", "files")
-        .agg(F.count("*").alias("flights"), F.min("flight_day").alias("first"), F.max("flight_day").alias("last"))
-    )
-    listings = materialize(listings, "listings")
-    periods = (
-        listings.withColumn("file_name", F.explode("files"))
-        .groupBy("origin_airport", "carrier_code", "file_name")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    """Downloads of the same airport and carrier whose periods overlap, and how many flights they share."""
+    flight = F.struct("origin_airport", "carrier_code", "flight_day", "flight_number", "destination_airport")
+    records = dated(report_records(report_lines).where("carrier_code IS NOT NULL"))
+    listings = materialize(records.select(flight.alias("flight"), "file_name").distinct(), "listings")
+    periods = listings.groupBy("flight.origin_airport", "flight.carrier_code", "file_name").agg(
+        F.min("flight.flight_day").alias("first"), F.max("flight.flight_day").alias("last")
     )
-    shared = _shared_flights(listings).hint("merge")
-    return _overlaps(periods).join(shared, ["file_a", "file_b", "carrier_code"], "left").fillna(0, ["shared_flights"])
+    overlaps, shared = _overlaps(materialize(periods, "periods")), _shared_flights(listings).hint("merge")
+    return overlaps.join(shared, ["file_a", "file_b", "carrier_code"], "left").fillna(0, ["shared_flights"])
 
 
 def code_losses(feed_lines: DataFrame, report_lines: DataFrame) -> DataFrame:
