@@ -1,6 +1,7 @@
 """Jobs that turn downloads and archives into the files that other tools exchange."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql.types import StructType
 from groundstop import schemas, storage
 from groundstop.functions.text import CodeRule
 from groundstop.jobs.steps import guarded, quarantine
+from groundstop.operators.latest import latest_per_key
 from groundstop.plans import destination, weather
+from groundstop.session import concurrently
 from groundstop.sources import archives, key_value
 from groundstop.sources.files import write_csv, write_parquet
 from groundstop.sources.records import accepted, rejected
@@ -20,11 +23,14 @@ from groundstop.sources.weather_feed import parse_feed, read_feed_lines
 log = logging.getLogger(__name__)
 
 
-def _write_download(parsed: DataFrame, columns: StructType, output: str, what: str, strict: bool) -> DataFrame:
+def _write_download(
+    parsed: DataFrame, columns: StructType, output: str, what: str, strict: bool, in_order: bool = False
+) -> DataFrame:
     stored = write_parquet(parsed, f"{output}/parsed", records=F.isnull("reason"))
     records = accepted(stored.rows)
     set_aside = partial(quarantine, rejected(stored.rows), f"{output}/quarantine", f"malformed {what}", strict)
-    export = partial(write_csv, records.selectExpr(*columns.names), f"{output}/csv", header=False)
+    lines = records.orderBy("line_no") if in_order else records
+    export = partial(write_csv, lines.selectExpr(*columns.names), f"{output}/csv", header=False)
     guarded(parsed.sparkSession, [set_aside], export, strict)
     log.info("Wrote %d %s to %s/csv", stored.tallies["records"], what, output)
     return records
@@ -53,7 +59,8 @@ def clean_weather(
     """
     storage.require_new(spark, output)
     parsed = parse_feed(read_feed_lines(spark, feed), strip)
-    return _write_download(parsed, schemas.WEATHER_EVENTS, output, "weather records", strict)
+    # The order of the lines decides between tied events, so the written files keep it.
+    return _write_download(parsed, schemas.WEATHER_EVENTS, output, "weather records", strict, in_order=True)
 
 
 def split_weather(spark: SparkSession, events: str, output: str) -> DataFrame:
@@ -76,6 +83,32 @@ def merge_destinations(spark: SparkSession, departures: str, events: str, output
     return archives.read_merged_flights(spark, output)
 
 
+def merge_downloads(
+    spark: SparkSession, reports: str, feed: str, output: str, strip: CodeRule = CodeRule.EVERY_K, strict: bool = False
+) -> DataFrame:
+    """Merge downloaded departures with the latest version of each same-day event at their destination.
+
+    Under ``output``, ``csv`` gets the pairs with a header and ``quarantine`` the malformed records of both
+    downloads, which fail a ``strict`` run. Returns the rows as they load back.
+    """
+    storage.require_new(spark, output)
+
+    def records(parse: Callable[[], DataFrame], name: str) -> DataFrame:
+        parsed = storage.materialize(parse(), name)
+        quarantine(rejected(parsed), f"{output}/quarantine/{name}", f"malformed records of {name}", strict)
+        return accepted(parsed)
+
+    flights, reported = concurrently(
+        spark,
+        partial(records, lambda: parse_reports(read_report_lines(spark, reports)), "departures"),
+        partial(records, lambda: parse_feed(read_feed_lines(spark, feed), strip), "weather"),
+    )
+    merged = destination.merged_flights(flights, latest_per_key(reported, ["event_id"], "line_no"))
+    write_csv(merged, f"{output}/csv", header=True)
+    log.info("Wrote the merged flights to %s/csv", output)
+    return archives.read_merged_flights(spark, f"{output}/csv")
+
+
 def export_pairs(spark: SparkSession, data_set: str, output: str, sequence_file: bool = False) -> DataFrame:
     """Export a data set as key and value text: CSV with a header, or a Hadoop SequenceFile.
 
@@ -83,11 +116,15 @@ def export_pairs(spark: SparkSession, data_set: str, output: str, sequence_file:
     """
     storage.require_new(spark, output)
     pairs = key_value.encode_pairs(archives.read_examples(spark, data_set))
-    if sequence_file:
-        key_value.write_sequence_file(pairs, output)
-        written = key_value.read_sequence_file(spark, output)
-    else:
-        key_value.write_pairs_csv(pairs, output)
-        written = key_value.read_pairs_csv(spark, output)
+    (key_value.write_sequence_file if sequence_file else key_value.write_pairs_csv)(pairs, output)
     log.info("Wrote the keys and values to %s", output)
-    return key_value.decode_pairs(written)
+    return archives.read_pairs(spark, output)
+
+
+def import_pairs(spark: SparkSession, pairs: str, output: str) -> DataFrame:
+    """Turn keys and values, as CSV or as a Hadoop SequenceFile, into a Parquet data set, once for all later jobs."""
+    storage.require_new(spark, output)
+    examples = archives.read_pairs(spark, pairs).withColumn("example_id", F.monotonically_increasing_id())
+    imported = write_parquet(examples.select(schemas.SAVED_EXAMPLES.names), output)
+    log.info("Imported %d examples to %s", imported.count, output)
+    return imported.rows

@@ -6,22 +6,28 @@ from pyspark.sql import functions as F
 from groundstop.operators.latest import latest_per_key
 from groundstop.plans import matching
 from groundstop.plans.departures import labelled
-from groundstop.plans.matching import DEPARTURE_FIELDS, EVENT_FIELDS, MATCH_INPUT
+from groundstop.plans.matching import DEPARTURE_FIELDS, EVENT_FIELDS, match_input
 
 
 def delivery_of(feed_records: DataFrame) -> DataFrame:
-    """The last record of every event id, as far as matching reads it."""
-    return latest_per_key(feed_records.select("line_no", *MATCH_INPUT), ["event_id"], "line_no").drop("line_no")
+    """The last record of every event id, as far as matching reads it. Its lines follow those of any archive."""
+    latest = latest_per_key(match_input(feed_records), ["event_id"], "line_no")
+    return latest.withColumn("line_no", F.try_add("line_no", F.lit(2**62)))
+
+
+def _with_delivery(events: DataFrame, delivery: DataFrame, how: str) -> DataFrame:
+    stored = match_input(events).join(delivery.select("event_id"), "event_id", how)
+    return stored.unionByName(delivery.select(stored.columns))
 
 
 def revised(events: DataFrame, delivery: DataFrame) -> DataFrame:
     """The events once the ``delivery`` has replaced or added its own."""
-    return events.join(delivery, "event_id", "left_anti").select(*MATCH_INPUT).unionByName(delivery)
+    return _with_delivery(events, delivery, "left_anti")
 
 
 def old_and_new(events: DataFrame, delivery: DataFrame) -> DataFrame:
     """The delivered events together with the rows that they replace."""
-    return events.join(delivery, "event_id", "left_semi").select(*MATCH_INPUT).unionByName(delivery)
+    return _with_delivery(events, delivery, "left_semi")
 
 
 def match_changes(saved: DataFrame, departures: DataFrame, events: DataFrame, moved: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundstop.jobs import maintain, prepare
 from groundstop.plans import departures
 from groundstop.queries.folder import Tables
+from groundstop.storage import scratch_path
 
 
 def ingest_departure_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,5 +57,7 @@ def key_value_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the saved examples as a Hadoop SequenceFile, as RDD programs read them, and load it back."""
-    return Tables(spark, folder).run(prepare.export_pairs, "saved_examples", sequence_file=True)
+    """Export the saved examples as a Hadoop SequenceFile, as RDD programs read them, and import it as Parquet."""
+    output = scratch_path(spark, "exchange")
+    prepare.export_pairs(spark, Tables(spark, folder).path("saved_examples"), f"{output}/pairs", sequence_file=True)
+    return prepare.import_pairs(spark, f"{output}/pairs", f"{output}/imported").drop("example_id")

@@ -23,10 +23,7 @@ WITH {REPORT_RECORDS}, {FEED_RECORDS}, {scheduled("report_records")}
 SELECT file_name, line_no, {_EXAMPLE}
 FROM {nearest(events="feed_records", key="d.file_name, d.line_no", tie="line_no")}"""
 
-MATCH_PREPARED_FILES = f"""
-WITH {REPORT_RECORDS}, {FEED_RECORDS}, {scheduled("report_records")},
-unnumbered AS (SELECT *, (event_id, coalesce(type, ''), coalesce(severity, ''), precip_in) AS tie FROM feed_records)
-SELECT {_EXAMPLE} FROM {nearest(events="unnumbered", key="d.file_name, d.line_no", tie="tie")}"""
+MATCH_PREPARED_FILES = f"SELECT {_EXAMPLE} FROM ({RAW_FILES_TO_MATCHED_DATASET})"
 
 MATCH_WITH_REPAIRED_CODES = f"""
 WITH {REPORT_RECORDS}, {FEED_RECORDS}, {scheduled("report_records")},

@@ -68,6 +68,7 @@ REPORT_LINES = combine(REPORT_POSITION, schema(line=TEXT))
 REPORT_RECORDS = combine(REPORT_POSITION, FLIGHT)
 REPORT_REJECTS = combine(REPORT_POSITION, REJECTION)
 PARSED_REPORTS = combine(REPORT_REJECTS, FLIGHT)
+MERGED_RECORDS = combine(SPLIT_WEATHER, without(REPORT_RECORDS, "destination_airport"))
 
 FEED_POSITION = schema(line_no=LONG)
 FEED_LINES = combine(FEED_POSITION, schema(line=TEXT))
@@ -107,6 +108,13 @@ FOLD_POSITIONS = schema(example_id=LONG, position=LONG, fold=INT)
 FOLD_PREDICTIONS = schema(example_id=LONG, fold=INT, label=DOUBLE, prediction=DOUBLE)
 TABULAR_ERRORS = schema(evaluation=TEXT, train_rows=LONG, test_rows=LONG, mae=DOUBLE)
 SWEEP_RESULTS = combine(schema(experiment=TEXT), TRIALS)
+CANDIDATES = combine(
+    schema(model_type=TEXT, has_intercept=BOOLEAN, reg_param=DOUBLE, objective=DOUBLE),
+    COEFFICIENTS,
+    schema(validation_mse=DOUBLE, test_mse=DOUBLE, current_mse=DOUBLE, chosen=BOOLEAN, promoted=BOOLEAN),
+)
+FACTOR_MODEL = schema(term=TEXT, level=TEXTS, effect=DOUBLE)
+HELD_OUT_FORECASTS = schema(example_id=LONG, label=DOUBLE, baseline=DOUBLE, prediction=DOUBLE)
 STORED_MODEL_METRICS = combine(schema(model_name=TEXT, examples=LONG, diverged=BOOLEAN), METRICS)
 CORRELATIONS = schema(slot_a=INT, slot_b=INT, correlation=DOUBLE, collinear=BOOLEAN)
 RULE_COMPARISON = combine(

@@ -4,6 +4,9 @@ Each takes Parquet, as plain files or as a table that another job maintains, and
 in which the same data is exchanged.
 """
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,11 +14,16 @@ from pyspark.sql.types import StructType
 from groundstop import schemas, storage
 from groundstop.errors import MissingInput
 from groundstop.sources import key_value
-from groundstop.sources.files import read_csv, read_parquet
-from groundstop.sources.lines import with_block, with_line_numbers
+from groundstop.sources.files import read_csv, read_parquet, write_parquet
+from groundstop.sources.prepared import parse_prepared
+from groundstop.sources.records import accepted, rejected
 from groundstop.sources.tables import data_folders
 from groundstop.storage import FileFormat
 
+log = logging.getLogger(__name__)
+
+SetAside = Callable[[DataFrame, str], object]
+
 
 def _format(spark: SparkSession, path: str, what: str) -> FileFormat:
     storage.require_input(spark, path, what)
@@ -26,29 +34,53 @@ def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return read_parquet(spark, data_folders(spark, path), schema)
 
 
-def read_departures(spark: SparkSession, path: str) -> DataFrame:
-    """Departures from Parquet, or from headerless CSV of 18 columns, where the position is the id."""
+def _warn_of(malformed: DataFrame, what: str) -> None:
+    listed = write_parquet(malformed, storage.scratch_path(malformed.sparkSession, "malformed"))
+    if listed.count:
+        log.warning("Left out %d malformed lines of %s, which are listed in %s", listed.count, what, listed.path)
+
+
+def read_departures(spark: SparkSession, path: str, set_aside: SetAside = _warn_of) -> DataFrame:
+    """Departures from Parquet, or from headerless CSV of 18 columns, where the position is the id.
+
+    Malformed lines of CSV are passed to ``set_aside`` with their position and the reason.
+    """
     if _format(spark, path, "departures") is FileFormat.PARQUET:
         return _read_table(spark, path, schemas.DEPARTURES)
-    flights = with_block(read_csv(spark, path, schemas.FLIGHT, header=False))
-    return with_line_numbers(flights, "departure_id", per_file=False).selectExpr(*schemas.DEPARTURES.names)
+    parsed = parse_prepared(spark, path, schemas.FLIGHT, required="origin_airport")
+    set_aside(rejected(parsed), "departures")
+    return accepted(parsed).selectExpr("line_no AS departure_id", *schemas.FLIGHT.names)
+
 
+def read_weather_events(
+    spark: SparkSession, path: str, set_aside: SetAside = _warn_of, numbered: bool = False
+) -> DataFrame:
+    """Weather events from Parquet, or from headerless CSV of 14 columns; ``set_aside`` gets its malformed lines.
 
-def read_weather_events(spark: SparkSession, path: str) -> DataFrame:
-    """Weather events from Parquet, or from headerless CSV of 14 columns."""
+    If ``numbered``, events from CSV keep their ``line_no``, by which matching then breaks ties.
+    """
     if _format(spark, path, "weather events") is FileFormat.PARQUET:
         return _read_table(spark, path, schemas.WEATHER_EVENTS)
-    return read_csv(spark, path, schemas.WEATHER_EVENTS, header=False)
+    parsed = parse_prepared(spark, path, schemas.WEATHER_EVENTS, required="event_id")
+    set_aside(rejected(parsed), "events")
+    return accepted(parsed).select((schemas.FEED_RECORDS if numbered else schemas.WEATHER_EVENTS).names)
 
 
-def read_archives(spark: SparkSession, departures: str, events: str) -> tuple[DataFrame, DataFrame]:
-    return read_departures(spark, departures), read_weather_events(spark, events)
+def read_archives(
+    spark: SparkSession, departures: str, events: str, set_aside: SetAside = _warn_of
+) -> tuple[DataFrame, DataFrame]:
+    """Both archives, as matching takes them."""
+    return read_departures(spark, departures, set_aside), read_weather_events(spark, events, set_aside, numbered=True)
 
 
 def read_merged_flights(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV of departures merged with the weather at their destination."""
+    """The CSV of archived or downloaded departures merged with the weather at their destination."""
     storage.require_input(spark, path, "merged flights")
-    return read_csv(spark, path, schemas.MERGED_FLIGHTS, header=True, line_breaks=True)
+    header = spark.read.text(storage.literal_glob(path)).first()
+    for schema in (schemas.MERGED_FLIGHTS, schemas.MERGED_RECORDS):
+        if header and header.value.split(",") == schema.names:
+            return read_csv(spark, path, schema, header=True, line_breaks=True)
+    raise MissingInput(f"{path} does not begin with the header of merged flights")
 
 
 def read_stored_models(spark: SparkSession, path: str) -> DataFrame:
@@ -61,18 +93,26 @@ def read_carriers(spark: SparkSession, path: str) -> DataFrame:
     return _read_table(spark, path, schemas.CARRIERS)
 
 
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The examples in a CSV or SequenceFile of keys and values, each beside the text of its value."""
+    is_binary = _format(spark, path, "keys and values") is FileFormat.SEQUENCE_FILE
+    read = key_value.read_sequence_file if is_binary else key_value.read_pairs_csv
+    return key_value.decode_pairs(read(spark, path))
+
+
 def read_examples(spark: SparkSession, path: str) -> DataFrame:
     """A saved data set with an ``example_id`` on every row.
 
-    That is the output of any matching job, or key and value pairs as CSV or as a SequenceFile.
+    That is the output of any matching job, or key and value pairs as CSV. A SequenceFile passes through Python
+    row by row, so it is imported once instead of being decoded by every job.
     """
     match _format(spark, path, "data set"):
         case FileFormat.PARQUET:
             stored = spark.read.parquet(*map(storage.literal_glob, data_folders(spark, path)))
         case FileFormat.SEQUENCE_FILE:
-            stored = key_value.decode_pairs(key_value.read_sequence_file(spark, path)).drop("value")
+            raise MissingInput(f"{path} is a SequenceFile; the command import-pairs turns it into a data set")
         case FileFormat.TEXT:
-            stored = key_value.decode_pairs(key_value.read_pairs_csv(spark, path)).drop("value")
+            stored = read_pairs(spark, path).drop("value")
     wanted = schemas.without(schemas.SAVED_EXAMPLES, "example_id").names
     lacking = [name for name in wanted if name not in stored.columns]
     if lacking:

@@ -1,5 +1,6 @@
 """Parquet and CSV files with fixed schemas. Writing never replaces anything."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,8 +12,11 @@ from groundstop.storage import literal_glob
 # Quotes inside a field are doubled, and blanks are data.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Spark reads a quoted empty field as null unless null has another spelling. This one is no Unicode text.
-_UNUSED_SPELLING = chr(0xFFFF)
+# Spark reads a quoted empty field as null unless null has another spelling. No file can have foreseen this one.
+_UNUSED_SPELLING = uuid.uuid4().hex
+
+# A file whose fields may hold line breaks is read by a single task, so no file gets more rows than this.
+CSV_PART_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -43,9 +47,8 @@ def write_parquet(rows: DataFrame, path: str, **tallies: Column) -> Written:
 
 def write_csv(rows: DataFrame, path: str, header: bool) -> None:
     """Write a folder of CSV files. Null is an empty field, empty text is a pair of quotes."""
-    rows.write.options(
-        header=header, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **_CSV_DIALECT
-    ).csv(path)
+    writer = rows.write.options(header=header, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **_CSV_DIALECT)
+    writer.option("maxRecordsPerFile", CSV_PART_ROWS).csv(path)
 
 
 def read_csv(

@@ -15,7 +15,7 @@ from groundstop import storage
 from groundstop.errors import MissingInput
 from groundstop.sources.files import Written, read_parquet, write_parquet
 
-_COMPLETE = "_SUCCESS"
+COMPLETE = "_SUCCESS"
 
 
 def _value_of(folder: str) -> int:
@@ -24,13 +24,13 @@ def _value_of(folder: str) -> int:
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version under ``path``, if there is one."""
-    markers = storage.find(spark, path, f"version=*/{_COMPLETE}")
+    markers = storage.find(spark, path, f"version=*/{COMPLETE}")
     return f"{path}/{markers[-1].partition('/')[0]}" if markers else None
 
 
 def current_partitions(spark: SparkSession, path: str, pattern: str = "*=*") -> dict[str, str]:
     """For each partition under ``path`` that has a complete version, the folder of its newest one."""
-    markers = (marker.split("/") for marker in storage.find(spark, path, f"{pattern}/version=*/{_COMPLETE}"))
+    markers = (marker.split("/") for marker in storage.find(spark, path, f"{pattern}/version=*/{COMPLETE}"))
     return {partition: f"{path}/{partition}/{version}" for partition, version, _ in markers}
 
 
@@ -45,12 +45,20 @@ def data_folders(spark: SparkSession, path: str) -> list[str]:
     return folders or [path]
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the current files at ``path`` do, in name, size or time. No file is opened."""
+    storage.require_input(spark, path, "input")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load(list(map(storage.literal_glob, data_folders(spark, path))))
+    return f"{path}@{files.selectExpr('hex(bit_xor(xxhash64(path, length, modificationTime)))').first()[0]}"
+
+
 def publish[T](spark: SparkSession, path: str, write: Callable[[str], T]) -> T:
     """Let ``write`` fill a new version folder under ``path``, which becomes current once it returns."""
     number = 1 + max(map(_value_of, storage.find(spark, path, "version=*")), default=0)
     folder = f"{path}/version={number:09d}"
     result = write(folder)
-    storage.touch(spark, f"{folder}/{_COMPLETE}")
+    storage.touch(spark, f"{folder}/{COMPLETE}")
     return result
 
 

@@ -93,7 +93,11 @@ def test_stored_text_is_never_run(spark, tmp_path):
 def test_exported_pairs_load_as_a_data_set(spark, awkward_folder, tmp_path, sequence_file):
     output = tmp_path / "pairs"
     prepare.export_pairs(spark, *paths(awkward_folder, "saved_examples"), str(output), sequence_file)
-    loaded = archives.read_examples(spark, str(output))
+    if sequence_file:
+        with pytest.raises(MissingInput, match="import-pairs"):
+            archives.read_examples(spark, str(output))
+        prepare.import_pairs(spark, str(output), f"{output}-imported")
+    loaded = archives.read_examples(spark, f"{output}-imported" if sequence_file else str(output))
     assert_rows(loaded.drop("example_id"), duck(awkward_folder).sql(EXPORTED).fetchall())
     assert loaded.select("example_id").distinct().count() == loaded.count()
     assert next(output.glob("part-*")).read_bytes().startswith(b"SEQ" if sequence_file else b"key,value\n")
