@@ -1,24 +1,25 @@
 """Jobs that build and refresh the training data set of departures matched with weather."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop import schemas
+from groundstop import schemas, storage
 from groundstop.functions.text import CodeRule
 from groundstop.jobs import prepare
 from groundstop.jobs.steps import guarded, quarantine, stage
 from groundstop.plans import matching, quality, revisions
-from groundstop.plans.departures import dated, in_years
+from groundstop.plans.departures import in_years, labelled, of_years
+from groundstop.plans.weather import complete, starts_in
 from groundstop.session import concurrently
 from groundstop.sources import archives
 from groundstop.sources.files import Written, read_parquet, write_parquet
 from groundstop.sources.records import accepted
-from groundstop.sources.tables import PartitionedTable
+from groundstop.sources.tables import PartitionedTable, fingerprint
 from groundstop.sources.weather_feed import feed_records, read_feed_lines
 from groundstop.storage import materialize
 
@@ -44,15 +45,20 @@ def build_dataset(
 ) -> Written:
     """Attach the nearest weather event to each departure and save the training data set.
 
-    It goes to a new folder: ``output`` followed by the run time in UTC. Rows without a usable time or
-    number go to a ``_quarantine`` folder beside it; with ``strict`` they also stop the run. With
+    It goes to a new folder: ``output`` followed by the run time in UTC. Malformed CSV lines and rows without
+    a usable time or number go to a ``_quarantine`` folder beside it; with ``strict`` they also stop the run. With
     ``keep_unmatched``, departures that have no event nearby stay, with the type and severity None.
     """
-    flights, reported = archives.read_archives(spark, departures, events)
     path = f"{output.rstrip('/')}_{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    checks = []
+
+    def set_aside(lines: DataFrame, name: str) -> None:
+        checks.append(partial(quarantine, lines, f"{path}_quarantine/lines_of_{name}", f"malformed {name}", strict))
+
+    flights, reported = archives.read_archives(spark, departures, events, set_aside)
     examples = matching.matched_examples(flights, reported, keep_unmatched, window_min, same_year)
     save = partial(write_parquet, examples, path, matched=F.isnotnull("event_id"), unmatched=F.isnull("event_id"))
-    saved = guarded(spark, _quarantines(flights, reported, f"{path}_quarantine", strict), save, strict)
+    saved = guarded(spark, checks + _quarantines(flights, reported, f"{path}_quarantine", strict), save, strict)
     log.info("Saved %d examples to %s: %s", saved.count, path, saved.tallies)
     return saved
 
@@ -63,12 +69,17 @@ def build_from_downloads(
     """Go from downloaded reports and the raw weather file to the training data set in one restartable run.
 
     Its stages write to ``departures``, ``weather``, ``quarantine`` and ``matched`` under ``output``.
-    Running it again with the same ``output`` skips the stages that finished.
+    Running it again with the same ``output`` skips the stages that finished with the same inputs and options.
     """
+
+    def prepared(name: str, job: Callable, download: str, **options) -> str:
+        run = partial(job, spark, download, **options)
+        return stage(spark, f"{output}/{name}", run, fingerprint(spark, download), options)
+
     ingested, cleaned = concurrently(
         spark,
-        partial(stage, spark, f"{output}/departures", partial(prepare.ingest_reports, spark, reports)),
-        partial(stage, spark, f"{output}/weather", partial(prepare.clean_weather, spark, feed, strip=strip)),
+        partial(prepared, "departures", prepare.ingest_reports, reports),
+        partial(prepared, "weather", prepare.clean_weather, feed, strip=strip),
     )
     flights = accepted(read_parquet(spark, f"{ingested}/parsed", schemas.PARSED_REPORTS))
     reported = accepted(read_parquet(spark, f"{cleaned}/parsed", schemas.PARSED_FEED))
@@ -82,8 +93,8 @@ def build_from_downloads(
 
     matched, _ = concurrently(
         spark,
-        partial(stage, spark, f"{output}/matched", match),
-        partial(stage, spark, f"{output}/quarantine", set_aside),
+        partial(stage, spark, f"{output}/matched", match, ingested, cleaned),
+        partial(stage, spark, f"{output}/quarantine", set_aside, ingested, cleaned),
     )
     return read_parquet(spark, matched, schemas.MATCHED_RECORDS)
 
@@ -96,8 +107,12 @@ def _years(rows: DataFrame, time: str) -> set[int]:
     return {year for (year,) in rows.select(F.year(time)).dropna().distinct().collect()}
 
 
-def _starting_in(events: DataFrame, years: Iterable[int]) -> DataFrame:
-    return events.where(F.year("start_utc").isin(list(years)))
+def _staged_by_year(rows: DataFrame, time: str) -> dict[int, DataFrame]:
+    """Write ``rows`` in one pass into a folder per year, so that the work on a year reads no other."""
+    spark, folder = rows.sparkSession, storage.scratch_path(rows.sparkSession, "years")
+    rows.withColumn("year", F.year(time)).write.partitionBy("year").parquet(folder)
+    names = storage.find(spark, folder, "year=*")
+    return {int(name.removeprefix("year=")): read_parquet(spark, f"{folder}/{name}", rows.schema) for name in names}
 
 
 def backfill_dataset(
@@ -106,20 +121,24 @@ def backfill_dataset(
     """Build the training data set year by year, so that a run that is cut off can resume.
 
     No match crosses a year, so each is a partition of ``table`` that is marked once it is complete. A run
-    does the years that are not, and those in ``rebuild``. Returns all rows of the table.
+    does the years that are not, and those in ``rebuild``, from one scan of each archive. Returns all rows of the table.
     """
     flights, reported = archives.read_archives(spark, departures, events)
     years = _by_year(spark, table)
+    done = set(years.finished()) - set(rebuild)
+    flights = labelled(flights.where(~of_years(done))).select("departure_id", *matching.DEPARTURE_FIELDS)
+    reported = matching.match_input(complete(reported.where(~starts_in(done))))
+    flown, observed = concurrently(
+        spark, partial(_staged_by_year, flights, "departure_ts"), partial(_staged_by_year, reported, "start_utc")
+    )
 
     def build(year: int) -> None:
-        examples = matching.matched_examples(in_years(flights, [year]), _starting_in(reported, [year]))
-        saved = years.partition(year).write(examples)
+        timeline = matching.nearest_events(observed.get(year, reported.limit(0)))
+        matches = matching.attach(flown.get(year, flights.limit(0)), timeline, how="inner")
+        saved = years.partition(year).write(matching.as_examples(matches))
         log.info("Saved %d examples of %d to %s", saved.count, year, saved.path)
 
-    dates = dated(flights.select("flight_date").distinct())
-    flown, observed = concurrently(spark, partial(_years, dates, "flight_day"), partial(_years, reported, "start_utc"))
-    pending = ((flown & observed) - set(years.finished())) | set(rebuild)
-    concurrently(spark, *[partial(build, year) for year in sorted(pending)])
+    concurrently(spark, *[partial(build, year) for year in sorted(flown.keys() & observed.keys() | set(rebuild))])
     return years.read()
 
 
@@ -140,7 +159,7 @@ def refresh_dataset(
     )
     moved = revisions.old_and_new(reported, delivered)
     touched = _years(moved, "start_utc")
-    current = _starting_in(revisions.revised(reported, delivered), touched)
+    current = revisions.revised(reported, delivered).where(starts_in(touched))
     changes = revisions.match_changes(years.read(touched), in_years(flights, touched), current, moved)
     changes = materialize(changes, "changes")
 

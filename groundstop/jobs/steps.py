@@ -1,10 +1,13 @@
 """Steps that several jobs share."""
 
+import hashlib
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groundstop import storage
 from groundstop.errors import BadRecords
 from groundstop.session import concurrently
 from groundstop.sources.files import Written, write_parquet
@@ -30,11 +33,19 @@ def guarded[T](spark: SparkSession, checks: Sequence[Callable[[], object]], work
     return work()
 
 
-def stage(spark: SparkSession, path: str, run: Callable[[str], object]) -> str:
-    """The output folder of a restartable stage. ``run`` fills it unless an earlier run finished doing so."""
+def stage(spark: SparkSession, path: str, run: Callable[[str], object], *recipe: object) -> str:
+    """The output folder of a restartable stage. ``run`` fills it unless an earlier run finished the same ``recipe``.
+
+    The recipe is all that the output depends on: options, and the fingerprints or stage folders of the inputs.
+    """
+    marker = f"_RECIPE-{hashlib.sha256(json.dumps(recipe).encode()).hexdigest()}"
     finished = current_version(spark, path)
-    if finished:
+    if finished and storage.exists(spark, f"{finished}/{marker}"):
         log.info("Reusing the finished stage in %s", finished)
         return finished
+    if finished:
+        log.info("The stage in %s had other inputs or options, so it is run again", finished)
     publish(spark, path, run)
-    return current_version(spark, path)
+    finished = current_version(spark, path)
+    storage.touch(spark, f"{finished}/{marker}")
+    return finished

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop import schemas
@@ -44,10 +44,13 @@ def dated(departures: DataFrame) -> DataFrame:
     return days.where("flight_day IS NOT NULL")
 
 
+def of_years(years: Iterable[int]) -> Column:
+    """Whether a departure's date ends in one of ``years``. The test reaches the scan and needs no parsing."""
+    return reduce(or_, (F.col("flight_date").endswith(f"/{year:04d}") for year in sorted(years)), F.lit(False))
+
+
 def in_years(departures: DataFrame, years: Iterable[int]) -> DataFrame:
-    """The departures whose date ends in one of ``years``. The test reaches the scan and needs no parsing."""
-    endings = (F.col("flight_date").endswith(f"/{year:04d}") for year in years)
-    return departures.where(reduce(or_, endings, F.lit(False)))
+    return departures.where(of_years(years))
 
 
 def latest_flights(departures: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Preparing, merging and profiling weather events."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ def complete(events: DataFrame) -> DataFrame:
     return located(events).where("end_utc IS NOT NULL AND precip_in IS NOT NULL")
 
 
+def starts_in(years: Iterable[int]) -> Column:
+    """Whether an event starts in one of ``years``, as ranges of ``start_utc`` that reach the scan."""
+    new_year = "make_timestamp_ntz({}, 1, 1, 0, 0, 0)".format
+    ranges = [f"start_utc >= {new_year(year)} AND start_utc < {new_year(year + 1)}" for year in sorted(years)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def once_each(events: DataFrame, *columns: Column | str) -> DataFrame:
     """``event_id`` and ``columns``, once per event. Rows with the same id are copies of each other."""
     return events.select("event_id", *columns).distinct()

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward, rows
-from tests.support import data_folder, start_session
+from tests.support import data_folder, plan_of, start_session
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,19 @@ def folder(request):
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every Parquet write in a test, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -12,10 +12,11 @@ from groundstop.errors import BadRecords, InvalidSetting, MissingInput, OutputEx
 from groundstop.functions.text import CodeRule
 from groundstop.jobs import checks, datasets, forecasts, maintain, prepare, training
 from groundstop.models import validation
-from groundstop.models.linear import Intercept
+from groundstop.models.linear import Intercept, ModelType
 from groundstop.plans import matching, weather
 from groundstop.queries.folder import Tables
 from groundstop.sources import archives
+from groundstop.sources.tables import VersionedTable
 from tests import rows
 from tests.support import assert_rows, paths, rows_of
 
@@ -290,3 +291,63 @@ def test_fitted_models_can_be_loaded_by_name(spark, awkward_folder, tmp_path, ou
     for model in training.fit(spark, data_set, output).collect():
         scored = forecasts.score_examples(spark, data_set, output, f"{tmp_path}/{model.model_name}", model.model_name)
         assert scored.selectExpr("avg(residual * residual)").first()[0] == pytest.approx(model.mse)
+
+
+def test_every_unexpected_value_is_reported(spark, tmp_path, output, caplog):
+    made = [rows.example(n, type=f"Kind {n}") for n in range(30)]
+    data_set = rows.write_table(tmp_path / "set", "saved_examples", made)
+    training.train(spark, data_set, seed=1)
+    assert caplog.text.count("Unexpected type 'Kind ") == 30
+    training.train(spark, data_set, seed=1, report=output)
+    assert_rows(spark.read.parquet(output).select("value"), [(example["type"],) for example in made])
+
+
+def test_malformed_lines_of_prepared_files_are_quarantined(spark, tmp_path):
+    # Deliberately damaged lines, made up for the test.
+    flights = [f"{rows.record(1, weather_delay='1.5E1')},ATL", rows.record(2), f"{rows.record(3)},extra,ATL", ""]
+    flights += [f"{rows.record(4, weather_delay=label)},ATL" for label in ("NaN", "1e999")] + [f"{rows.record(5)},"]
+    (tmp_path / "flights.csv").write_text("\n".join(flights))
+    events = [rows.feed_line("W-1", code="ATL"), rows.feed_line("W-2", "soon"), "W-3,Snow"]
+    (tmp_path / "events.csv").write_text("\n".join(events))
+    inputs = f"{tmp_path}/flights.csv", f"{tmp_path}/events.csv"
+    with pytest.raises(BadRecords, match="Found 5 malformed departures"):
+        datasets.build_dataset(spark, *inputs, f"{tmp_path}/strict", strict=True)
+    saved = datasets.build_dataset(spark, *inputs, f"{tmp_path}/set")
+    assert_rows(saved.rows.select("departure_id", "delay_weather_min", "event_id"), [(1, 15.0, "W-1")])
+    faults = {2: "field_count", 3: "field_count", 5: "bad_number", 6: "bad_number", 7: "missing_origin_airport"}
+    for name, expected in {"departures": faults, "events": {2: "bad_time", 3: "field_count"}}.items():
+        listed = spark.read.parquet(f"{saved.path}_quarantine/lines_of_{name}")
+        assert_rows(listed.select("line_no", "reason"), expected.items())
+
+
+def test_tied_events_go_by_file_order_on_every_route(spark, downloads, tmp_path):
+    tied = [rows.feed_line(name, "2016-01-01 09:50:00") for name in ("W-9", "W-10")]
+    (tmp_path / "tied.csv").write_text("\n".join(tied))
+    prepare.ingest_reports(spark, downloads, f"{tmp_path}/departures")
+    prepare.clean_weather(spark, f"{tmp_path}/tied.csv", f"{tmp_path}/weather")
+    prepared = f"{tmp_path}/departures/csv", f"{tmp_path}/weather/csv"
+    for matches in (
+        datasets.build_from_downloads(spark, downloads, f"{tmp_path}/tied.csv", f"{tmp_path}/chain"),
+        datasets.build_dataset(spark, *prepared, f"{tmp_path}/set").rows,
+        datasets.backfill_dataset(spark, *prepared, f"{tmp_path}/years"),
+    ):
+        assert_rows(matches.select("event_id"), [("W-10",)])
+
+
+def test_a_chain_is_run_again_for_another_option_or_input(spark, downloads, feed, output, monkeypatch):
+    assert datasets.build_from_downloads(spark, downloads, feed, output).count() == 1
+    monkeypatch.setattr(prepare, "ingest_reports", stop)
+    assert datasets.build_from_downloads(spark, downloads, feed, output, CodeRule.LEADING_K).count() == 2
+    Path(feed).write_text(rows.FEED_HEADER)
+    assert datasets.build_from_downloads(spark, downloads, feed, output, CodeRule.LEADING_K).count() == 0
+
+
+def test_a_sweep_follows_a_new_version_of_its_data_set_and_its_options(spark, tmp_path, output):
+    table = VersionedTable(spark, f"{tmp_path}/set", schemas.SAVED_EXAMPLES)
+    options = {"grid": [1e9], "model_types": [ModelType.LASSO]}
+    for delay in (1.0, 100.0):
+        table.write(rows.frame(spark, "saved_examples", [rows.example(n, delay) for n in range(200)]))
+        assert_rows(training.sweep(spark, table.path, output, **options).select("mse"), [(delay**2,)])
+    assert training.sweep(spark, table.path, output, intercept=Intercept.FREE, subset=0.5, **options).first().mse == 0
+    thinned = spark.read.parquet(output).where("contains(experiment, 'subset=0.5')")
+    assert thinned.selectExpr("sum(test_rows)").first()[0] == pytest.approx(100, abs=25)

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.operators import joins, sampling
-from groundstop.plans import destination, exposure, matching
+from groundstop.jobs import datasets
+from groundstop.models import match_rules, tabular
+from groundstop.operators import folds, joins
+from groundstop.plans import destination, downloads, exposure, matching
 from groundstop.plans.departures import in_years
 from groundstop.queries.folder import Tables
 from groundstop.sources.reports import report_records
-from tests.support import plan_of, rows_of
+from tests import rows as made
+from tests.support import paths, plan_of, rows_of
 
 PARTITIONS = 16
 ATTACHING = [matching.matched_examples, matching.neighbours, exposure.active_weather, exposure.recent_weather]
@@ -87,6 +90,10 @@ def test_matching_reads_five_departure_columns_and_shuffles_them_once(tables):
     departure_side, scanned = re.search(r"(.*?)FileScan parquet \[(departure_id.*?)\]", plan, re.DOTALL).groups()
     assert departure_side.count("Exchange") == 1
     assert len(scanned.split(",")) == 5
+    # The only other scans look for hot keys, once for each side of the join, and read no more columns.
+    others = re.findall(r"FileScan parquet \[(departure_id.*?)\]", plan)[1:]
+    assert len(others) == plan.count(f"TakeOrderedAndProject(limit={joins.HOT_KEYS}") == 2
+    assert all(len(columns.split(",")) <= 5 for columns in others)
 
 
 @pytest.mark.parametrize("attach", [matching.matched_examples, matching.neighbours, exposure.recent_weather])
@@ -101,6 +108,42 @@ def test_the_year_of_a_backfill_reaches_the_scan(tables):
 
 
 def test_parsing_reports_and_assigning_folds_shuffle_nothing(tables):
-    folded = sampling.with_folds(tables.saved_examples, ["example_id"], 4, seed=5)
+    folded = folds.with_folds(tables.saved_examples, ["example_id"], 4, seed=5)
     for rows in (report_records(tables.report_lines), folded):
         assert not re.search(r"\bExchange", plan_of(rows))
+
+
+def test_a_backfill_scans_each_archive_once_however_many_years(spark, tmp_path, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": 5_000})
+    times = [f"{year}-06-01 10:00" for year in range(2016, 2020)]
+    flights, events = [made.departure(n, time) for n, time in enumerate(times)], [made.event(t, t) for t in times]
+    folder = made.write_folder(tmp_path, departures=flights, weather_events=events)
+    inputs = paths(folder, "departures", "weather_events")
+    assert datasets.backfill_dataset(spark, *inputs, f"{tmp_path}/table").count() == 4
+    assert ["".join(written_plans).count(path) for path in inputs] == [1, 1]
+    datasets.backfill_dataset(spark, *inputs, f"{tmp_path}/table", rebuild=[2016])
+    assert re.search(r"PushedFilters: .*LessThan\(start_utc,2017-01-01T00:00\)", "".join(written_plans))
+
+
+def test_the_pairs_of_many_overlapping_files_are_spread_over_tasks(spark, monkeypatch):
+    names = [f"ATL_{n}_Detailed_Statistics_Departures" for n in range(1_100)]
+    lines = made.frame(spark, "report_lines", [line for name in names for line in made.report(name, [made.record(1)])])
+    paired, join = [], downloads.join_in_tiles
+    monkeypatch.setattr(downloads, "join_in_tiles", lambda *given: paired.append(join(*given)) or paired[-1])
+    pairs = len(names) * (len(names) - 1) // 2
+    assert downloads.overlapping_periods(lines).selectExpr("count(*)", "sum(shared_flights)").first() == (pairs, pairs)
+    for joined in paired:
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(per_task) < 0.4 * sum(per_task)
+    assert len(paired) == 2
+
+
+def test_one_aircraft_shuffles_only_its_own_events(tables, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": 5_000})
+    pairs = tabular.Pairs(tables.departures, tables.weather_events).of_aircraft("X00007", ["city"])
+    [reading_events] = [plan for plan in [*written_plans, plan_of(pairs)] if "weather_events.parquet" in plan]
+    assert not re.search(r"\bExchange", reading_events)
+
+
+def test_all_match_rules_share_one_shuffled_join(tables):
+    assert plan_of(match_rules._under_every_rule(tables.departures, tables.weather_events)).count("SortMergeJoin") == 1
