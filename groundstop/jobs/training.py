@@ -2,26 +2,29 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import partial
-from itertools import batched
+from itertools import batched, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop import schemas
+from groundstop import schemas, storage
 from groundstop.errors import InvalidSetting
 from groundstop.jobs.steps import stage
-from groundstop.models import fitting, validation
+from groundstop.models import factors, fitting, selection, validation
 from groundstop.models.linear import ITERATIONS, PENALTY, Intercept, ModelType, Setting, Solver
-from groundstop.models.scoring import CURRENT_MODEL
+from groundstop.models.metrics import regression_metrics
+from groundstop.models.scoring import CURRENT_MODEL, find_model
 from groundstop.operators import sampling
+from groundstop.operators.folds import with_folds
 from groundstop.operators.sampling import DRAW_A_SEED
 from groundstop.plans import matching, quality
 from groundstop.plans.examples import IDS, drawn_with_total, value_counts
-from groundstop.session import concurrently
+from groundstop.session import concurrently, small_frame
 from groundstop.sources import archives
-from groundstop.sources.files import write_parquet
-from groundstop.sources.tables import PartitionedTable, VersionedTable
+from groundstop.sources.files import read_parquet, write_parquet
+from groundstop.sources.tables import PartitionedTable, VersionedTable, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +34,6 @@ FOLDS = 4
 FOLD_SEED = 5
 PENALTY_GRID = (0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0)
 
-_UNEXPECTED_VALUES_SHOWN = 20
 _SETTINGS_PER_PASS = 32
 
 
@@ -52,10 +54,13 @@ def preview(spark: SparkSession, data_set: str, count: int = PREVIEW_ROWS, seed:
     return drawn_with_total(examples, count, seed)
 
 
-def _report_unexpected(examples: DataFrame) -> None:
+def _report_unexpected(examples: DataFrame, report: str | None) -> None:
     unexpected = quality.unexpected_values(examples, "origin_airport")
-    for row in unexpected.orderBy(F.desc("occurrences")).take(_UNEXPECTED_VALUES_SHOWN):
-        log.info("Unexpected %s %r in %d examples sets no feature", row.field, row.value, row.occurrences)
+    written = write_parquet(unexpected, report or storage.scratch_path(examples.sparkSession, "unexpected"))
+    log.info("%d unexpected types and severities set no feature; they are listed in %s", written.count, written.path)
+    if report is None and log.isEnabledFor(logging.INFO):
+        for row in written.rows.toLocalIterator():
+            log.info("Unexpected %s %r in %d examples", row.field, row.value, row.occurrences)
 
 
 def train(
@@ -67,16 +72,19 @@ def train(
     solver: Solver = Solver.EXACT,
     subset: float = 1.0,
     seed: int = DRAW_A_SEED,
+    report: str | None = None,
 ) -> DataFrame:
     """Train a linear, a lasso and a ridge model on a random ``split`` share of a data set and test on the rest.
 
-    A ``subset`` below 1 first thins the data set to that share. Returns each model's weights and metrics.
+    A ``subset`` below 1 first thins the data set to that share. Every unexpected type and severity goes to
+    the table ``report``, or else to the log. Returns each model's weights and metrics.
     """
+    if report:
+        storage.require_new(spark, report)
     settings = [Setting(model_type, reg_param, solver, iterations=iterations) for model_type in ModelType]
     examples, seed = _load(spark, data_set, subset, seed)
-    trials, _ = concurrently(
-        spark, partial(validation.hold_out, examples, settings, split, seed), partial(_report_unexpected, examples)
-    )
+    hold_out = partial(validation.hold_out, examples, settings, split, seed)
+    trials, _ = concurrently(spark, hold_out, partial(_report_unexpected, examples, report))
     for trial in trials:
         name, model = trial.setting.model_type, trial.model
         log.info("%s: intercept %s, weights %s, %s", name, model.intercept, model.weights, trial.metrics)
@@ -102,7 +110,7 @@ def cross_validate(
     """
     setting = Setting(model_type, reg_param, solver, intercept, iterations)
     examples, seed = _load(spark, data_set, subset, seed)
-    trials = validation.cross_validate(sampling.with_folds(examples, IDS, folds, seed), [setting])
+    trials = validation.cross_validate(with_folds(examples, IDS, folds, seed), [setting])
     for trial in trials:
         log.info("Fold %d took %.2f s: %s", trial.fold, trial.seconds, trial.metrics)
     return validation.trials_frame(spark, trials)
@@ -117,18 +125,23 @@ def sweep(
     iterations: int = ITERATIONS,
     solver: Solver = Solver.EXACT,
     seed: int = FOLD_SEED,
+    model_types: Sequence[ModelType] = tuple(ModelType),
+    intercept: Intercept = Intercept.PENALISED,
+    subset: float = 1.0,
 ) -> DataFrame:
-    """Cross-validate lasso and ridge at each penalty of ``grid`` beside the linear model, and name the best.
+    """Cross-validate each of the ``model_types`` at each penalty of ``grid``, and name the best.
 
-    ``table`` collects the weights and metrics of every setting and fold. Settings that it already holds
-    for the same data set and options are not run again. A fit that diverges is marked and the sweep goes on.
+    ``table`` collects the weights and metrics of every setting and fold. Settings that it already holds for
+    the same files and options are not run again. A fit that diverges is marked and the sweep goes on.
+    A ``subset`` below 1 first thins the data set to that share.
     """
     if seed == DRAW_A_SEED:
         raise InvalidSetting("A sweep needs a fixed seed, so that a restart gets the same folds")
     wanted = dict.fromkeys(
-        Setting(model_type, penalty, solver, iterations=iterations) for model_type in ModelType for penalty in grid
+        Setting(model_type, penalty, solver, intercept, iterations) for model_type in model_types for penalty in grid
     )
-    experiment = f"{data_set} folds={folds} seed={seed} solver={solver} iterations={iterations}"
+    options = f"{folds=} {seed=} {solver=!s} {iterations=} {intercept=!s} {subset=}"
+    experiment = f"{fingerprint(spark, data_set)} {options}"
     results = PartitionedTable(spark, table, schemas.SWEEP_RESULTS, "run")
 
     def recorded() -> DataFrame:
@@ -139,13 +152,15 @@ def sweep(
     pending = [setting for setting in wanted if (setting.model_type, setting.reg_param) not in finished]
     log.info("%d of %d settings are left to run", len(pending), len(wanted))
     if pending:
-        folded = sampling.with_folds(archives.read_examples(spark, data_set), IDS, folds, seed)
+        examples, _ = _load(spark, data_set, subset, seed)
+        folded = with_folds(examples, IDS, folds, seed)
         for run, settings in enumerate(batched(pending, _SETTINGS_PER_PASS), max(runs, default=0) + 1):
             trials = validation.trials_frame(spark, validation.cross_validate(folded, settings))
             results.add(run, trials.withColumn("experiment", F.lit(experiment)).coalesce(1))
 
     in_grid = recorded().where((F.col("model_type") == str(ModelType.LINEAR)) | F.col("reg_param").isin(*grid))
-    return validation.compare(in_grid, ["model_type", "reg_param"])
+    asked_for = in_grid.where(F.col("model_type").isin(*map(str, model_types)))
+    return validation.compare(asked_for, ["model_type", "reg_param"])
 
 
 def _save_models(models: DataFrame, table: str) -> DataFrame:
@@ -180,7 +195,7 @@ def match_and_fit(
     """Go from the archives to a ridge model, stored as the current one, in one restartable run.
 
     Under ``output``, ``matched`` gets the data set and ``models`` the model. Running it again with the
-    same ``output`` does not match again.
+    same ``output`` does not match again, unless an archive has changed.
     """
     setting = Setting(ModelType.RIDGE, reg_param)
 
@@ -189,6 +204,68 @@ def match_and_fit(
         saved = write_parquet(matching.matched_examples(flights, reported), folder)
         log.info("Saved %d examples to %s", saved.count, folder)
 
-    examples = archives.read_examples(spark, stage(spark, f"{output}/matched", match))
+    inputs = concurrently(spark, *[partial(fingerprint, spark, path) for path in (departures, events)])
+    examples = archives.read_examples(spark, stage(spark, f"{output}/matched", match, *inputs))
     model = fitting.fitted_models(spark, fitting.weather_moments(examples), {CURRENT_MODEL: setting})
     return _save_models(model.coalesce(1), f"{output}/models")
+
+
+def promote(
+    spark: SparkSession,
+    data_set: str,
+    models: str,
+    output: str,
+    model_types: Sequence[ModelType] = tuple(ModelType),
+    penalties: Sequence[float] = (PENALTY,),
+    intercepts: Sequence[Intercept] = (Intercept.PENALISED, Intercept.NONE),
+    subset: float = 1.0,
+    seed: int = FOLD_SEED,
+) -> DataFrame:
+    """Choose a model on past years, and publish it if it beats the current one of ``models`` on the latest year.
+
+    Under ``output``, ``candidates`` gets every candidate's weights and errors, which are returned. On promotion,
+    ``models`` gets a new version of the model table that keeps the replaced model; it can be the next run's input.
+    A restart reuses the candidates only if the files of both inputs and all options are unchanged.
+    """
+    choices = product(model_types, penalties, intercepts)
+    settings = list(dict.fromkeys(Setting(kind, penalty, intercept=chosen) for kind, penalty, chosen in choices))
+    stored = archives.read_stored_models(spark, models)
+    examples, seed = _load(spark, data_set, subset, seed)
+
+    def compare(folder: str) -> None:
+        write_parquet(selection.candidates(examples, settings, find_model(stored)).coalesce(1), folder)
+
+    inputs = concurrently(spark, *[partial(fingerprint, spark, path) for path in (data_set, models)])
+    compared = stage(spark, f"{output}/candidates", compare, *inputs, list(map(astuple, settings)), subset, seed)
+    candidates = read_parquet(spark, compared, schemas.CANDIDATES)
+    if winner := candidates.where("promoted").first():
+        successors = selection.with_new_current(stored, winner).coalesce(1)
+        published = stage(spark, f"{output}/models", partial(write_parquet, successors), compared)
+        log.info("Promoted %s to the current model in %s", winner.model_type, published)
+    else:
+        log.info("No candidate beats the current model")
+    return candidates
+
+
+def train_nonlinear(spark: SparkSession, data_set: str, output: str) -> DataFrame:
+    """Learn weather delay from weather, airport and time together, and forecast the held-out latest year.
+
+    Under ``output``, ``model`` gets the model, ``forecasts`` its predictions beside the mean of each weather
+    class, which are returned, and ``metrics`` the errors of both. Fewer than two years give no rows.
+    """
+    storage.require_new(spark, output)
+    examples, year = archives.read_examples(spark, data_set), F.year("departure_ts")
+    first, latest = examples.agg(F.min(year), F.max(year)).first()
+    if first == latest:
+        log.warning("The data set has fewer than two years, so none can be held out")
+        return small_frame(spark, [], schemas.HELD_OUT_FORECASTS)
+    is_past = F.expr(f"departure_ts < make_timestamp_ntz({latest}, 1, 1, 0, 0, 0)")
+    cells = factors.training_cells(examples.where(is_past))
+    model = write_parquet(factors.fit(cells), f"{output}/model").rows
+    predicted = factors.with_prediction(factors.with_class_mean(examples.where(~is_past), cells), model)
+    labelled = predicted.withColumnRenamed("delay_weather_min", "label")
+    forecasts = write_parquet(labelled.select(schemas.HELD_OUT_FORECASTS.names), f"{output}/forecasts").rows
+    both = forecasts.selectExpr("label", "stack(2, 'model', prediction, 'baseline', baseline) AS (name, prediction)")
+    for metrics in write_parquet(regression_metrics(both, ["name"]), f"{output}/metrics").rows.collect():
+        log.info("On %d: %s", latest, metrics.asDict())
+    return forecasts

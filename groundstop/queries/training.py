@@ -10,7 +10,7 @@ from groundstop.jobs.training import FOLD_SEED, FOLDS
 from groundstop.models import fitting, logistic, match_rules, validation
 from groundstop.models.encoding import WEATHER
 from groundstop.models.linear import PENALTY, RIDGE, ModelType, Setting, Solver
-from groundstop.operators.sampling import with_folds
+from groundstop.operators.folds import with_folds
 from groundstop.plans.examples import IDS
 from groundstop.queries.examples import SAMPLE_SEED
 from groundstop.queries.folder import Tables
@@ -132,3 +132,13 @@ def compare_match_rules(spark: SparkSession, folder: str) -> DataFrame:
         return match_rules.compare_rules(tables.departures, tables.weather_events, FOLDS, FOLD_SEED)
     except TooFewRows:
         return small_frame(spark, [], schemas.RULE_COMPARISON)
+
+
+def select_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose model type and intercept on past years, and publish the choice if it beats the model in use."""
+    return Tables(spark, folder).run(training.promote, "saved_examples", "stored_models")
+
+
+def train_nonlinear_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast the latest year from weather, airport and time together, beside the mean of each weather class."""
+    return Tables(spark, folder).run(training.train_nonlinear, "saved_examples")
