@@ -1,15 +1,18 @@
 """Jobs that predict delays, with a stored weather model or with the tabular model."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop import schemas, storage
-from groundstop.models import scoring, tabular, validation
+from groundstop.jobs import prepare
+from groundstop.models import factors, scoring, tabular, validation
 from groundstop.models.linear import LinearModel
 from groundstop.models.scoring import CURRENT_MODEL
+from groundstop.session import concurrently
 from groundstop.sources import archives
-from groundstop.sources.files import write_parquet
+from groundstop.sources.files import read_parquet, write_parquet
 from groundstop.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -33,6 +36,15 @@ def score_examples(
     return _write_predictions(scoring.scored_examples(archives.read_examples(spark, data_set), model), output)
 
 
+def score_nonlinear(spark: SparkSession, data_set: str, model: str, output: str) -> DataFrame:
+    """Write the prediction of a ``model`` from ``train_nonlinear`` for every example of a data set."""
+    storage.require_new(spark, output)
+    storage.require_input(spark, model, "model")
+    stored = read_parquet(spark, model, schemas.FACTOR_MODEL)
+    predicted = factors.with_prediction(archives.read_examples(spark, data_set), stored)
+    return _write_predictions(predicted.selectExpr("example_id", "prediction", "delay_weather_min AS label"), output)
+
+
 def score_departures(
     spark: SparkSession, departures: str, events: str, models: str, output: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
@@ -43,6 +55,24 @@ def score_departures(
     return _write_predictions(scoring.forecasts(flights, reported, model), output)
 
 
+def _save_tabular(spark: SparkSession, model: LinearModel | None, table: str) -> DataFrame:
+    saved = VersionedTable(spark, table, schemas.TABULAR_MODEL).write(tabular.model_frame(spark, model))
+    log.info("Saved the tabular model to %s", saved.path)
+    return saved.rows
+
+
+def _load_tabular(spark: SparkSession, table: str) -> LinearModel | None:
+    row = VersionedTable(spark, table, schemas.TABULAR_MODEL).read().first()
+    return row and tabular.model_of(row)
+
+
+def _validate_tabular(pairs: DataFrame, table: str, folds: int, seed: int) -> DataFrame:
+    spark, trials = pairs.sparkSession, tabular.validate(pairs, folds, seed)
+    _save_tabular(spark, trials[-1].model, table)
+    evaluation = f"IF(fold = {folds}, 'test', concat('fold_', fold + 1)) AS evaluation"
+    return validation.trials_frame(spark, trials).selectExpr(evaluation, "train_rows", "test_rows", "mae")
+
+
 def train_tabular(
     spark: SparkSession, departures: str, events: str, table: str, folds: int = TABULAR_FOLDS, seed: int = TABULAR_SEED
 ) -> DataFrame:
@@ -50,18 +80,35 @@ def train_tabular(
 
     Returns the mean absolute error of each fold and of the final test on a held-out fifth.
     """
-    flights, reported = archives.read_archives(spark, departures, events)
-    trials = tabular.validate(flights, reported, folds, seed)
-    saved = VersionedTable(spark, table, schemas.TABULAR_MODEL).write(tabular.model_frame(spark, trials[-1].model))
-    log.info("Saved the tabular model to %s", saved.path)
-    evaluation = f"IF(fold = {folds}, 'test', concat('fold_', fold + 1)) AS evaluation"
-    return validation.trials_frame(spark, trials).selectExpr(evaluation, "train_rows", "test_rows", "mae")
+    pairs = tabular.model_pairs(*archives.read_archives(spark, departures, events))
+    return _validate_tabular(pairs, table, folds, seed)
 
 
-def _tabular_model(flights: DataFrame, reported: DataFrame, table: str | None) -> LinearModel | None:
-    if table is None:
-        return tabular.fit_to_all_pairs(flights, reported)
-    return tabular.model_of(VersionedTable(flights.sparkSession, table, schemas.TABULAR_MODEL).read().first())
+def train_merged(
+    spark: SparkSession, merged: str, table: str, folds: int = TABULAR_FOLDS, seed: int = TABULAR_SEED
+) -> DataFrame:
+    """Validate and keep the tabular model as ``train_tabular`` does, from a merged file instead of the archives."""
+    return _validate_tabular(archives.read_merged_flights(spark, merged), table, folds, seed)
+
+
+def fit_merged(spark: SparkSession, merged: str, table: str) -> DataFrame:
+    """Fit the tabular model to all pairs of a merged file, and keep it in ``table`` with its scaling and categories."""
+    return _save_tabular(spark, tabular.fit(archives.read_merged_flights(spark, merged)), table)
+
+
+def forecast_merged(
+    spark: SparkSession, merged: str, model: str, output: str, tail_number: str | None = None
+) -> DataFrame:
+    """Write a kept tabular ``model``'s forecast for every pair of a merged file, or for those of one aircraft.
+
+    Pairs need both elapsed times but no label. ``unseen_category`` marks a type or severity that the model never saw.
+    """
+    storage.require_new(spark, output)
+    pairs = archives.read_merged_flights(spark, merged)
+    if tail_number is not None:
+        pairs = pairs.where(pairs.tail_number == tail_number)
+    predicted = tabular.pair_forecasts(pairs, _load_tabular(spark, model), ["tail_number", "unseen_category"])
+    return _write_predictions(predicted, output)
 
 
 def forecast_aircraft(
@@ -71,8 +118,8 @@ def forecast_aircraft(
 
     ``model`` is a table written by ``train_tabular``. Without it, a model is fitted to all flights.
     """
-    flights, reported = archives.read_archives(spark, departures, events)
-    forecast = tabular.aircraft_forecast(flights, reported, _tabular_model(flights, reported, model), tail_number)
+    pairs = tabular.Pairs(*archives.read_archives(spark, departures, events))
+    forecast = tabular.aircraft_forecast(pairs, _load_tabular(spark, model) if model else pairs.fit(), tail_number)
     found = write_parquet(forecast, storage.scratch_path(spark, "forecast"))
     if not found.count:
         log.warning("There is no data for the aircraft %s", tail_number)
@@ -87,8 +134,25 @@ def forecast_flights(
     ``model`` is a table written by ``train_tabular``. Without it, a model is fitted to all flights.
     """
     storage.require_new(spark, output)
-    flights, reported = archives.read_archives(spark, departures, events)
-    predicted = tabular.pair_forecasts(flights, reported, _tabular_model(flights, reported, model))
+    pairs = tabular.Pairs(*archives.read_archives(spark, departures, events))
+    predicted = tabular.pair_forecasts(pairs.rows(), _load_tabular(spark, model) if model else pairs.fit())
     forecasts = storage.materialize(predicted, "forecasts")
     _write_predictions(forecasts.where("predicted_delay_min > 0"), output)
     return tabular.delays_by_flight_number(forecasts)
+
+
+def forecast_downloads(
+    spark: SparkSession, departures: str, events: str, reports: str, feed: str, output: str
+) -> DataFrame:
+    """Forecast newly downloaded flights with a tabular model of the archives, passing both through merged files.
+
+    Under ``output``, ``training`` and ``new`` get the merged files, ``model`` the model and ``forecasts`` the result.
+    """
+    storage.require_new(spark, output)
+
+    def learn() -> None:
+        prepare.merge_destinations(spark, departures, events, f"{output}/training")
+        fit_merged(spark, f"{output}/training", f"{output}/model")
+
+    concurrently(spark, learn, partial(prepare.merge_downloads, spark, reports, feed, f"{output}/new"))
+    return forecast_merged(spark, f"{output}/new/csv", f"{output}/model", f"{output}/forecasts")

@@ -63,3 +63,9 @@ def tail_number_forecast(spark: SparkSession, folder: str, tail_number: str = TA
 def delayed_flights_by_number(spark: SparkSession, folder: str) -> DataFrame:
     """For every flight number, whether the tabular model predicts delays for it, and how many."""
     return Tables(spark, folder).run(forecasts.forecast_flights, "departures", "weather_events")
+
+
+def forecast_from_merged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the tabular model to the archives' merged file, and forecast the downloaded flights from theirs."""
+    inputs = "departures", "weather_events", "report_lines", "weather_feed"
+    return Tables(spark, folder).run(forecasts.forecast_downloads, *inputs)

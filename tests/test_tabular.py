@@ -5,14 +5,23 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from groundstop.jobs import forecasts
-from groundstop.models import tabular
+from groundstop.jobs import forecasts, prepare
+from groundstop.models import sparse, tabular
 from groundstop.queries import destinations
 from groundstop.queries.destinations_sql import MODEL_PAIRS
 from groundstop.queries.folder import Tables
+from groundstop.queries.shared_sql import FEED_RECORDS, REPORT_RECORDS, scheduled
+from groundstop.sources import files
 from tests import brute, rows
 from tests.support import assert_rows, duck, paths
 
+ELAPSED = list(tabular.ELAPSED)
+DOWNLOADED_PAIRS = f"""
+WITH {REPORT_RECORDS}, {FEED_RECORDS}, {scheduled("report_records")}
+SELECT file_name, d.line_no, event_id, flight_number, tail_number, type, severity, {", ".join(ELAPSED)}
+FROM scheduled d JOIN last_feed_records ON airport_code = destination_airport AND start_utc::DATE = flight_day
+WHERE scheduled_elapsed_min IS NOT NULL AND actual_elapsed_min IS NOT NULL"""
+
 
 def predicted_pairs(folder: str) -> pd.DataFrame:
     pairs = duck(folder).sql(MODEL_PAIRS).df()
@@ -77,15 +86,91 @@ def test_validation_needs_seven_pairs(spark, tmp_path, pairs, evaluations):
 
 def test_categories_are_learnt_from_training_rows_only(spark, tmp_path):
     tables = Tables(spark, one_flight_with_events(tmp_path, [f"Kind {n}" for n in range(20)]))
-    for trial in tabular.validate(tables.departures, tables.weather_events, folds=5, seed=42):
+    for trial in tabular.validate(tabular.model_pairs(tables.departures, tables.weather_events), folds=5, seed=42):
         assert len(trial.model.encoding.categories["type"]) == trial.train_rows
 
 
 def test_the_kept_model_forecasts_like_the_fitted_one(spark, awkward_folder, tmp_path):
     archives, tables = paths(awkward_folder, "departures", "weather_events"), Tables(spark, awkward_folder)
     forecasts.train_tabular(spark, *archives, str(tmp_path / "model"))
-    final = tabular.validate(tables.departures, tables.weather_events, folds=5, seed=42)[-1].model
+    final = tabular.validate(tabular.model_pairs(tables.departures, tables.weather_events), folds=5, seed=42)[-1].model
     assert_rows(
         forecasts.forecast_aircraft(spark, *archives, "N2", model=str(tmp_path / "model")),
-        tabular.aircraft_forecast(tables.departures, tables.weather_events, final, "N2"),
+        tabular.aircraft_forecast(tabular.Pairs(tables.departures, tables.weather_events), final, "N2"),
+    )
+
+
+def test_five_thousand_types(spark, tmp_path):
+    kinds = [f"Kind {n:04d}" for n in range(5_000)]
+    flights = [
+        rows.departure(n, "2016-01-01 10:00", destination_airport=kind, departure_delay_min=n % 7 - 3.5)
+        | {"tail_number": "X00007" if n % 1_000 == 0 else "N1"}
+        for n, kind in enumerate(kinds)
+    ]
+    events = [rows.event(kind, "2016-01-01 08:00", airport_code=kind, type=kind) for kind in kinds]
+    folder = rows.write_folder(tmp_path, departures=flights, weather_events=events)
+    delays = {flight["departure_id"]: flight["departure_delay_min"] for flight in flights}
+
+    by_number = destinations.delayed_flights_by_number(spark, folder)
+    assert_rows(by_number.selectExpr("int(flight_number)", "max_predicted_min"), delays.items())
+    aircraft = destinations.tail_number_forecast(spark, folder).select("departure_id", "predicted_delay_min")
+    assert_rows(aircraft, list(delays.items())[::1_000])
+    encoded = destinations.encode_tabular_features(spark, folder)
+    flags = encoded.selectExpr("departure_id", "size(type_flags)", "array_position(type_flags, 1D)")
+    assert_rows(flags, [(n, 5_000, n + 1) for n in delays])
+    # Every held-out type is unseen, so its prediction is about the mean delay of -0.5.
+    errors = [row.mae for row in destinations.train_tabular_delay_model(spark, folder).collect()]
+    assert errors == approx([12 / 7] * 6, abs=0.15)
+
+
+def test_cells_that_stay_on_the_cluster_give_the_same_model(spark, monkeypatch):
+    pairs = spark.range(0, 60, 1, 2).selectExpr(
+        "nullif(string(id % 3), '0') AS type",
+        "'Light' AS severity",
+        "double(id % 7) AS scheduled_elapsed_min",
+        "100D AS actual_elapsed_min",
+        "double(id % 11) AS departure_delay_min",
     )
+    in_memory = tabular.fit(pairs)
+    monkeypatch.setattr(sparse, "CELLS_IN_MEMORY", 0)
+    on_cluster = tabular.fit(pairs)
+    assert [on_cluster.intercept, *on_cluster.weights] == approx([in_memory.intercept, *in_memory.weights])
+
+
+def test_downloads_are_forecast_by_the_fit_with_the_least_weights(spark, folder):
+    known, new = (duck(folder).sql(sql).df().replace({np.nan: None}) for sql in (MODEL_PAIRS, DOWNLOADED_PAIRS))
+
+    def features(pairs: pd.DataFrame) -> np.ndarray:
+        flags = [[seen == value for seen in pairs[name]] for name in tabular.CATEGORIES for value in set(known[name])]
+        scaled = (pairs[ELAPSED] - known[ELAPSED].mean()) / known[ELAPSED].std(ddof=0).replace(0, 1)
+        return np.column_stack([*flags, scaled]).astype(float)
+
+    x, y = features(known), known["departure_delay_min"].to_numpy(float)
+    predictions = y.mean() + (features(new) - x.mean(axis=0)) @ brute.least_squares(x - x.mean(axis=0), y - y.mean())
+    unseen = features(new)[:, :-2].sum(axis=1) < 2
+    expected = new.iloc[:, :5].assign(unseen=unseen, prediction=predictions)
+    assert len(expected)
+    assert_rows(destinations.forecast_from_merged_files(spark, folder), expected.itertuples(index=False), 1e-7)
+
+
+def test_a_merged_file_has_bounded_parts_and_trains_like_the_archives(spark, awkward_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_PART_ROWS", 500)
+    archives, merged = paths(awkward_folder, "departures", "weather_events"), f"{tmp_path}/merged"
+    pairs = prepare.merge_destinations(spark, *archives, merged)
+    assert pairs.groupBy("_metadata.file_name").count().selectExpr("max(count)").first()[0] == 500
+    from_archives = forecasts.train_tabular(spark, *archives, f"{tmp_path}/first")
+    assert_rows(forecasts.train_merged(spark, merged, f"{tmp_path}/model"), from_archives)
+    shown = "departure_id", "event_id", "predicted_delay_min"
+    from_file = forecasts.forecast_merged(spark, merged, f"{tmp_path}/model", f"{tmp_path}/out", "N2").select(*shown)
+    labelled = from_file.join(pairs.where("departure_delay_min IS NULL"), "departure_id", "left_anti")
+    assert_rows(labelled, forecasts.forecast_aircraft(spark, *archives, "N2", model=f"{tmp_path}/model").select(*shown))
+
+
+def test_an_unseen_type_is_marked_and_any_text_survives_the_merged_file(spark, tmp_path):
+    for name, kinds in {"known": ["Snow", None, "\uffff"], "new": ["Snow", None, "\uffff", ""]}.items():
+        archives = paths(one_flight_with_events(tmp_path / name, kinds), "departures", "weather_events")
+        merged = prepare.merge_destinations(spark, *archives, f"{tmp_path}/{name}.csv")
+        assert_rows(merged.select("type"), [(kind,) for kind in kinds])
+    forecasts.fit_merged(spark, f"{tmp_path}/known.csv", f"{tmp_path}/model")
+    forecast = forecasts.forecast_merged(spark, f"{tmp_path}/new.csv", f"{tmp_path}/model", f"{tmp_path}/out")
+    assert_rows(forecast.where("unseen_category").select("event_id"), [("W-3",)])
