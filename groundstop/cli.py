@@ -21,7 +21,9 @@ COMMANDS = {
     "clean-weather": prepare.clean_weather,
     "split-weather": prepare.split_weather,
     "merge-destinations": prepare.merge_destinations,
+    "merge-downloads": prepare.merge_downloads,
     "export-pairs": prepare.export_pairs,
+    "import-pairs": prepare.import_pairs,
     "audit-reports": checks.audit_reports,
     "quarantine-feed": checks.quarantine_feed,
     "validate-departures": checks.validate_departures,
@@ -42,14 +44,22 @@ COMMANDS = {
     "fit": training.fit,
     "fit-airports": training.fit_airports,
     "match-and-fit": training.match_and_fit,
+    "promote": training.promote,
+    "train-nonlinear": training.train_nonlinear,
     "score-examples": forecasts.score_examples,
+    "score-nonlinear": forecasts.score_nonlinear,
     "score-departures": forecasts.score_departures,
     "train-tabular": forecasts.train_tabular,
+    "train-merged": forecasts.train_merged,
+    "fit-merged": forecasts.fit_merged,
+    "forecast-merged": forecasts.forecast_merged,
+    "forecast-downloads": forecasts.forecast_downloads,
     "forecast-aircraft": forecasts.forecast_aircraft,
     "forecast-flights": forecasts.forecast_flights,
     "stream-reports": ingest.ingest_reports,
     "stream-weather": ingest.upsert_weather,
     "stream-matches": matches.match_nearest,
+    "stream-dataset": matches.match_downloads,
     "stream-alerts": matches.raise_alerts,
     "stream-hours": summaries.hourly_delays,
     "stream-storms": summaries.storm_sessions,

@@ -11,9 +11,7 @@ from groundstop.streaming import ingest, matches, models, summaries
 
 def stream_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append each arriving report's records exactly once, then sum the table up per airport and carrier."""
-    tables = Tables(spark, folder)
-    as_table = tables.path("report_lines").endswith(".parquet")
-    departures = tables.run(ingest.ingest_reports, "report_lines", parquet_lines=as_table)
+    departures = Tables(spark, folder).run(ingest.ingest_reports, "report_lines")
     return departures.groupBy("origin_airport", "carrier_code").agg(
         F.count_distinct("file_name").alias("files"),
         F.count("*").alias("departures"),
@@ -34,6 +32,11 @@ def stream_nearest_match(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).run(matches.match_nearest, "departures", "weather_events")
 
 
+def stream_downloads_to_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the training data set current while raw reports and weather arrive, following revised events."""
+    return Tables(spark, folder).run(matches.match_downloads, "report_lines", "weather_feed")
+
+
 def stream_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert for each arriving departure for which the current model predicts 15 minutes or more."""
     return Tables(spark, folder).run(matches.raise_alerts, "departures", "weather_events", "stored_models")

@@ -1,7 +1,15 @@
 """What the queries in ``streams`` return once all input has arrived, as DuckDB SQL."""
 
 from groundstop.queries.matches_sql import BUILD_MATCHED_DATASET
-from groundstop.queries.shared_sql import FEED_RECORDS, LOCATED, REPORT_RECORDS, WITH_WEATHER, scheduled, scored
+from groundstop.queries.shared_sql import (
+    FEED_RECORDS,
+    LOCATED,
+    REPORT_RECORDS,
+    WITH_WEATHER,
+    nearest,
+    scheduled,
+    scored,
+)
 
 STREAM_REPORT_INGEST = f"""
 WITH {REPORT_RECORDS}
@@ -16,6 +24,11 @@ FROM last_feed_records JOIN (SELECT event_id, count(*) AS versions FROM feed_rec
 
 STREAM_NEAREST_MATCH = BUILD_MATCHED_DATASET
 
+STREAM_DOWNLOADS_TO_DATASET = f"""
+WITH {REPORT_RECORDS}, {FEED_RECORDS}, {scheduled("report_records")}
+SELECT file_name, line_no, delay_weather_min, origin_airport, departure_ts, event_id, type, severity, precip_in
+FROM {nearest(events="last_feed_records", key="d.file_name, d.line_no", tie="line_no")}"""
+
 STREAM_DELAY_ALERTS = f"""
 WITH {WITH_WEATHER}
 SELECT departure_id, origin_airport, event_id, prediction AS predicted_delay_min

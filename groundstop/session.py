@@ -1,18 +1,15 @@
 """The Spark session that the command line uses, and small helpers that work with any session."""
 
-import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from groundstop.errors import TooManyValues
-
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Results do not depend on these settings; they only affect speed and memory.
@@ -23,7 +20,6 @@ TUNING = {
 }
 
 _CONCURRENT_ACTIONS = 4
-_changing_partitions = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -47,16 +43,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def fixed_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Set the number of shuffle partitions for the duration of a ``with`` block."""
-    with _changing_partitions:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session of its own, with the current settings of ``spark`` and then these. ``spark`` stays as it is."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -65,16 +57,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect all of a summary that should be small. Stops instead of exhausting memory if it is not."""
-    collected = rows.take(limit + 1)
-    if len(collected) > limit:
-        raise TooManyValues(f"There are more than {limit:,} {what}")
-    return collected
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,56 +1,127 @@
-"""Taking in departure reports and weather records while they are downloaded."""
+"""Taking in departure reports and weather records while they are downloaded.
+
+Files must appear whole, as by a rename. A folder may hold the downloads as text, or Parquet files of their
+numbered lines; an empty one is taken for text.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop import schemas
+from groundstop import schemas, storage
 from groundstop.functions.text import CodeRule
+from groundstop.operators.joins import join_lookup
 from groundstop.operators.latest import latest_per_key
-from groundstop.sources.lines import with_block
+from groundstop.sources.lines import with_block, with_line_numbers
 from groundstop.sources.records import accepted, rejected
 from groundstop.sources.reports import REPORT_FILES, as_report_lines, parse_reports
 from groundstop.sources.tables import PartitionedTable
 from groundstop.sources.weather_feed import parse_feed
-from groundstop.storage import materialize
+from groundstop.storage import FileFormat, materialize
 from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
-from groundstop.streaming.tables import UpsertTable
+from groundstop.streaming.tables import WeeklyTable, weeks_near
 
 _TEXT_LINES = schemas.schema(value=schemas.TEXT)
 _VERSIONED_EVENTS = schemas.combine(schemas.FEED_RECORDS, schemas.schema(versions=schemas.LONG))
 
 
+@dataclass(frozen=True)
+class _Download:
+    """A watched folder, whose malformed records go to the table ``quarantine`` batch by batch."""
+
+    spark: SparkSession
+    folder: str
+    quarantine: str
+
+    @cached_property
+    def _is_text(self) -> bool:
+        storage.require_input(self.spark, self.folder, "folder to watch")
+        return storage.file_format(self.spark, self.folder) is not FileFormat.PARQUET
+
+    def _sort_out(self, parsed: DataFrame, batch: int) -> DataFrame:
+        stored = materialize(parsed, "parsed")
+        PartitionedTable(self.spark, self.quarantine, rejected(stored).schema, "batch").add(batch, rejected(stored))
+        return accepted(stored)
+
+
+class Reports(_Download):
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """Parquet files that are present together form one batch, as a report may span several."""
+        if not self._is_text:
+            return watch(self.spark, self.folder, schemas.REPORT_LINES, files_per_batch=None)
+        lines = watch(self.spark, self.folder, _TEXT_LINES, files_per_batch, "text", pathGlobFilter=REPORT_FILES)
+        return with_block(lines)
+
+    def records(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """The well-formed records of a batch."""
+        return self._sort_out(parse_reports(as_report_lines(arrived) if self._is_text else arrived), batch)
+
+
+@dataclass(frozen=True)
+class Feed(_Download):
+    """The weather feed, and under ``state`` the table of ``events``: the record with the greatest line of each id.
+
+    Text files are consecutive pieces of the feed, so their lines are numbered on from batch to batch, and by file
+    name within a batch.
+    """
+
+    state: str
+    strip: CodeRule
+
+    @property
+    def events(self) -> WeeklyTable:
+        return WeeklyTable(self.spark, f"{self.state}/events", _VERSIONED_EVENTS, "start_utc")
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        if not self._is_text:
+            return watch(self.spark, self.folder, schemas.FEED_LINES, files_per_batch)
+        return with_block(watch(self.spark, self.folder, _TEXT_LINES, files_per_batch, "text"))
+
+    def absorb(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """Upsert a batch into ``events``. Returns its events together with their earlier versions.
+
+        A revision may move an event to another week, so stored versions are found by a scan of two columns.
+        """
+        records = self._sort_out(parse_feed(self._numbered(arrived, batch), self.strip), batch)
+        starts = self.events.read(before=batch).select("event_id", "start_utc")
+        revised = join_lookup(starts, records.select("event_id").distinct(), ["event_id"], [], "left_semi")
+        moved = materialize(revised.union(records.select("event_id", "start_utc")), "moved")
+        weeks = weeks_near(moved, "start_utc")
+        versions = self.events.read(weeks, before=batch).unionByName(records.withColumn("versions", F.lit(1)))
+        self.events.replace(batch, weeks, latest_per_key(versions, ["event_id"], "line_no", versions=F.sum("versions")))
+        return moved
+
+    def _numbered(self, arrived: DataFrame, batch: int) -> DataFrame:
+        if not self._is_text:
+            return arrived
+        ends = PartitionedTable(self.spark, f"{self.state}/last_lines", schemas.FEED_POSITION, "batch")
+        seen = ends.read([batch - 1]).first()[0] if batch else 0
+        lines = with_line_numbers(arrived, "at", per_file=False).selectExpr(f"at + {seen} AS line_no", "value AS line")
+        ends.add(batch, lines.selectExpr(f"count(*) + {seen} AS line_no"))
+        return lines
+
+
 def ingest_reports(
     spark: SparkSession,
     reports: str,
     output: str,
-    parquet_lines: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Watch a download folder and append the records of each new report exactly once.
 
-    Under ``output``, ``departures`` gets the records and ``quarantine`` the malformed ones. Files must
-    appear whole, as by a rename. With ``parquet_lines`` they are Parquet files of numbered lines, and all
-    that are present form one batch, as a report may span several. Returns the departures table.
+    Under ``output``, ``departures`` gets the records and ``quarantine`` the malformed ones. Returns the departures.
     """
+    source = Reports(spark, reports, f"{output}/quarantine")
     departures = PartitionedTable(spark, f"{output}/departures", schemas.REPORT_RECORDS, "batch")
-    quarantine = PartitionedTable(spark, f"{output}/quarantine", schemas.REPORT_REJECTS, "batch")
 
     def append(arrived: DataFrame, batch: int) -> None:
-        parsed = materialize(parse_reports(arrived if parquet_lines else as_report_lines(arrived)), "parsed")
-        departures.add(batch, accepted(parsed))
-        quarantine.add(batch, rejected(parsed))
-
-    if parquet_lines:
-        stream = watch(spark, reports, schemas.REPORT_LINES, files_per_batch=None)
-    else:
-        stream = with_block(watch(spark, reports, _TEXT_LINES, files_per_batch, "text", pathGlobFilter=REPORT_FILES))
-    run_batches(stream, append, output, poll_seconds)
-    return departures.read()
-
+        departures.add(batch, source.records(arrived, batch))
 
-def _latest_versions(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, ["event_id"], "line_no", versions=F.sum("versions"))
+    run_batches(source.stream(files_per_batch), append, output, poll_seconds)
+    return departures.read()
 
 
 def upsert_weather(
@@ -61,18 +132,11 @@ def upsert_weather(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the latest version of every weather event while Parquet files of numbered feed lines arrive.
+    """Keep the latest version of every weather event while pieces of the raw feed arrive.
 
     The greatest line number wins, whichever comes first. Under ``output``, ``events`` gets the table and
     ``quarantine`` the malformed records. Returns the table.
     """
-    events = UpsertTable(spark, f"{output}/events", _VERSIONED_EVENTS, _latest_versions)
-    quarantine = PartitionedTable(spark, f"{output}/quarantine", schemas.FEED_REJECTS, "batch")
-
-    def absorb(lines: DataFrame, batch: int) -> None:
-        parsed = materialize(parse_feed(lines, strip), "parsed")
-        events.upsert(batch, _latest_versions(accepted(parsed).withColumn("versions", F.lit(1))))
-        quarantine.add(batch, rejected(parsed))
-
-    run_batches(watch(spark, feed, schemas.FEED_LINES, files_per_batch), absorb, output, poll_seconds)
-    return events.read()
+    source = Feed(spark, feed, f"{output}/quarantine", output, strip)
+    run_batches(source.stream(files_per_batch), source.absorb, output, poll_seconds)
+    return source.events.read()

@@ -1,45 +1,41 @@
 """Matching and scoring departures as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop import schemas
+from groundstop.functions.text import CodeRule
 from groundstop.models import scoring
 from groundstop.operators.joins import measure_for_broadcast
-from groundstop.operators.latest import latest_per_key
 from groundstop.plans import matching
-from groundstop.plans.departures import labelled, timed
+from groundstop.plans.departures import id_columns, labelled, timed
+from groundstop.plans.matching import EVENT_FIELDS, WINDOW_MIN
 from groundstop.plans.weather import complete
+from groundstop.session import concurrently
 from groundstop.sources import archives
 from groundstop.sources.tables import PartitionedTable
-from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
-from groundstop.streaming.tables import History, UpsertTable
+from groundstop.storage import materialize
+from groundstop.streaming.ingest import Feed, Reports
+from groundstop.streaming.runner import FILES_PER_BATCH, arrivals_of, run_batches, side_by_side, watch
+from groundstop.streaming.tables import WeeklyTable, weeks_near
 
 ALERT_MIN = 15.0
 
-_DEPARTURE_FIELDS = ("departure_id", *matching.DEPARTURE_FIELDS)
-_MATCHES = schemas.combine(schemas.MATCHED_DEPARTURES, schemas.schema(batch=schemas.LONG))
-
-
-def _departures(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("departure_id IS NOT NULL").selectExpr(*_DEPARTURE_FIELDS)
-
-
-def _events(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("departure_id IS NULL").selectExpr(*matching.MATCH_INPUT)
 
+def _departures_of(matches: WeeklyTable, output: str) -> WeeklyTable:
+    """The table of all labelled departures seen, from which ``matches`` are made again."""
+    columns = schemas.without(matches.schema, *EVENT_FIELDS)
+    return WeeklyTable(matches.spark, f"{output}/seen/departures", columns, "departure_ts")
 
-def _latest_matches(matches: DataFrame) -> DataFrame:
-    return latest_per_key(matches, ["departure_id"], "batch")
 
-
-def _rematch(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The matches of the new departures, and of the old ones that have a new event within reach."""
-    disturbed = matching.attach(_departures(old), matching.nearest_starts(_events(new)), "start", how="inner")
-    departures = _departures(new).unionByName(disturbed.drop("start"))
-    known = new.unionByName(old)
-    timeline = matching.nearest_events(_events(known))
-    return matching.as_examples(matching.attach(departures, timeline, how="inner", like=_departures(known)))
+def _rematch(batch: int, weeks: set[int], departures: WeeklyTable, events: WeeklyTable, matches: WeeklyTable) -> None:
+    """Match all departures of ``weeks`` again. Their events may start just outside those weeks."""
+    flights = departures.read(weeks)
+    timeline = matching.nearest_events(events.read({week + step for week in weeks for step in (-1, 0, 1)}))
+    examples = matching.as_examples(matching.attach(flights, timeline, how="inner"), id_columns(flights))
+    matches.replace(batch, weeks, examples)
 
 
 def match_nearest(
@@ -53,20 +49,59 @@ def match_nearest(
     """Keep each departure matched with its nearest weather event while both arrive, in any order.
 
     A nearer event that comes later replaces the match, which a stream-stream join could not take back.
-    ``matches`` under ``output`` gets the table, which is returned.
+    ``matches`` under ``output`` gets the table, which is returned and which the training jobs accept.
     """
-    flights = labelled(watch(spark, departures, schemas.DEPARTURES, files_per_batch)).selectExpr(*_DEPARTURE_FIELDS)
-    reported = complete(watch(spark, events, schemas.WEATHER_EVENTS, files_per_batch)).selectExpr(*matching.MATCH_INPUT)
-    arrivals = flights.unionByName(reported, allowMissingColumns=True)
-    history = History(spark, f"{output}/history", arrivals.schema, "coalesce(departure_ts, start_utc)")
-    matches = UpsertTable(spark, f"{output}/matches", _MATCHES, _latest_matches)
+    matches = WeeklyTable(spark, f"{output}/matches", schemas.MATCHED_DEPARTURES, "departure_ts")
+    flown = _departures_of(matches, output)
+    flights = labelled(watch(spark, departures, schemas.DEPARTURES, files_per_batch)).select(flown.schema.names)
+    reported = matching.match_input(complete(watch(spark, events, schemas.WEATHER_EVENTS, files_per_batch)))
+    observed = WeeklyTable(spark, f"{output}/seen/events", reported.schema, "start_utc")
 
     def absorb(arrived: DataFrame, batch: int) -> None:
-        current = _rematch(history.add(batch, arrived), history.before(batch, margin_days=1))
-        matches.upsert(batch, current.selectExpr("*", f"{batch}L AS batch"))
+        new_flights, new_events = arrivals_of(materialize(arrived, "arrivals"))
+        with_flights, with_events, _ = concurrently(
+            spark,
+            partial(flown.append, batch, new_flights),
+            partial(weeks_near, new_events, "start_utc", WINDOW_MIN),
+            partial(observed.append, batch, new_events),
+        )
+        _rematch(batch, with_flights | with_events, flown, observed, matches)
+
+    run_batches(side_by_side(flights, reported), absorb, output, poll_seconds)
+    return matches.read()
 
-    run_batches(arrivals, absorb, output, poll_seconds)
-    return matches.read().drop("batch")
+
+def match_downloads(
+    spark: SparkSession,
+    reports: str,
+    feed: str,
+    output: str,
+    strip: CodeRule = CodeRule.EVERY_K,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Keep the training data set current while raw reports and pieces of the raw weather feed arrive.
+
+    Only the latest record of an event counts, so a revision may change or withdraw a match. Under ``output``,
+    ``quarantine`` gets the malformed records of both downloads and ``matches`` the data set, which is returned.
+    """
+    matches = WeeklyTable(spark, f"{output}/matches", schemas.MATCHED_RECORDS, "departure_ts")
+    flown = _departures_of(matches, output)
+    flights = Reports(spark, reports, f"{output}/quarantine/departures")
+    weather = Feed(spark, feed, f"{output}/quarantine/weather", f"{output}/seen", strip)
+
+    def absorb(arrived: DataFrame, batch: int) -> None:
+        report_lines, feed_lines = arrivals_of(arrived)
+        with_flights, with_events = concurrently(
+            spark,
+            lambda: flown.append(batch, labelled(flights.records(report_lines, batch))),
+            lambda: weeks_near(weather.absorb(feed_lines, batch), "start_utc", WINDOW_MIN),
+        )
+        _rematch(batch, with_flights | with_events, flown, weather.events, matches)
+
+    both = side_by_side(flights.stream(files_per_batch), weather.stream(files_per_batch))
+    run_batches(both, absorb, output, poll_seconds)
+    return matches.read()
 
 
 def raise_alerts(

@@ -12,25 +12,24 @@ from groundstop.models import fitting, scoring
 from groundstop.models.encoding import WEATHER
 from groundstop.models.linear import PENALTY, ModelType, Setting
 from groundstop.models.moments import Moments, collect_cells, encoded_cells
-from groundstop.session import fixed_partitions, small_frame
+from groundstop.session import SHUFFLE_PARTITIONS, session_like, small_frame
 from groundstop.sources import archives
 from groundstop.sources.tables import VersionedTable
 from groundstop.streaming.runner import FILES_PER_BATCH, start, wait_for, watch
 
-_STATE_PARTITIONS = 1
+
+def _examples(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The stream, in a session of its own with one state partition: tasks sum their rows, so few reach the state."""
+    return watch(session_like(spark, {SHUFFLE_PARTITIONS: "1"}), path, schemas.SAVED_EXAMPLES, files_per_batch)
 
 
 def _publish_after_each_batch(
     totals: DataFrame, result: Callable[[DataFrame], DataFrame], table: VersionedTable, output: str, poll: int | None
 ) -> DataFrame:
     """Replace ``table`` with the ``result`` of the running ``totals``. A replayed batch publishes the same again."""
-    spark = table.spark
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.write(result(current)))
-    # Tasks sum their own rows, so only a few dozen reach the state. A stream fixes its partitions as it starts.
-    with fixed_partitions(spark, _STATE_PARTITIONS):
-        query = start(writer, output, poll)
-    wait_for(query)
-    return table.read() if table.exists() else small_frame(spark, [], table.schema)
+    wait_for(start(writer, output, poll))
+    return table.read() if table.exists() else small_frame(table.spark, [], table.schema)
 
 
 def monitor_error(
@@ -48,7 +47,7 @@ def monitor_error(
     gets the table, which is returned.
     """
     model = scoring.find_model(archives.read_stored_models(spark, models), model_name)
-    months = scoring.monthly_error(watch(spark, examples, schemas.SAVED_EXAMPLES, files_per_batch), model)
+    months = scoring.monthly_error(_examples(spark, examples, files_per_batch), model)
     if model is None:
         # Running would mark files as seen without scoring them.
         return small_frame(spark, [], months.schema)
@@ -74,6 +73,6 @@ def refit(
         cells = collect_cells(sums)
         return fitting.fitted_models(spark, Moments.of(WEATHER, cells) if cells else None, settings)
 
-    sums = encoded_cells(watch(spark, examples, schemas.SAVED_EXAMPLES, files_per_batch), WEATHER)
+    sums = encoded_cells(_examples(spark, examples, files_per_batch), WEATHER)
     table = VersionedTable(spark, f"{output}/models", schemas.FITTED_MODELS)
     return _publish_after_each_batch(sums, solve, table, output, poll_seconds)

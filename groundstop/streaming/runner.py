@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,17 @@ def watch(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(pattern)
 
 
+def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two streams as one, so that they share their batches and a checkpoint."""
+    tagged = first.select(F.struct("*").alias("first"))
+    return tagged.unionByName(second.select(F.struct("*").alias("second")), allowMissingColumns=True)
+
+
+def arrivals_of(batch: DataFrame) -> list[DataFrame]:
+    """The rows that each of two streams ``side_by_side`` has in a ``batch``."""
+    return [batch.where(F.isnotnull(side)).select(f"{side}.*") for side in batch.columns]
+
+
 def start(writer: DataStreamWriter, output: str, poll_seconds: int | None) -> StreamingQuery:
     """Start on all files not yet seen, and with ``poll_seconds`` keep watching for more.
 

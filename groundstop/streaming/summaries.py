@@ -8,8 +8,9 @@ from groundstop.functions.numbers import total
 from groundstop.functions.times import hour_start
 from groundstop.plans import weather
 from groundstop.plans.departures import timed
+from groundstop.storage import materialize
 from groundstop.streaming.runner import FILES_PER_BATCH, run_batches, watch
-from groundstop.streaming.tables import History, UpsertTable
+from groundstop.streaming.tables import WeeklyTable, week_of, weeks_near
 
 
 def _add_up_hours(figures: DataFrame) -> DataFrame:
@@ -40,8 +41,14 @@ def hourly_delays(
             "delay_weather_min AS max_delay_min",
         )
     )
-    hours = UpsertTable(spark, f"{output}/hours", schemas.HOURLY_DELAYS, _add_up_hours)
-    run_batches(figures, lambda arrived, batch: hours.upsert(batch, _add_up_hours(arrived)), output, poll_seconds)
+    hours = WeeklyTable(spark, f"{output}/hours", schemas.HOURLY_DELAYS, "hour_start")
+
+    def absorb(arrived: DataFrame, batch: int) -> None:
+        added = materialize(_add_up_hours(arrived), "hours")
+        weeks = weeks_near(added, "hour_start")
+        hours.replace(batch, weeks, _add_up_hours(hours.read(weeks, before=batch).unionByName(added)))
+
+    run_batches(figures, absorb, output, poll_seconds)
     return hours.read()
 
 
@@ -58,14 +65,20 @@ def storm_sessions(
     ``output`` gets the table, which is returned.
     """
     harsh = weather.harsh_events(watch(spark, events, schemas.WEATHER_EVENTS, files_per_batch))
-    history = History(spark, f"{output}/history", harsh.schema, "start_utc")
-    sessions = UpsertTable(spark, f"{output}/sessions", schemas.STORM_SESSIONS, weather.merge_sessions)
+    seen = WeeklyTable(spark, f"{output}/seen", harsh.schema, "start_utc")
+    sessions = WeeklyTable(spark, f"{output}/sessions", schemas.STORM_SESSIONS, "first_start")
 
     def absorb(arrived: DataFrame, batch: int) -> None:
-        # Copies of an event have the same start, so only the days of this batch can hold them.
-        delivered, seen = history.add(batch, arrived.distinct()), history.before(batch, margin_days=0)
-        fresh = delivered.join(seen.select("event_id"), "event_id", "left_anti")
-        sessions.upsert(batch, weather.merge_sessions(weather.as_sessions(fresh)))
+        # Copies of an event have the same start, so only the weeks of this batch can hold them.
+        delivered = materialize(arrived.distinct(), "delivered")
+        near = weeks_near(delivered, "start_utc", weather.SESSION_GAP_MIN)
+        fresh = materialize(delivered.join(seen.read(near, before=batch), "event_id", "left_anti"), "fresh")
+        # A session is filed under its first week, however many weeks later it reaches a new event.
+        spanned = F.sequence(week_of("first_start"), week_of("last_start"))
+        reached = sessions.read(before=batch).where(F.exists(spanned, lambda week: week.isin(near)))
+        weeks = seen.append(batch, fresh) | weeks_near(reached, "first_start")
+        together = sessions.read(weeks, before=batch).unionByName(weather.as_sessions(fresh))
+        sessions.replace(batch, weeks, weather.merge_sessions(together))
 
     run_batches(harsh, absorb, output, poll_seconds)
     return sessions.read()

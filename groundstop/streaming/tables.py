@@ -1,78 +1,89 @@
 """Tables that streams keep current at a cost that follows the batch, not the table.
 
-No row is ever too late for these jobs, so no watermark could evict state. Instead of growing a state
-store without bound, they keep their state in Parquet. Each batch is written once, under its number,
-which makes a replayed batch harmless.
+No row is ever too late for these jobs, so no watermark could evict state. Instead of growing a state store without
+bound, they keep their rows in Parquet, a partition per week, and a batch replaces only the weeks that it touches.
+These are ordinary partitioned tables (see ``sources.tables``): any job that is given the path reads the current rows.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from groundstop import schemas
-from groundstop.sources.tables import PartitionedTable
+from groundstop import storage
+from groundstop.functions.numbers import floor_div
+from groundstop.functions.times import plus_minutes
+from groundstop.sources.files import read_parquet
+from groundstop.sources.tables import COMPLETE
 
-FAN_IN = 8
 
+def week_of(time: str, plus_min: int = 0) -> Column:
+    """The number of the week since 1970 in which column ``time``, moved by some minutes, lies. Null is in week 0."""
+    return F.coalesce(floor_div(F.unix_date(plus_minutes(F.col(time), plus_min).cast("date")), 7), F.lit(0))
 
-def _first_covered(batch: int) -> int:
-    """Every 8th batch is stored together with the 7 before it, every 64th with the 63 before it, and so on."""
-    span = 1
-    while (batch + 1) % (span * FAN_IN) == 0:
-        span *= FAN_IN
-    return batch + 1 - span
 
+def weeks_near(rows: DataFrame, time: str, reach_min: int = 0) -> set[int]:
+    """The weeks that lie within ``reach_min`` minutes, less than a week, of the ``time`` of any row."""
+    near = F.explode(F.array(week_of(time, -reach_min), week_of(time, reach_min)))
+    return {week for (week,) in rows.select(near).distinct().collect()}
 
-def _parts(last: int, first: int = 0) -> list[int]:
-    """The stored parts that cover the batches from ``first`` to ``last``, each of them once."""
-    return [last, *_parts(_first_covered(last) - 1, first)] if last >= first else []
 
+@dataclass(frozen=True)
+class WeeklyTable:
+    """A table partitioned by the week of column ``time``.
 
-class UpsertTable:
-    """A keyed table that stores each batch's changes and lets ``merge`` combine them with earlier ones.
-
-    ``merge`` reduces rows to one per key and must accept its own results. Changes are merged on
-    reading, and from time to time on writing, so a row is rewritten only a few times in its life.
+    Each version of a week is named after the batch that wrote it. A batch builds on the table as it stood before
+    that batch, and skips the weeks that it has written already, so replaying it after a crash is harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
-        self._stored = PartitionedTable(spark, f"{path}/changes", schema, "batch")
-        self._merge = merge
-
-    def upsert(self, batch: int, changes: DataFrame) -> None:
-        """Store the ``changes`` of a batch, one row per key. Batches are numbered from 0 without gaps."""
-        absorbed = _parts(batch - 1, _first_covered(batch))
-        merged = self._merge(self._stored.read(absorbed).unionByName(changes)) if absorbed else changes
-        self._stored.add(batch, merged)
-
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after ``batch``."""
-        parts = _parts(max(self._stored.finished(), default=-1) if batch is None else batch)
-        rows = self._stored.read(parts)
-        return self._merge(rows) if len(parts) > 1 else rows
-
-
-class History:
-    """All rows that a stream has seen, from which a batch reads back only the days that it touches."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
-        filed = schemas.combine(schema, schemas.schema(day=schemas.INT, batch=schemas.LONG))
-        self._table = UpsertTable(spark, path, filed, lambda rows: rows.sortWithinPartitions("day"))
-        self._day = f"unix_date(date({time})) AS day"
-
-    def add(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        self._table.upsert(batch, rows.selectExpr("*", self._day, f"{batch}L AS batch").sortWithinPartitions("day"))
-        return self._of_batch(batch)
-
-    def before(self, batch: int, margin_days: int) -> DataFrame:
-        """The rows of earlier batches that lie within ``margin_days`` calendar days of a row of ``batch``."""
-        added = self._of_batch(batch)
-        near = added.select(F.explode(F.sequence(F.col("day") - margin_days, F.col("day") + margin_days)))
-        days = [str(day) for (day,) in near.distinct().collect()] if batch else []
-        return self._table.read(batch - 1).where(f"day IN ({', '.join(days)})") if days else added.where("false")
-
-    def _of_batch(self, batch: int) -> DataFrame:
-        return self._table.read(batch).where(f"batch = {batch}")
+    spark: SparkSession
+    path: str
+    schema: StructType
+    time: str
+
+    def read(self, weeks: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all weeks or of these ``weeks``, as they stand or as they stood ``before`` a batch."""
+        newest = {
+            week: folder
+            for week, batch, folder in self._versions()
+            if (weeks is None or week in weeks) and (before is None or batch < before)
+        }
+        return read_parquet(self.spark, list(newest.values()), self.schema)
+
+    def replace(self, batch: int, weeks: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``weeks``, in one write. Rows of other weeks are left out."""
+        versions = self._versions()
+        due = set(weeks) - {week for week, written_by, _ in versions if written_by == batch}
+        if not due:
+            return
+        # A name of its own keeps this attempt apart from what a crashed one left behind.
+        version = f"{batch:09d}-{uuid.uuid4().hex[:8]}"
+        placed = rows.select(*self.schema.names, week_of(self.time).alias("week"), F.lit(version).alias("version"))
+        writer = placed.where(F.col("week").isin(due)).hint("rebalance", "week").write.mode("append")
+        writer.partitionBy("week", "version").parquet(self.path)
+
+        written = storage.find(self.spark, self.path, f"week=*/version={version}")
+        for week in sorted(due):
+            folder = f"week={week}/version={version}"
+            if folder in written:
+                storage.touch(self.spark, f"{self.path}/{folder}/{COMPLETE}")
+            elif any(week == known for known, _, _ in versions):
+                self.read(weeks=[]).write.parquet(f"{self.path}/{folder}")
+                storage.touch(self.spark, f"{self.path}/{folder}/{COMPLETE}")
+
+    def append(self, batch: int, rows: DataFrame) -> set[int]:
+        """Add the stored ``rows`` of a batch. Returns their weeks."""
+        weeks = weeks_near(rows, self.time)
+        self.replace(batch, weeks, self.read(weeks, before=batch).unionByName(rows.select(self.schema.names)))
+        return weeks
+
+    def _versions(self) -> list[tuple[int, int, str]]:
+        """The week, batch and folder of every complete version, the later ones of a week last."""
+        markers = (marker.split("/") for marker in storage.find(self.spark, self.path, f"week=*/version=*/{COMPLETE}"))
+        return [
+            (int(week.removeprefix("week=")), int(version[len("version=") :][:9]), f"{self.path}/{week}/{version}")
+            for week, version, _ in markers
+        ]

@@ -3,18 +3,22 @@
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from itertools import count
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from groundstop import schemas
+from groundstop import schemas, storage
+from groundstop.jobs import training
 from groundstop.queries import archives_sql, quality_sql, streams_sql
-from groundstop.sources.tables import VersionedTable
-from groundstop.streaming import ingest, matches, models, summaries, tables
+from groundstop.sources import archives
+from groundstop.sources.tables import data_folders
+from groundstop.streaming import ingest, matches, models, summaries
+from groundstop.streaming.tables import WeeklyTable
 from tests import awkward, brute, rows
 from tests.support import assert_matches_sql, assert_rows, duck, paths
 
@@ -28,26 +32,28 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def roughly(tmp_path, monkeypatch):
-    """Run a streaming job over five deliveries, with a crash before a write and another after one."""
-    monkeypatch.setattr(tables, "FAN_IN", 2)
-    write = VersionedTable.write
+    """Run a streaming job over five deliveries, with a crash before a commit and another between two."""
+    commit = storage.touch
 
-    def crash(after_writing: bool) -> Callable:
-        def crashing_write(table: VersionedTable, changes: DataFrame) -> None:
-            if after_writing:
-                write(table, changes)
-            raise RuntimeError("crash")
+    def crash(after_commits: int) -> Callable:
+        done = count(1)
 
-        return crashing_write
+        def crashing_commit(spark: SparkSession, marker: str) -> None:
+            if after_commits:
+                commit(spark, marker)
+            if next(done) >= after_commits:
+                raise RuntimeError("crash")
+
+        return crashing_commit
 
     def run(deliver: Callable[[int], None], job: Callable[[], DataFrame]) -> DataFrame:
         deliver(0)
         job()
         for delivery in range(1, DELIVERIES):
             deliver(delivery)
-        for after_writing in (False, True):
+        for after_commits in (0, 1):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-                patch.setattr(VersionedTable, "write", crash(after_writing))
+                patch.setattr(storage, "touch", crash(after_commits))
                 job()
         job()
         return job()
@@ -55,6 +61,11 @@ def roughly(tmp_path, monkeypatch):
     return run
 
 
+def stored(spark, path: str) -> DataFrame:
+    """What any job gets when it is given the path of a table."""
+    return spark.read.parquet(*data_folders(spark, path))
+
+
 def shuffled_deliveries(folder: Path, *names: str) -> Callable[[int], None]:
     """Deal the rows of the awkward tables out over the deliveries in a random order."""
     made = awkward.tables(seed=1)
@@ -88,6 +99,7 @@ def test_weather_upsert(spark, awkward_folder, tmp_path, output, roughly):
     )
     shown = duck(awkward_folder).sql(streams_sql.STREAM_WEATHER_UPSERT).columns
     assert_matches_sql(events.select(*shown), streams_sql.STREAM_WEATHER_UPSERT, awkward_folder)
+    assert_rows(archives.read_weather_events(spark, f"{output}/events"), events.select(schemas.WEATHER_EVENTS.names))
     quarantined = spark.read.parquet(f"{output}/quarantine").drop("batch", "version")
     assert_matches_sql(quarantined, quality_sql.QUARANTINE_WEATHER_LINES, awkward_folder)
 
@@ -99,6 +111,8 @@ def test_nearest_match(spark, awkward_folder, tmp_path, output, roughly):
         lambda: matches.match_nearest(spark, *inputs, output, files_per_batch=1),
     )
     assert_matches_sql(matched, streams_sql.STREAM_NEAREST_MATCH, awkward_folder)
+    assert_rows(archives.read_examples(spark, f"{output}/matches"), matched.drop("event_id"))
+    assert sum(training.train(spark, f"{output}/matches").select("train_rows", "test_rows").first()) == matched.count()
 
 
 def test_a_late_event_replaces_a_match_only_if_it_is_nearer(spark, tmp_path, output):
@@ -125,6 +139,7 @@ def test_hourly_delays(spark, awkward_folder, tmp_path, output, roughly):
         lambda: summaries.hourly_delays(spark, f"{tmp_path}/departures", output, files_per_batch=1),
     )
     assert_matches_sql(hours, streams_sql.STREAM_HOURLY_AIRPORT_DELAY, awkward_folder)
+    assert_rows(stored(spark, f"{output}/hours"), hours)
 
 
 def test_polling_takes_in_files_until_the_stream_is_stopped(spark, tmp_path, output):
@@ -155,6 +170,16 @@ def test_storm_sessions(spark, awkward_folder, tmp_path, output, roughly):
         lambda: summaries.storm_sessions(spark, f"{tmp_path}/weather_events", output, files_per_batch=1),
     )
     assert_matches_sql(sessions, streams_sql.STREAM_STORM_SESSIONS, awkward_folder)
+    assert_rows(stored(spark, f"{output}/sessions"), sessions)
+
+
+def test_a_late_event_unites_sessions_that_began_weeks_apart(spark, tmp_path, output):
+    hourly = [rows.at("2016-05-01") + timedelta(hours=n) for n in range(600)]
+    events = [rows.event(str(start), start, severity="Heavy") for start in hourly]
+    for number, (delivery, sizes) in enumerate([(events[:550] + events[551:], [550, 49]), (events[549:552], [600])]):
+        rows.write_table(tmp_path / "in" / f"{number}.parquet", "weather_events", delivery)
+        summaries.storm_sessions(spark, f"{tmp_path}/in", output)
+        assert_rows(stored(spark, f"{output}/sessions").select("events"), zip(sizes))
 
 
 def test_model_error(spark, awkward_folder, tmp_path, output, roughly):
@@ -177,16 +202,46 @@ def test_refit_publishes_after_each_batch_and_counts_examples_once(spark, awkwar
     assert spark.read.parquet(f"{output}/models").select("examples").distinct().count() == DELIVERIES
 
 
-def test_an_upsert_table_is_read_from_few_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FAN_IN", 3)
-    table = tables.UpsertTable(
-        spark,
-        str(tmp_path),
-        schemas.schema(key=schemas.LONG, seen=schemas.LONG),
-        merge=lambda counts: counts.groupBy("key").agg(F.sum("seen").alias("seen")),
-    )
-    for batch in range(13):
-        table.upsert(batch, spark.range(0, 1, 1, 1).selectExpr(f"{batch % 2}L AS key", "1L AS seen"))
-    assert_rows(table.read(), [(0, 7), (1, 6)])
-    assert_rows(table.read(batch=4), [(0, 3), (1, 2)])
-    assert {Path(name).parts[-3] for name in table.read().inputFiles()} == {"batch=8", "batch=11", "batch=12"}
+def test_downloads_become_a_data_set(spark, awkward_folder, tmp_path, output, roughly):
+    tables = duck(awkward_folder)
+    lines = tables.sql("FROM report_lines").df().to_dict("records")
+    names = sorted({line["file_name"] for line in lines})
+    feed = [f"{line}\n" for (line,) in tables.sql("SELECT line FROM weather_feed ORDER BY line_no").fetchall()]
+    (tmp_path / "feed").mkdir()
+
+    def deliver(delivery: int) -> None:
+        due = names[delivery::DELIVERIES]
+        rows.write_text_files(tmp_path / "reports", [line for line in lines if line["file_name"] in due])
+        piece = feed[len(feed) * delivery // DELIVERIES : len(feed) * (delivery + 1) // DELIVERIES]
+        (tmp_path / "feed" / f"{delivery}.csv").write_text("".join(piece))
+
+    inputs = f"{tmp_path}/reports", f"{tmp_path}/feed"
+    matched = roughly(deliver, lambda: matches.match_downloads(spark, *inputs, output))
+    assert_matches_sql(matched, streams_sql.STREAM_DOWNLOADS_TO_DATASET, awkward_folder)
+    assert archives.read_examples(spark, f"{output}/matches").count() == matched.count() > 0
+    malformed = tables.sql(f"SELECT reason, line FROM ({quality_sql.QUARANTINE_WEATHER_LINES})").fetchall()
+    assert_rows(stored(spark, f"{output}/quarantine/weather").drop("line_no"), malformed)
+
+
+def test_a_revision_moves_an_event_to_another_week_and_withdraws_its_match(spark, tmp_path, output):
+    flights = [rows.record(1, "2016-01-01 10:00"), rows.record(2, "2016-03-01 10:00")]
+    reports = rows.write_text_files(tmp_path / "reports", rows.report("ATL_Detailed_Statistics_Departures", flights))
+    (tmp_path / "feed").mkdir()
+    for number, (day, lines) in enumerate({"2016-01-01": [9], "2016-03-01": [10], "2016-06-01": []}.items()):
+        (tmp_path / "feed" / f"{number}.csv").write_text(rows.feed_line("W-1", f"{day} 10:10:00"))
+        assert_rows(matches.match_downloads(spark, reports, f"{tmp_path}/feed", output).select("line_no"), zip(lines))
+        assert archives.read_examples(spark, f"{output}/matches").count() == len(lines)
+
+
+def test_a_batch_rewrites_only_its_weeks_and_a_replay_nothing(spark, output):
+    table = WeeklyTable(spark, output, schemas.SAVED_EXAMPLES, "departure_ts")
+
+    def weeks_written(batch: int, *days: str) -> int:
+        before = set(Path(output).glob("*/*"))
+        made = [rows.example(batch, departure_ts=rows.at(day)) for day in days]
+        table.append(batch, rows.frame(spark, "saved_examples", made))
+        return len(set(Path(output).glob("*/*")) - before)
+
+    assert weeks_written(0, "1969-12-31", "2016-01-01", "2016-02-01") == 3
+    assert [weeks_written(1, "2016-02-02"), weeks_written(1, "2016-02-02")] == [1, 0]
+    assert [table.read().count(), table.read(before=1).count(), stored(spark, output).count()] == [4, 3, 4]
