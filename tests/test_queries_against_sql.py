@@ -5,6 +5,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from groundstop.operators import joins
 from groundstop.queries.catalog import all_queries
@@ -22,6 +23,8 @@ FROM_DOWNLOADS = [
     "audit_report_files",
     "raw_files_to_matched_dataset",
     "stream_report_ingest",
+    "stream_weather_upsert",
+    "stream_downloads_to_dataset",
 ]
 WITH_LOOKUPS = [
     "ingest_departure_reports",
@@ -29,7 +32,10 @@ WITH_LOOKUPS = [
     "match_in_local_time",
     "match_active_weather",
     "baseline_metrics",
+    "encode_tabular_features",
+    "overlapping_report_periods",
 ]
+COSTLY = "CartesianProduct|NestedLoopJoin|EvalPython"
 CASES = [
     *[(tables, name) for tables in ("sample", "awkward") for name, sql in STATEMENTS.items() if sql],
     *[("text", name) for name in FROM_DOWNLOADS],
@@ -49,7 +55,7 @@ def text_folder(tmp_path_factory, sample_folder):
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_folder, awkward_folder, text_folder, empty_folder):
-    """The selected cases, run side by side, as one small query leaves most cores idle."""
+    """The selected cases, run side by side, as one small query leaves most cores idle. Written plans are checked."""
     folders = {"sample": sample_folder, "awkward": awkward_folder, "text": text_folder, "empty": empty_folder}
 
     def checked(tables: str, name: str):
@@ -60,15 +66,24 @@ def results(request, spark, sample_folder, awkward_folder, text_folder, empty_fo
             assert result.isEmpty()
         return result
 
+    def checking(write):
+        def checked_write(writer: DataFrameWriter, path: str) -> None:
+            assert not re.search(COSTLY, plan_of(writer._df)), f"the plan that writes {path}"
+            write(writer, path)
+
+        return checked_write
+
     selected = [item for item in request.session.items if item.function is test_query]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        for file_format in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, file_format, checking(getattr(DataFrameWriter, file_format)))
         return {item: pool.submit(checked, **item.callspec.params) for item in selected}
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query(request, results, tables, name):
     plan = plan_of(results[request.node].result())
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), f"{name} on the {tables} tables"
+    assert not re.search(COSTLY, plan), f"{name} on the {tables} tables"
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
