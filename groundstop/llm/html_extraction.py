@@ -10,6 +10,8 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import Self
 
@@ -32,7 +34,7 @@ _INLINE = {
 }
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = _HEADINGS | {
-    *("blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "hgroup", "li", "ol", "p", "pre"),
+    *("blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "hgroup", "li", "ol", "p", "pre", "section"),
     *("table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"),
 }
 # Elements whose content is not shown as text, and those that HTML defines as lying around the content.
@@ -64,8 +66,26 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # What is left of a ratio when it spreads across an element that structures prose, or across any other.
 _WITHIN_PROSE, _ACROSS_BOXES = 0.95, 0.2
-# What a score counts for inside furniture, and outside the article on a page that marks one.
-_IN_FURNITURE, _BESIDE_ARTICLE = 1e-4, 0.02
+# What a score counts for outside the article, or outside the main part, on a page that marks one.
+_BESIDE_LANDMARK = 0.03
+_LANDMARKS = {"main": 1, "article": 2}
+
+
+class _Doubt(IntEnum):
+    """How surely its tags and names make a path furniture. A form or a "sidebar" layout may wrap the whole page."""
+
+    NONE = 0
+    WRAPPER = 1
+    FURNITURE = 2
+
+
+@lru_cache(maxsize=4096)
+def _doubt_of(tag: str, names: str, in_article: bool) -> _Doubt:
+    own_names = " ".join(name for name in names.split() if not name.startswith(("has-", "no-", "with-")))
+    signs = {word.lower() for word in _NAME_WORD.findall(own_names)} & _FURNITURE_WORDS | {tag} & _FURNITURE
+    if tag in ("html", "body", "main") or signs <= ({"header"} if in_article else set()):
+        return _Doubt.NONE
+    return _Doubt.WRAPPER if signs <= {"form", "sidebar"} else _Doubt.FURNITURE
 
 
 @dataclass(eq=False, slots=True)
@@ -74,9 +94,9 @@ class _Path:
 
     tag: str = ""
     parent: Self | None = None
-    trust: float = 1.0
-    in_article: bool = False
-    conducts: bool = False
+    doubt: _Doubt = _Doubt.NONE
+    landmark: int = 0
+    fading: float = 1.0
     children: dict[tuple, Self] = field(default_factory=dict)
     blocks: int = 0
     chars: int = 0
@@ -84,13 +104,9 @@ class _Path:
     marks: int = 0
 
     def extended(self, tag: str, names: str) -> Self:
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        is_page = tag in ("html", "body", "main")
-        signs = (words & _FURNITURE_WORDS | {tag} & _FURNITURE) - ({"header"} if self.in_article else set())
-        trust = self.trust * (_IN_FURNITURE if signs and not is_page else 1)
-        is_article = tag in ("article", "main") and trust == 1
-        is_prose = tag in _PROSE or (self.in_article and self.tag != "main")
-        return type(self)(tag, self, trust, self.in_article or is_article, is_prose and trust == self.trust)
+        doubt = max(self.doubt, _doubt_of(tag, names, self.landmark > 0))
+        fading = _WITHIN_PROSE if tag in _PROSE or self.landmark == _LANDMARKS["article"] else _ACROSS_BOXES
+        return type(self)(tag, self, doubt, max(self.landmark, _LANDMARKS.get(tag, 0)), fading)
 
 
 class _Page(HTMLParser):
@@ -99,7 +115,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.paths, self.blocks = [_Path()], []
-        self._open, self._depths = [("", self.paths[0], False)], Counter()
+        self._open, self._depths, self._unseen = [("", self.paths[0], False)], Counter(), 0
         self._pieces, self._link_chars, self._after_break = [], 0, False
         # Marked sections are not HTML; browsers read them as comments, where this parser would raise.
         self.feed(html.replace("<![", "<!x["))
@@ -115,28 +131,34 @@ class _Page(HTMLParser):
                 self._pieces.append(" ")
                 self._after_break = True
             return
-        values = dict(attrs)
-        style = (values.get("style") or "").replace(" ", "").lower()
-        is_unseen = tag in _UNSEEN or "hidden" in values or "display:none" in style or "visibility:hidden" in style
-        if tag not in _INLINE and tag not in _UNSEEN:
+        is_block = self._breaks_text(tag)
+        if is_block:
             self._end_block()
             while (above := self._open[-1][1].tag) == "p" or above in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(above)
-        _, path, in_unseen = self._open[-1]
-        if tag not in _INLINE and tag not in _UNSEEN:
-            path = self._child(path, tag, values)
-        self._open.append((tag, path, in_unseen or is_unseen))
+        _, path, is_unseen = self._open[-1]
+        names, is_hidden = _described(tag, dict(attrs)) if attrs else ("", False)
+        if is_block:
+            if (tag, names) not in path.children:
+                path.children[tag, names] = path.extended(tag, names)
+                self.paths.append(path.children[tag, names])
+            path = path.children[tag, names]
+        elif names and not (self._depths["pre"] or self._depths["code"]):
+            is_hidden = is_hidden or _doubt_of(tag, names, True) == _Doubt.FURNITURE
+        self._open.append((tag, path, is_unseen or is_hidden or tag in _UNSEEN))
         self._depths[tag] += 1
+        self._unseen += tag in _UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
         if not self._depths[tag] or (tag in _INLINE and self._open[-1][0] not in _INLINE):
             return
-        if tag not in _INLINE and tag not in _UNSEEN:
+        if self._breaks_text(tag):
             self._end_block()
         closed = None
         while closed != tag and not (tag in _INLINE and self._open[-1][0] not in _INLINE):
             closed = self._open.pop()[0]
             self._depths[closed] -= 1
+            self._unseen -= closed in _UNSEEN
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
@@ -144,14 +166,8 @@ class _Page(HTMLParser):
             self._link_chars += len(data.strip()) if self._depths["a"] else 0
             self._after_break = self._after_break and data.isspace()
 
-    def _child(self, path: _Path, tag: str, values: dict[str, str | None]) -> _Path:
-        # The ids of headings and paragraphs are anchors made from their text, and say nothing about their role.
-        keys = ("class", "role") if tag in _HEADINGS or tag == "p" else ("class", "role", "id")
-        step = tag, re.sub(r"\d+", "", " ".join(values.get(key) or "" for key in keys)).strip() if values else ""
-        if step not in path.children:
-            path.children[step] = path.extended(*step)
-            self.paths.append(path.children[step])
-        return path.children[step]
+    def _breaks_text(self, tag: str) -> bool:
+        return not (self._unseen or tag in _INLINE or tag in _UNSEEN)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -164,42 +180,60 @@ class _Page(HTMLParser):
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
+def _described(tag: str, attributes: dict[str, str | None]) -> tuple[str, bool]:
+    """The names that an element's attributes give it, without their numbers, and whether they hide it."""
+    # The ids of headings and sections are anchors made from their text, so only a plain word names a role.
+    is_anchor = (tag in _HEADINGS or tag == "section") and (attributes.get("id") or "") not in _FURNITURE_WORDS
+    names = " ".join(attributes.get(key) or "" for key in ("class", "role", "id")[: 2 if is_anchor else 3])
+    style = (attributes.get("style") or "").replace(" ", "").lower()
+    is_hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
+    return re.sub(r"\d+", "", names).strip(), is_hidden
+
+
 def _smoothed(ratios: dict[_Path, float]) -> dict[_Path, float]:
     """Raise each path's ratio to the best that reaches it through the tree of paths, fading on the way."""
-    fading = {path: _WITHIN_PROSE if path.conducts else _ACROSS_BOXES for path in ratios if path.parent}
-    spread = dict(ratios)
-    for path in reversed(fading):
-        spread[path.parent] = max(spread[path.parent], spread[path] * fading[path], ratios[path] * _WITHIN_PROSE)
-    for path in fading:
-        doubt = path.trust / path.parent.trust if path.trust else 0
-        spread[path] = max(spread[path], spread[path.parent] * fading[path] * doubt)
+    spread, branches = dict(ratios), [path for path in ratios if path.parent]
+    for path in reversed(branches):
+        # A table that holds the best text outside any landmark lays out the page.
+        fading = _ACROSS_BOXES if path.tag == "table" and not path.landmark else path.fading
+        spread[path.parent] = max(spread[path.parent], spread[path] * fading, ratios[path] * _WITHIN_PROSE)
+    for path in branches:
+        spread[path] = max(spread[path], spread[path.parent] * path.fading)
     return spread
 
 
+def _candidates(paths: list[_Path]) -> list[_Path]:
+    """The paths outside furniture. Those in a wrapper count where next to no text lies outside it."""
+    text = Counter()
+    for path in paths:
+        text[path.doubt] += path.chars - path.link_chars
+    has_landmark = any(path.landmark and not path.doubt for path in paths)
+    is_wrapped = not has_landmark and 20 * text[_Doubt.NONE] < text[_Doubt.WRAPPER]
+    return [path for path in paths if path.doubt <= (_Doubt.WRAPPER if is_wrapped else _Doubt.NONE)]
+
+
 def _content_blocks(html: str, threshold: float) -> list[str]:
     page = _Page(html)
-    has_article = any(path.in_article and path.trust == 1 and path.chars > path.link_chars for path in page.paths)
+    paths = _candidates(page.paths)
+    landmark = max((path.landmark for path in paths if path.chars > path.link_chars), default=0)
 
     def ratio(path: _Path, amount: int) -> float:
         """An amount per block of a path. The root of their number lets many paragraphs outweigh a single one."""
-        trust = path.trust * (_BESIDE_ARTICLE if has_article and not path.in_article else 1)
-        return amount / math.sqrt(path.blocks) * (1 - path.link_chars / path.chars) * trust if path.blocks else 0.0
-
-    lengths = _smoothed({path: ratio(path, path.chars) for path in page.paths})
-    marks = _smoothed({path: ratio(path, path.marks + 1) for path in page.paths})
-    scores = {path: math.sqrt(lengths[path] * marks[path]) for path, _ in page.blocks}
-    best = max(scores, key=scores.get, default=None)
+        weight = _BESIDE_LANDMARK ** max(landmark - path.landmark, 0)
+        return amount / math.sqrt(path.blocks) * (1 - path.link_chars / path.chars) * weight if path.blocks else 0.0
 
-    def is_content(path: _Path) -> bool:
-        is_link_list = path.link_chars > 0.8 * path.chars and path.tag not in _HEADINGS
-        return 0 < scores[path] >= threshold * scores[best] and not is_link_list
+    lengths = _smoothed({path: ratio(path, path.chars) for path in paths})
+    marks = _smoothed({path: ratio(path, path.marks + 1) for path in paths})
+    scores = {path: math.sqrt(lengths[path] * marks[path]) for path in paths if path.blocks}
+    least = threshold * max(scores.values(), default=0)
 
     # A headline often stands outside the box of its paragraphs, so a heading also stays with the block after it.
-    kept, next_stays = [], False
-    for path, text in reversed(page.blocks):
-        if path.trust >= best.trust:
-            next_stays = is_content(path) or (next_stays and path.tag in _HEADINGS and not path.link_chars)
-            kept += [text] * next_stays
+    kept, stays = [], False
+    for path, text in reversed([block for block in page.blocks if block[0] in scores]):
+        is_heading, is_linked = path.tag in _HEADINGS, path.link_chars > 0.8 * path.chars
+        is_content = 0 < scores[path] >= least and (is_heading or not is_linked)
+        stays = is_content or (stays and is_heading and not is_linked)
+        kept += [text] * stays
     return kept[::-1]
 
 
