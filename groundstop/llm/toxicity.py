@@ -139,7 +139,10 @@ class FactorizationMachine:
         model = cls(terms, np.array(prior_logit(labels), np.float32), np.zeros_like(terms.values), factors)
 
         def gradients(batch: np.ndarray) -> list[np.ndarray]:
-            inputs = terms.inputs(bits[batch])
+            # Half of the examples lose half of their terms, so one insult learns to count without the usual others.
+            kept = random.integers(0, 256, (len(batch), bits.shape[1]), np.uint8)
+            kept[::2] = 255
+            inputs = terms.inputs(bits[batch] & kept)
             error = (sigmoid(model._logits(inputs)) - labels[batch]) / len(batch)
             pull = inputs.T @ (error[:, None] * (inputs @ factors)) - (error @ inputs**2)[:, None] * factors
             weight_decay, factor_decay = _WEIGHT_PRIOR / len(labels), _FACTOR_PRIOR / len(labels)
