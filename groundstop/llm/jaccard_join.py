@@ -184,7 +184,7 @@ class JaccardJoin:
         needed = self._overlap_needed("size", "other.size")
         required = F.least("matches", "other.matches", needed)
         return (
-            join_in_tiles(prefixes.where("NOT inside"), others, ["token"], "key", "other.key")
+            join_in_tiles(prefixes.where("NOT inside"), others, ["token"], ["key"], ["other.key"])
             .where("root != other.root AND (other.inside OR key < other.key)")
             .where((F.least("shared", "other.shared") >= needed) & (F.least("rest", "other.rest") + required > needed))
             .groupBy(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b"))

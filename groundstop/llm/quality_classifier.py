@@ -13,7 +13,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from groundstop.llm.batches import per_text, slices
 from groundstop.llm.learning import MAX_EXAMPLES, decided, labelled_sample, minimise, prior_logit, sigmoid

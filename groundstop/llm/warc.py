@@ -107,13 +107,13 @@ class Archive:
         ``payloads`` is off, the payload. Size and digest are those of the full payload, which a revisit lacks.
         """
         places = captures.select("file", "offset", "length")
-        ordered = places.repartition("file", F.expr(f"offset DIV {_STRETCH_BYTES}")).sortWithinPartitions(places.columns)
+        stretches = places.repartition("file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
         files = storage.qualified(self.spark, f"{self.folder}/warc")
 
         def parse(wanted: Iterator[tuple]) -> Iterator[tuple]:
             return (_parse_record(record, payloads) for _, record in read_members(files, wanted))
 
-        records = stream_rows(ordered, parse, _RECORD)
+        records = stream_rows(stretches.sortWithinPartitions("file", "offset"), parse, _RECORD)
         return records if payloads else records.drop("payload")
 
     def fetch(self, urls: DataFrame) -> DataFrame:
