@@ -116,19 +116,20 @@ class JaccardJoin:
         ``rest`` counts a token's shingles and all later ones, ``shared`` those of all tokens, and ``matches`` is
         the document's choice. Each holder of a prefix token costs one lookup. It takes ``matches`` shingles to
         make it a candidate, so a token yields at most ``weight / matches`` candidates per holder, and verifying
-        one costs a few lookups plus a pass over the tokens.
+        one costs a few lookups plus a pass over the tokens. Costs are those of the prefix for partners of the same
+        size, as most are: a document just outside a crowd must not lengthen its way into it.
         """
         sets = self._members.where("key = representative").select("key", "size", "copies").distinct()
         document = Window.partitionBy("key")
         from_last = document.orderBy(F.desc("hot"), F.desc("holders"), F.desc("token"))
-        needed = self._overlap_needed("size")
         ranked = (
             tokens.join(sets, "key")
             .where("hot OR holders > copies")
             .withColumn("rest", F.sum("weight").over(from_last))
             .withColumns({"shared": F.sum("weight").over(document), "verifying": 4 + F.count("*").over(document) / 8})
-            .where(F.col("shared") >= needed)
+            .where(F.col("shared") >= self._overlap_needed("size"))
         )
+        needed = self._overlap_needed("size", "size")
 
         def cost(matches: int) -> Column:
             of_token = F.expr(f"holders * (1 + verifying * least(weight, {matches}) / {matches})")
