@@ -179,13 +179,22 @@ class JaccardJoin:
     def _candidates(self, prefixes: DataFrame) -> DataFrame:
         """The pairs (a, b) with different roots whose prefixes share as many shingles as the pair requires.
 
-        Knowing both sizes shortens both prefixes to what this pair needs.
+        Knowing both sizes shortens both prefixes to what this pair needs: the later a token, the smaller the largest
+        partner that it can still ``reach``. So documents are filed by token and size, and each looks only under the
+        sizes that can match it. One just outside a large group never meets the group's members.
         """
-        others = prefixes.select("token", F.struct(*prefixes.drop("token").columns).alias("other"))
+        share = self._threshold / (1 + self._threshold)
+        reach = f"least(shared, rest + matches - 1) * {share.denominator} DIV {share.numerator} - size"
+        entries = prefixes.withColumn("reach", F.expr(reach))
+        shelves = entries.groupBy("token", "size").agg(F.max("reach").alias("reach"))
+        filed = store_lookup(shelves.groupBy("token").agg(F.collect_list(F.struct("size", "reach")).alias("filed")))
+        wanted = F.expr("explode(filter(filed, shelf -> shelf.size <= reach AND size <= shelf.reach).size)")
+        probes = filed.join(entries.where("NOT inside"), ["token"], ["key"]).withColumn("shelf", wanted).drop("filed")
+        others = prefixes.select("token", F.col("size").alias("shelf"), F.struct("*").alias("other"))
         needed = self._overlap_needed("size", "other.size")
         required = F.least("matches", "other.matches", needed)
         return (
-            join_in_tiles(prefixes.where("NOT inside"), others, ["token"], ["key"], ["other.key"])
+            join_in_tiles(materialize(probes, "probes"), others, ["token", "shelf"], ["key"], ["other.key"])
             .where("root != other.root AND (other.inside OR key < other.key)")
             .where((F.least("shared", "other.shared") >= needed) & (F.least("rest", "other.rest") + required > needed))
             .groupBy(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b"))
