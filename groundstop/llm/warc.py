@@ -26,6 +26,7 @@ from groundstop.llm.batches import stream_rows
 from groundstop.llm.capture_index import BLOCK_LINES, search_index, write_index
 from groundstop.llm.corpus import store_lookup
 from groundstop.llm.gzip_members import MemberWriter, read_members
+from groundstop.session import shuffle_partitions
 
 FILE_BYTES = 1 << 30
 # Records are read by stretches of a file of this size, so that large files are shared out and read in order.
@@ -107,7 +108,8 @@ class Archive:
         ``payloads`` is off, the payload. Size and digest are those of the full payload, which a revisit lacks.
         """
         places = captures.select("file", "offset", "length")
-        stretches = places.repartition("file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
+        # A place is a few bytes that stand for a whole record, so Spark must not merge tasks by their input size.
+        stretches = places.repartition(shuffle_partitions(self.spark), "file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
         files = storage.qualified(self.spark, f"{self.folder}/warc")
 
         def parse(wanted: Iterator[tuple]) -> Iterator[tuple]:
