@@ -34,6 +34,10 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # Under it a pre-token ends before white space and between a letter and punctuation, whatever surrounds these two
 # characters. One character of context on each side of an edit therefore decides which cuts survive it.
 _SAFE_CUT = r"\P{White_Space}(?=\p{White_Space})|\p{L}(?=\p{P})"
+# The encoder runs out of stack on a huge run of white space, unless the run ends the text. So a huge segment is
+# also cut before the last character of each run, where a pre-token ends anyway.
+_HUGE_CHARS = 100_000
+_END_OF_RUN = r"(?<=\p{White_Space})(?=\p{White_Space}\P{White_Space})"
 
 _TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 _EDITED = pa.schema(
@@ -66,7 +70,8 @@ class Segmenter:
 
     @cached_property
     def _tools(self) -> tuple:
-        encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={})
+        pattern = PRE_TOKEN.replace(r"\s+(?!", r"\s++$|\s+(?!")
+        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
         return encoding.encode_ordinary, regex.compile(_SAFE_CUT).search
 
     def measure(self, text: str, length: int) -> list[tuple[int, int]]:
@@ -76,7 +81,8 @@ class Segmenter:
         while start < len(text):
             cut = find_cut(text, start + length - 1)
             stop = cut.end() if cut else len(text)
-            segments.append((stop - start, len(encode(text[start:stop]))))
+            pieces = regex.split(_END_OF_RUN, text[start:stop]) if stop - start > _HUGE_CHARS else [text[start:stop]]
+            segments.append((stop - start, sum(map(len, map(encode, pieces)))))
             start = stop
         return segments
 

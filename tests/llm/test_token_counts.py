@@ -46,6 +46,12 @@ def test_a_tree_stays_exact_under_any_edits(fine_segmenter, whole_count, text, e
         assert (tree.sums[1 : len(tree.sums) // 2] == tree.sums[2::2] + tree.sums[3::2]).all()
 
 
+def test_huge_runs_without_a_cut(segmenter, whole_count):
+    spaced = "a" + "\n " * 60_000 + "b"
+    assert SegmentTree.over(segmenter.measure(spaced, 256)).tokens == whole_count(spaced)
+    assert segmenter.measure(" " * 2_000_000 + "x", 256) == [(2_000_001, 2_000_000)]
+
+
 def test_stored_trees_take_batch_after_batch_and_encode_little(spark, tmp_path, segmenter, whole_count):
     random, docs = Random(5), [texts.prose(n, size) for n, size in enumerate((50, 3_000, 250_000))]
     counted = count_tokens(texts.documents(spark, docs), segmenter)
