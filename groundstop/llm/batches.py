@@ -31,8 +31,8 @@ def slices(texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
 def per_text(function: Callable[[pa.LargeBinaryArray], list], result: pa.DataType) -> Callable[[Column | str], Column]:
     """A column function from one that lists a value of the type ``result`` for each text of a slice."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(function(part), result) for part in slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(function(part), result) for texts in batches for part in slices(texts))
 
     ship_package(SparkSession.active())
     # Spark would otherwise run the function twice where a filter and a projection both use its value.

@@ -21,7 +21,7 @@ from groundstop.llm.words import LETTERS_AND_DIGITS, Words, covered, opens_run,
 from groundstop.storage import materialize
 
 # Item text per broadcast; its windows take about four times as much. A larger benchmark takes several passes.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 16 << 20
 _BYTES_PER_ITEM = 32
 _SIEVE_SLOTS_PER_WINDOW = 16
 
@@ -32,6 +32,18 @@ _HITS = pa.struct(
         "item_ids": pa.list_(pa.string()),
     }
 )
+# Unites the ``hits`` of earlier passes with ``more``. Spans that overlap or touch become one.
+_MERGED_HITS = """
+    named_struct(
+        'n_words', hits.n_words,
+        'spans', aggregate(array_sort(concat(hits.spans, more.spans)), slice(hits.spans, 1, 0), (done, span) -> CASE
+            WHEN size(done) = 0 OR span.first_word > element_at(done, -1).end_word THEN concat(done, array(span))
+            ELSE concat(slice(done, 1, size(done) - 1), array(named_struct(
+                'first_word', element_at(done, -1).first_word,
+                'end_word', greatest(element_at(done, -1).end_word, span.end_word),
+                'start', element_at(done, -1).start,
+                'end', greatest(element_at(done, -1).end, span.end)))) END),
+        'item_ids', array_sort(array_union(hits.item_ids, more.item_ids))) AS hits"""
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10, pass_bytes: int = PASS_BYTES) -> DataFrame:
@@ -86,19 +98,6 @@ def _scan(docs: DataFrame, items: DataFrame, width: int, pass_bytes: int) -> Dat
     return rows
 
 
-_MERGED_HITS = """
-    named_struct(
-        'n_words', hits.n_words,
-        'spans', aggregate(array_sort(concat(hits.spans, more.spans)), slice(hits.spans, 1, 0), (done, span) -> CASE
-            WHEN size(done) = 0 OR span.first_word > element_at(done, -1).end_word THEN concat(done, array(span))
-            ELSE concat(slice(done, 1, size(done) - 1), array(named_struct(
-                'first_word', element_at(done, -1).first_word,
-                'end_word', greatest(element_at(done, -1).end_word, span.end_word),
-                'start', element_at(done, -1).start,
-                'end', greatest(element_at(done, -1).end, span.end)))) END),
-        'item_ids', array_sort(array_union(hits.item_ids, more.item_ids))) AS hits"""
-
-
 def _expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every position in any of the ranges: the number of its range, and the position."""
     lengths = stops - starts

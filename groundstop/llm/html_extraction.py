@@ -59,7 +59,7 @@ _IMPLIED_ENDS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    "body": {"head", "title"},
+    "body": {"head"},
 }
 _PUNCTUATION = ".,;:!?…。，、；：！？"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
