@@ -10,7 +10,6 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import Self
@@ -45,11 +44,12 @@ _UNSEEN = {
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = {
-    *("ad", "ads", "advert", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs"),
-    *("comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "footer"),
-    *("header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination"),
-    *("popup", "promo", "related", "replies", "reply", "share", "sidebar", "social", "sponsor", "sponsored"),
-    *("subscribe", "widget"),
+    *("ad", "ads", "advert", "advertisement", "advertising", "alert", "aside", "banner", "breadcrumb", "breadcrumbs"),
+    *("comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "dialog"),
+    *("feedback", "foot", "footer", "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar"),
+    *("navigation", "newsletter", "notice", "pagination", "popup", "promo", "recommended", "related", "replies"),
+    *("reply", "responses", "share", "side", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe"),
+    *("toolbar", "widget"),
 }
 # Start tags, and the open elements that they end when an end tag was left out.
 _IMPLIED_ENDS = {
@@ -69,23 +69,15 @@ _WITHIN_PROSE, _ACROSS_BOXES = 0.95, 0.2
 # What a score counts for outside the article, or outside the main part, on a page that marks one.
 _BESIDE_LANDMARK = 0.03
 _LANDMARKS = {"main": 1, "article": 2}
-
-
-class _Doubt(IntEnum):
-    """How surely its tags and names make a path furniture. A form or a "sidebar" layout may wrap the whole page."""
-
-    NONE = 0
-    WRAPPER = 1
-    FURNITURE = 2
+# The power of its fading on the way by which a path's distance from the headline, or from the best path, counts.
+_PULL = 0.25
 
 
 @lru_cache(maxsize=4096)
-def _doubt_of(tag: str, names: str, in_article: bool) -> _Doubt:
+def _looks_like_furniture(tag: str, names: str, in_landmark: bool) -> bool:
     own_names = " ".join(name for name in names.split() if not name.startswith(("has-", "no-", "with-")))
     signs = {word.lower() for word in _NAME_WORD.findall(own_names)} & _FURNITURE_WORDS | {tag} & _FURNITURE
-    if tag in ("html", "body", "main") or signs <= ({"header"} if in_article else set()):
-        return _Doubt.NONE
-    return _Doubt.WRAPPER if signs <= {"form", "sidebar"} else _Doubt.FURNITURE
+    return tag not in ("html", "body", "main") and bool(signs - {"header"} if in_landmark else signs)
 
 
 @dataclass(eq=False, slots=True)
@@ -94,7 +86,7 @@ class _Path:
 
     tag: str = ""
     parent: Self | None = None
-    doubt: _Doubt = _Doubt.NONE
+    is_suspect: bool = False
     landmark: int = 0
     fading: float = 1.0
     children: dict[tuple, Self] = field(default_factory=dict)
@@ -104,9 +96,9 @@ class _Path:
     marks: int = 0
 
     def extended(self, tag: str, names: str) -> Self:
-        doubt = max(self.doubt, _doubt_of(tag, names, self.landmark > 0))
+        is_suspect = _looks_like_furniture(tag, names, self.landmark > 0)
         fading = _WITHIN_PROSE if tag in _PROSE or self.landmark == _LANDMARKS["article"] else _ACROSS_BOXES
-        return type(self)(tag, self, doubt, max(self.landmark, _LANDMARKS.get(tag, 0)), fading)
+        return type(self)(tag, self, is_suspect, max(self.landmark, _LANDMARKS.get(tag, 0)), fading)
 
 
 class _Page(HTMLParser):
@@ -144,7 +136,7 @@ class _Page(HTMLParser):
                 self.paths.append(path.children[tag, names])
             path = path.children[tag, names]
         elif names and not (self._depths["pre"] or self._depths["code"]):
-            is_hidden = is_hidden or _doubt_of(tag, names, True) == _Doubt.FURNITURE
+            is_hidden = is_hidden or _looks_like_furniture(tag, names, True)
         self._open.append((tag, path, is_unseen or is_hidden or tag in _UNSEEN))
         self._depths[tag] += 1
         self._unseen += tag in _UNSEEN
@@ -203,13 +195,25 @@ def _smoothed(ratios: dict[_Path, float]) -> dict[_Path, float]:
 
 
 def _candidates(paths: list[_Path]) -> list[_Path]:
-    """The paths outside furniture. Those in a wrapper count where next to no text lies outside it."""
-    text = Counter()
-    for path in paths:
-        text[path.doubt] += path.chars - path.link_chars
-    has_landmark = any(path.landmark and not path.doubt for path in paths)
-    is_wrapped = not has_landmark and 20 * text[_Doubt.NONE] < text[_Doubt.WRAPPER]
-    return [path for path in paths if path.doubt <= (_Doubt.WRAPPER if is_wrapped else _Doubt.NONE)]
+    """The paths outside furniture, such as menus, forms and comments.
+
+    A form or an oddly named box is no furniture but a wrapper if it holds most of the page's text together with the
+    headline or main part, or nearly all of it together with other furniture.
+    """
+    text, cores, suspects = Counter(), Counter(), Counter()
+    for path in reversed(paths):
+        text[path] += path.chars - path.link_chars
+        text[path.parent] += text[path]
+        cores[path.parent] += cores[path] + (path.tag in ("h1", "main"))
+        suspects[path.parent] += suspects[path] + path.is_suspect
+    has_core, outside = cores[None] > 0, {paths[0]: None}
+    for path in paths[1:]:
+        share = text[path] / max(text[None], 1)
+        holds_page = cores[path] and share > 0.5 if has_core else suspects[path] and share > 0.95
+        is_wrapper = holds_page and (path.tag == "form" or path.tag not in _FURNITURE)
+        if path.parent in outside and (is_wrapper or not path.is_suspect):
+            outside[path] = None
+    return list(outside)
 
 
 def _content_blocks(html: str, threshold: float) -> list[str]:
@@ -225,7 +229,17 @@ def _content_blocks(html: str, threshold: float) -> list[str]:
     lengths = _smoothed({path: ratio(path, path.chars) for path in paths})
     marks = _smoothed({path: ratio(path, path.marks + 1) for path in paths})
     scores = {path: math.sqrt(lengths[path] * marks[path]) for path in paths if path.blocks}
-    least = threshold * max(scores.values(), default=0)
+    if not scores:
+        return []
+
+    def near(anchor: _Path | None) -> dict[_Path, float]:
+        reached = _smoothed({path: float(path is anchor) for path in paths})
+        return {path: score * max(reached[path], 1e-6) ** _PULL for path, score in scores.items()}
+
+    # Reader comments are prose too, but lie further from the headline, and from the best path once that is known.
+    rated = near(next((path for path in scores if path.tag == "h1"), None))
+    scores = near(best := max(rated, key=rated.get))
+    least = threshold * scores[best]
 
     # A headline often stands outside the box of its paragraphs, so a heading also stays with the block after it.
     kept, stays = [], False

@@ -27,6 +27,11 @@ CASES = [
         <div class="q">Buy now</div><p>{C}</p></div></div><div class="u"><p>(c) Somebody, somewhere.</p></div>""",
         ["Title", A, "Short", "item", B, C],
     ),
+    (
+        f"""<div class="menu-closed"><div class="k"><p>{OTHER}</p></div><div class="m"><div class="n"><h1>Title</h1>
+        <p>{A}</p><p>{B}</p><p>{C}</p></div><div class="o">{f'<div class="e"><p>{OTHER}</p></div>' * 4}</div></div>""",
+        ["Title", A, B, C],
+    ),
     (f"<table><tr><td class=l><ul>{LINKS}</ul><td class=r>{A}<br><br>{B}<br>{C}</table><p>Imprint", [A, f"{B} {C}"]),
     (f'<div class="ad">{OTHER}</div><article><h1>Hi</h1><p><b>Hi<br><p>x</article><footer>{OTHER}', ["Hi", "Hi", "x"]),
     (f"<form id=page><div><p>{A}</p><p>{B}</p></div><footer>{OTHER}</footer></form>", [A, B]),
