@@ -1,5 +1,6 @@
 """Files of separately compressed gzip members, which tasks write whole and read by byte range."""
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -14,6 +15,11 @@ _READ_GAP_BYTES = 64 << 10
 _READ_BYTES = 4 << 20
 
 
+def _store_of(folder: str) -> tuple[FileSystem, str]:
+    """pyarrow's file system for a Hadoop URI, and the path within it. The two name S3 differently."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+
+
 class MemberWriter:
     """Writes a new file in the shared ``folder``, a URI.
 
@@ -23,7 +29,7 @@ class MemberWriter:
 
     def __init__(self, folder: str, suffix: str, level: int):
         self.name, self.size = f"{uuid.uuid4().hex}{suffix}", 0
-        self._files, root = FileSystem.from_uri(folder)
+        self._files, root = _store_of(folder)
         self._files.create_dir(root)
         self._path, self._level = f"{root}/{self.name}", level
         self._stream = self._files.open_output_stream(f"{self._path}.open", compression=None, buffer_size=_READ_BYTES)
@@ -45,7 +51,7 @@ class MemberWriter:
 
 def read_members(folder: str, places: Iterable[tuple]) -> Iterator[tuple[tuple, bytes]]:
     """Each of ``places``, which begin with file name, offset and length, with the content of that member."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = _store_of(folder)
     for name, in_file in groupby(places, lambda place: place[0]):
         with files.open_input_file(f"{root}/{name}") as file:
             for run in _neighbours(in_file):

@@ -91,7 +91,7 @@ class Network:
         """Train on all examples. The temperature minimises the log loss of predictions made out of fold."""
         random = np.random.default_rng(seed)
         folds, logits = random.permutation(len(labels)) % _CALIBRATION_FOLDS, np.zeros(len(labels))
-        for fold in np.unique(folds):
+        for fold in np.unique(folds) if len(np.unique(labels)) > 1 else ():
             unseen = folds == fold
             logits[unseen] = cls._trained(inputs[~unseen], labels[~unseen], random).logits(inputs[unseen])
         return replace(cls._trained(inputs, labels, random), temperature=fit_temperature(logits, labels))

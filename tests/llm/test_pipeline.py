@@ -28,9 +28,10 @@ def tables(spark, tmp_path_factory) -> str:
 
 
 def test_each_stage_removes_its_cases_and_nothing_else(spark, tables, monkeypatch):
-    stored, store = [], corpus_pipeline.materialize
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda *given: stored.append(store(*given)) or stored[-1])
+    written, write = [], corpus_pipeline.write_parquet
+    monkeypatch.setattr(corpus_pipeline, "write_parquet", lambda *given: written.append(write(*given)) or written[-1])
     mixed = corpus_pipeline.run(spark, tables)
+    stored = [result.rows for result in written]
     docs = spark.read.parquet(f"{tables}/documents.parquet")
 
     ids = {row.doc_id for row in docs.collect()}
