@@ -13,7 +13,8 @@ from groundstop.llm.corpus import read_table
 from groundstop.llm.jaccard_join import JaccardJoin
 from groundstop.llm.line_templates import LineTemplates
 from groundstop.llm.queries import standard_mix
-from groundstop.storage import materialize
+from groundstop.sources.files import write_parquet
+from groundstop.storage import scratch_path, scratch_scope
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet and read back."""
+    """Apply all stages to the documents in ``sf_dir``.
+
+    Each result is written as Parquet to the shared folder and read back; a stage's working tables then go.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), result).rows
     return docs
