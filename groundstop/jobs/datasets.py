@@ -128,9 +128,7 @@ def backfill_dataset(
     done = set(years.finished()) - set(rebuild)
     flights = labelled(flights.where(~of_years(done))).select("departure_id", *matching.DEPARTURE_FIELDS)
     reported = matching.match_input(complete(reported.where(~starts_in(done))))
-    flown, observed = concurrently(
-        spark, partial(_staged_by_year, flights, "departure_ts"), partial(_staged_by_year, reported, "start_utc")
-    )
+    staging = partial(_staged_by_year, flights, "departure_ts"), partial(_staged_by_year, reported, "start_utc")
 
     def build(year: int) -> None:
         timeline = matching.nearest_events(observed.get(year, reported.limit(0)))
@@ -138,7 +136,9 @@ def backfill_dataset(
         saved = years.partition(year).write(matching.as_examples(matches))
         log.info("Saved %d examples of %d to %s", saved.count, year, saved.path)
 
-    concurrently(spark, *[partial(build, year) for year in sorted(flown.keys() & observed.keys() | set(rebuild))])
+    with storage.scratch_scope(spark):
+        flown, observed = concurrently(spark, *staging)
+        concurrently(spark, *[partial(build, year) for year in sorted(flown.keys() & observed.keys() | set(rebuild))])
     return years.read()
 
 

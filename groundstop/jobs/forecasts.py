@@ -67,7 +67,8 @@ def _load_tabular(spark: SparkSession, table: str) -> LinearModel | None:
 
 
 def _validate_tabular(pairs: DataFrame, table: str, folds: int, seed: int) -> DataFrame:
-    spark, trials = pairs.sparkSession, tabular.validate(pairs, folds, seed)
+    with storage.scratch_scope(spark := pairs.sparkSession):
+        trials = tabular.validate(pairs, folds, seed)
     _save_tabular(spark, trials[-1].model, table)
     evaluation = f"IF(fold = {folds}, 'test', concat('fold_', fold + 1)) AS evaluation"
     return validation.trials_frame(spark, trials).selectExpr(evaluation, "train_rows", "test_rows", "mae")
@@ -135,10 +136,13 @@ def forecast_flights(
     """
     storage.require_new(spark, output)
     pairs = tabular.Pairs(*archives.read_archives(spark, departures, events))
-    predicted = tabular.pair_forecasts(pairs.rows(), _load_tabular(spark, model) if model else pairs.fit())
-    forecasts = storage.materialize(predicted, "forecasts")
-    _write_predictions(forecasts.where("predicted_delay_min > 0"), output)
-    return tabular.delays_by_flight_number(forecasts)
+    summary = storage.scratch_path(spark, "flights")
+    with storage.scratch_scope(spark):
+        predicted = tabular.pair_forecasts(pairs.rows(), _load_tabular(spark, model) if model else pairs.fit())
+        forecasts = storage.materialize(predicted, "forecasts")
+        sum_up = partial(write_parquet, tabular.delays_by_flight_number(forecasts), summary)
+        list_late = partial(_write_predictions, forecasts.where("predicted_delay_min > 0"), output)
+        return concurrently(spark, sum_up, list_late)[0].rows
 
 
 def forecast_downloads(
