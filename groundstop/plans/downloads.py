@@ -79,14 +79,13 @@ def _shared_flights(listings: DataFrame) -> DataFrame:
         .groupBy("files", "flight.carrier_code")
         .agg(F.min("flight").alias("flight"), F.count("*").alias("flights"))
     )
-    members = join_lookup(listings, groups.select("flight", "flights"), ["flight"], ["file_name"])
-    members = materialize(members, "members")
-    earlier = members.withColumnRenamed("file_name", "file_a")
-    later = members.selectExpr("flight", "file_name AS file_b")
+    members = join_lookup(listings, groups, ["flight"], ["file_name"]).drop("flight")
+    earlier = materialize(members.withColumnRenamed("file_name", "file_a"), "members")
+    later = earlier.selectExpr("files", "carrier_code", "file_a AS file_b")
     return (
-        join_in_tiles(earlier, later, ["flight"], ["file_a"], ["file_b"], _FILES_PER_TILE)
+        join_in_tiles(earlier, later, ["files", "carrier_code"], ["file_a"], ["file_b"], _FILES_PER_TILE)
         .where("file_a < file_b")
-        .groupBy("file_a", "file_b", "flight.carrier_code")
+        .groupBy("file_a", "file_b", "carrier_code")
         .agg(F.sum("flights").alias("shared_flights"))
     )
 

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -31,6 +32,8 @@ _SHORT_JOB_JVM = (
     "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 )
 
+_printing = threading.Lock()
+
 
 def start_session() -> SparkSession:
     """A session in a zone with daylight saving time, which no result may depend on."""
@@ -70,7 +73,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; after an action on ``frame``, the one that was finally run."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _printing, redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
