@@ -152,7 +152,7 @@ class JaccardJoin:
         prefixes = self._prefixes().selectExpr("*", "key AS root", "false AS inside")
         for attempt in count():
             hubs, outside = self._hubs(prefixes, attempt)
-            if not 0 < outside < waiting / 2:
+            if not outside or (attempt > 1 and outside > waiting / 2):
                 break
             spokes = hubs.join(prefixes, ["token"], ["key"]).where("root != hub.root")
             components.add(self._verified(spokes.selectExpr("key AS a", "hub.key AS b").distinct()))
@@ -161,8 +161,12 @@ class JaccardJoin:
         return components
 
     def _hubs(self, prefixes: DataFrame, attempt: int) -> tuple[Lookup, int]:
-        """For each crowded token its member with the least text of its own, and the size of all crowds."""
-        oddness = F.struct(1 - F.col("shared") / F.col("size"), F.xxhash64("key", F.lit(attempt)))
+        """A member of each crowded token, and the size of all crowds.
+
+        The first attempt takes the one with the least text of its own. In case that was a poor hub, later ones draw.
+        """
+        own_share = F.lit(0) if attempt else 1 - F.col("shared") / F.col("size")
+        oddness = F.struct(own_share, F.xxhash64("key", F.lit(attempt)))
         crowds = prefixes.where("NOT inside").groupBy("token")
         hubs = crowds.agg(F.count("*").alias("crowd"), F.min_by(F.struct("key", "root"), oddness).alias("hub"))
         stored = store_lookup(hubs.where(F.col("crowd") > self._crowd))
