@@ -125,6 +125,6 @@ def import_pairs(spark: SparkSession, pairs: str, output: str) -> DataFrame:
     """Turn keys and values, as CSV or as a Hadoop SequenceFile, into a Parquet data set, once for all later jobs."""
     storage.require_new(spark, output)
     examples = archives.read_pairs(spark, pairs).withColumn("example_id", F.monotonically_increasing_id())
-    imported = write_parquet(examples.select(schemas.SAVED_EXAMPLES.names), output)
+    imported = write_parquet(examples, output)
     log.info("Imported %d examples to %s", imported.count, output)
     return imported.rows
