@@ -47,7 +47,8 @@ def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session of its own, with the current settings of ``spark`` and then these. ``spark`` stays as it is."""
     session = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     return session
 
 
