@@ -56,9 +56,10 @@ def build_dataset(
         checks.append(partial(quarantine, lines, f"{path}_quarantine/lines_of_{name}", f"malformed {name}", strict))
 
     flights, reported = archives.read_archives(spark, departures, events, set_aside)
-    examples = matching.matched_examples(flights, reported, keep_unmatched, window_min, same_year)
+    screened = materialize(quality.screened_departures(flights), "screened")
+    examples = matching.matched_examples(flights, reported, keep_unmatched, window_min, same_year, screened)
     save = partial(write_parquet, examples, path, matched=F.isnotnull("event_id"), unmatched=F.isnull("event_id"))
-    saved = guarded(spark, checks + _quarantines(flights, reported, f"{path}_quarantine", strict), save, strict)
+    saved = guarded(spark, checks + _quarantines(screened, reported, f"{path}_quarantine", strict), save, strict)
     log.info("Saved %d examples to %s: %s", saved.count, path, saved.tallies)
     return saved
 

@@ -25,6 +25,11 @@ _SAMPLE_SHARE = 0.002
 _SALTS_PER_PARTITION = 8
 
 
+def in_hot_key_sample(ids: Sequence[str]) -> Column:
+    """The rows from which ``salt_hot_keys`` estimates. A job that scans them anyway can store these as its ``like``."""
+    return in_sample(ids, _SAMPLE_SHARE, seed=0)
+
+
 def salt_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
@@ -42,7 +47,7 @@ def salt_hot_keys(
     salts = F.ceil(F.count("*") / (_SAMPLE_SHARE * ROWS_PER_SALT))
     hottest = F.broadcast(
         (rows if like is None else like)
-        .where(in_sample(ids, _SAMPLE_SHARE, seed=0))
+        .where(in_hot_key_sample(ids))
         .groupBy(F.xxhash64(*row_key).alias("_hot"))
         .agg(salts.alias("_salts"))
         .where("_salts > 1")

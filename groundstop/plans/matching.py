@@ -105,13 +105,15 @@ def matched_examples(
     keep_unmatched: bool = False,
     window_min: int = WINDOW_MIN,
     same_year: bool = True,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The training data set: every labelled departure with its match.
 
     With ``keep_unmatched`` the others stay too, with the type and severity None and no precipitation.
+    A stored ``sample`` of the departures (see ``joins.in_hot_key_sample``) saves the scan for hot keys.
     """
-    timeline = nearest_events(events, window_min, same_year)
-    return as_examples(attach(labelled(departures), timeline, how="left" if keep_unmatched else "inner"))
+    timeline, like = nearest_events(events, window_min, same_year), None if sample is None else labelled(sample)
+    return as_examples(attach(labelled(departures), timeline, how="left" if keep_unmatched else "inner", like=like))
 
 
 def matched_records(report_records: DataFrame, feed_records: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Checks on the archives: broken rows, unknown weather values and gaps in coverage."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 from groundstop.functions.features import NO_EVENT, SEVERITIES, WEATHER_TYPES
 from groundstop.functions.numbers import total
 from groundstop.functions.times import flight_day, is_clock_time
-from groundstop.plans.departures import timed
+from groundstop.operators.joins import in_hot_key_sample
+from groundstop.plans.departures import id_columns, timed
 from groundstop.plans.weather import located
 
 _IDENTIFYING = ("departure_id", "event_id", "file_name", "line_no")
+_MATCHED_VALUES = ("origin_airport", "flight_date", "scheduled_departure_time", "delay_weather_min")
 
 
 def _broken(rules: Mapping[str, Column]) -> Column:
@@ -42,10 +46,15 @@ def _event_gaps() -> dict[str, Column]:
     }
 
 
+def screened_departures(departures: DataFrame) -> DataFrame:
+    """The unusable departures and those in which matching looks for hot keys, so that one scan serves both."""
+    wanted = reduce(or_, _departure_gaps().values(), in_hot_key_sample(id_columns(departures)))
+    return departures.where(wanted).select(*id_columns(departures), *_MATCHED_VALUES)
+
+
 def unusable_departures(departures: DataFrame) -> DataFrame:
     """The departures that cannot become examples: their ids, the ``reason`` and the values at fault."""
-    values = ["origin_airport", "flight_date", "scheduled_departure_time", "delay_weather_min"]
-    return _with_first_fault(departures, _departure_gaps(), values)
+    return _with_first_fault(departures, _departure_gaps(), _MATCHED_VALUES)
 
 
 def unusable_events(events: DataFrame) -> DataFrame:

@@ -113,6 +113,13 @@ def test_parsing_reports_and_assigning_folds_shuffle_nothing(tables):
         assert not re.search(r"\bExchange", plan_of(rows))
 
 
+def test_a_build_scans_the_departures_twice(spark, sample_folder, tmp_path, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": 5_000})
+    departures, events = paths(sample_folder, "departures", "weather_events")
+    datasets.build_dataset(spark, departures, events, f"{tmp_path}/set")
+    assert "".join(written_plans).count(departures) == 2
+
+
 def test_a_backfill_scans_each_archive_once_however_many_years(spark, tmp_path, configure, written_plans):
     configure({"spark.sql.maxMetadataStringLength": 5_000})
     times = [f"{year}-06-01 10:00" for year in range(2016, 2020)]
