@@ -9,9 +9,11 @@ are fused into one score, and the paths that come near the best score are the co
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
+from operator import attrgetter
 from typing import Self
 
 import pyarrow as pa
@@ -194,11 +196,19 @@ def _smoothed(ratios: dict[_Path, float]) -> dict[_Path, float]:
     return spread
 
 
+def _outside(paths: list[_Path], is_furniture: Callable[[_Path], bool]) -> list[_Path]:
+    kept = {paths[0]: None}
+    for path in paths[1:]:
+        if path.parent in kept and not is_furniture(path):
+            kept[path] = None
+    return list(kept)
+
+
 def _candidates(paths: list[_Path]) -> list[_Path]:
     """The paths outside furniture, such as menus, forms and comments.
 
-    A form or an oddly named box is no furniture but a wrapper if it holds most of the page's text together with the
-    headline or main part, or nearly all of it together with other furniture.
+    A form or an oddly named box is no furniture but a wrapper if it holds most of the page's text together with a
+    headline or main part. Where none of those lies in the open, holding other furniture is enough.
     """
     text, cores, suspects = Counter(), Counter(), Counter()
     for path in reversed(paths):
@@ -206,14 +216,14 @@ def _candidates(paths: list[_Path]) -> list[_Path]:
         text[path.parent] += text[path]
         cores[path.parent] += cores[path] + (path.tag in ("h1", "main"))
         suspects[path.parent] += suspects[path] + path.is_suspect
-    has_core, outside = cores[None] > 0, {paths[0]: None}
-    for path in paths[1:]:
+    has_open_core = any(path.landmark or path.tag == "h1" for path in _outside(paths, attrgetter("is_suspect")))
+
+    def is_wrapper(path: _Path) -> bool:
         share = text[path] / max(text[None], 1)
-        holds_page = cores[path] and share > 0.5 if has_core else suspects[path] and share > 0.95
-        is_wrapper = holds_page and (path.tag == "form" or path.tag not in _FURNITURE)
-        if path.parent in outside and (is_wrapper or not path.is_suspect):
-            outside[path] = None
-    return list(outside)
+        holds_page = (cores[path] and share > 0.5) or (suspects[path] and share > 0.8 and not has_open_core)
+        return bool(holds_page) and (path.tag == "form" or path.tag not in _FURNITURE)
+
+    return _outside(paths, lambda path: path.is_suspect and not is_wrapper(path))
 
 
 def _content_blocks(html: str, threshold: float) -> list[str]:

@@ -34,6 +34,7 @@ CASES = [
     ),
     (f"<table><tr><td class=l><ul>{LINKS}</ul><td class=r>{A}<br><br>{B}<br>{C}</table><p>Imprint", [A, f"{B} {C}"]),
     (f'<div class="ad">{OTHER}</div><article><h1>Hi</h1><p><b>Hi<br><p>x</article><footer>{OTHER}', ["Hi", "Hi", "x"]),
+    (f'<header><h1>Site</h1></header><div id="sidebar-wrap"><p>{A}</p><p>{B}</p><nav>{LINKS}</nav></div>', [A, B]),
     (f"<form id=page><div><p>{A}</p><p>{B}</p></div><footer>{OTHER}</footer></form>", [A, B]),
     (f'<div class="with-sidebar"><article><p>{A}</p></article><div class="sidebar">{OTHER}</div></div><p>Top', [A]),
     (
