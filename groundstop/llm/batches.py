@@ -15,6 +15,15 @@ from groundstop.shipping import ship_package
 # Working arrays take some tens of bytes per byte of text, so a batch is worked through in slices of this size.
 SLICE_BYTES = 1 << 20
 _ROWS_AT_ONCE = 256
+# A batch is held several times over, outside the heap and in the worker, and that memory is seldom given back.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep the session's Arrow batches small unless their size has been set."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def slices(texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
@@ -34,14 +43,14 @@ def per_text(function: Callable[[pa.LargeBinaryArray], list], result: pa.DataTyp
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(function(part), result) for texts in batches for part in slices(texts))
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # Spark would otherwise run the function twice where a filter and a projection both use its value.
     return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()
 
 
 def stream_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable], schema: pa.Schema) -> DataFrame:
     """Pass each partition's rows, in order, through a generator ``function`` that yields rows of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: _batches_of(function(_rows_of(batches)), schema), from_arrow_schema(schema))
 
 

@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from groundstop.llm.batches import per_text, slices
+from groundstop.llm.batches import per_text, prepare_workers, slices
 from groundstop.llm.learning import MAX_EXAMPLES, decided, labelled_sample, minimise, prior_logit, sigmoid
 from groundstop.llm.words import WORDS_AND_MARKS, hash_each, opens_run, scramble, split_words
-from groundstop.shipping import ship_package
 
 SLOTS = 1 << 15
 DIMENSIONS = 48
@@ -43,7 +42,7 @@ class WordVectors:
 
         Each task adds into its own table, and the tables are summed block by block in a shuffle.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         add_up = partial(_context_sums, slots=slots, dimensions=dimensions, window=window)
         schema = "first_slot int, sums binary"
         blocks = docs.select("text").mapInArrow(add_up, schema).groupBy("first_slot").applyInArrow(_add_blocks, schema)
