@@ -137,7 +137,10 @@ class JaccardJoin:
             return F.struct(of_prefix.alias("cost"), F.lit(matches).alias("matches"))
 
         chosen = ranked.withColumn("matches", F.least(*map(cost, MATCH_CHOICES))["matches"])
-        return chosen.select("key", "token", "weight", "rest", "size", "shared", "matches")
+        # A token flips at most as many bits as it weighs, so two sets differ at least as much as their bitmaps.
+        flipped = F.expr("shiftleft(shiftleft(1L, int(least(weight, 32))) - 1, int(pmod(token, 64)))")
+        bitmap = F.bit_xor(flipped).over(document).alias("bitmap")
+        return chosen.select("key", "token", "weight", "rest", "size", "shared", "matches", bitmap)
 
     def _prefixes(self) -> DataFrame:
         return self._tokens.where(F.col("rest") + F.col("matches") > self._overlap_needed("size"))
@@ -185,7 +188,8 @@ class JaccardJoin:
 
         Knowing both sizes shortens both prefixes to what this pair needs: the later a token, the smaller the largest
         partner that it can still ``reach``. So documents are filed by token and size, and each looks only under the
-        sizes that can match it. One just outside a large group never meets the group's members.
+        sizes that can match it. One just outside a large group never meets the group's members. Bitmaps turn away
+        most pairs in a family of variants that are all alike but not alike enough.
         """
         share = self._threshold / (1 + self._threshold)
         reach = f"least(shared, rest + matches - 1) * {share.denominator} DIV {share.numerator} - size"
@@ -201,6 +205,7 @@ class JaccardJoin:
             join_in_tiles(materialize(probes, "probes"), others, ["token", "shelf"], ["key"], ["other.key"])
             .where("root != other.root AND (other.inside OR key < other.key)")
             .where((F.least("shared", "other.shared") >= needed) & (F.least("rest", "other.rest") + required > needed))
+            .where(F.expr("shared + other.shared - bit_count(bitmap ^ other.bitmap)") >= 2 * needed)
             .groupBy(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b"))
             .agg((F.sum("weight") >= F.min(required)).alias("enough"))
             .where("enough")
