@@ -114,3 +114,9 @@ def local_to_utc(stamp: Column, zone: Column) -> Column:
     """Read ``stamp`` in ``zone``. A skipped or repeated clock time takes the offset before the change."""
     aliases = F.create_map(*[F.lit(name) for pair in _ZONE_ALIASES.items() for name in pair])
     return F.convert_timezone(F.coalesce(F.try_element_at(aliases, zone), zone), F.lit("UTC"), stamp)
+
+
+def offset_seconds_around(stamp: Column, zone: Column) -> Column:
+    """The seconds past a UTC minute at which minutes begin in ``zone``, in the days before and after ``stamp``."""
+    midnights = [F.date_add(stamp.cast("date"), days).cast("timestamp_ntz") for days in (-2, 3)]
+    return F.array_distinct(F.array(*[F.second(local_to_utc(midnight, zone)) for midnight in midnights]))

@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 
 from groundstop.errors import InvalidSetting
 from groundstop.functions.features import NO_EVENT
-from groundstop.functions.times import MINUTES_PER_DAY, epoch_minute, first_minute_of, local_to_utc, plus_minutes
-from groundstop.operators.joins import join_lookup
+from groundstop.functions.times import (
+    MINUTES_PER_DAY,
+    epoch_minute,
+    first_minute_of,
+    local_to_utc,
+    offset_seconds_around,
+    plus_minutes,
+)
+from groundstop.operators.joins import Lookup, join_lookup
 from groundstop.operators.projection import with_computed_once
 from groundstop.operators.timeline import BUCKET_TICKS, look_up, nearest_steps, neighbour_steps
 from groundstop.plans.departures import id_columns, labelled, timed
@@ -137,18 +144,36 @@ def matched_across_years(departures: DataFrame, events: DataFrame) -> DataFrame:
 
 def with_utc_time(timed_departures: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
     """Add the origin's ``timezone``, as its weather events name it, and the time in UTC, ``departure_utc``."""
-    zones = airport_zones(events).withColumnRenamed("airport_code", "origin_airport")
-    zoned = join_lookup(timed_departures, zones, ["origin_airport"], ["departure_id"], how)
+    return _in_utc(timed_departures, Lookup.store(airport_zones(events)), how)
+
+
+def _in_utc(timed_departures: DataFrame, zones: Lookup, how: str) -> DataFrame:
+    origins = zones.renamed("origin_airport", "timezone")
+    zoned = origins.join(timed_departures, ["origin_airport"], ["departure_id"], how)
     return with_computed_once(zoned, departure_utc=local_to_utc(F.col("departure_ts"), F.col("timezone")))
 
 
+def _set_back(rows: DataFrame, airport: str, time: str) -> DataFrame:
+    """Add the name of a ``clock`` at ``airport`` that is ``second`` seconds slow, and its ``reading`` at ``time``."""
+    clock, reading = f"concat(second, ' ', {airport})", f"{time} - INTERVAL 1 SECOND * second"
+    return rows.withColumns({"clock": F.expr(clock), "reading": F.expr(reading)})
+
+
 def matched_in_true_time(departures: DataFrame, events: DataFrame) -> DataFrame:
     """The data set with local departure times converted to UTC, the clock of the events, before matching.
 
-    Seconds in a zone's offset, which no zone has had since 1972, are left out of the distances.
+    Until 1972 some zones were off UTC by odd seconds, which puts their departures between the minutes of a timeline.
+    So departures and events are both set back by those seconds, which keeps all distances.
     """
-    converted = with_utc_time(labelled(departures), events)
-    matches = attach(converted, nearest_events(events, same_year=False), how="inner", at="departure_utc")
+    zones = Lookup.store(airport_zones(events))
+    zoned = zones.join(match_input(events), ["airport_code"], ["event_id"])
+    zoned = zoned.withColumn("second", F.explode(offset_seconds_around(F.col("start_utc"), F.col("timezone"))))
+    starts = _set_back(zoned, "airport_code", "start_utc")
+    starts = starts.withColumns({"airport_code": F.col("clock"), "start_utc": F.col("reading")})
+
+    flights = _in_utc(labelled(departures), zones, "inner").withColumn("second", F.second("departure_utc"))
+    flights = _set_back(flights, "origin_airport", "departure_utc")
+    matches = attach(flights, nearest_events(starts, same_year=False), how="inner", airport="clock", at="reading")
     return matches.selectExpr(
         "departure_id", "delay_weather_min", "origin_airport", "timezone", "departure_utc", *weather_columns()
     )

@@ -88,3 +88,21 @@ def test_skipped_and_repeated_clock_times_take_the_earlier_offset(spark):
     )
     expected = [("US/Eastern", at(utc), utc) for utc in local_and_utc.values()]
     assert_rows(found.select("timezone", "departure_utc", "event_id"), expected)
+
+
+def test_seconds_in_a_zone_offset_count_in_the_distance(spark):
+    # Monrovia was 44:30 behind UTC until 7 January 1972. Per local departure: the starts in UTC, and the match.
+    cases = {
+        "1971-05-01 10:00": (["1971-05-01 11:44:15"], "1971-05-01 11:44:15"),
+        "1971-05-02 10:00": (["1971-05-02 09:44:30", "1971-05-02 11:44:30"], None),
+        "1965-05-01 10:00": (["1965-05-01 10:44:20", "1965-05-01 10:44:50"], "1965-05-01 10:44:20"),
+        "1972-01-06 23:59": (["1972-01-07 01:43:20"], "1972-01-07 01:43:20"),
+        "1972-01-07 02:43": ([], "1972-01-07 01:43:20"),
+    }
+    flights = [departure(number, time) for number, time in enumerate(cases)]
+    events = [event(start, start, timezone="Africa/Monrovia") for starts, _ in cases.values() for start in starts]
+    found = matching.matched_in_true_time(
+        rows.frame(spark, "departures", flights), rows.frame(spark, "weather_events", events)
+    )
+    expected = [(number, winner) for number, (_, winner) in enumerate(cases.values()) if winner]
+    assert_rows(found.select("departure_id", "event_id"), expected)
