@@ -1,14 +1,14 @@
 """Dropping boilerplate lines, found as templates in a fixed-depth parse tree like that of a log parser.
 
 A line descends by its number of tokens and then by its leading tokens to a leaf. Within the leaf, a token is
-constant if enough of the leaf's lines have it in the same place; the other places are variable fields. Lines with
-equal constants share a template, and a template that recurs in enough documents is boilerplate. The tree is a set
-of grouping keys, so it does not depend on the order of the lines. Only built-in functions run on the executors.
+constant if a fixed number of lines have it in the same place, however large the leaf is. A line's commonest constants
+form its templates, and a template that recurs in enough documents is boilerplate. The tree is a set of grouping keys,
+so it does not depend on the order of the lines. Only built-in functions run on the executors.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.errors import InvalidSetting
@@ -31,20 +31,20 @@ _TOKENS = rf"""
 class TreeSettings:
     """How lines are generalised, and when a template counts as recurring.
 
-    ``depth`` leading tokens choose the leaf. A constant occurs in ``min_docs`` texts and in ``min_share`` of its
-    leaf's lines. A line is generalised if constants make ``similarity`` of its tokens and ``min_constants`` at
-    least; otherwise it is its own template. A template recurs if ``min_docs`` different texts hold it.
+    ``depth`` leading tokens choose the leaf. A constant occurs in ``min_docs`` of its leaf's lines. A template is the
+    fewest of a line's constants, commonest first, that make ``similarity`` of its tokens and ``min_constants`` words.
+    A variable field may hold a common word, so each constant in turn is also left out to give a further template.
+    A line recurs if ``min_docs`` different texts hold it or one of its templates.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_constants: int = 4
-    min_share: float = 0.1
     min_docs: int = 5
 
     def __post_init__(self):
-        if self.depth < 0 or self.min_docs < 2 or not (0 < self.similarity <= 1 and 0 < self.min_share <= 1):
-            raise InvalidSetting(f"Need a depth from 0, min_docs from 2 and shares in (0, 1], not {self}")
+        if self.depth < 0 or self.min_docs < 2 or not 0 < self.similarity <= 1:
+            raise InvalidSetting(f"Need a depth from 0, min_docs from 2 and a similarity in (0, 1], not {self}")
 
 
 DEFAULT_TREE = TreeSettings()
@@ -62,14 +62,14 @@ class LineTemplates:
         self._docs, self._settings = Keyed.of(docs), settings
         lines = materialize(self._parsed().drop("tokens"), "lines")
         generalised = self._generalised(lines).join(lines, ["shape"], ["key", "line_no"], "left")
+        template = "coalesce(template, shape) AS template", "template IS NOT NULL AS recurs"
         self._lines = materialize(
-            generalised.selectExpr("key", "doc_id", "text_id", "line_no", "coalesce(template, shape) AS template"),
-            "line-templates",
+            generalised.selectExpr("key", "doc_id", "text_id", "line_no", *template), "line-templates"
         )
-        uses = self._lines.groupBy("template").agg(
+        uses = self._lines.groupBy("template", "recurs").agg(
             F.count_distinct("text_id").alias("n_docs"), F.min(by_id("doc_id", "key")).alias("first")
         )
-        self._recurring = store_lookup(uses.where(F.col("n_docs") >= settings.min_docs))
+        self._recurring = store_lookup(uses.where(f"recurs OR n_docs >= {settings.min_docs}").drop("recurs"))
 
     def recurring_lines(self) -> DataFrame:
         """Every line with a recurring template: doc_id, line_no (from 0), template (a hash) and its n_docs."""
@@ -111,38 +111,75 @@ class LineTemplates:
         )
 
     def _generalised(self, lines: DataFrame) -> Lookup:
-        """The ``template`` of each ``shape`` that has variable fields beyond the masked ones.
+        """A recurring ``template`` for each ``shape`` that has one with variable fields beyond the masked ones.
 
         Only leaves with enough texts and more than one shape can have any, so only their tokens are shuffled.
         """
         settings = self._settings
         uses = materialize(lines.groupBy("leaf", "shape").agg(F.count_distinct("text_id").alias("uses")), "shapes")
         leaves = uses.groupBy("leaf").agg(F.sum("uses").alias("leaf_uses"), F.count("*").alias("shapes"))
-        busy = store_lookup(leaves.where(f"shapes > 1 AND leaf_uses >= {settings.min_docs}").drop("shapes"))
+        busy = store_lookup(leaves.where(f"shapes > 1 AND leaf_uses >= {settings.min_docs}").select("leaf"))
         wanted = store_lookup(busy.join(uses, ["leaf"], ["shape"]))
         spelled = self._parsed().selectExpr("shape", "array_join(tokens, ' ') AS spelling")
         # Copies of a line collapse before any shuffle; a broadcast spares the other lines even that.
         spelled = wanted.join(spelled if wanted.is_small else spelled.distinct(), ["shape"], []).distinct()
         shapes = materialize(spelled, "spellings").withColumn("tokens", F.split("spelling", " ")).drop("spelling")
 
-        # At most 1 / min_share tokens are constant in one place, which bounds the list of a leaf.
-        constants = (
-            shapes.selectExpr("leaf", "leaf_uses", "uses", "posexplode(tokens) AS (place, token)")
-            .groupBy("leaf", "leaf_uses", F.xxhash64("place", "token").alias("field"))
-            .agg(F.sum("uses").alias("uses"))
-            .where(f"uses >= greatest({settings.min_docs}, {settings.min_share} * leaf_uses)")
-            .groupBy("leaf")
-            .agg(F.collect_list("field").alias("constants"))
-        )
-        fields = "transform(tokens, (token, place) -> xxhash64(place, token))"
-        masked = f"transform(tokens, (token, place) -> xxhash64(place, '{WILDCARD}'))"
+        # Whether a template reaches min_docs texts shows from that many texts of each of its shapes.
+        offered = store_lookup(self._templates(shapes))
+        holders = busy.join(lines, ["leaf"], ["key", "line_no"]).select("shape", "text_id").distinct()
+        number = F.row_number().over(Window.partitionBy("shape").orderBy("text_id"))
+        holders = holders.withColumn("number", number).where(f"number <= {settings.min_docs}")
+        templates = offered.rows.select("shape", F.explode("templates").alias("template"))
+        held = offered.join(holders, ["shape"], []).select("text_id", F.explode("templates").alias("template"))
+        support = held.groupBy("template").agg(F.count_distinct("text_id").alias("texts"))
         return store_lookup(
-            store_lookup(constants)
-            .join(shapes, ["leaf"], ["shape"])
-            .withColumn("kept", F.explode(F.array(F.expr(f"array_intersect({fields}, constants)"))))
-            .where(f"size(kept) >= {settings.similarity} * size(tokens)")
-            .where(f"size(array_except(kept, {masked})) >= {settings.min_constants}")
-            .selectExpr("shape", "xxhash64(leaf, kept) AS template")
+            store_lookup(support.where(f"texts >= {settings.min_docs}"))
+            .join(templates, ["template"], ["shape"])
+            .groupBy("shape")
+            .agg(F.max(F.struct("texts", "template"))["template"].alias("template"))
+        )
+
+    def _templates(self, shapes: DataFrame) -> DataFrame:
+        """Each ``shape`` with enough constants, and the hashes of its ``templates``."""
+        settings = self._settings
+        fields = shapes.selectExpr(
+            "leaf", "shape", "uses", "size(tokens) AS length", "posexplode(tokens) AS (place, token)"
+        ).selectExpr(
+            *("shape", "uses", "length", "place"),
+            "xxhash64(leaf, place, token) AS field",
+            f"token != '{WILDCARD}' AS is_word",
+        )
+        counts = fields.groupBy("field").agg(F.sum("uses").alias("count"))
+        ranked = (
+            store_lookup(counts.where(f"count >= {settings.min_docs}"))
+            .join(fields, ["field"], ["shape"])
+            .groupBy("shape", F.expr(f"int(ceil({settings.similarity} * length))").alias("least"))
+            .agg(F.expr("sort_array(collect_list(struct(-count AS rank, place, field, is_word)))").alias("ranked"))
+            .where("size(ranked) >= least")
+        )
+
+        def reach(words: int) -> str:
+            """How many of the ranked constants it takes to have so many words; more than all if they are lacking."""
+            return f"coalesce(get(word_ends, {words - 1}), size(ranked) + 1)" if words > 0 else "0"
+
+        def digest(size: str) -> str:
+            return f"aggregate(slice(ranked.field, 1, {size}), 0L, (hash, field) -> hash ^ field)"
+
+        # Fields are combined by exclusive or, so that one is taken out again without hashing the others anew.
+        sizes = {
+            "whole": f"greatest(least, {reach(settings.min_constants)})",
+            "less_word": f"greatest(least + 1, {reach(settings.min_constants + 1)})",
+            "less_mask": f"greatest(least + 1, {reach(settings.min_constants)})",
+        }
+        hashes = ", ".join(f"if({n} <= size(ranked), {digest(n)}, NULL) AS {name}" for name, n in sizes.items())
+        word_ends = "array_compact(transform(ranked, (one, at) -> if(one.is_word, at + 1, NULL)))"
+        others = "transform(slice(ranked, 1, size), one -> if(one.is_word, less_word, less_mask) ^ one.field)"
+        return (
+            ranked.withColumn("word_ends", F.explode(F.array(F.expr(word_ends))))
+            .selectExpr("shape", "ranked", f"inline(array(struct({sizes['whole']} AS size, {hashes})))")
+            .where("whole IS NOT NULL")
+            .selectExpr("shape", f"array_compact(array_append({others}, whole)) AS templates")
         )
 
     def _with_recurring(self) -> DataFrame:

@@ -25,28 +25,32 @@ def recurring_lines(docs: list[str | None], tree: TreeSettings) -> list[tuple]:
 
     lines = [(n, at, shape(line)) for n, text in enumerate(docs) for at, line in enumerate((text or "").split("\n"))]
     lines = [line for line in lines if line[2][0]]
-    leaves, fields = Counter(), Counter()
+    fields = Counter()
     for _, (tokens, _) in {(docs[n], form) for n, _, form in lines}:
-        leaves[len(tokens), tokens[: tree.depth]] += 1
         fields.update((len(tokens), tokens[: tree.depth], field) for field in enumerate(tokens))
 
-    def template(form: tuple) -> tuple:
-        leaf = len(form[0]), form[0][: tree.depth]
-        least = max(tree.min_docs, tree.min_share * leaves[leaf])
-        kept = tuple(field for field in enumerate(form[0]) if fields[*leaf, field] >= least)
-        is_similar = len(kept) >= tree.similarity * leaf[0]
-        return (leaf, kept) if is_similar and sum(t != WILDCARD for _, t in kept) >= tree.min_constants else form
+    def templates(form: tuple) -> set[tuple]:
+        leaf, found = (len(form[0]), form[0][: tree.depth]), {form}
+        constants = [field for field in enumerate(form[0]) if fields[*leaf, field] >= tree.min_docs]
+        constants.sort(key=lambda field: -fields[*leaf, field])
+        for left_out in [None, *constants]:
+            rest = [field for field in constants if field != left_out]
+            for kept in (rest[:size] for size in range(len(rest) + 1)):
+                if len(kept) >= tree.similarity * leaf[0] and sum(t != WILDCARD for _, t in kept) >= tree.min_constants:
+                    found.add((leaf, frozenset(kept)))
+                    break
+        return found
 
     holders = defaultdict(set)
     for n, _, form in lines:
-        holders[template(form)].add(docs[n])
-    counted = [(n, at, len(holders[template(form)])) for n, at, form in lines]
-    return [line for line in counted if line[2] >= tree.min_docs]
+        for template in templates(form):
+            holders[template].add(docs[n])
+    return [(n, at) for n, at, form in lines if any(len(holders[t]) >= tree.min_docs for t in templates(form))]
 
 
 @pytest.mark.usefixtures("either_plan")
 def test_recurring_lines_equal_brute_force(spark):
-    random, tree = Random(4), TreeSettings(depth=1, similarity=0.75, min_constants=2, min_share=0.25, min_docs=3)
+    random, tree = Random(4), TreeSettings(depth=1, similarity=0.75, min_constants=2, min_docs=3)
 
     def line() -> str:
         tokens = random.choices(["a", "b", "c", "d", "é", "7", "x@y"], [12, 4, 1, 1, 1, 2, 1], k=random.randrange(7))
@@ -55,7 +59,20 @@ def test_recurring_lines_equal_brute_force(spark):
     docs = ["\n".join(line() for _ in range(random.randrange(1, 6))) for _ in range(150)]
     docs += [*docs[:20], *texts.ODD_TEXTS]
     found = LineTemplates(texts.documents(spark, docs), tree).recurring_lines()
-    assert_rows(found.drop("template"), recurring_lines(docs, tree))
+    assert_rows(found.select("doc_id", "line_no"), recurring_lines(docs, tree))
+    rows = found.collect()
+    assert all(row.n_docs == len({docs[r.doc_id] for r in rows if r.template == row.template}) for row in rows)
+
+
+def test_small_templates_are_found_in_a_crowded_leaf(spark):
+    # Made-up bylines: one beside a hot line that shares a name, and eleven whose names outnumber their other words.
+    lines = [f"Posted by {name} in the news section today" for name in NAMES]
+    lines += ["Posted by Ana for all our dear readers"] * 100
+    lines += [f"Written by {name} at{c} desk{c} for{c} page{c}" for c in "abcdefghijk" for name in NAMES]
+    docs = [f"{line}\n{n}" for n, line in enumerate([*lines, "Posted by nobody whom we know at all"])]
+    found = LineTemplates(texts.documents(spark, docs)).recurring_lines()
+    expected = [(n, 0, 100 if "readers" in line else 6) for n, line in enumerate(lines)]
+    assert_rows(found.drop("template"), expected)
 
 
 def test_templates_go_and_prose_stays(spark):
