@@ -12,6 +12,7 @@ from groundstop.llm import decontamination, quality_rules
 from groundstop.llm.corpus import read_table
 from groundstop.llm.jaccard_join import JaccardJoin
 from groundstop.llm.line_templates import LineTemplates
+from groundstop.llm.near_copies import NearCopies
 from groundstop.llm.queries import standard_mix
 from groundstop.sources.files import write_parquet
 from groundstop.storage import scratch_path, scratch_scope
@@ -23,11 +24,12 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines whose template recurs, and documents that have no word left. ``n_chars`` follows the text.
+    """Drop recurring templates and passages, and documents that have no word left. ``n_chars`` follows the text.
 
-    A template stays in its first document. Otherwise a text with many near copies would vanish altogether.
+    Each stays in its first document. Otherwise a text with near copies would vanish altogether. The near copies
+    keep what they share with it, so that the next stage still finds them.
     """
-    cleaned = LineTemplates(docs).cleaned(keep_first=True)
+    cleaned = LineTemplates(docs).cleaned(keep_first=True, spare=NearCopies())
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -3,16 +3,19 @@
 A line descends by its number of tokens and then by its leading tokens to a leaf. Within the leaf, a token is
 constant if a fixed number of lines have it in the same place, however large the leaf is. A line's commonest constants
 form its templates, and a template that recurs in enough documents is boilerplate. The tree is a set of grouping keys,
-so it does not depend on the order of the lines. Only built-in functions run on the executors.
+so it does not depend on the order of the lines. A long passage of whole lines is dropped too, as soon as two texts hold
+it word for word. Only built-in functions run on the executors.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.errors import InvalidSetting
+from groundstop.llm.components import Components
 from groundstop.llm.corpus import Keyed, by_id, store_lookup
+from groundstop.llm.near_copies import NearCopies
 from groundstop.operators.joins import Lookup
 from groundstop.storage import materialize
 
@@ -25,6 +28,8 @@ _TOKENS = rf"""
         line RLIKE r'[0-9@/\t\x0B\f\r]',
         regexp_replace(regexp_replace(line, r'(?<!\S)[^\s0-9@/]*+\S++', '{WILDCARD}'), r'[\t\x0B\f\r]', ' '),
         line), ' '), '')"""
+_WORDING = rf"xxhash64(if(array_contains(tokens, '{WILDCARD}'), array_remove(split(line, r'\s'), ''), tokens))"
+_PLACE = ("key", "doc_id", "text_id", "line_no", "words")
 
 
 @dataclass(frozen=True)
@@ -34,22 +39,32 @@ class TreeSettings:
     ``depth`` leading tokens choose the leaf. A constant occurs in ``min_docs`` of its leaf's lines. A template is the
     fewest of a line's constants, commonest first, that make ``similarity`` of its tokens and ``min_constants`` words.
     A variable field may hold a common word, so each constant in turn is also left out to give a further template.
-    A line recurs if ``min_docs`` different texts hold it or one of its templates.
+    A line recurs if ``min_docs`` different texts hold it or one of its templates. It also recurs if it is part of a
+    run of lines with over ``passage_words`` words that two different texts hold word for word, blank lines aside.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_constants: int = 4
     min_docs: int = 5
+    passage_words: int = 50
 
     def __post_init__(self):
         if self.depth < 0 or self.min_docs < 2 or not 0 < self.similarity <= 1:
             raise InvalidSetting(f"Need a depth from 0, min_docs from 2 and a similarity in (0, 1], not {self}")
+        if self.passage_words < 0:
+            raise InvalidSetting(f"Need passage_words from 0, not {self.passage_words}")
 
 
 DEFAULT_TREE = TreeSettings()
 
 
+def _holders(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each value of the ``keys``, the number of texts that hold it and the ``first`` document that does."""
+    first = F.min(by_id("doc_id", "key").withField("text_id", F.col("text_id")))
+    return rows.groupBy(*keys).agg(F.count_distinct("text_id").alias("n_docs"), first.alias("first"))
+
+
 class LineTemplates:
     """The templates of the lines of ``docs`` (doc_id, text).
 
@@ -63,38 +78,47 @@ class LineTemplates:
         lines = materialize(self._parsed().drop("tokens"), "lines")
         generalised = self._generalised(lines).join(lines, ["shape"], ["key", "line_no"], "left")
         template = "coalesce(template, shape) AS template", "template IS NOT NULL AS recurs"
-        self._lines = materialize(
-            generalised.selectExpr("key", "doc_id", "text_id", "line_no", *template), "line-templates"
-        )
-        uses = self._lines.groupBy("template", "recurs").agg(
-            F.count_distinct("text_id").alias("n_docs"), F.min(by_id("doc_id", "key")).alias("first")
-        )
+        self._lines = materialize(generalised.selectExpr(*_PLACE, *template), "line-templates")
+        uses = _holders(self._lines, "template", "recurs")
         self._recurring = store_lookup(uses.where(f"recurs OR n_docs >= {settings.min_docs}").drop("recurs"))
+        self._passages = self._shared_passages(lines)
 
     def recurring_lines(self) -> DataFrame:
-        """Every line with a recurring template: doc_id, line_no (from 0), template (a hash) and its n_docs."""
-        return self._with_recurring().select("doc_id", "line_no", "template", "n_docs")
+        """Every recurring line: doc_id, line_no (from 0), its commonest template or passage (a hash) and its n_docs."""
+        commonest = F.max(F.struct("n_docs", "template")).alias("commonest")
+        found = self._with_recurring().groupBy("key", "line_no").agg(commonest)
+        lines = self._lines.join(found, ["key", "line_no"])
+        return lines.select("doc_id", "line_no", "commonest.template", "commonest.n_docs")
 
     def report(self, keep_first: bool = False) -> DataFrame:
         """One row per document: doc_id, the ``text`` without recurring lines, n_lines before that, and n_dropped.
 
-        With ``keep_first``, each template stays in the document with the least id that holds it, and in its exact
-        copies. A null text stays null and has no lines.
+        With ``keep_first``, each template and passage stays in the document with the least id that holds it, and in
+        its exact copies. A null text stays null and has no lines.
         """
-        return self._trimmed(keep_first).selectExpr(
+        return _without(self._docs.rows, self._unwanted(keep_first)).selectExpr(
             "row.doc_id",
             "text",
             r"cast(coalesce(array_size(split(row.text, '\n')), 0) AS long) AS n_lines",
             "cast(coalesce(array_size(dropped), 0) AS long) AS n_dropped",
         )
 
-    def cleaned(self, keep_first: bool = False) -> DataFrame:
-        """The given rows with the ``text`` of ``report``, except those that lost all their words."""
-        remaining = self._trimmed(keep_first).where(r"dropped IS NULL OR text RLIKE r'\S'")
+    def cleaned(self, keep_first: bool = False, spare: NearCopies | None = None) -> DataFrame:
+        """The given rows with the ``text`` of ``report``, except those that lost all their words.
+
+        ``spare`` goes with ``keep_first`` where a Jaccard join follows. Near copies then keep the lines of their own
+        group, so that the join removes them whole instead of passing stubs of their edited lines.
+        """
+        if spare and not keep_first:
+            raise InvalidSetting("Near copies can be spared only together with keep_first")
+        lines = self._unwanted(keep_first)
+        if spare:
+            lines = self._sparing(materialize(lines.select(*_PLACE, "first"), "unwanted"), spare)
+        remaining = _without(self._docs.rows, lines).where(r"dropped IS NULL OR text RLIKE r'\S'")
         return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
     def _parsed(self) -> DataFrame:
-        """Each line with a token: its place, ``tokens``, ``leaf``, and ``shape``, a hash of what must be equal."""
+        """Each line with a token: its place, ``tokens``, ``leaf``, and hashes of its ``shape`` and ``wording``."""
         lines = self._docs.rows.selectExpr(
             "key", "row.doc_id", "xxhash64(row.text) AS text_id", r"split(row.text, '\n') AS lines"
         ).selectExpr("key", "doc_id", "text_id", "posexplode(lines) AS (line_no, line)")
@@ -105,6 +129,8 @@ class LineTemplates:
             .selectExpr(
                 *lines.drop("line").columns,
                 "tokens",
+                "size(tokens) AS words",
+                f"{_WORDING} AS wording",
                 f"xxhash64(size(tokens), slice(tokens, 1, {self._settings.depth})) AS leaf",
                 f"if(exists(tokens, token -> token != '{WILDCARD}'), xxhash64(tokens), xxhash64(line)) AS shape",
             )
@@ -182,17 +208,77 @@ class LineTemplates:
             .selectExpr("shape", f"array_compact(array_append({others}, whole)) AS templates")
         )
 
+    def _shared_passages(self, lines: DataFrame) -> DataFrame:
+        """The lines of each long run that different texts hold, with the run's hash as their ``template``.
+
+        Only the shortest long runs that start or end at a line are compared, since they cover every longer one.
+        """
+        limit, document = self._settings.passage_words, Window.partitionBy("key")
+        lines = lines.select(*_PLACE, "wording")
+        if not self._docs.has_unique_ids:
+            lines = lines.distinct()
+        placed = lines.withColumn("stop", F.sum("words").over(document.orderBy("line_no")))
+        frames = document.orderBy("start").rangeBetween(0, limit), document.orderBy("stop").rangeBetween(-limit, 0)
+        around = [F.collect_list(F.struct("line_no", "words", "wording")).over(frame) for frame in frames]
+        runs = materialize(
+            placed.withColumn("start", F.expr("stop - words"))
+            .withColumn("around", F.array(*around))
+            .withColumn("run", F.explode(F.array_distinct("around")))
+            .where(f"aggregate(run.words, 0, (total, words) -> total + words) > {limit}")
+            .selectExpr("key", "doc_id", "text_id", "xxhash64(run.wording) AS template", "run.line_no", "run.words"),
+            "runs",
+        )
+        varied = runs.groupBy("template").agg(F.expr("min(text_id) != max(text_id)").alias("is_shared"))
+        shared = store_lookup(varied.where("is_shared").select("template")).join(runs, ["template"], ["key"])
+        counted = store_lookup(_holders(shared, "template")).join(runs, ["template"], ["key"])
+        return counted.select(*counted.drop("line_no", "words").columns, F.inline(F.arrays_zip("line_no", "words")))
+
     def _with_recurring(self) -> DataFrame:
-        return self._recurring.join(self._lines, ["template"], ["key", "line_no"])
+        """Each recurring line, once for its template and once for each shared run that it is part of."""
+        lines = self._recurring.join(self._lines.drop("recurs"), ["template"], ["key", "line_no"])
+        return lines.unionByName(self._passages)
 
-    def _trimmed(self, keep_first: bool) -> DataFrame:
-        """Each ``row`` with the sorted numbers of its ``dropped`` lines, null if none, and the ``text`` left."""
+    def _unwanted(self, keep_first: bool) -> DataFrame:
         lines = self._with_recurring()
-        if keep_first:
-            firsts = store_lookup(lines.where("key = first.key").selectExpr("template", "text_id AS home").distinct())
-            lines = firsts.join(self._lines, ["template"], ["key", "line_no"]).where("text_id != home")
-        dropped = store_lookup(lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
-        rest = r"""transform(array(split(row.text, '\n')), lines -> array_join(
-            transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no]), '\n'))[0]"""
-        joined = dropped.join(self._docs.rows, ["key"], [], "left")
-        return joined.withColumn("text", F.explode(F.array(F.expr(f"if(dropped IS NULL, row.text, {rest})"))))
+        return lines.where("text_id != first.text_id") if keep_first else lines
+
+    def _sparing(self, lines: DataFrame, near: NearCopies) -> DataFrame:
+        """The ``lines`` that stem from before the first document of their own document's group of near copies.
+
+        Losing these may break a link, so links are tested again on what is left until all hold. A document
+        is thus spared only if the join will remove it. Each text is represented by its first document.
+        """
+        own = F.min(by_id("doc_id", "key")).alias("own")
+        borrowed = materialize(lines.groupBy("text_id", "first").agg(own), "borrowed")
+        homes = borrowed.select("first.text_id", F.col("first").dropFields("text_id"))
+        members = borrowed.select("text_id", "own").union(homes).distinct().withColumn("key", F.col("own.key"))
+        pairs = borrowed.selectExpr("own.key AS a", "first.key AS b")
+
+        def rows_of(pairs: DataFrame) -> DataFrame:
+            keys = store_lookup(pairs.selectExpr("explode(array(a, b)) AS key").distinct())
+            return replace(self._docs, rows=keys.join(self._docs.rows, ["key"], [])).distinct()
+
+        links = near.links(pairs, rows_of(pairs).select("key", "row.text"))
+        linked = materialize(rows_of(links.rows).select("key", F.struct("row.text").alias("row")), "linked")
+        while links.count:
+            groups = Components()
+            groups.add(links.rows)
+            grouped = groups.label(members, "key", "root", [])
+            starts = store_lookup(grouped.groupBy("root").agg(F.min("own").alias("start")))
+            starts = store_lookup(starts.join(grouped, ["root"], ["key"]).select("text_id", "start"))
+            older = starts.join(lines, ["text_id"], ["key", "line_no"])
+            older = older.where(F.col("first").dropFields("text_id") < F.col("start"))
+            held = near.links(links.rows, _without(linked, older))
+            if held.count == links.count:
+                return older
+            links = held
+        return lines
+
+
+def _without(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``row`` with the sorted numbers of its ``dropped`` lines, null if none, and the ``text`` left."""
+    dropped = store_lookup(lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
+    rest = r"""transform(array(split(row.text, '\n')), lines -> array_join(
+        transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no]), '\n'))[0]"""
+    joined = dropped.join(rows, ["key"], [], "left")
+    return joined.withColumn("text", F.explode(F.array(F.expr(f"if(dropped IS NULL, row.text, {rest})"))))

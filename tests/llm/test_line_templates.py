@@ -75,6 +75,23 @@ def test_small_templates_are_found_in_a_crowded_leaf(spark):
     assert_rows(found.drop("template"), expected)
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_passages_of_over_fifty_words_recur_from_two_texts(spark):
+    def lines(seed: int, *lengths: int) -> list[str]:
+        return [" ".join(texts.words(seed + n, length)) for n, length in enumerate(lengths)]
+
+    long_runs = [lines(100, 51), lines(200, 3, 60, 4), lines(300, 20, 20, 11), lines(400, *[6] * 30)]
+    # Fifty words are too few, and lines that differ in a figure are not equal word for word.
+    other_runs = [lines(500, 50), lines(600, 25, 25)] * 2 + [[f"{lines(700, 60)[0]} {n}"] for n in range(2)]
+    runs = long_runs * 2 + other_runs
+    docs = [(n, "\n".join([f"{n}", *run, f"-{n}"])) for n, run in enumerate(runs)]
+    docs += [docs[0], docs[8], (20, "\n".join(lines(800, 60) * 2))]
+    templates = LineTemplates(texts.frame(spark, docs))
+    for keep_first, trimmed in [(False, range(8)), (True, range(4, 8))]:
+        expected = [(n, f"{n}\n-{n}", len(runs[n])) if n in trimmed else (n, text, 0) for n, text in docs]
+        assert_rows(templates.report(keep_first).drop("n_lines"), expected)
+
+
 def test_templates_go_and_prose_stays(spark):
     bodies = [texts.prose(n, 100_000 if n == 5 else 72) for n in range(6)]
     docs = [f"{byline(n)}\n{body}\n\n{n} {n}\nAll rights reserved." for n, body in enumerate(bodies)]

@@ -49,3 +49,17 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tables, monkeypatc
     assert {row[:-1] for row in rows_of(mixed)} <= set(rows_of(stored[-2]))
     planned = corpus_pipeline.standard_mix(stored[-2]).plan().where("copies > 0")
     assert_rows(mixed.groupBy("doc_id").count(), planned.select("doc_id", "copies"))
+
+
+def paragraphs(seed: int, count: int, length: int = 60) -> list[str]:
+    return [" ".join(texts.words(seed + n, length)) for n in range(count)]
+
+
+def test_near_copies_keep_their_passages_for_the_join_and_other_texts_lose_them(spark):
+    story, terms, (quote, *own) = paragraphs(0, 10), paragraphs(20, 12), paragraphs(40, 6)
+    docs = [story, [*story, own[0]], [story[3], own[1]], [*terms, *paragraphs(60, 12)]]
+    # These two are near copies only as long as they hold the terms, which they both lose.
+    docs += [[*terms, quote, own[2]], [*terms, quote, own[3]]]
+    expected = [story, docs[1], [own[1]], docs[3], [quote, own[2]], [own[3]]]
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, texts.documents(spark, map("\n".join, docs)), "")
+    assert_rows(cleaned, list(enumerate(map("\n".join, expected))))
