@@ -245,14 +245,19 @@ class LineTemplates:
     def _sparing(self, lines: DataFrame, near: NearCopies) -> DataFrame:
         """The ``lines`` that stem from before the first document of their own document's group of near copies.
 
-        Losing these may break a link, so links are tested again on what is left until all hold. A document
-        is thus spared only if the join will remove it. Each text is represented by its first document.
+        A text is compared with each text that first held one of its lines, and with the text that repeats most of
+        that one, which ties together the variants of a later original. Losing lines may break a link, so links are
+        tested again on what is left until all hold: a document is spared only if the join will remove it.
         """
-        own = F.min(by_id("doc_id", "key")).alias("own")
-        borrowed = materialize(lines.groupBy("text_id", "first").agg(own), "borrowed")
+        once = lines.groupBy("text_id", "first", "line_no", "words").agg(F.min(by_id("doc_id", "key")).alias("own"))
+        borrowed = once.groupBy("text_id", "first").agg(F.min("own").alias("own"), F.sum("words").alias("words"))
+        borrowed = materialize(borrowed, "borrowed")
         homes = borrowed.select("first.text_id", F.col("first").dropFields("text_id"))
         members = borrowed.select("text_id", "own").union(homes).distinct().withColumn("key", F.col("own.key"))
-        pairs = borrowed.selectExpr("own.key AS a", "first.key AS b")
+        direct = borrowed.selectExpr("own.key AS a", "first.key AS b", "words")
+        hubs = store_lookup(direct.groupBy("b").agg(F.max(F.struct("words", "a"))["a"].alias("hub")))
+        pairs = hubs.join(direct, ["b"], ["a"]).selectExpr("a", "explode(array(b, hub)) AS b")
+        pairs = pairs.where("a != b").distinct()
 
         def rows_of(pairs: DataFrame) -> DataFrame:
             keys = store_lookup(pairs.selectExpr("explode(array(a, b)) AS key").distinct())

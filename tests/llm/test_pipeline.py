@@ -63,3 +63,12 @@ def test_near_copies_keep_their_passages_for_the_join_and_other_texts_lose_them(
     expected = [story, docs[1], [own[1]], docs[3], [quote, own[2]], [own[3]]]
     cleaned = corpus_pipeline.drop_boilerplate_lines(spark, texts.documents(spark, map("\n".join, docs)), "")
     assert_rows(cleaned, list(enumerate(map("\n".join, expected))))
+
+
+def test_a_large_group_of_near_copies_leaves_no_stubs(spark):
+    # Each variant is a near copy of the original, which comes last, but of no other variant.
+    original = paragraphs(0, 10, 30)
+    variants = [[*original[:n], *paragraphs(20 + n, 1, 30), *original[n + 1 :]] for n in range(7)]
+    docs = ["\n".join(lines) for lines in [*variants, variants[3], original]]
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, texts.documents(spark, docs), "")
+    assert_rows(corpus_pipeline.drop_near_duplicates(spark, cleaned, ""), [(0, docs[0])])
