@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that
 the stage before it kept. Columns that a stage does not read pass through it unchanged, whatever their names, and
-an empty table stays empty. The operators state what becomes of nulls, ties and repeated rows.
+an empty table stays empty. The operators state what becomes of nulls, ties and repeated rows. The two stages with
+large working tables remove them before they return, so that their disk use does not add up, whoever calls them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Each stays in its first document. Otherwise a text with near copies would vanish altogether. The near copies
     keep what they share with it, so that the next stage still finds them.
     """
-    cleaned = LineTemplates(docs).cleaned(keep_first=True, spare=NearCopies())
+    with scratch_scope(spark) as keep:
+        cleaned = keep(LineTemplates(docs).cleaned(keep_first=True, spare=NearCopies()))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -37,7 +39,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of copies and near copies, and every wordless one."""
-    return JaccardJoin(docs).one_of_each_group()
+    with scratch_scope(spark) as keep:
+        return keep(JaccardJoin(docs).one_of_each_group())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``.
 
-    Each result is written as Parquet to the shared folder and read back; a stage's working tables then go.
+    Each result is written as Parquet to the shared folder and read back; a stage's last working tables then go.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

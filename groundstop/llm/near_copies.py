@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from groundstop.errors import InvalidSetting
 from groundstop.llm.corpus import store_lookup
 from groundstop.operators.joins import Lookup
-from groundstop.storage import materialize
+from groundstop.storage import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,16 @@ class NearCopies:
             raise InvalidSetting(f"Need a threshold in (0, 1] and a width of 1 or more, not {self}")
 
     def links(self, pairs: DataFrame, texts: DataFrame) -> Lookup:
-        """The stored ``pairs`` of keys (a, b) whose ``texts`` (key, text) are near copies. A ``b`` may be in many."""
+        """The stored ``pairs`` of keys (a, b) whose ``texts`` (key, text) are near copies. A ``b`` may be in many.
+
+        The shingles take more room than the texts, so they are removed as soon as the links are stored.
+        """
+        with scratch_scope(pairs.sparkSession) as keep:
+            links = self._compared(pairs, texts)
+            keep(links.rows)
+        return links
+
+    def _compared(self, pairs: DataFrame, texts: DataFrame) -> Lookup:
         plain = F.translate("text", ascii_uppercase + "\t\n\v\f\r", ascii_lowercase + " " * 5)
         words = F.array_remove(F.split(plain, " "), "")
         window = ", ".join(f"get(words, at + {offset})" for offset in range(self.width))

@@ -3,6 +3,8 @@
 import pytest
 
 import corpus_pipeline
+from groundstop.llm.near_copies import NearCopies
+from groundstop.storage import scratch_scope
 from tests.llm import texts
 from tests.support import assert_rows, rows_of
 
@@ -72,3 +74,33 @@ def test_a_large_group_of_near_copies_leaves_no_stubs(spark):
     docs = ["\n".join(lines) for lines in [*variants, variants[3], original]]
     cleaned = corpus_pipeline.drop_boilerplate_lines(spark, texts.documents(spark, docs), "")
     assert_rows(corpus_pipeline.drop_near_duplicates(spark, cleaned, ""), [(0, docs[0])])
+
+
+@pytest.fixture
+def scratch(tmp_path, configure):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)})
+    return tmp_path
+
+
+def working_tables(spark, root) -> list[list[str]]:
+    """The columns of each table that lies in a scratch folder under ``root``."""
+    return [spark.read.parquet(str(done.parent)).columns for done in root.glob("groundstop-*/*/_SUCCESS")]
+
+
+def test_a_stage_leaves_only_its_decisions_on_disk_for_the_next(spark, scratch):
+    story, (ending, own) = paragraphs(0, 10), paragraphs(20, 2)
+    docs = ["\n".join(lines) for lines in (story, [*story, ending], [story[3], own])]
+    with scratch_scope(spark):
+        cleaned = corpus_pipeline.drop_boilerplate_lines(spark, texts.documents(spark, docs), "")
+        assert working_tables(spark, scratch) == [["key", "dropped"]]
+        unique = corpus_pipeline.drop_near_duplicates(spark, cleaned, "")
+        assert sorted(working_tables(spark, scratch)) == [["key"], ["key", "dropped"]]
+        assert_rows(unique, [(0, docs[0]), (2, own)])
+    assert working_tables(spark, scratch) == []
+
+
+def test_comparing_near_copies_leaves_no_shingles_on_disk(spark, scratch):
+    docs = texts.documents(spark, [CLEAN[0], CLEAN[0] + " more", CLEAN[1]]).toDF("key", "text")
+    links = NearCopies().links(texts.frame(spark, [(1, 0), (2, 0)], "a long, b long"), docs)
+    assert working_tables(spark, scratch) == [["a", "b"]]
+    assert_rows(links.rows, [(1, 0)])
