@@ -72,13 +72,17 @@ def split_weather(spark: SparkSession, events: str, output: str) -> DataFrame:
     return split
 
 
-def merge_destinations(spark: SparkSession, departures: str, events: str, output: str) -> DataFrame:
+def merge_destinations(
+    spark: SparkSession, departures: str, events: str, output: str, compressed: bool = True
+) -> DataFrame:
     """Write each departure with each same-day event at its destination, as CSV with a header.
 
+    Every pair spells out both its sides again, so the parts are gzipped unless ``compressed`` is off.
     Returns the rows as they load back from ``output``.
     """
     storage.require_new(spark, output)
-    write_csv(destination.merged_flights(*archives.read_archives(spark, departures, events)), output, header=True)
+    merged = destination.merged_flights(*archives.read_archives(spark, departures, events))
+    write_csv(merged, output, header=True, compressed=compressed)
     log.info("Wrote the merged flights to %s", output)
     return archives.read_merged_flights(spark, output)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop import schemas
-from groundstop.operators.joins import join_in_tiles
+from groundstop.operators.joins import join_in_tiles, key_counts
 from groundstop.plans.departures import dated, id_columns
 from groundstop.plans.weather import located, once_each, split_times
 
@@ -34,6 +34,9 @@ def same_day_pairs(
     ``counts`` may give the departures and events per ``PAIR_KEY``, which saves a pass over both.
     """
     left, right = by_destination_day(departures), by_start_day(events, event_columns)
+    if counts is None:
+        # Counting ``right`` itself would shuffle all its columns just to drop the copies.
+        counts = key_counts(left, by_start_day(events, []), PAIR_KEY)
     return join_in_tiles(left, right, PAIR_KEY, id_columns(departures), ["event_id"], counts=counts)
 
 

@@ -1,6 +1,7 @@
 """What the batch jobs write, report and refuse, and how they restart."""
 
 import csv
+import gzip
 import logging
 import re
 from pathlib import Path
@@ -114,13 +115,49 @@ def test_split_and_merged_files_have_headers(spark, sample_folder, tmp_path):
     departures, events = paths(sample_folder, "departures", "weather_events")
     prepare.split_weather(spark, events, str(tmp_path / "split"))
     prepare.merge_destinations(spark, departures, events, str(tmp_path / "merged"))
-    for name, schema, width in [("split", schemas.SPLIT_WEATHER, 16), ("merged", schemas.MERGED_FLIGHTS, 34)]:
-        with next((tmp_path / name).glob("*.csv")).open() as part:
+    for pattern, opener, schema, width in [
+        ("split/*.csv", open, schemas.SPLIT_WEATHER, 16),
+        ("merged/*.csv.gz", gzip.open, schemas.MERGED_FLIGHTS, 34),
+    ]:
+        with opener(next(tmp_path.glob(pattern)), "rt") as part:
             header, *records = csv.reader(part)
         assert header == schema.names
         assert {len(record) for record in records} == {width}
 
 
+@pytest.fixture
+def stormy_day(tmp_path) -> str:
+    """Archives and downloads that each hold 200 flights to one airport and 12 events there, all on one day."""
+    starts = {f"W-{hour}": f"2016-01-01 {hour:02d}:10:00" for hour in range(12)}
+    return rows.write_folder(
+        tmp_path / "stormy",
+        departures=[rows.departure(number, "2016-01-01 10:00") for number in range(200)],
+        weather_events=[rows.event(name, start, airport_code="MIA") for name, start in starts.items()],
+        report_lines=rows.report(ATL, map(rows.record, range(200))),
+        weather_feed=rows.feed([rows.FEED_HEADER, *(rows.feed_line(*event, "KMIA") for event in starts.items())]),
+    )
+
+
+def bytes_of_parts(folder: Path) -> int:
+    return sum(part.stat().st_size for part in folder.glob("part-*"))
+
+
+def test_merged_archives_hold_every_pair_in_a_fraction_of_the_room(spark, stormy_day, tmp_path):
+    inputs = paths(stormy_day, "departures", "weather_events")
+    merged = prepare.merge_destinations(spark, *inputs, f"{tmp_path}/merged")
+    plain = prepare.merge_destinations(spark, *inputs, f"{tmp_path}/plain", compressed=False)
+    assert merged.count() == 200 * 12
+    assert_rows(merged, plain)
+    assert 10 * bytes_of_parts(tmp_path / "merged") < bytes_of_parts(tmp_path / "plain")
+
+
+def test_a_merge_counts_the_events_of_a_day_without_reading_their_details(spark, stormy_day, tmp_path, written_plans):
+    prepare.merge_destinations(spark, *paths(stormy_day, "departures", "weather_events"), f"{tmp_path}/merged")
+    (counting,) = written_plans
+    assert "event_id" in counting
+    assert "county" not in counting
+
+
 def test_prepared_csv_files_can_be_matched_and_trained_on(spark, downloads, feed, tmp_path):
     prepare.ingest_reports(spark, downloads, f"{tmp_path}/departures")
     prepare.clean_weather(spark, feed, f"{tmp_path}/weather", strip=CodeRule.LEADING_K)
