@@ -88,12 +88,19 @@ def merge_destinations(
 
 
 def merge_downloads(
-    spark: SparkSession, reports: str, feed: str, output: str, strip: CodeRule = CodeRule.EVERY_K, strict: bool = False
+    spark: SparkSession,
+    reports: str,
+    feed: str,
+    output: str,
+    strip: CodeRule = CodeRule.EVERY_K,
+    strict: bool = False,
+    compressed: bool = True,
 ) -> DataFrame:
     """Merge downloaded departures with the latest version of each same-day event at their destination.
 
     Under ``output``, ``csv`` gets the pairs with a header and ``quarantine`` the malformed records of both
-    downloads, which fail a ``strict`` run. Returns the rows as they load back.
+    downloads, which fail a ``strict`` run. The pairs are gzipped unless ``compressed`` is off.
+    Returns the rows as they load back.
     """
     storage.require_new(spark, output)
 
@@ -108,7 +115,7 @@ def merge_downloads(
         partial(records, lambda: parse_feed(read_feed_lines(spark, feed), strip), "weather"),
     )
     merged = destination.merged_flights(flights, latest_per_key(reported, ["event_id"], "line_no"))
-    write_csv(merged, f"{output}/csv", header=True)
+    write_csv(merged, f"{output}/csv", header=True, compressed=compressed)
     log.info("Wrote the merged flights to %s/csv", output)
     return archives.read_merged_flights(spark, f"{output}/csv")
 

@@ -158,6 +158,16 @@ def test_a_merge_counts_the_events_of_a_day_without_reading_their_details(spark,
     assert "county" not in counting
 
 
+def test_a_forecast_of_downloads_compresses_both_its_merged_files(spark, stormy_day, tmp_path):
+    inputs = paths(stormy_day, "departures", "weather_events", "report_lines", "weather_feed")
+    assert forecasts.forecast_downloads(spark, *inputs, f"{tmp_path}/out").count() == 200 * 12
+    for name, schema in [("out/training", schemas.MERGED_FLIGHTS), ("out/new/csv", schemas.MERGED_RECORDS)]:
+        parts = [gzip.decompress(part.read_bytes()).decode() for part in (tmp_path / name).glob("part-*")]
+        assert {part.partition("\n")[0] for part in parts} == {",".join(schema.names)}
+        assert sum(part.count("\n") - 1 for part in parts) == 200 * 12
+        assert 10 * bytes_of_parts(tmp_path / name) < sum(map(len, parts))
+
+
 def test_prepared_csv_files_can_be_matched_and_trained_on(spark, downloads, feed, tmp_path):
     prepare.ingest_reports(spark, downloads, f"{tmp_path}/departures")
     prepare.clean_weather(spark, feed, f"{tmp_path}/weather", strip=CodeRule.LEADING_K)
