knock_on_delay_chains: shuffle the flights once

Symptom: The query shuffled about seven times the size of the departures that it read.
Evidence: On 2.4 M departures it wrote and read 274 MB of shuffle: 104 MB to drop revised flights, then 126 MB to line up the same full rows by aircraft.
Fix: Both steps share one shuffle by aircraft and time block, and pass on only the fields and links that a chain can use. A sample finds crowded blocks, which still collapse before the shuffle.
Effect: at 1 GB of input CPU 566 -> 544 s, shuffle 2.86 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.37 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 268 -> 111 MB; at 6 GB of input CPU 2222 -> 1257 s, shuffle 17.54 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.14 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 537 -> 285 MB; with hot keys, at 1 GB of input CPU 555 -> 468 s, shuffle 2.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 268 -> 111 MB.

@@ -90,6 +90,11 @@ def plus_minutes(stamp: Column, minutes: Column | int) -> Column:
     return stamp + F.expr("INTERVAL 1 MINUTE") * minutes
 
 
+def minute_start(minute: Column) -> Column:
+    """The timestamp at which a ``minute`` since 1970 begins."""
+    return plus_minutes(F.expr(_EPOCH), minute)
+
+
 def hour_start(stamp: Column) -> Column:
     return plus_minutes(stamp.cast("date").cast("timestamp_ntz"), F.hour(stamp) * MINUTES_PER_HOUR)
 

@@ -1,15 +1,30 @@
 """``lag`` and ``lead`` over the rows of a key without bringing the whole key into one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.functions.numbers import floor_div
+from groundstop.operators.joins import has_hot_key
+from groundstop.session import shuffle_partitions
 
 # A block is this many times as long as its margin, so only an eighth of the rows is copied.
 _BLOCK_TO_MARGIN = 16
 
+# Makes one row of those that are equal in the named columns. It keeps all columns and takes its own results again.
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def _merged_in_blocks(
+    rows: DataFrame, block: Sequence[str], tick: str, merge: Merge, ids: Sequence[Column | str]
+) -> DataFrame:
+    """One row per block and tick, partitioned by block."""
+    key, is_crowded = [*block, tick], has_hot_key(rows, block, ids)
+    thinned = rows.where(~is_crowded).unionByName(merge(rows.where(is_crowded), key))
+    # Without a count, adaptive execution would fill tasks by compressed size, far below what they have to sort.
+    return merge(thinned.repartition(shuffle_partitions(rows.sparkSession), *block), key)
+
 
 def with_adjacent(
     rows: DataFrame,
@@ -18,11 +33,16 @@ def with_adjacent(
     reach: int,
     previous: Mapping[str, Column],
     following: Mapping[str, Column] | None = None,
+    merge: Merge | None = None,
+    ids: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add values of the previous and following row of the key, null if that is over ``reach`` ticks away.
 
     ``rows`` has at most one row per key and integer ``tick``. Time is cut into blocks, and rows near
     an edge are copied into the next block, so a window never holds more than ``18 * reach`` rows.
+
+    Rows that may share a tick come with a ``merge``, which then uses the window's shuffle. A sample by ``ids``
+    finds crowded blocks, at the price of a scan. Those are merged before the shuffle too, so they flood no task.
     """
     at, width = F.col(tick), reach * _BLOCK_TO_MARGIN
     earliest = at - reach if following else at
@@ -33,9 +53,11 @@ def with_adjacent(
         near = F.abs(shift(at).over(in_block) - at) <= reach
         return {name: F.when(near, shift(value).over(in_block)) for name, value in values.items()}
 
+    blocked = rows.withColumn("_block", F.explode(blocks))
+    if merge:
+        blocked = _merged_in_blocks(blocked, ["_block", *keys], tick, merge, ids)
     return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumns(shifted(F.lag, previous) | shifted(F.lead, following or {}))
+        blocked.withColumns(shifted(F.lag, previous) | shifted(F.lead, following or {}))
         .where(F.col("_block") == floor_div(at, width))
         .drop("_block")
     )

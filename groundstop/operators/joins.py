@@ -25,11 +25,29 @@ _SAMPLE_SHARE = 0.002
 _SALTS_PER_PARTITION = 8
 
 
-def in_hot_key_sample(ids: Sequence[str]) -> Column:
+def in_hot_key_sample(ids: Sequence[Column | str]) -> Column:
     """The rows from which ``salt_hot_keys`` estimates. A job that scans them anyway can store these as its ``like``."""
     return in_sample(ids, _SAMPLE_SHARE, seed=0)
 
 
+def _hottest(rows: DataFrame, key: Sequence[Column | str], ids: Sequence[Column | str]) -> DataFrame:
+    """The hash of each key that is ``_hot`` in a sample by ``ids``, and the number of ``_salts`` that it needs."""
+    salts = F.ceil(F.count("*") / (_SAMPLE_SHARE * ROWS_PER_SALT))
+    return (
+        rows.where(in_hot_key_sample(ids))
+        .groupBy(F.xxhash64(*key).alias("_hot"))
+        .agg(salts.alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_hot")
+        .limit(HOT_KEYS)
+    )
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[Column | str], ids: Sequence[Column | str]) -> Column:
+    """Whether a row's ``key`` is among the ``HOT_KEYS`` hottest. They are sampled now, so that all uses agree."""
+    return F.xxhash64(*key).isin([row["_hot"] for row in _hottest(rows, key, ids).collect()])
+
+
 def salt_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
@@ -44,16 +62,7 @@ def salt_hot_keys(
     speed, so it is estimated from a sample by ``ids``. If ``rows`` is itself the result of a join, pass
     as ``like`` what it was before, so that the estimate does not repeat that join.
     """
-    salts = F.ceil(F.count("*") / (_SAMPLE_SHARE * ROWS_PER_SALT))
-    hottest = F.broadcast(
-        (rows if like is None else like)
-        .where(in_hot_key_sample(ids))
-        .groupBy(F.xxhash64(*row_key).alias("_hot"))
-        .agg(salts.alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_hot")
-        .limit(HOT_KEYS)
-    )
+    hottest = F.broadcast(_hottest(rows if like is None else like, row_key, ids))
     count = F.expr(f"least(coalesce(_salts, 1), {_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)})")
 
     def marked(side: DataFrame, key: Sequence[Column | str], name: str, value: Column) -> DataFrame:

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **aggregates: Column) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, in_key_order: bool = False, **aggregates: Column
+) -> DataFrame:
     """The row with the greatest ``order`` of each key, null equal to null, plus ``aggregates`` of the key.
 
     An aggregate replaces a column of the same name. This is an aggregation rather than a window, so
-    the copies of a key collapse in every task before the shuffle.
+    the copies of a key collapse in every task before the shuffle. With ``in_key_order`` each task's rows
+    come out sorted by the keys, which saves a window over them a sort of its own.
     """
     kept = [name for name in rows.columns if name not in aggregates]
     payload = F.struct(*[name for name in kept if name not in keys])
     extra = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     # Spark sorts to aggregate structs; with a hash in front, most comparisons end at the sort prefix.
-    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    grouped = rows.groupBy(*keys) if in_key_order else rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
     latest = grouped.agg(F.max_by(payload, order).alias("_latest"), *extra)
     return latest.select(*[name if name in keys else f"_latest.{name}" for name in kept], *aggregates)
 

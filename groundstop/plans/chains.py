@@ -1,9 +1,11 @@
 """Following a weather delay through the later flights of the same aircraft."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.times import MINUTES_PER_DAY, epoch_minute
+from groundstop.functions.times import MINUTES_PER_DAY, epoch_minute, minute_start
 from groundstop.operators.adjacent import with_adjacent
 from groundstop.operators.islands import with_island_start
 from groundstop.operators.latest import latest_per_key
@@ -13,7 +15,11 @@ UNKNOWN_TAIL = "UNKNOWN"
 
 
 def _links(departures: DataFrame) -> DataFrame:
-    """The flights that continue their aircraft's ``previous`` one: late, from where it landed, within a day."""
+    """The flights that continue their aircraft's previous one: late, from where it landed, within a day.
+
+    ``root`` is that previous flight if weather delayed it. A link from a flight with neither delay opens a chain
+    that is not reported, and is kept only where the next flight would otherwise pass for a root.
+    """
     flights = timed(departures.where(F.col("tail_number") != UNKNOWN_TAIL)).select(
         "tail_number",
         "departure_ts",
@@ -23,25 +29,37 @@ def _links(departures: DataFrame) -> DataFrame:
         "delay_weather_min",
         "delay_late_aircraft_min",
     )
-    latest = latest_per_key(flights, ["tail_number", "departure_ts"], "departure_id")
-    flight = F.struct(
-        "departure_ts", "departure_id", "origin_airport", "destination_airport", "delay_weather_min"
+    # Most flights have neither delay. They can only come before a link, which asks where they landed.
+    slim = flights.select(
+        "tail_number",
+        epoch_minute(F.col("departure_ts")).alias("minute"),
+        "departure_id",
+        "destination_airport",
+        F.expr("IF(delay_weather_min > 0 OR delay_late_aircraft_min > 0, origin_airport, NULL) AS origin_airport"),
+        "delay_weather_min",
+        "delay_late_aircraft_min",
     )
     paired = with_adjacent(
-        latest.withColumn("minute", epoch_minute(F.col("departure_ts"))),
+        slim,
         ["tail_number"],
         "minute",
         reach=MINUTES_PER_DAY - 1,
-        previous={"previous": flight},
+        previous={"previous": F.struct(*slim.drop("tail_number").columns)},
+        merge=partial(latest_per_key, order="departure_id", in_key_order=True),
+        ids=["departure_id"],
     )
     continuing = paired.where("delay_late_aircraft_min > 0 AND origin_airport = previous.destination_airport")
-    return continuing.selectExpr(
+    needed = continuing.where(
+        "previous.delay_weather_min > 0 OR previous.delay_late_aircraft_min > 0 OR delay_weather_min > 0"
+    )
+    root = F.struct("previous.departure_id", "previous.origin_airport", "previous.delay_weather_min")
+    return needed.select(
         "tail_number",
-        "previous",
-        "previous.departure_ts AS previous_ts",
-        "departure_ts",
+        minute_start(F.col("previous.minute")).alias("previous_ts"),
+        minute_start(F.col("minute")).alias("departure_ts"),
         "departure_id",
         "delay_late_aircraft_min",
+        F.when(F.col("previous.delay_weather_min") > 0, root).alias("root"),
     )
 
 
@@ -55,7 +73,7 @@ def knock_on_chains(departures: DataFrame) -> DataFrame:
         with_island_start(_links(departures), ["tail_number"], "previous_ts", "departure_ts", "chain_start")
         .groupBy("chain_start", "tail_number")
         .agg(
-            F.min("previous").alias("root"),
+            F.min_by("root", "departure_ts").alias("root"),
             F.count("*").alias("followers"),
             F.sum("delay_late_aircraft_min").alias("knock_on_min"),
             F.max_by("departure_id", "departure_ts").alias("last_departure_id"),

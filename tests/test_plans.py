@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from groundstop.jobs import datasets
 from groundstop.models import match_rules, tabular
 from groundstop.operators import folds, joins
-from groundstop.plans import destination, downloads, exposure, matching
+from groundstop.plans import chains, destination, downloads, exposure, matching
 from groundstop.plans.departures import in_years
 from groundstop.queries.folder import Tables
 from groundstop.sources.reports import report_records
@@ -152,5 +152,20 @@ def test_one_aircraft_shuffles_only_its_own_events(tables, configure, written_pl
     assert not re.search(r"\bExchange", reading_events)
 
 
+def test_delay_chains_shuffle_and_sort_the_flights_once(tables):
+    plan = plan_of(chains._links(tables.departures))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+@pytest.mark.usefixtures("scaled_down")
+def test_the_revisions_of_one_flight_do_not_meet_in_one_task(spark, monkeypatch):
+    departures, _ = lopsided(spark, hub_minute="600")
+    tail = "IF(origin_airport = 'HUB', 'N1', string(departure_id % 101)) AS tail_number"
+    merged, merge = [], chains.latest_per_key
+    monkeypatch.setattr(chains, "latest_per_key", lambda rows, *a, **b: merged.append(rows) or merge(rows, *a, **b))
+    chains._links(departures.selectExpr("*", tail, "0D AS delay_late_aircraft_min"))
+    assert busiest_share(merged[-1]) < 2.5 / PARTITIONS
+
+
 def test_all_match_rules_share_one_shuffled_join(tables):
     assert plan_of(match_rules._under_every_rule(tables.departures, tables.weather_events)).count("SortMergeJoin") == 1

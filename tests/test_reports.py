@@ -1,6 +1,6 @@
 """Reports and checks on a few rows, worked out by hand: ties, nulls and the edges of every bound."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -38,6 +38,35 @@ def test_knock_on_delay_chains(query):
     assert_rows(query("knock_on_delay_chains", departures=flights), chains)
 
 
+def hop(number: int, tail: str | None, hour: int, route: str, weather=0.0, late=0.0, **changes) -> dict:
+    time = at("1969-12-01") + timedelta(hours=hour)
+    changes = {"delay_weather_min": weather, "delay_late_aircraft_min": late, "destination_airport": route[1]} | changes
+    return departure(number, time, route[0], tail_number=tail, **changes)
+
+
+def test_punctual_flights_and_odd_rows_shape_the_chains(query):
+    flights = [
+        *[hop(1, "between", 0, "AB", 9), hop(2, "between", 1, "BB"), hop(3, "between", 2, "BC", late=5)],
+        *[hop(4, "revised", 0, "AB", 9), hop(5, "revised", 1, "BC", late=5), hop(6, "revised", 1, "BC")],
+        *[hop(7, "no root", 0, "AB"), hop(8, "no root", 1, "BC", 9, 5), hop(9, "no root", 2, "CD", late=5)],
+        *[hop(10, "nulls", 0, "AB", None, None), hop(11, "nulls", 1, "BC", None, 5), hop(12, "nulls", 2, "CD", 9, 5)],
+        *[hop(13, "nulls", 3, "DE", late=5), hop(14, "nulls", 4, "EF", 7, None), hop(15, "nulls", 5, "FG", None, 3)],
+        *[hop(16, "lost", 0, "AB", 9, destination_airport=None), hop(17, "lost", 1, "BC", 4, 5)],
+        *[hop(18, "lost", 2, "CC", flight_date=None), hop(19, "lost", 3, "CD", -1, 2)],
+        *[hop(20, None, 0, "AB", 9), hop(21, None, 1, "BC", late=5)],
+        *[hop(22, "", 0, "AB", 9, -1), hop(22, "", 1, "BC", late=5)] * 2,
+    ]
+    chains = [(14, "nulls", "E", 7.0, 1, 3.0, 15), (17, "lost", "B", 4.0, 1, 2.0, 19), (22, "", "A", 9.0, 1, 5.0, 22)]
+    assert_rows(query("knock_on_delay_chains", departures=flights), chains)
+
+
+@pytest.mark.parametrize("revisions", [0, 20_000])
+def test_a_chain_runs_for_months_however_often_a_flight_is_revised(query, revisions):
+    stale = [hop(-1 - number, "N1", 23 * 32, "XY") for number in range(revisions)]
+    flights = [hop(0, "N1", 0, "AA", 9), *[hop(number, "N1", 23 * number, "AA", late=1) for number in range(1, 71)]]
+    assert_rows(query("knock_on_delay_chains", departures=stale + flights), [(0, "N1", "A", 9.0, 70, 70.0, 70)])
+
+
 def test_overlapping_report_periods(query):
     a, b, c, other = (f"{name}_Detailed_Statistics_Departures" for name in ("ATL1", "ATL2", "ATL3", "JFK1"))
     listed = {
