match_arrival_weather: shuffle only what the lookups need

Symptom: The query shuffled over four times the size of the two archives that it read.
Evidence: On 2.4 M departures and 0.48 M events it wrote 220 MB of shuffle and read 257 MB. The events of all stations went through three shuffles (96 MB), the departures through two, with their times both as timestamp and as minute (124 MB).
Fix: Stations without flights are left out at the scan, events are shuffled twice, and the joins carry minutes and the reported event fields only, in wider time buckets. The new broadcast is the list of airport codes, used only if measured as small. The joins keep the session's partition count, so narrower rows don't mean fuller tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 493 -> 546 s, shuffle 2.36 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.47 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 72 MB; at 6 GB of input CPU 1845 -> 1800 s, shuffle 16.76 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 319 -> 138 MB; with hot keys, at 1 GB of input CPU 433 -> 556 s, shuffle 2.28 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 319 -> 72 MB.

@@ -32,13 +32,14 @@ def look_up(
     rows: DataFrame,
     steps: DataFrame,
     keys: Mapping[str, Column],
-    tick: Column,
+    tick: Column | str,
     name: str,
     how: str = "left",
     bucket: int = BUCKET_TICKS,
     ids: Sequence[str] = (),
     like: DataFrame | None = None,
     is_small: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add column ``name``: the value of the step that covers the row's ``tick``.
 
@@ -46,32 +47,47 @@ def look_up(
     key and time bucket, which spreads a busy key over time and compares a row with at most ``bucket``
     steps. A bucket that is still hot, as with countless copies of one row, is salted by ``ids``; see
     ``salt_hot_keys``, also for ``like``. Rows that are unique per key and tick need no ids.
+    A computed ``tick`` is shuffled beside the row's columns; the name of one of them adds nothing.
 
     Spark's size estimates overlook exploded rows, so it is never left to decide on a broadcast. Pass
     ``is_small`` from ``measure_for_broadcast`` for steps that are at most a bucket long.
+
+    Adaptive execution fills the join's tasks by compressed size, which gives each more narrow rows to sort
+    than it would wide ones. A number of ``tasks`` prevents that, and leaves skew to the salts alone.
     """
+    tick, at = (F.col(tick), F.col(tick)) if isinstance(tick, str) else (tick, F.col("_tick"))
     step_key = ["_bucket", *[f"_step_{key}" for key in keys]]
     filed = steps.select(_buckets(bucket), *keys, "since", "until", "value").toDF(*step_key, "_since", "_until", name)
     covers = [
-        floor_div(F.col("_tick"), bucket) == F.col("_bucket"),
+        floor_div(at, bucket) == F.col("_bucket"),
         *[column == F.col(f"_step_{key}") for key, column in keys.items()],
-        F.expr("_tick >= _since AND _tick < _until"),
+        (at >= F.col("_since")) & (at < F.col("_until")),
     ]
     if ids and not is_small:
         rows, filed = salt_hot_keys(rows, filed, [floor_div(tick, bucket), *keys.values()], step_key, ids, like)
         covers.append(F.expr("_salt = _copy"))
+        step_key = [*step_key, "_copy"]
+    if tasks:
+        filed = filed.repartition(tasks, *step_key)
     joined = rows.withColumn("_tick", tick).join(filed.hint("broadcast" if is_small else "merge"), covers, how)
-    return joined.drop(*step_key, "_tick", "_since", "_until", "_salt", "_copy")
+    return joined.drop(*step_key, "_tick", "_since", "_until", "_salt")
+
 
+def _lone_ends(events: DataFrame, keys: Sequence[str], time: str, value: Column) -> DataFrame:
+    """Each event as if it were alone in its minute. It is not repeated as the last one, which is left null."""
+    at = epoch_micros(F.col(time))
+    minute = floor_div(at, MICROS_PER_MINUTE).alias("minute")
+    firsts = events.select(minute, *keys, at.alias("first_at"), value.alias("first"))
+    return firsts.withColumns({"last_at": F.lit(None), "last": F.lit(None)})
 
-def _minute_ends(events: DataFrame, keys: Sequence[str], time: str, value: Column) -> DataFrame:
+
+def _minute_ends(ends: DataFrame, minute_key: Sequence[str]) -> DataFrame:
     """The first and last event of each minute: no other can be next to a whole minute."""
-    timed = events.select(*keys, epoch_micros(F.col(time)).alias("at"), value.alias("value"))
-    return timed.groupBy(floor_div(F.col("at"), MICROS_PER_MINUTE).alias("minute"), *keys).agg(
-        F.min("at").alias("first_at"),
-        F.max("at").alias("last_at"),
-        F.min("value").alias("first"),
-        F.max("value").alias("last"),
+    return ends.groupBy(*minute_key).agg(
+        F.min("first_at").alias("first_at"),
+        F.max(F.coalesce("last_at", "first_at")).alias("last_at"),
+        F.min("first").alias("first"),
+        F.max(F.coalesce("last", "first")).alias("last"),
     )
 
 
@@ -83,21 +99,28 @@ def _step(since: Column, until: Column, value: str) -> Column:
     return F.struct(since.alias("since"), until.alias("until"), F.col(value).alias("value"))
 
 
-def nearest_steps(events: DataFrame, keys: Sequence[str], time: str, value: Column, reach: int) -> DataFrame:
+def nearest_steps(
+    events: DataFrame, keys: Sequence[str], time: str, value: Column, reach: int, shuffle_once: bool = False
+) -> DataFrame:
     """The timeline of the event nearest in ``time`` and strictly less than ``reach`` minutes away.
 
     ``value`` must sort by ``time`` first. At equal distance the earlier event wins. Among events at
     the same time, the greatest value serves later minutes and the least serves all others.
+    ``shuffle_once`` saves one of two shuffles for a second scan, and suits events that come straight from files.
     """
     first_at, last_at = F.col("first_at"), F.col("last_at")
     reach_micros = reach * MICROS_PER_MINUTE
+    lone = _lone_ends(events, keys, time, value)
     ends = with_adjacent(
-        _minute_ends(events, keys, time, value),
+        lone if shuffle_once else _minute_ends(lone, ["minute", *keys]),
         keys,
         "minute",
         reach=2 * reach,
         previous={"previous_at": last_at},
         following={"next_at": first_at},
+        merge=_minute_ends if shuffle_once else None,
+        # Copies of an event are equal in all columns, so only a sample by position notices a mass of them.
+        ids=[F.monotonically_increasing_id()],
     )
     halfway_back = F.shiftright(F.col("previous_at") + first_at, 1)
     halfway_on = F.shiftright(last_at + F.col("next_at"), 1)
@@ -121,7 +144,7 @@ def neighbour_steps(
     ``value`` must sort by ``time`` first. ``opens`` and ``closes`` are expressions over the keys that
     give the minutes between which the timeline runs.
     """
-    ends = _minute_ends(events, keys, time, value).withColumns(
+    ends = _minute_ends(_lone_ends(events, keys, time, value), ["minute", *keys]).withColumns(
         {end: F.struct("minute", F.col(end).alias("event")) for end in ("first", "last")}
     )
     gaps = gaps_between(ends, keys, floor_div(F.col("minute"), MINUTES_PER_DAY), "first", "last")

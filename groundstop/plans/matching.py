@@ -21,14 +21,17 @@ from groundstop.functions.times import (
     epoch_minute,
     first_minute_of,
     local_to_utc,
+    minute_start,
     offset_seconds_around,
     plus_minutes,
 )
-from groundstop.operators.joins import Lookup, join_lookup
+from groundstop.operators.joins import Lookup, in_hot_key_sample, join_lookup
 from groundstop.operators.projection import with_computed_once
 from groundstop.operators.timeline import BUCKET_TICKS, look_up, nearest_steps, neighbour_steps
 from groundstop.plans.departures import id_columns, labelled, timed
 from groundstop.plans.weather import airport_zones, complete
+from groundstop.session import shuffle_partitions
+from groundstop.storage import materialize
 
 WINDOW_MIN = 60
 
@@ -39,15 +42,20 @@ DEPARTURE_FIELDS = ("delay_weather_min", "origin_airport", "departure_ts")
 # All that matching reads of an event.
 MATCH_INPUT = (*EVENT_FIELDS, "airport_code", "start_utc", "end_utc")
 
+# A step lasts up to two windows and is copied into each bucket that it touches. Most fit into one of this width.
+_WIDE_BUCKET_MIN = 6 * WINDOW_MIN
 
-def _nearest(events: DataFrame, fields: Sequence[str], window_min: int, same_year: bool) -> DataFrame:
+
+def _nearest(
+    events: DataFrame, fields: Sequence[str], window_min: int, same_year: bool, shuffle_once: bool = False
+) -> DataFrame:
     if window_min < 1:
         raise InvalidSetting(f"The matching window must be at least 1 minute, not {window_min}")
     value = F.struct("start_utc", *fields) if fields else F.col("start_utc")
     if not same_year:
-        return nearest_steps(complete(events), ["airport_code"], "start_utc", value, window_min)
+        return nearest_steps(complete(events), ["airport_code"], "start_utc", value, window_min, shuffle_once)
     yearly = complete(events).withColumn("year", F.year("start_utc"))
-    steps = nearest_steps(yearly, ["airport_code", "year"], "start_utc", value, window_min)
+    steps = nearest_steps(yearly, ["airport_code", "year"], "start_utc", value, window_min, shuffle_once)
     return steps.select(
         "airport_code",
         F.greatest("since", first_minute_of(F.col("year"))).alias("since"),
@@ -61,10 +69,43 @@ def match_input(events: DataFrame) -> DataFrame:
     return events.select(*MATCH_INPUT, *{"line_no"}.intersection(events.columns))
 
 
-def nearest_events(events: DataFrame, window_min: int = WINDOW_MIN, same_year: bool = True) -> DataFrame:
-    """The timeline of each airport's nearest event. Events that have a ``line_no`` tie by it instead of their id."""
-    fields = ["end_utc", *{"line_no"}.intersection(events.columns), *EVENT_FIELDS]
-    return _nearest(events, fields, window_min, same_year)
+def nearest_events(
+    events: DataFrame,
+    window_min: int = WINDOW_MIN,
+    same_year: bool = True,
+    carried: Sequence[str] = (),
+    shuffle_once: bool = False,
+) -> DataFrame:
+    """The timeline of each airport's nearest event. Events that have a ``line_no`` tie by it instead of their id.
+
+    An event takes the ``carried`` columns along. See ``nearest_steps`` for ``shuffle_once``.
+    """
+    fields = ["end_utc", *{"line_no"}.intersection(events.columns), *EVENT_FIELDS, *carried]
+    return _nearest(events, fields, window_min, same_year, shuffle_once)
+
+
+def _without_times(timeline: DataFrame) -> DataFrame:
+    """Drop what only served to choose the event. Spark shuffles a struct whole, even if few fields are used."""
+    return timeline.withColumn("value", F.col("value").dropFields("start_utc", "end_utc", "line_no"))
+
+
+def _survey(
+    departures: DataFrame, events: DataFrame, airports: Sequence[str], *others: str
+) -> tuple[DataFrame, DataFrame]:
+    """The events that can match, and a stored sample of the departures for hot keys, from one scan of those.
+
+    Stations that the columns ``airports`` never name are left out, unless the named ones are too many to
+    broadcast. The sample has these columns, the ``others`` and all that ``labelled`` reads.
+    """
+    ids = id_columns(departures)
+    columns = [*ids, "delay_weather_min", "flight_date", "scheduled_departure_time", *airports, *others]
+    sampled = F.when(in_hot_key_sample(ids), F.struct(*columns)).alias("sampled")
+    seen = materialize(departures.select(F.explode(F.array(*airports)).alias("code"), sampled).distinct(), "survey")
+    flown = Lookup.store(seen.select("code").distinct()).renamed("airport_code")
+    return (
+        flown.join(events, ["airport_code"], [], "semi") if flown.is_small else events,
+        seen.where(f"sampled IS NOT NULL AND code <=> sampled.{airports[0]}").select("sampled.*"),
+    )
 
 
 def nearest_starts(events: DataFrame, window_min: int = WINDOW_MIN) -> DataFrame:
@@ -82,14 +123,25 @@ def attach(
     bucket_min: int = BUCKET_TICKS,
     like: DataFrame | None = None,
     is_small: bool = False,
+    in_minutes: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add column ``name``: the value of an airport ``timeline`` at each row's ``airport`` and time ``at``.
 
     When attaching a second time, pass the rows from before the first as ``like``; hot spots are found in them.
-    A timeline that ``is_small``, as measured, is broadcast.
+    A timeline that ``is_small``, as measured, is broadcast. With ``in_minutes``, ``at`` holds minutes since 1970.
+    See ``look_up`` for ``tasks``.
     """
-    place, minute = {"airport_code": F.col(airport)}, epoch_minute(F.col(at))
-    return look_up(rows, timeline, place, minute, name, how, bucket_min, id_columns(rows), like, is_small)
+    place, minute = {"airport_code": F.col(airport)}, at if in_minutes else epoch_minute(F.col(at))
+    return look_up(rows, timeline, place, minute, name, how, bucket_min, id_columns(rows), like, is_small, tasks)
+
+
+def _attach_by_minute(
+    rows: DataFrame, timeline: DataFrame, name: str, how: str, airport: str, minute: str, like: DataFrame
+) -> DataFrame:
+    """``attach`` with the least to shuffle: the event lacks its times, and rows need none but their ``minute``."""
+    steps, tasks = _without_times(timeline), shuffle_partitions(rows.sparkSession)
+    return attach(rows, steps, name, how, airport, minute, _WIDE_BUCKET_MIN, like, in_minutes=True, tasks=tasks)
 
 
 def weather_columns(event: str = "event", prefix: str = "", fill: bool = False) -> list[str]:
@@ -187,17 +239,26 @@ def with_arrival_time(timed_departures: DataFrame) -> DataFrame:
     return timed_departures.withColumn("arrival_ts", arrival)
 
 
-def with_both_ends(timed_departures: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``arrival_ts`` and the matches ``origin`` and ``arrival``."""
-    flights, timeline = with_arrival_time(timed_departures), nearest_events(events)
-    at_origin = attach(flights, timeline, "origin")
-    return attach(at_origin, timeline, "arrival", airport="destination_airport", at="arrival_ts", like=flights)
+def with_both_ends(timed_departures: DataFrame, events: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Add ``arrival_ts`` and the ``EVENT_FIELDS`` of the matches ``origin`` and ``arrival``.
+
+    A stored ``sample`` of the timed departures (see ``joins.in_hot_key_sample``) saves the scans for hot keys.
+    """
+    minutes = {"leaves": epoch_minute(F.col("departure_ts")), "lands": epoch_minute(F.col("arrival_ts"))}
+    flights = with_arrival_time(timed_departures).withColumns(minutes)
+    like = flights if sample is None else with_arrival_time(sample).withColumns(minutes)
+    timeline = nearest_events(events, shuffle_once=True)
+    at_origin = _attach_by_minute(flights, timeline, "origin", "left", "origin_airport", "leaves", like)
+    at_both = _attach_by_minute(at_origin, timeline, "arrival", "left", "destination_airport", "lands", like)
+    # Restored from its minute, the timestamp passes through neither shuffle.
+    return at_both.withColumn("arrival_ts", minute_start(F.col("lands"))).drop(*minutes)
 
 
 def matched_at_both_ends(departures: DataFrame, events: DataFrame) -> DataFrame:
     """The labelled departures that have a match at their origin, at their destination, or at both."""
-    matches = with_both_ends(labelled(departures), events).where("origin IS NOT NULL OR arrival IS NOT NULL")
-    return matches.selectExpr(
+    relevant, sample = _survey(departures, events, ["origin_airport", "destination_airport"], "scheduled_elapsed_min")
+    matches = with_both_ends(labelled(departures), relevant, labelled(sample))
+    return matches.where("origin IS NOT NULL OR arrival IS NOT NULL").selectExpr(
         "departure_id",
         "delay_weather_min",
         "arrival_ts",

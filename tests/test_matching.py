@@ -3,6 +3,7 @@
 import pytest
 
 from groundstop.errors import InvalidSetting
+from groundstop.operators import joins
 from groundstop.plans import matching
 from tests import rows
 from tests.rows import at, departure, event
@@ -77,6 +78,41 @@ def test_an_empty_window_is_refused(spark):
         match(spark, [], [], window_min=0)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_both_ends_with_nulls_ties_and_repeated_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    leaves, lands = at("1969-12-31 22:10"), at("1970-01-01 00:10")
+    flights = [
+        *[departure(1, leaves, scheduled_elapsed_min=120.9)] * 2,
+        departure(1, leaves, origin=None),
+        departure(2, leaves, destination_airport=None),
+        departure(3, leaves, scheduled_elapsed_min=None),
+        departure(0, leaves, scheduled_elapsed_min=1441.0) | {"departure_id": None},
+        departure(4, leaves, delay_weather_min=None),
+        departure(5, leaves, flight_date=None),
+        departure(6, leaves, "JFK", destination_airport="mia"),
+    ]
+    events = [
+        event("longer", "1969-12-31 22:00", "1969-12-31 23:00", type=None),
+        event("shorter", "1969-12-31 22:00"),
+        *[event("new year", "1970-01-01 01:09:59", airport_code="MIA")] * 2,
+        event("old year", "1969-12-31 23:59", airport_code="MIA"),
+        event("nowhere", lands, airport_code=None),
+    ]
+    found = matching.matched_at_both_ends(
+        rows.frame(spark, "departures", flights), rows.frame(spark, "weather_events", events)
+    )
+    origin, arrival, none = ("longer", None, "Light", 0.0), ("new year", "Snow", "Light", 0.0), (None,) * 4
+    expected = [
+        *[(1, 0.0, lands, *origin, *arrival)] * 2,
+        (1, 0.0, lands, *none, *arrival),
+        (2, 0.0, lands, *origin, *none),
+        (3, 0.0, None, *origin, *none),
+        (None, 0.0, None, *origin, *none),
+    ]
+    assert_rows(found, expected)
+
+
 def test_skipped_and_repeated_clock_times_take_the_earlier_offset(spark):
     local_and_utc = {"2022-03-13 02:30": "2022-03-13 07:30", "2021-11-07 01:30": "2021-11-07 05:30"}
     flights = [departure(number, time) for number, time in enumerate(local_and_utc)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from groundstop.jobs import datasets
 from groundstop.models import match_rules, tabular
-from groundstop.operators import folds, joins
+from groundstop.operators import folds, joins, timeline
 from groundstop.plans import chains, destination, downloads, exposure, matching
 from groundstop.plans.departures import in_years
 from groundstop.queries.folder import Tables
@@ -19,6 +19,7 @@ from tests.support import paths, plan_of, rows_of
 
 PARTITIONS = 16
 ATTACHING = [matching.matched_examples, matching.neighbours, exposure.active_weather, exposure.recent_weather]
+BY_MINUTE = [matching.matched_at_both_ends]
 
 
 @pytest.fixture
@@ -167,5 +168,51 @@ def test_the_revisions_of_one_flight_do_not_meet_in_one_task(spark, monkeypatch)
     assert busiest_share(merged[-1]) < 2.5 / PARTITIONS
 
 
+def shuffles(rows: DataFrame) -> list[tuple[str, int]]:
+    """Run ``rows``, and give the schema and the number of rows of each shuffle. Adaptive execution must be off."""
+    rows.collect()
+    nodes, found = [rows._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append((node.schema().catalogString(), node.metrics().apply("shuffleRecordsWritten").value()))
+    return found
+
+
+@pytest.mark.usefixtures("scaled_down")
+@pytest.mark.parametrize("match", BY_MINUTE)
+def test_only_the_stations_and_columns_that_a_match_needs_are_shuffled(spark, match):
+    flights = [made.departure(1, "2016-05-01 10:00")]
+    codes = ["ATL", *map(str, range(100))]
+    events = [made.event(code, "2016-05-01 10:00", airport_code=code, timezone="UTC") for code in codes]
+    moved = shuffles(match(made.frame(spark, "departures", flights), made.frame(spark, "weather_events", events)))
+    assert max(count for _, count in moved) <= 2
+    assert sum("end_utc" in schema for schema, _ in moved) == 1
+    assert not any(re.search("timestamp|timezone", schema) for schema, _ in moved if "departure_id" in schema)
+
+
+@pytest.mark.usefixtures("scaled_down")
+@pytest.mark.parametrize("match", BY_MINUTE)
+def test_a_crowded_minute_and_the_copies_of_one_event_are_spread_over_tasks(spark, monkeypatch, match):
+    departures, events = lopsided(spark, hub_minute="600")
+    event_id = F.expr("IF(airport_code = 'HUB', 'copy', event_id)")
+    merged, merge = [], timeline._minute_ends
+    monkeypatch.setattr(timeline, "_minute_ends", lambda rows, key: merged.append(rows) or merge(rows, key))
+    matches = match(
+        departures.withColumn("scheduled_elapsed_min", F.lit(30.0)),
+        events.withColumns({"event_id": event_id, "timezone": F.lit("UTC")}),
+    )
+    assert sum("copy" in row for row in rows_of(matches)) == 30_000
+    assert busiest_share(matches) < 2.5 / PARTITIONS
+    assert busiest_share(merged[-1].select("minute")) < 2.5 / PARTITIONS
+
+
+@pytest.mark.parametrize("match", BY_MINUTE)
+def test_narrow_rows_are_not_gathered_in_fewer_tasks(tables, configure, match):
+    configure({"spark.sql.shuffle.partitions": PARTITIONS})
+    assert busiest_share(match(tables.departures, tables.weather_events)) < 2.5 / PARTITIONS
+
+
 def test_all_match_rules_share_one_shuffled_join(tables):
     assert plan_of(match_rules._under_every_rule(tables.departures, tables.weather_events)).count("SortMergeJoin") == 1
