match_in_local_time: shuffle only what the lookup needs

Symptom: The query shuffled about three times the size of the two archives that it read.
Evidence: On 2.4 M departures and 0.48 M events it wrote and read 154 MB of shuffle. The events of all stations went through three shuffles (96 MB), and each departure carried its zone, its airport twice and its time more than once (52 MB).
Fix: It uses the same narrow lookup as the arrival match, on stations that have flights. A departure carries only its id, label, clock and minute; airport and UTC time are restored from those after the join, and the zone comes with the event.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 573 -> 546 s, shuffle 1.62 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.48 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 352 -> 76 MB; at 6 GB of input CPU 1948 -> 1543 s, shuffle 9.73 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.85 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 512 -> 527 s, shuffle 1.56 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.47 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 352 -> 76 MB.

@@ -211,23 +211,38 @@ def _set_back(rows: DataFrame, airport: str, time: str) -> DataFrame:
     return rows.withColumns({"clock": F.expr(clock), "reading": F.expr(reading)})
 
 
+def _readings(timed_departures: DataFrame, zones: Lookup) -> DataFrame:
+    """Each departure's id and label, its ``clock`` and the ``minute`` that this shows: all that has to be shuffled."""
+    flights = _in_utc(timed_departures, zones, "inner").withColumn("second", F.second("departure_utc"))
+    flights = _set_back(flights, "origin_airport", "departure_utc")
+    return flights.select("departure_id", "delay_weather_min", "clock", epoch_minute(F.col("reading")).alias("minute"))
+
+
+def _set_forward(readings: DataFrame) -> DataFrame:
+    """Add the ``origin_airport`` and ``departure_utc`` that a ``clock`` and its ``minute`` stand for."""
+    second, airport = "int(substring_index(clock, ' ', 1))", "substring(clock, instr(clock, ' ') + 1)"
+    time = minute_start(F.col("minute")) + F.expr(f"INTERVAL 1 SECOND * {second}")
+    return readings.withColumns({"origin_airport": F.expr(airport), "departure_utc": time})
+
+
 def matched_in_true_time(departures: DataFrame, events: DataFrame) -> DataFrame:
     """The data set with local departure times converted to UTC, the clock of the events, before matching.
 
     Until 1972 some zones were off UTC by odd seconds, which puts their departures between the minutes of a timeline.
     So departures and events are both set back by those seconds, which keeps all distances.
     """
-    zones = Lookup.store(airport_zones(events))
+    relevant, sample = _survey(departures, events, ["origin_airport"])
+    zones = Lookup.store(airport_zones(relevant))
     zoned = zones.join(match_input(events), ["airport_code"], ["event_id"])
     zoned = zoned.withColumn("second", F.explode(offset_seconds_around(F.col("start_utc"), F.col("timezone"))))
     starts = _set_back(zoned, "airport_code", "start_utc")
     starts = starts.withColumns({"airport_code": F.col("clock"), "start_utc": F.col("reading")})
+    timeline = nearest_events(starts, same_year=False, carried=["timezone"], shuffle_once=True)
 
-    flights = _in_utc(labelled(departures), zones, "inner").withColumn("second", F.second("departure_utc"))
-    flights = _set_back(flights, "origin_airport", "departure_utc")
-    matches = attach(flights, nearest_events(starts, same_year=False), how="inner", airport="clock", at="reading")
-    return matches.selectExpr(
-        "departure_id", "delay_weather_min", "origin_airport", "timezone", "departure_utc", *weather_columns()
+    flights, like = _readings(labelled(departures), zones), _readings(labelled(sample), zones)
+    matches = _attach_by_minute(flights, timeline, "event", "inner", "clock", "minute", like)
+    return _set_forward(matches).selectExpr(
+        "departure_id", "delay_weather_min", "origin_airport", "event.timezone", "departure_utc", *weather_columns()
     )
 
 

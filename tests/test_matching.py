@@ -126,6 +126,25 @@ def test_skipped_and_repeated_clock_times_take_the_earlier_offset(spark):
     assert_rows(found.select("timezone", "departure_utc", "event_id"), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_true_time_with_odd_codes_nulls_and_repeated_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    local, utc, zone = "1965-05-01 10:00", at("1965-05-01 10:44:30"), "Africa/Monrovia"
+    codes = ["ATL", "", " ATL ", "30 ATL", "ÅTL"]
+    flights = [departure(1, local, code) for code in [*codes, None, "no zone", "no events"]] * 2
+    flights += [departure(2, local, delay_weather_min=None), departure(3, local, scheduled_departure_time=None)]
+    events = [event(f"at {code}", utc, airport_code=code, timezone=zone, type=None) for code in [*codes, None]] * 2
+    events += [event("zoneless", utc, airport_code="no zone", timezone=None)]
+    # An event serves in the zone of its airport, whichever it names itself.
+    flights += [departure(0, "2016-05-01 10:00") | {"departure_id": None}]
+    events += [event("outvoted", "2016-05-01 10:05", timezone="US/Eastern")]
+    found = matching.matched_in_true_time(
+        rows.frame(spark, "departures", flights), rows.frame(spark, "weather_events", events)
+    )
+    expected = [(1, 0.0, code, zone, utc, f"at {code}", None, "Light", 0.0) for code in codes] * 2
+    assert_rows(found, [*expected, (None, 0.0, "ATL", zone, at("2016-05-01 10:00"), "outvoted", "Snow", "Light", 0.0)])
+
+
 def test_seconds_in_a_zone_offset_count_in_the_distance(spark):
     # Monrovia was 44:30 behind UTC until 7 January 1972. Per local departure: the starts in UTC, and the match.
     cases = {

@@ -19,7 +19,7 @@ from tests.support import paths, plan_of, rows_of
 
 PARTITIONS = 16
 ATTACHING = [matching.matched_examples, matching.neighbours, exposure.active_weather, exposure.recent_weather]
-BY_MINUTE = [matching.matched_at_both_ends]
+BY_MINUTE = [matching.matched_at_both_ends, matching.matched_in_true_time]
 
 
 @pytest.fixture
